@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,12 +34,17 @@ def predict_types(nodes: DataFrame) -> DataFrame:
             F.array_append(words, F.format_string("%d words", F.array_size(words))).alias("terms"),
         )
     )
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=NAME_FEATURES)
-    scored = fit_and_score(NaiveBayes(), hashing.transform(named), "entity_probability")
+    scored = fit_and_score(named, _naive_bayes, "entity_probability")
     predicted = F.when(F.col("entity_probability") >= 0.5, "entity").otherwise("officer")
     return scored.select("node_id", "split", "entity_probability", predicted.alias("predicted_type"))
 
 
+def _naive_bayes(train: DataFrame, rows: DataFrame) -> DataFrame:
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=NAME_FEATURES)
+    scored = NaiveBayes().fit(hashing.transform(train)).transform(hashing.transform(rows))
+    return scored.withColumn("probability", vector_to_array("probability")[1])
+
+
 def related_name_pairs(relationships: DataFrame, nodes: DataFrame) -> DataFrame:
     """Related nodes of one type with their names, and whether any link says they are the same."""
     named = nodes.dropna(subset=["node_type", "node_name"]).select(
@@ -81,11 +86,18 @@ def score_same_identity(pairs: DataFrame) -> DataFrame:
             "is_same",
             split_by_id("node_id_a", F.lit(True)).alias("split"),
             F.col("is_same").cast("double").alias("label"),
-            array_to_vector(_likeness(F.col("a"), F.col("b"))).alias("features"),
+            _likeness(F.col("a"), F.col("b")).alias("likeness"),
         )
     )
-    classifier = LogisticRegression(regParam=0.01, maxIter=30)
-    return fit_and_score(classifier, measured, "score").drop("label", "features")
+    return fit_and_score(measured, _logistic_regression, "score").drop("label", "likeness")
+
+
+def _logistic_regression(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """Fit with MLlib, and apply the few coefficients as a plain expression."""
+    examples = train.withColumn("features", array_to_vector("likeness"))
+    model = LogisticRegression(regParam=0.01, maxIter=30).fit(examples)
+    terms = [float(weight) * F.col("likeness")[i] for i, weight in enumerate(model.coefficients)]
+    return rows.withColumn("probability", 1 / (1 + F.exp(-sum(terms, model.intercept))))
 
 
 def predict_node_type(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import ProbabilisticClassifier
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +16,16 @@ def split_by_id(id_column: str, labelled: Column) -> Column:
     return F.when(~labelled, "unlabelled").when(held_out, "test").otherwise("train")
 
 
-def fit_and_score(classifier: ProbabilisticClassifier, rows: DataFrame, score: str) -> DataFrame:
-    """Learn a 0 or 1 ``label`` from the ``features`` of the train ``split``, and score all rows.
+def fit_and_score(
+    rows: DataFrame, classify: Callable[[DataFrame, DataFrame], DataFrame], score: str
+) -> DataFrame:
+    """Learn a 0 or 1 ``label`` from the train ``split``, and add its probability as ``score``.
 
-    Without examples of both labels there is nothing to learn, and all rows get the base rate.
+    ``classify(train, rows)`` fits a model and adds ``probability`` to the rows. Without examples of
+    both labels there is nothing to learn, and all rows get the base rate.
     """
     train = rows.where(F.col("split") == "train")
     base_rate = train.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0, 1):
         return rows.withColumn(score, F.lit(0.5 if base_rate is None else base_rate))
-    scored = classifier.fit(train).transform(rows)
-    return scored.select(*rows.columns, F.round(vector_to_array("probability")[1], 9).alias(score))
+    return classify(train, rows).select(*rows.columns, F.round("probability", 9).alias(score))

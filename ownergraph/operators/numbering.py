@@ -1,62 +1,67 @@
 """Repeatable ids without gaps, assigned in parallel.
 
 Rows are numbered in the order of a hash of their content, so the numbering depends neither on
-their order nor on their partitioning. The leading bits of the hash cut that order into buckets.
-Each bucket is sorted on its own and starts where the buckets before it end.
+their order nor on their partitioning. The span of the hash is cut into equal ranges, one for each
+task. A task sorts its range and starts counting where the ranges before it end. Its rows and their
+order follow from their content alone, so a task that is run again gives the same ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import math
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ownergraph.sources.scratch import materialize
+from ownergraph.sources.scratch import Saved, materialize, save
 
 ROW_HASH = "_row_hash"
-# 2 ** 16 buckets keep a trillion rows at 15 million a bucket, and their offsets at about 1 MB.
-BUCKET_BITS = 16
+ROWS_PER_RANGE = 4_000_000
 # The most copies of one row that a single task numbers.
 COPIES_PER_TASK = 100_000
 
 
-def stage_for_numbering(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, with the hash that ``number_rows`` needs.
-
-    Call this directly when only a part of the rows is to be numbered and the rest is read as well.
-    """
-    return materialize(df.withColumn(ROW_HASH, F.xxhash64(*df.columns)))
-
-
 def number_rows(df: DataFrame, id_column: str, first_id: int = 1) -> tuple[DataFrame, int]:
     """Number the rows from ``first_id``. Returns them, id first, and the next unused id."""
-    staged = df if ROW_HASH in df.columns else stage_for_numbering(df)
-    columns = staged.drop(ROW_HASH).columns
-    rows = staged.withColumn("_bucket", F.shiftright(ROW_HASH, 64 - BUCKET_BITS))
-
-    histogram = rows.groupBy("_bucket").count().toArrow().sort_by("_bucket")
-    sizes = histogram["count"].to_numpy()
-    total = int(sizes.sum())
-    crowded = sizes > 2 * (total >> BUCKET_BITS) + COPIES_PER_TASK
-    buckets = pa.table(
-        {
-            "_bucket": histogram["_bucket"],
-            "_first": first_id + np.cumsum(sizes) - sizes,
-            "_crowded": crowded,
-        }
+    return number_staged(stage_for_numbering(df), id_column, first_id)
+
+
+def stage_for_numbering(df: DataFrame) -> Saved:
+    """The first half of ``number_rows``: compute the rows once, with their ``ROW_HASH``."""
+    return save(df.withColumn(ROW_HASH, F.xxhash64(*df.columns)))
+
+
+def number_staged(
+    staged: Saved, id_column: str, first_id: int = 1, where: Column | None = None
+) -> tuple[DataFrame, int]:
+    """The second half of ``number_rows``, for all staged rows or those ``where`` selects."""
+    rows = staged.rows if where is None else staged.rows.where(where)
+    columns = rows.drop(ROW_HASH).columns
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    ranges = max(cores, math.ceil(staged.count / ROWS_PER_RANGE))
+    part = F.shiftright(F.shiftrightunsigned(ROW_HASH, 32) * ranges, 32).cast("int")
+    rows = rows.withColumn("_part", part)
+
+    sizes = _part_sizes(rows)
+    total = sum(sizes.values())
+    first = _first_of_part(sizes, first_id)
+    # Hashes are even, so only many copies of one row can make a range much larger than the mean.
+    crowded = [part for part, size in sizes.items() if size > 1.25 * total / ranges + COPIES_PER_TASK]
+    is_crowded = F.col("_part").isin(crowded)
+
+    numbered = (
+        rows.where(~is_crowded)
+        .repartitionById(ranges, "_part")
+        .sortWithinPartitions(ROW_HASH, *columns)
+        .select((first + _place_in_task()).alias(id_column), *columns)
     )
-    rows = rows.join(F.broadcast(df.sparkSession.createDataFrame(buckets)), "_bucket")
-
-    order = Window.partitionBy("_bucket").orderBy(ROW_HASH, *columns)
-    position = F.col("_first") + F.row_number().over(order) - 1
-    numbered = rows.where(~F.col("_crowded")).select(position.alias(id_column), *columns)
-    if crowded.any():
-        counted = rows.where("_crowded").groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-        last = F.col("_first") + F.sum("_copies").over(order) - 1
-        copies = _expand_copies(counted, last, id_column)
+    if crowded:
+        counted = rows.where(is_crowded).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+        so_far = F.sum("_copies").over(Window.partitionBy("_part").orderBy(ROW_HASH, *columns))
+        copies = _expand_copies(counted, first + so_far - 1, id_column, ranges)
         numbered = numbered.unionByName(copies.select(id_column, *columns))
     return numbered, first_id + total
 
@@ -66,22 +71,31 @@ def number_in_order(df: DataFrame, order: Sequence[str], position: str) -> DataF
     arranged = materialize(
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .withColumns({"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
+        .withColumns({"_part": F.spark_partition_id(), position: _place_in_task()})
     )
-    # One row for each shuffle partition.
-    parts = arranged.groupBy("_part").agg(F.count("*"), F.min("_row")).collect()
-    shifts, before = [0] * (max((part for part, _, _ in parts), default=0) + 1), 0
-    for part, size, first_row in sorted(parts):
-        shifts[part], before = before - first_row, before + size
-    shift = F.lit(np.array(shifts, np.int64))[F.col("_part")]
-    return arranged.withColumn(position, F.col("_row") + shift).drop("_part", "_row")
+    first = _first_of_part(_part_sizes(arranged), 0)
+    return arranged.withColumn(position, first + F.col(position)).drop("_part")
+
+
+def _place_in_task() -> Column:
+    """How many rows the task has passed before this one: the low 33 bits of Spark's row id."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+
+
+def _part_sizes(rows: DataFrame) -> dict[int, int]:
+    """The rows in each ``_part``. There are as many parts as a stage has tasks."""
+    return dict(rows.groupBy("_part").count().collect())
+
+
+def _first_of_part(sizes: Mapping[int, int], start: int) -> Column:
+    firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=start)
+    return F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[F.col("_part")]
 
 
-def _expand_copies(counted: DataFrame, last_id: Column, id_column: str) -> DataFrame:
+def _expand_copies(counted: DataFrame, last_id: Column, id_column: str, tasks: int) -> DataFrame:
     """Turn each counted row back into ``_copies`` rows whose ids end at ``last_id``.
 
-    A bucket is crowded only by copies of one row. They cross the shuffle as a count, and their
-    range of ids is dealt out in chunks.
+    The copies cross the shuffle as a count, and their range of ids is dealt out in chunks.
     """
     last, chunk = F.col("_last"), F.col("_chunk")
     chunks = F.sequence(last - F.col("_copies") + 1, last, F.lit(COPIES_PER_TASK).cast("long"))
@@ -89,6 +103,6 @@ def _expand_copies(counted: DataFrame, last_id: Column, id_column: str) -> DataF
     return (
         counted.withColumn("_last", last_id)
         .withColumn("_chunk", F.explode(chunks))
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism, "_chunk")
+        .repartition(tasks, "_chunk")
         .withColumn(id_column, F.explode(ids))
     )

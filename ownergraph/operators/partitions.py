@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame
 
 from ownergraph.sources import files
 
-ROW_GROUP_BYTES = 128 << 20
+# Inputs with at least this much for each core have enough row groups to keep all cores busy.
+BYTES_PER_CORE = 32 << 20
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -19,7 +18,6 @@ def spread(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     paths = df.inputFiles()
-    if not 0 < len(paths) < cores:
-        return df
-    size = sum(files.file_size(spark, unquote(path)) for path in paths)
-    return df.repartition(cores) if size < cores * ROW_GROUP_BYTES else df
+    if 0 < len(paths) < 4 * cores and files.total_size(spark, paths) < cores * BYTES_PER_CORE:
+        return df.repartition(cores)
+    return df

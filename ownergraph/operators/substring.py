@@ -49,12 +49,15 @@ class SubstringIndex:
         names of the two sides must differ. A pair comes once for each time its anchor occurs, so
         follow the join with an aggregation.
         """
-        entries = broadcast_if_small(self._entries, self.size_bytes)
+        on = on or {}
         name, pattern = F.col(self._column), F.col("_pattern")
         fits = F.when(pattern.isNull(), F.contains(text, name)).otherwise(F.like(text, pattern))
-        conditions = [F.col("_run") == F.col("_anchor"), fits]
-        conditions += [F.col(left) == F.col(right) for left, right in (on or {}).items()]
+        # One bigint is the whole join key, which halves the time of a lookup. The columns that are
+        # hashed into it are compared again in a form that Spark does not add to the key.
+        conditions = [F.xxhash64(*on.keys(), "_run") == F.xxhash64(*on.values(), "_anchor"), fits]
+        conditions += [F.col(left).between(F.col(right), F.col(right)) for left, right in on.items()]
         runs = _byte_runs(texts, text, sorted(self._widths) or [0])
+        entries = broadcast_if_small(self._entries, self.size_bytes)
         return runs.join(entries, conditions).drop("_run", "_anchor", "_pattern")
 
 

@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 
 from ownergraph.functions.ids import ids_as_text
 from ownergraph.operators.joins import union_all
-from ownergraph.operators.numbering import ROW_HASH, number_rows, stage_for_numbering
+from ownergraph.operators.numbering import (
+    ROW_HASH,
+    number_rows,
+    number_staged,
+    stage_for_numbering,
+)
 from ownergraph.plans import edges
 from ownergraph.plans.addresses import resolve_all_addresses
 from ownergraph.plans.gazetteer import Gazetteer
 from ownergraph.rules import COMPATIBLE, CORRECTED, Rules
+from ownergraph.session import side_by_side
 from ownergraph.sources.inputs import Inputs
 from ownergraph.sources.schemas import ADDRESSES
 from ownergraph.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -46,6 +52,7 @@ class Graph:
         does not read. Address ids are unique but mean nothing outside this graph. A report that
         reads no edge from or to an address can turn ``with_addresses`` off to skip the matching.
         """
+        inputs.check()
         gazetteer = Gazetteer.read(inputs, rules)
         if with_addresses:
             resolved = resolve_all_addresses(inputs, gazetteer)
@@ -135,12 +142,17 @@ class Warehouse:
     ) -> None:
         addresses = self.addresses.read(origin["addresses_version"])
         vertices = edges.leak_vertices(inputs["nodes"], addresses)
-        violations = self.vertex_key_violations.stage(edges.repeated_vertex_keys(vertices))
-
-        linked = stage_for_numbering(edges.link_everything(inputs, addresses, gazetteer))
         too_long = edges.over_long_column()
-        rejects = self.rejected_relations.stage(
-            linked.where(too_long.isNotNull()).drop(ROW_HASH).withColumn("too_long", too_long)
+        violations, linked = side_by_side(
+            inputs.spark,
+            lambda: self.vertex_key_violations.stage(edges.repeated_vertex_keys(vertices)),
+            lambda: stage_for_numbering(edges.link_everything(inputs, addresses, gazetteer)),
+        )
+        over_long = linked.rows.drop(ROW_HASH).withColumn("too_long", too_long)
+        rejects, (numbered, next_id) = side_by_side(
+            inputs.spark,
+            lambda: self.rejected_relations.stage(over_long.dropna(subset="too_long")),
+            lambda: number_staged(linked, "rel_id", where=too_long.isNull()),
         )
         if violations.count or rejects.count:
             faults = (
@@ -151,7 +163,6 @@ class Warehouse:
                 raise IntegrityError(faults)
             log.warning("going on despite %s", faults)
 
-        numbered, next_id = number_rows(linked.where(too_long.isNull()), "rel_id")
         relations = self.relations.stage(numbered)
         self.vertex_key_violations.publish(violations, **origin)
         self.rejected_relations.publish(rejects, **origin)

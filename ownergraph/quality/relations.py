@@ -10,6 +10,7 @@ from ownergraph.operators.differences import bag_difference
 from ownergraph.plans.edges import START, TARGET
 from ownergraph.plans.warehouse import Graph
 from ownergraph.rules import COMPATIBLE, CORRECTED
+from ownergraph.session import side_by_side
 from ownergraph.sources.inputs import Inputs
 
 # What makes an edge the same in two builds, whose warehouse ids need not agree.
@@ -44,5 +45,7 @@ def relation_type_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 def relations_rebuild_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     """The edges that would change if the warehouse switched to the corrected rules."""
     inputs = Inputs(spark, input_dir)
-    old, new = (Graph.derive(inputs, rules).relations for rules in (COMPATIBLE, CORRECTED))
-    return ids_as_text(compare_relations(old, new))
+    old, new = side_by_side(
+        spark, lambda: Graph.derive(inputs, COMPATIBLE), lambda: Graph.derive(inputs, CORRECTED)
+    )
+    return ids_as_text(compare_relations(old.relations, new.relations))

@@ -1,12 +1,26 @@
-"""The Spark settings that the jobs rely on."""
+"""The Spark settings that the jobs rely on, and running independent steps side by side."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where that costs the following step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sorting when every partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+# These can only be chosen when a session starts. They shorten planning, not the work on rows.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -18,6 +32,19 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def get_session(app_name: str = "ownergraph") -> SparkSession:
-    """The session of the command line; master and sizing come from ``spark-submit``."""
-    return apply_defaults(SparkSession.builder.appName(app_name).getOrCreate())
+def get_session(settings: dict[str, str] | None = None) -> SparkSession:
+    """A session for the jobs. Master and sizing come from ``settings`` or ``spark-submit``."""
+    builder = SparkSession.builder.appName("ownergraph")
+    return apply_defaults(builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate())
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that one uses the cores that another leaves idle.
+
+    The steps keep the caller's job group and scratch scope. All end before an error is raised.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+        ]
+    return [step.result() for step in running]

@@ -6,12 +6,14 @@ They go through Hadoop's file system API, so they work wherever Spark can write.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -29,10 +31,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """Length of a file in bytes."""
-    system, location = _locate(spark, path)
-    return system.getFileStatus(location).getLen()
+def total_size(spark: SparkSession, uris: Iterable[str]) -> int:
+    """Bytes in the given files, which are named as ``DataFrame.inputFiles`` names them."""
+    located = (_locate(spark, unquote(uri)) for uri in uris)
+    return sum(system.getFileStatus(location).getLen() for system, location in located)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

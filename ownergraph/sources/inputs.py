@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
-from ownergraph.session import apply_defaults
+from ownergraph.session import apply_defaults, side_by_side
 from ownergraph.sources.schemas import ID, INPUTS, OPTIONAL_COLUMNS, SOURCE_ID
 
 
@@ -35,7 +36,7 @@ class Inputs:
 
     def __getitem__(self, name: str) -> DataFrame:
         self.check([name])
-        table = self._open(name)
+        table = self._opened[name]
         return table.to(StructType([f for f in INPUTS[name] if f.name in table.columns]))
 
     def path(self, name: str) -> str:
@@ -44,22 +45,24 @@ class Inputs:
 
     def check(self, names: Iterable[str] = INPUTS, require_optional: bool = False) -> None:
         """Raise one ``InputError`` that names every mismatch in the given tables."""
+        names = list(names)
+        unopened = [name for name in names if name not in self._opened]
+        tables = side_by_side(self.spark, *[partial(self._open, name) for name in unopened])
+        self._opened.update(zip(unopened, tables))
         problems = [p for name in names for p in self._problems(name, require_optional)]
         if problems:
             raise InputError(problems)
 
     def _open(self, name: str) -> DataFrame | None:
-        if name not in self._opened:
-            try:
-                self._opened[name] = self.spark.read.parquet(self.path(name))
-            except AnalysisException as error:
-                if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                    raise
-                self._opened[name] = None
-        return self._opened[name]
+        try:
+            return self.spark.read.parquet(self.path(name))
+        except AnalysisException as error:
+            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return None
+            raise
 
     def _problems(self, name: str, require_optional: bool) -> list[str]:
-        table = self._open(name)
+        table = self._opened[name]
         if table is None:
             return [f"{name}: no table at {self.path(name)}"]
         found = {field.name: field.dataType for field in table.schema}

@@ -6,7 +6,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any, ClassVar
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +48,7 @@ def replay(inputs: Inputs, table: str, folder: str, batches: int = 3) -> DataFra
     if len(paths := rows.inputFiles()) < batches:
         copy = Table(spark, folder)
         if not copy.exists():
-            size = sum(files.file_size(spark, unquote(path)) for path in paths)
+            size = files.total_size(spark, paths)
             copy.replace(rows.repartition(batches * (1 + size // (batches * REPLAY_FILE_BYTES))))
         paths, (location,) = copy.read().inputFiles(), copy.locations()
     return read_stream(spark, table, location, max(1, len(paths) // batches))
