@@ -1,25 +1,30 @@
-"""The jobs that the command line can run. Each takes a session and the input folder."""
+"""The jobs that the command line can run, by name."""
 
 from __future__ import annotations
 
 from ownergraph.analytics.geography import (
     company_geography_rollup,
+    count_country_flows,
+    find_crowded_addresses,
     mass_registration_addresses,
+    measure_offshore_share,
     offshore_share_by_jurisdiction,
     owner_country_flows,
+    roll_up_geography,
 )
 from ownergraph.analytics.leaks import (
     active_links_by_year,
     intermediary_portfolios,
     officers_at_company_address,
 )
-from ownergraph.analytics.networks import broker_ranking, network_components
+from ownergraph.analytics.networks import broker_ranking, network_components, split_into_networks
 from ownergraph.analytics.officers import (
     co_officer_pairs,
     identical_boards,
     network_communities,
     nominee_network_core,
     nominee_officers,
+    rank_nominees,
 )
 from ownergraph.analytics.ownership import (
     approx_holdings_reach,
@@ -33,11 +38,11 @@ from ownergraph.analytics.ownership import (
 from ownergraph.linkage.addresses import near_duplicate_addresses, shared_addresses_across_sources
 from ownergraph.linkage.identities import identity_clusters, merge_identities_in_edges
 from ownergraph.linkage.names import screen_officer_names, shared_names_across_sources
-from ownergraph.linkage.parties import link_records_across_sources
+from ownergraph.linkage.parties import link_parties, link_records_across_sources
 from ownergraph.models.address_country import predict_address_country
 from ownergraph.models.officer_segments import cluster_officer_profiles
 from ownergraph.models.party_names import predict_node_type, predict_same_identity
-from ownergraph.models.roles import similar_parties_by_network
+from ownergraph.models.roles import find_similar_parties, similar_parties_by_network
 from ownergraph.models.shell_scores import shell_company_scores
 from ownergraph.plans.address_updates import upsert_ownership_addresses
 from ownergraph.plans.addresses import (
@@ -82,7 +87,11 @@ from ownergraph.quality.matches import (
     match_review_sample,
     unresolved_address_parts,
 )
-from ownergraph.quality.relations import relation_type_summary, relations_rebuild_diff
+from ownergraph.quality.relations import (
+    relation_type_summary,
+    relations_rebuild_diff,
+    summarise_relations,
+)
 from ownergraph.quality.skew import (
     approx_degree_quantiles,
     approx_distinct_endpoints,
@@ -96,6 +105,7 @@ from ownergraph.streaming.register import (
     stream_founding_officers,
 )
 
+# Each takes a session and the input folder, and computes all that it needs from there.
 JOBS = {
     job.__name__: job
     for job in (
@@ -180,3 +190,16 @@ JOBS = {
         stream_appointment_bursts,
     )
 }
+
+# Each takes the ``Graph`` of a stored warehouse.
+REPORTS = {
+    "relation_type_summary": summarise_relations,
+    "mass_registration_addresses": find_crowded_addresses,
+    "nominee_officers": rank_nominees,
+    "owner_country_flows": count_country_flows,
+    "offshore_share_by_jurisdiction": measure_offshore_share,
+    "company_geography_rollup": roll_up_geography,
+    "network_components": split_into_networks,
+    "link_records_across_sources": link_parties,
+    "similar_parties_by_network": find_similar_parties,
+}

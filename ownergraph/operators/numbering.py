@@ -42,8 +42,8 @@ def number_staged(
     columns = rows.drop(ROW_HASH).columns
     cores = rows.sparkSession.sparkContext.defaultParallelism
     ranges = max(cores, math.ceil(staged.count / ROWS_PER_RANGE))
-    part = F.shiftright(F.shiftrightunsigned(ROW_HASH, 32) * ranges, 32).cast("int")
-    rows = rows.withColumn("_part", part)
+    from_lowest = F.shiftright(ROW_HASH, 32) + (1 << 31)
+    rows = rows.withColumn("_part", F.shiftright(from_lowest * ranges, 32).cast("int"))
 
     sizes = _part_sizes(rows)
     total = sum(sizes.values())

@@ -80,6 +80,7 @@ class Warehouse:
     """The stored tables in one output folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.folder = str(folder)
         self.addresses = Table(spark, f"{folder}/addresses")
         self.relations = Table(spark, f"{folder}/relations")
         self.rejected_relations = Table(spark, f"{folder}/rejected_relations")

@@ -17,11 +17,11 @@ from ownergraph.sources.inputs import Inputs
 EDGE_IDENTITY = ["source", "rel_type", START.source_id, TARGET.source_id, START.type, TARGET.type]
 
 
-def summarise_relations(relations: DataFrame) -> DataFrame:
+def summarise_relations(graph: Graph) -> DataFrame:
     """For each kind of edge: its rows, its different pairs of ends and its rows that lack an end."""
     lacks_an_end = F.col(START.id).isNull() | F.col(TARGET.id).isNull()
     return (
-        relations.groupBy(EDGE_IDENTITY)
+        graph.relations.groupBy(EDGE_IDENTITY)
         .agg(F.count("*").alias("edges"), F.count_if(lacks_an_end).alias("dangling"))
         .groupBy("source", "rel_type", START.type, TARGET.type)
         .agg(
@@ -39,7 +39,7 @@ def compare_relations(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def relation_type_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """The kinds of edge that each source has, and how many are repeated or lack an end."""
-    return summarise_relations(Graph.derive(Inputs(spark, input_dir), COMPATIBLE).relations)
+    return summarise_relations(Graph.derive(Inputs(spark, input_dir), COMPATIBLE))
 
 
 def relations_rebuild_diff(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ownergraph.sources.schemas import INPUTS
+from ownergraph.plans.warehouse import Graph
+from ownergraph.sources.schemas import ADDRESSES, INPUTS, RELATIONS
 
 
-def sample_dir(scale: str = "sf0.01") -> str:
-    """The folder of the sample tables at one scale."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+def sample_dir() -> str:
+    """The folder of the sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 def arrow_table(schema: StructType, rows) -> pa.Table:
@@ -40,10 +44,35 @@ def arrow_table(schema: StructType, rows) -> pa.Table:
     return pa.Table.from_pylist(records, target)
 
 
-def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
-    """A DataFrame with the columns of the named input table, or with those that ``schema`` lists."""
-    declared = INPUTS.get(schema) or StructType.fromDDL(schema)
-    return spark.createDataFrame(arrow_table(declared, rows), declared)
+def frame(spark: SparkSession, schema: str | StructType, rows) -> DataFrame:
+    """A DataFrame from rows. ``schema`` may also name an input table or list columns in SQL."""
+    if isinstance(schema, str):
+        schema = INPUTS.get(schema) or StructType.fromDDL(schema)
+    return spark.createDataFrame(arrow_table(schema, rows), schema)
+
+
+def small_graph(spark, nodes, links, addresses=(), lives_at=(), incorporated=()) -> Graph:
+    """A graph whose source ids equal its warehouse ids.
+
+    ``nodes`` are (id, source, type, name), ``links`` (node, node, label), ``addresses`` (id, text,
+    country id), ``lives_at`` (node, address) and ``incorporated`` (node, country id).
+    """
+    known = {node[0]: node for node in nodes}
+
+    def edge(start, target, label, target_type):
+        _, source, start_type, _ = known[start]
+        return (None, start, target, label, source, start, target, start_type, target_type)
+
+    edges = [edge(start, target, label, known[target][2]) for start, target, label in links]
+    edges += [edge(*pair, "address", "address") for pair in lives_at]
+    edges += [edge(*pair, "jurisdiction", "country") for pair in incorporated]
+    return Graph(
+        frame(spark, RELATIONS, edges),
+        frame(spark, ADDRESSES, [(n, text, "a", n, None, None, c) for n, text, c in addresses]),
+        frame(spark, "nodes", [(n, source, n, kind, name) for n, source, kind, name in nodes]),
+        frame(spark, "cities", []),
+        frame(spark, "countries", []),
+    )
 
 
 def write_inputs(folder: Path, **tables) -> str:
@@ -62,6 +91,29 @@ def run_sql(input_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def sample_rows(sql: str) -> list[tuple]:
+    """The rows of a DuckDB query over the sample tables."""
+    return rows_of(run_sql(sample_dir(), sql))
+
+
+def final_plan(df: DataFrame) -> str:
+    """The physical plan as adaptive execution has left it after running the query."""
+    df.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        df.explain()
+    return plan.getvalue().split("== Initial Plan ==")[0]
+
+
+def without_address_ids(edges: pa.Table) -> pa.Table:
+    """Edges with a null id at each address end."""
+    for end in ("source", "target"):
+        name = f"rel_{end}_id"
+        at_address = pc.equal(edges[f"rel_{end}_type"], "address").fill_null(False)
+        ids = pc.if_else(at_address, None, edges[name])
+        edges = edges.set_column(edges.column_names.index(name), name, ids)
+    return edges
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples of plain values: ids as ints and times as naive UTC."""
 
