@@ -14,7 +14,7 @@ from ownergraph.sources.scratch import materialize
 
 
 def find_crowded_addresses(graph: Graph, min_companies: int = 10) -> DataFrame:
-    """Addresses with many companies, those companies' jurisdictions and their share of the source."""
+    """Addresses with many companies, their jurisdictions and their share of the source."""
     address = ["source", "source_address_id"]
     tenants = materialize(
         address_links(graph, "entity").select(*address, F.col("party").alias("company")).distinct()
@@ -78,21 +78,22 @@ def measure_offshore_share(graph: Graph) -> DataFrame:
 
 def roll_up_geography(graph: Graph) -> DataFrame:
     """Companies and officers by city, by country and overall; a party counts once in each row."""
-    level = F.element_at(
-        F.lit(["city", "country", "all"]), F.grouping("country_code") + F.grouping("city_id") + 1
+    place = ["geo_level", "country_code", "city_id"]
+    nothing = F.lit(None)
+    levels = F.stack(
+        F.lit(3),
+        *(F.lit("city"), "country_code", "city_id"),
+        *(F.lit("country"), "country_code", nothing),
+        *(F.lit("all"), nothing, nothing),
     )
+    # The overall row is there even when no party has an address.
+    overall = graph.nodes.sparkSession.range(1).select(F.lit("all").alias("geo_level"))
     return (
         residences(graph, "entity", "officer")
-        .groupingSets(
-            [
-                ["party", "party_type", "country_code", "city_id"],
-                ["party", "party_type", "country_code"],
-                ["party", "party_type"],
-            ],
-            *("party", "party_type", "country_code", "city_id"),
-        )
-        .agg(level.alias("geo_level"))
-        .groupBy("geo_level", "country_code", "city_id")
+        .select("party", "party_type", levels.alias(*place))
+        .distinct()
+        .unionByName(overall, allowMissingColumns=True)
+        .groupBy(place)
         .agg(
             F.count_if(F.col("party_type") == "entity").alias("companies"),
             F.count_if(F.col("party_type") == "officer").alias("officers"),

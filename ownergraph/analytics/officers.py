@@ -37,7 +37,7 @@ def pair_co_officers(appointments: DataFrame) -> DataFrame:
 
     Of two shared companies, the one with the smaller board is the largest of neither person. So
     each person's largest company is left out of the pairing, and looked up only for the pairs that
-    the other companies bring together. A huge board is never paired with itself, yet counts in full.
+    the other companies bring together. A huge board thus counts in full without being paired up.
     """
     all_seats = materialize(register_seats(appointments).toDF("person", "company"))
     boards = all_seats.groupBy("company").agg(F.count("*").alias("board"))
@@ -57,8 +57,9 @@ def pair_co_officers(appointments: DataFrame) -> DataFrame:
     )
 
     # With ``one`` before ``other``, only one's largest company can be shared and yet uncounted.
+    sides = [lesser_seats.toDF("company", side) for side in ("one", "other")]
     pairs = (
-        tiled_join(lesser_seats.toDF("company", "one"), lesser_seats.toDF("company", "other"), ["company"])
+        tiled_join(*sides, ["company"])
         .where(F.col("one") < F.col("other"))
         .groupBy("one", "other")
         .count()

@@ -16,6 +16,7 @@ from ownergraph.graph.traversal import (
     breadth_first,
     follow_to_end,
     reverse,
+    spread_by_threshold,
     weighted_walks,
 )
 from ownergraph.operators.ranking import best_per_group
@@ -31,6 +32,10 @@ def _upwards(holdings: DataFrame, with_self_holdings: bool = False) -> DataFrame
     return edges if with_self_holdings else edges.where(F.col("src") != F.col("dst"))
 
 
+def _with_valid_share(holdings: DataFrame, above: float = 0) -> DataFrame:
+    return _upwards(holdings).where((F.col("share_pct") > above) & (F.col("share_pct") <= 100))
+
+
 def _tops(downwards: DataFrame) -> DataFrame:
     """The holders that nobody holds."""
     by_party = both_ways(downwards).groupBy(F.col("src").alias("id"))
@@ -61,9 +66,8 @@ def multiply_shares(holdings: DataFrame, max_hops: int = 20) -> DataFrame:
     Shares outside 0 to 100 percent are left out. Nothing is rescaled, so a company whose filed
     shares add up to more than the whole shows that here.
     """
-    share = F.col("share_pct")
-    valid = _upwards(holdings).where((share > 0) & (share <= 100))
-    edges = materialize(reverse(valid).select("src", "dst", (share / 100).alias("factor")))
+    factor = (F.col("share_pct") / 100).alias("factor")
+    edges = materialize(reverse(_with_valid_share(holdings)).select("src", "dst", factor))
     owners = _tops(edges).withColumns({"owner_id": F.col("id"), "weight": F.lit(1.0)})
     return (
         weighted_walks(owners, edges, max_hops, apart=["owner_id"])
@@ -74,7 +78,7 @@ def multiply_shares(holdings: DataFrame, max_hops: int = 20) -> DataFrame:
 
 def find_group_heads(holdings: DataFrame) -> DataFrame:
     """Each majority-owned company with its controller and the head of its chain of controllers."""
-    majorities = _upwards(holdings).where((F.col("share_pct") > 50) & (F.col("share_pct") <= 100))
+    majorities = _with_valid_share(holdings, above=50)
     controllers = materialize(
         best_per_group(majorities, ["src"], [F.desc("share_pct"), "dst"]).select("src", "dst")
     )
@@ -82,6 +86,35 @@ def find_group_heads(holdings: DataFrame) -> DataFrame:
     return controllers.toDF("company_id", "controller_id").join(heads, "company_id")
 
 
+def summarise_groups(holdings: DataFrame, jurisdictions: DataFrame) -> DataFrame:
+    """Each head of a group with the companies that it controls, their depth and their countries."""
+    stated = jurisdictions.where(F.col("feed") == "statement")
+    incorporated = stated.select("source_node_id", "jurisdiction").distinct()
+    return (
+        find_group_heads(holdings)
+        .dropna(subset="top_parent_id")
+        .join(incorporated.toDF("company_id", "jurisdiction"), "company_id", "left")
+        .groupBy("top_parent_id")
+        .agg(
+            F.count_distinct("company_id").alias("companies"),
+            F.max("depth").alias("max_depth"),
+            F.count_distinct("jurisdiction").alias("jurisdictions"),
+        )
+    )
+
+
+def find_joint_majorities(holdings: DataFrame, watched: DataFrame) -> DataFrame:
+    """The companies of which the ``watched`` ids, with the companies so found, hold over half.
+
+    This is how restrictions on a list of parties pass on to what they own: two holders of 30
+    percent capture a company that neither controls. ``step`` is 1 if the list alone suffices.
+    """
+    weight = F.col("share_pct").cast("decimal(9,6)").alias("weight")
+    edges = materialize(reverse(_with_valid_share(holdings)).select("src", "dst", weight))
+    captured = spread_by_threshold(watched.toDF("id").distinct(), edges, threshold=50)
+    return captured.where(F.col("step") > 0).withColumnRenamed("id", "company_id")
+
+
 def find_circular_ownership(holdings: DataFrame) -> DataFrame:
     """The parties that own themselves, directly or through others, by ring."""
     rings = find_rings(_upwards(holdings, with_self_holdings=True))
@@ -116,6 +149,11 @@ def _read_holdings(spark: SparkSession, input_dir: str) -> DataFrame:
     return current_holdings(Inputs(spark, input_dir)["ownership_relationships"])
 
 
+def _read_companies_of(spark: SparkSession, input_dir: str, country_code: str) -> DataFrame:
+    stated = Inputs(spark, input_dir)["entity_jurisdictions"].where(F.col("feed") == "statement")
+    return stated.where(F.col("jurisdiction") == country_code).select("source_node_id")
+
+
 def ultimate_owners(spark: SparkSession, input_dir: str) -> DataFrame:
     """Who finally stands behind each company."""
     return ids_as_text(trace_ultimate_owners(_read_holdings(spark, input_dir)))
@@ -131,6 +169,13 @@ def controlling_parents(spark: SparkSession, input_dir: str) -> DataFrame:
     return ids_as_text(find_group_heads(_read_holdings(spark, input_dir)))
 
 
+def corporate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The size, depth and spread over jurisdictions of each corporate group."""
+    inputs = Inputs(spark, input_dir)
+    holdings = current_holdings(inputs["ownership_relationships"])
+    return ids_as_text(summarise_groups(holdings, inputs["entity_jurisdictions"]))
+
+
 def ownership_cycles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rings of companies that own themselves, directly or through each other."""
     return ids_as_text(find_circular_ownership(_read_holdings(spark, input_dir)))
@@ -145,12 +190,16 @@ def exposure_to_jurisdiction(
     spark: SparkSession, input_dir: str, country_code: str = REGISTER_COUNTRY
 ) -> DataFrame:
     """How many holdings separate each party from the nearest company of a watched country."""
-    inputs = Inputs(spark, input_dir)
-    watched = inputs["entity_jurisdictions"].where(
-        (F.col("feed") == "statement") & (F.col("jurisdiction") == country_code)
-    )
-    holdings = current_holdings(inputs["ownership_relationships"])
-    return ids_as_text(measure_exposure(holdings, watched.select("source_node_id")))
+    watched = _read_companies_of(spark, input_dir, country_code)
+    return ids_as_text(measure_exposure(_read_holdings(spark, input_dir), watched))
+
+
+def majority_held_from_jurisdiction(
+    spark: SparkSession, input_dir: str, country_code: str = REGISTER_COUNTRY
+) -> DataFrame:
+    """Companies that those of a watched country own by a joint majority, at any remove."""
+    watched = _read_companies_of(spark, input_dir, country_code)
+    return ids_as_text(find_joint_majorities(_read_holdings(spark, input_dir), watched))
 
 
 def approx_holdings_reach(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -6,5 +6,6 @@ WITH dated AS (
 )
 SELECT sourceid, rel_type, y::INT AS report_year, count(DISTINCT (src, dst)) AS active_links,
        count(DISTINCT (src, dst)) FILTER (began = y) AS new_links
-FROM dated JOIN range(1990, 2025) years(y) ON y BETWEEN year(start_date) AND coalesce(year(end_date), y)
+FROM dated
+JOIN range(1990, 2025) years(y) ON y BETWEEN year(start_date) AND coalesce(year(end_date), y)
 GROUP BY ALL

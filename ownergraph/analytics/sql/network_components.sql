@@ -11,7 +11,9 @@ lowest(node_id, network_id) USING KEY (node_id) AS (
     SELECT node_id, node_id FROM nodes
     UNION ALL
     SELECT there, min(l.network_id)
-    FROM lowest l JOIN links ON here = l.node_id JOIN recurring.lowest known ON known.node_id = there
+    FROM lowest l
+    JOIN links ON here = l.node_id
+    JOIN recurring.lowest known ON known.node_id = there
     WHERE l.network_id < known.network_id
     GROUP BY there
 )

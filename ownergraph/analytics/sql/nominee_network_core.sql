@@ -9,7 +9,8 @@ WITH RECURSIVE peeled AS (
 ),
 core AS (SELECT * FROM peeled QUALIFY count(*) OVER (PARTITION BY step) = size_before),
 marked AS (
-    SELECT unnest(['person', 'company']) AS kind, unnest([person, company])::VARCHAR AS member_id, step
+    SELECT unnest(['person', 'company']) AS kind,
+           unnest([person, company])::VARCHAR AS member_id, step
     FROM register_seats LEFT JOIN core USING (person, company)
 )
 SELECT kind, member_id, count(step) AS core_seats, count(*) AS all_seats

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="List the jobs that 'run' knows.").set_defaults(command=None)
 
-    def add(name: str, command, reads: str = "folder of the input tables") -> argparse.ArgumentParser:
+    def add(name: str, command: Callable, reads: str = "folder of the input tables"):
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.add_argument("--input", required=True, help=reads)
         sub.add_argument("--output", required=True, help="folder to write to")

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
-import pyarrow.compute as pc
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[\p{L}\p{Nd}]+"
 
+# Hangul syllables are numbered by their first consonant, their vowel and their last consonant.
+HANGUL_FIRST, HANGUL_LAST = "가", "힣"
+HANGUL_LEADS = "".join(map(chr, range(0x1100, 0x1113)))
+HANGUL_VOWELS = "".join(map(chr, range(0x1161, 0x1176)))
+HANGUL_TAILS = "".join(map(chr, range(0x11A8, 0x11C3)))
+
 
 def comma_parts(text: Column, echo_single_part: bool = False) -> Column:
     """The untrimmed pieces between commas, less the empty one after a final comma.
@@ -44,19 +52,44 @@ def upper_words(text: Column) -> Column:
     return F.regexp_extract_all(F.upper(text), F.lit(WORD_PATTERN), 0)
 
 
+def folded_words(text: Column) -> Column:
+    """The words of a text without case, accents or punctuation."""
+    return upper_words(strip_accents(text))
+
+
 def strip_accents(text: Column) -> Column:
     """The canonically decomposed text without its combining marks.
 
-    Spark has no Unicode normalisation, so Arrow does that one step on whole batches.
+    Spark has no Unicode normalisation, but with the marks gone it is a mapping of single letters.
     """
-
-    @F.arrow_udf("string")
-    def decompose(texts: pa.Array) -> pa.Array:
-        return pc.utf8_normalize(texts, "NFD")
-
-    return F.regexp_replace(decompose(text), r"\p{M}", "")
-
-
-def folded_words(text: Column) -> Column:
-    """The words of a text without case, accents or punctuation."""
-    return upper_words(strip_accents(text))
+    bare = F.regexp_replace(F.translate(text, *_base_letters()), r"\p{M}", "")
+    spelt_out = F.array_join(F.transform(F.split(bare, ""), _hangul_letters), "")
+    return (
+        F.when(F.octet_length(text) == F.length(text), text)
+        .when(text.rlike(f"[{HANGUL_FIRST}-{HANGUL_LAST}]"), spelt_out)
+        .otherwise(bare)
+    )
+
+
+@cache
+def _base_letters() -> tuple[str, str]:
+    """The characters that decompose into one other character and marks, and those others."""
+    bases = {}
+    for letter in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
+        parts = unicodedata.normalize("NFD", letter)
+        base = "".join(part for part in parts if not unicodedata.category(part).startswith("M"))
+        if len(base) == 1 and base != letter:
+            bases[letter] = base
+    return "".join(bases), "".join(bases.values())
+
+
+def _hangul_letters(character: Column) -> Column:
+    """The two or three letters of a Hangul syllable; any other character as it is."""
+    number = F.ascii(character) - ord(HANGUL_FIRST)
+    tail, opening = number % (len(HANGUL_TAILS) + 1), F.floor(number / (len(HANGUL_TAILS) + 1))
+    letters = F.concat(
+        F.substring(F.lit(HANGUL_LEADS), F.floor(opening / len(HANGUL_VOWELS)) + 1, 1),
+        F.substring(F.lit(HANGUL_VOWELS), opening % len(HANGUL_VOWELS) + 1, 1),
+        F.when(tail > 0, F.substring(F.lit(HANGUL_TAILS), tail, 1)).otherwise(""),
+    )
+    return F.when(character.between(HANGUL_FIRST, HANGUL_LAST), letters).otherwise(character)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ownergraph.graph.components import connected_components
 from ownergraph.graph.traversal import both_ways, hop, settle, weighted_walks
-from ownergraph.operators.joins import skew_join, union_all
+from ownergraph.operators.joins import union_all
 from ownergraph.operators.ranking import top_per_group
 from ownergraph.sources.scratch import Saved, materialize, read_together, save
 
@@ -25,9 +25,8 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """
     edges = materialize(edges.select("src", "dst"))
     degrees = save(both_ways(edges).groupBy("src").agg(F.count_if("forward").alias("degree")))
-    shares = materialize(
-        edges.join(degrees.rows, "src").select("src", "dst", (damping / F.col("degree")).alias("factor"))
-    )
+    factor = (damping / F.col("degree")).alias("factor")
+    shares = materialize(edges.join(degrees.rows, "src").select("src", "dst", factor))
     start = degrees.rows.select("src", F.lit(1.0), F.lit(0)).toDF("id", "weight", "hops")
     walks = weighted_walks(start, shares, iterations)
 
@@ -93,16 +92,18 @@ def _count_paths(pivots: DataFrame, arcs: DataFrame) -> list[Saved]:
 
 
 def _assign_credit(levels: list[Saved], arcs: DataFrame) -> DataFrame:
-    """Walk back towards the pivots, crediting each vertex for the paths that go on beyond it."""
-    nothing = F.lit(0.0)
-    done = [save(levels[-1].rows.select("id", "pivot", nothing.alias("credit"), nothing.alias("owed")))]
+    """Walk back towards the pivots, crediting each vertex for the paths that go on beyond it.
+
+    ``owed`` is what a vertex hands back along each shortest path that reaches it.
+    """
+    columns = ["id", "pivot", "credit", "owed"]
+    done = [save(levels[-1].rows.select("id", "pivot", F.lit(0.0), F.lit(0.0)).toDF(*columns))]
     for distance in range(len(levels) - 2, 0, -1):
-        beyond = hop(done[-1].rows, arcs, ["pivot"]).agg(F.sum("owed").alias("per_path"))
-        per_path = F.coalesce("per_path", nothing)
-        level = levels[distance].rows.join(beyond, ["id", "pivot"], "left")
-        credit = distance * F.col("paths") * per_path
-        owed = 1 / (distance * F.col("paths")) + per_path
-        done.append(save(level.select("id", "pivot", credit.alias("credit"), owed.alias("owed"))))
+        returned = hop(done[-1].rows, arcs, ["pivot"]).agg(F.sum("owed").alias("per_path"))
+        level = levels[distance].rows.join(returned, ["id", "pivot"], "left")
+        weight, per_path = distance * F.col("paths"), F.zeroifnull("per_path")
+        credited = level.select("id", "pivot", weight * per_path, 1 / weight + per_path)
+        done.append(save(credited.toDF(*columns)))
     for level in levels:
         level.discard()
     return read_together(done)

@@ -1,15 +1,16 @@
 """Connected components by randomised contraction.
 
-In each pass every vertex merges into the neighbour with the lowest hash, or stays itself. The graph
-shrinks by a constant factor whatever its shape, so even one long chain takes only logarithmically
-many passes (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+In each pass every vertex chooses its neighbour with the lowest hash, and merges into that one or
+into that one's choice, whichever is lower. A star collapses at once, and any graph loses a constant
+share of its vertices, so even one long chain takes only logarithmically many passes (after
+Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownergraph.graph.traversal import both_ways
@@ -62,7 +63,11 @@ def _distinct_pairs(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
-    own, other = (F.xxhash64(F.lit(seed), end) for end in ("src", "dst"))
-    better = F.when(other < own, F.col("dst")).otherwise(F.col("src"))
-    by_vertex = both_ways(edges).groupBy(*scope, F.col("src").alias("id"))
-    return by_vertex.agg(F.min_by(better, F.least(own, other)).alias("leader"))
+    def rank(vertex: str) -> Column:
+        return F.xxhash64(F.lit(seed), vertex)
+
+    by_vertex = both_ways(edges).groupBy(F.col("src").alias("id"), *scope)
+    choices = by_vertex.agg(F.min_by("dst", rank("dst")).alias("first"))
+    both = skew_join(choices, choices.toDF("first", *scope, "second"), ["first", *scope])
+    leader = F.when(rank("first") < rank("second"), F.col("first")).otherwise(F.col("second"))
+    return both.select("id", *scope, leader.alias("leader"))

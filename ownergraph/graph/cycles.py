@@ -39,7 +39,8 @@ def find_rings(edges: DataFrame) -> DataFrame:
         graph.discard()
         graph = _trim(save(coloured.where(~closed).select("src", "dst")))
 
-    heads = materialize(union_all(members).groupBy("id").agg(F.max_by("head", "shared").alias("head")))
+    by_vertex = union_all(members).groupBy("id")
+    heads = materialize(by_vertex.agg(F.max_by("head", "shared").alias("head")))
     rings = heads.groupBy("head").agg(F.min("id").alias("ring"), F.count("*").alias("size"))
     return skew_join(heads, rings, "head").drop("head")
 
@@ -84,5 +85,6 @@ def _edges_within_colours(edges: DataFrame, seed: int) -> DataFrame:
             F.min_by("value.vertex", "forward").alias("reaches"),
         )
     )
-    at_src = skew_join(edges, colours.withColumnRenamed("id", "src"), "src")
-    return skew_join(at_src, colours.withColumnRenamed("id", "dst"), ["dst", "reached_by", "reaches"])
+    both = ["reached_by", "reaches"]
+    at_src = skew_join(edges, colours.toDF("src", *both), "src")
+    return skew_join(at_src, colours.toDF("dst", *both), ["dst", *both])

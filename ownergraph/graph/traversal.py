@@ -6,6 +6,7 @@ never listed one by one. Several hops run as one Spark query and are then writte
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -48,8 +49,10 @@ def breadth_first(
     ``seeds`` has distinct values in ``id``; each reaches itself in 0 hops. With ``nearest_only`` a
     vertex keeps just its nearest seed, and the smallest among equally near ones.
     """
-    apart = [] if nearest_only else ["origin"]
-    merged = [F.min("origin").alias("origin")] if nearest_only else []
+    apart, merged, earliest = ["origin"], [], [F.min("hops").alias("hops")]
+    if nearest_only:
+        apart, merged = [], [F.min("origin").alias("origin")]
+        earliest.append(F.min_by("origin", "hops").alias("origin"))
     found = [save(seeds.select("id", F.col("id").alias("origin"), F.lit(0).alias("hops")))]
     depth, frontier_size = 0, found[0].count
 
@@ -59,8 +62,7 @@ def breadth_first(
             depth += 1
             frontier = hop(frontier, edges, apart).agg(*merged, F.lit(depth).alias("hops"))
             waves.append(frontier)
-        earliest = [F.min_by("origin", "hops").alias("origin")] if nearest_only else []
-        arrivals = union_all(waves).groupBy("id", *apart).agg(*earliest, F.min("hops").alias("hops"))
+        arrivals = union_all(waves).groupBy("id", *apart).agg(*earliest)
         fresh = arrivals.join(read_together(found), ["id", *apart], "left_anti")
         found.append(save(fresh, frontier=F.count_if(F.col("hops") == depth)))
         frontier_size = found[-1].metrics["frontier"]
@@ -126,6 +128,29 @@ def settle(
     return state.rows.select(columns)
 
 
+def spread_by_threshold(seeds: DataFrame, edges: DataFrame, threshold: float) -> DataFrame:
+    """The vertices ``id`` that the seeds capture, each with the ``step`` at which it falls.
+
+    A vertex is captured once the ``weight`` of its edges from captured vertices exceeds the
+    threshold. Weights must not be negative. The seeds, which are distinct, fall at step 0.
+    """
+    no_weight = F.lit(0).cast(edges.schema["weight"].dataType)
+    state = save(seeds.select("id", no_weight.alias("weight"), F.lit(0).alias("step")))
+    for step in itertools.count(1):
+        fallen = state.rows.where(F.col("step") == step - 1).select(F.col("id").alias("src"))
+        gains = edges.join(fallen, "src").select(F.col("dst").alias("id"), "weight")
+        falls = F.coalesce(F.min("step"), F.when(F.sum("weight") > threshold, step))
+        totals = (
+            state.rows.unionByName(gains, allowMissingColumns=True)
+            .groupBy("id")
+            .agg(F.sum("weight").alias("weight"), falls.alias("step"))
+        )
+        previous, state = state, save(totals, fallen=F.count_if(F.col("step") == step))
+        previous.discard()
+        if not state.metrics["fallen"]:
+            return state.rows.select("id", "step").dropna()
+
+
 def follow_to_end(pointers: DataFrame) -> DataFrame:
     """Follow edges of which each ``src`` has one, to the vertex that has none.
 
@@ -133,8 +158,7 @@ def follow_to_end(pointers: DataFrame) -> DataFrame:
     into a loop. Every pass doubles the distance covered, so a chain of n takes log n passes.
     """
     state = save(pointers.select("src", "dst", F.lit(1).alias("hops"), F.lit(False).alias("ended")))
-    ended = -1
-    while ended < (ended := state.metrics.get("ended", 0)) < state.count:
+    while True:
         onward = state.rows.toDF("dst", "next", "more_hops", "next_ended")
         jumped = skew_join(state.rows.where("not ended"), onward, "dst", "left").select(
             "src",
@@ -145,5 +169,8 @@ def follow_to_end(pointers: DataFrame) -> DataFrame:
         rows = state.rows.where("ended").unionByName(jumped)
         previous, state = state, save(rows, ended=F.count_if("ended"))
         previous.discard()
+        # Chains come in every length up to the longest, so a pass that ends none leaves only loops.
+        if state.metrics["ended"] in (state.count, previous.metrics.get("ended", 0)):
+            break
     known = {name: F.when(F.col("ended"), F.col(name)) for name in ("dst", "hops")}
     return state.rows.withColumns(known).drop("ended")

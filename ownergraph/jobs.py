@@ -30,8 +30,10 @@ from ownergraph.analytics.ownership import (
     approx_holdings_reach,
     control_rank,
     controlling_parents,
+    corporate_groups,
     effective_ownership,
     exposure_to_jurisdiction,
+    majority_held_from_jurisdiction,
     ownership_cycles,
     ultimate_owners,
 )
@@ -74,6 +76,7 @@ from ownergraph.plans.warehouse import (
     build_relations_corrected,
     rebuild_warehouse,
 )
+from ownergraph.quality.holdings import impossible_share_totals
 from ownergraph.quality.inputs import (
     cross_source_id_collisions,
     dangling_references,
@@ -84,10 +87,12 @@ from ownergraph.quality.matches import (
     address_country_conflicts,
     address_counts_by_source,
     ambiguous_alias_usage,
+    blocking_aliases,
     match_review_sample,
     unresolved_address_parts,
 )
 from ownergraph.quality.relations import (
+    over_long_edges,
     relation_type_summary,
     relations_rebuild_diff,
     summarise_relations,
@@ -147,6 +152,9 @@ JOBS = {
         approx_distinct_endpoints,
         approx_degree_quantiles,
         frequent_address_words,
+        impossible_share_totals,
+        blocking_aliases,
+        over_long_edges,
         mass_registration_addresses,
         nominee_officers,
         owner_country_flows,
@@ -168,6 +176,8 @@ JOBS = {
         network_communities,
         broker_ranking,
         approx_holdings_reach,
+        corporate_groups,
+        majority_held_from_jurisdiction,
         shared_addresses_across_sources,
         shared_names_across_sources,
         identity_clusters,

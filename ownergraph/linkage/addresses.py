@@ -21,9 +21,8 @@ def find_near_duplicates(addresses: DataFrame, threshold: float = 0.8) -> DataFr
 
     Copies of a text are merged first and go by their smallest ``address_id``.
     """
-    texts = addresses.groupBy(F.col("country").alias("block"), F.upper("address").alias("text")).agg(
-        F.min("address_id").alias("id")
-    )
+    copies = addresses.groupBy(F.col("country").alias("block"), F.upper("address").alias("text"))
+    texts = copies.agg(F.min("address_id").alias("id"))
     return similar_texts(texts, threshold).toDF("address_id_a", "address_id_b", "similarity")
 
 
@@ -38,10 +37,12 @@ def shared_addresses_across_sources(spark: SparkSession, input_dir: str) -> Data
         ),
     }
     texts = union_all(
-        rows.toDF("id", "text").withColumn("dataset", F.lit(name)) for name, rows in datasets.items()
+        rows.toDF("id", "text").withColumn("dataset", F.lit(name))
+        for name, rows in datasets.items()
     )
+    words = upper_words(F.col("text"))
     return (
-        with_word_key(spread(texts), "address_key", upper_words(F.col("text")), FEWEST_ADDRESS_WORDS)
+        with_word_key(spread(texts), "address_key", words, FEWEST_ADDRESS_WORDS)
         .select("address_key", "dataset", "id")
         .distinct()
         .groupBy("address_key")

@@ -28,7 +28,8 @@ def merge_identities(relationships: DataFrame) -> DataFrame:
         links = rename_vertices(links, end, clusters, "cluster_id", scope=["sourceid"])
     return (
         links.where(F.col("src") != F.col("dst"))
-        .groupBy("sourceid", F.col("src").alias("start_id"), F.col("dst").alias("end_id"), "rel_type")
+        .withColumnsRenamed({"src": "start_id", "dst": "end_id"})
+        .groupBy("sourceid", "start_id", "end_id", "rel_type")
         .agg(F.count("*").alias("merged_rows"))
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from ownergraph.operators.joins import skew_join
 from ownergraph.operators.partitions import spread
 from ownergraph.operators.tokens import with_word_key
 from ownergraph.sources.inputs import Inputs
-from ownergraph.sources.scratch import materialize
+from ownergraph.sources.scratch import materialize, save
 
 FEWEST_NAME_WORDS = 2
 # Two edits turn too many shorter names into each other.
@@ -22,7 +24,7 @@ SHORTEST_SCREENED_NAME = 8
 def group_shared_names(nodes: DataFrame) -> DataFrame:
     """Nodes whose type and set of name words also occur in another source, with their group."""
     named = spread(nodes).dropna(subset=["source", "node_type"])
-    group = ["node_type", "name_key"]
+    group = ["name_key", "node_type"]
     keyed = with_word_key(named, "name_key", upper_words(F.col("node_name")), FEWEST_NAME_WORDS)
     keyed = materialize(keyed.select("node_id", "source", *group))
     groups = (
@@ -39,15 +41,19 @@ def group_shared_names(nodes: DataFrame) -> DataFrame:
 
 def screen_names(nodes: DataFrame, max_distance: int = 2) -> DataFrame:
     """All pairs of a public and a leaked officer name, upper-cased, within so many edits."""
-    names = materialize(
+    names = save(
         nodes.where(F.col("node_type") == "officer")
         .where(F.length("node_name") >= SHORTEST_SCREENED_NAME)
         .select(is_leak(F.col("source")).alias("leaked"), F.upper("node_name").alias("name"))
         .distinct()
     )
-    public = spread(names.where("not leaked").select(F.col("name").alias("public_name")))
-    leaked = spread(names.where("leaked").select(F.col("name").alias("leak_name")))
-    return edit_distance_join(public, "public_name", leaked, "leak_name", max_distance)
+    public = spread(names.rows.where("not leaked").select(F.col("name").alias("public_name")))
+    leaked = spread(names.rows.where("leaked").select(F.col("name").alias("leak_name")))
+    # The more names there are, the more of each a key must keep to tell them apart.
+    segments = round(math.log10(names.count + 1))
+    return edit_distance_join(
+        public, "public_name", leaked, "leak_name", max_distance, segments=segments
+    )
 
 
 def shared_names_across_sources(spark: SparkSession, input_dir: str) -> DataFrame:

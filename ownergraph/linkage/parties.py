@@ -28,6 +28,7 @@ from ownergraph.operators.joins import skew_join, union_all
 from ownergraph.operators.partitions import spread
 from ownergraph.operators.tokens import with_word_key
 from ownergraph.plans.warehouse import Graph
+from ownergraph.session import side_by_side
 from ownergraph.sources.inputs import Inputs
 from ownergraph.sources.scratch import materialize, save
 
@@ -41,15 +42,19 @@ def link_parties(graph: Graph, chance_matches: float = 0.01) -> DataFrame:
     An agreement links if a record would have at most ``chance_matches`` such matches by chance.
     ``party_id`` is the party's smallest node id.
     """
-    names = _weigh_names(graph.nodes)
-    related = materialize(party_links(graph))
-    clues = materialize(_gather_clues(graph, names, related).join(names, "node_id"))
+    names, related, homes = side_by_side(
+        graph.nodes.sparkSession,
+        lambda: _weigh_names(graph.nodes),
+        lambda: materialize(party_links(graph)),
+        lambda: materialize(residences(graph).select("party", "city_id", "address")),
+    )
+    clues = materialize(_gather_clues(names, related, homes).join(names, "node_id"))
     links = materialize(
         union_all(
             [
                 _agreements(clues, chance_matches),
                 _typing_errors(clues),
-                _to_smallest(graph.nodes, ["source", "source_node_id", "node_type"]).select(
+                _to_smallest(graph.nodes, ["source_node_id", "source", "node_type"]).select(
                     "src", "dst", F.lit("source id").alias("reason")
                 ),
                 related.where(F.col("rel_type") == "same").select(
@@ -87,13 +92,13 @@ def _weigh_names(nodes: DataFrame) -> DataFrame:
     words = records.rows.groupBy("name").count().withColumn("word", F.explode(F.split("name", " ")))
     shares = words.groupBy("word").agg(F.log(F.sum("count") / population).alias("log_share"))
     usable = words.where(F.col("count") <= PLACEHOLDER_RECORDS + PLACEHOLDER_SHARE * population)
-    chances = skew_join(usable, shares, "word").groupBy("name").agg(F.sum("log_share").alias("log_chance"))
+    by_name = skew_join(usable, shares, "word").groupBy("name")
+    chances = by_name.agg(F.sum("log_share").alias("log_chance"))
     return materialize(skew_join(records.rows, chances, "name"))
 
 
-def _gather_clues(graph: Graph, names: DataFrame, related: DataFrame) -> DataFrame:
+def _gather_clues(names: DataFrame, related: DataFrame, homes: DataFrame) -> DataFrame:
     """The distinct ``clue`` values of each node, by ``reason``. All share the empty name clue."""
-    homes = materialize(residences(graph).select("party", "city_id", "address"))
     streets = with_word_key(homes, "key", folded_words(F.col("address")), FEWEST_ADDRESS_WORDS)
     neighbours = both_ways(related).join(names.withColumnRenamed("node_id", "dst"), "dst")
     clues = [
@@ -107,28 +112,28 @@ def _gather_clues(graph: Graph, names: DataFrame, related: DataFrame) -> DataFra
 
 def _agreements(clues: DataFrame, chance_matches: float) -> DataFrame:
     holders = clues.groupBy("reason", "clue").agg(F.count("*").alias("holders"))
-    agreeing = _to_smallest(clues, ["node_type", "name", "reason", "clue"])
+    agreeing = _to_smallest(clues, ["name", "clue", "reason", "node_type"])
     expected = F.col("log_chance") + F.log("holders")
     return (
-        skew_join(agreeing, holders, ["reason", "clue"])
+        skew_join(agreeing, holders, ["clue", "reason"])
         .where(expected <= math.log(chance_matches))
         .select("src", "dst", "reason")
     )
 
 
 def _typing_errors(clues: DataFrame) -> DataFrame:
-    place = ["node_type", "place"]
+    # Digits must agree: "Fund 1" and "Fund 2" are sister companies, not a slip of the finger.
+    digits = F.regexp_replace("name", "[^0-9]+", "")
+    block = F.md5(F.concat_ws("|", "node_type", "clue", digits))
     spellings = materialize(
         clues.where(F.col("reason") == "name and address")
         .where(F.length("name") >= SHORTEST_SCREENED_NAME)
-        .groupBy("node_type", F.xxhash64("clue").alias("place"), "name")
-        .agg(F.min("node_id").alias("node_id"))
+        .groupBy(F.unhex(block).alias("block"), "name")
+        .agg(F.min("node_id").alias("src"))
     )
-    probes, filed = spellings.toDF(*place, "name", "src"), spellings.toDF(*place, "other", "dst")
-    close = edit_distance_join(probes, "name", filed, "other", 1, on=place)
-    # "Fund 1" and "Fund 2" at one address are sister companies, not a slip of the finger.
-    digits = [F.regexp_replace(name, "[^0-9]", "") for name in ("name", "other")]
-    slips = close.where((F.col("distance") == 1) & (digits[0] == digits[1]))
+    others = spellings.toDF("block", "other", "dst")
+    close = edit_distance_join(spellings, "name", others, "other", max_distance=1, on=["block"])
+    slips = close.where(F.col("src") < F.col("dst"))
     return slips.select("src", "dst", F.lit("misspelt name and address").alias("reason"))
 
 

@@ -1,5 +1,6 @@
 WITH worded AS (
-    SELECT *, regexp_extract_all(upper(node_name), '[\pL\p{Nd}]+').list_distinct().list_sort() AS words
+    SELECT *,
+           regexp_extract_all(upper(node_name), '[\pL\p{Nd}]+').list_distinct().list_sort() AS words
     FROM nodes WHERE source IS NOT NULL AND node_type IS NOT NULL
 )
 SELECT node_id, array_to_string(words, ' ') AS name_key, min(node_id) OVER namesakes AS group_id,

@@ -36,7 +36,7 @@ def predict_types(nodes: DataFrame) -> DataFrame:
     )
     scored = fit_and_score(named, _naive_bayes, "entity_probability")
     predicted = F.when(F.col("entity_probability") >= 0.5, "entity").otherwise("officer")
-    return scored.select("node_id", "split", "entity_probability", predicted.alias("predicted_type"))
+    return scored.drop("label", "terms").withColumn("predicted_type", predicted)
 
 
 def _naive_bayes(train: DataFrame, rows: DataFrame) -> DataFrame:
@@ -52,8 +52,8 @@ def related_name_pairs(relationships: DataFrame, nodes: DataFrame) -> DataFrame:
     )
     return (
         complete_leak_links(relationships)
-        .join(named.toDF("sourceid", "src", "node_type", "one"), ["sourceid", "src"])
-        .join(named.toDF("sourceid", "dst", "node_type", "other"), ["sourceid", "dst", "node_type"])
+        .join(named.toDF("sourceid", "src", "node_type", "one"), ["src", "sourceid"])
+        .join(named.toDF("sourceid", "dst", "node_type", "other"), ["dst", "sourceid", "node_type"])
         .where(F.col("one.node_id") != F.col("other.node_id"))
         .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
         .agg(F.bool_or(declares_same(F.col("rel_type"))).alias("is_same"))

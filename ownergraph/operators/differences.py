@@ -11,7 +11,8 @@ def bag_difference(old: DataFrame, new: DataFrame) -> DataFrame:
 
     Nulls equal each other. One aggregation serves both directions, with no join.
     """
-    both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
+    both = old.withColumn("_is_new", F.lit(False))
+    both = both.unionByName(new.withColumn("_is_new", F.lit(True)))
     return (
         both.groupBy(*old.columns)
         .agg(

@@ -1,10 +1,10 @@
 """Join two sets of texts on a small edit distance, exactly and as an equi-join.
 
-A filed text is cut into ``2k + 1`` segments. Up to ``k`` edits touch at most ``k`` of them, so the
-other segments reappear in the edited text, each shifted by the insertions and deletions before it.
-Each text is filed under every choice of ``k`` segments to leave out, and a probe tries each choice
-with each shift. A key keeps more than half of its text, so few false pairs share one. This extends
-the partition filter of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011).
+A filed text is cut into segments. Up to ``k`` edits touch at most ``k`` of them, so the others
+reappear in the edited text, each shifted by the insertions and deletions before it. Each text is
+filed under every choice of ``k`` segments to leave out, and a probe tries each choice with each
+shift. A key keeps most of its text, so few false pairs share one. This extends the partition filter
+of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011).
 """
 
 from __future__ import annotations
@@ -28,55 +28,57 @@ def edit_distance_join(
     filed_text: str,
     max_distance: int,
     on: Sequence[str] = (),
+    segments: int = 5,
 ) -> DataFrame:
     """All distinct pairs of rows whose texts are at most ``max_distance`` edits apart.
 
     An edit inserts, deletes or replaces one code point. Rows meet only if they agree in the columns
     ``on``; the other column names must differ. The result has the columns of both and ``distance``.
+    More ``segments`` mean more keys and fewer false candidates; the result is the same.
     """
+    segments = max(segments, 2 * max_distance + 1)
     candidates = tiled_join(
-        _keyed(probes, probe_text, on, max_distance, growths=(-1, 0, 1)),
-        _keyed(filed, filed_text, on, max_distance, growths=(0,)),
+        _keyed(probes, probe_text, on, segments, _layouts(segments, max_distance, (-1, 0, 1))),
+        _keyed(filed, filed_text, on, segments, _layouts(segments, max_distance, (0,))),
         ["_key", *on],
     )
     distance = F.levenshtein(probe_text, filed_text, max_distance)
     return candidates.drop("_key").where(distance >= 0).distinct().withColumn("distance", distance)
 
 
-def _layouts(edits: int, growths: Sequence[int]) -> list[dict]:
+def _layouts(segments: int, edits: int, growths: Sequence[int]) -> list[dict]:
     """The ways to leave out ``edits`` segments when each may have grown by one of ``growths``.
 
     Several edits in one segment count as one each in that segment and its neighbours.
     """
-    segments = range(2 * edits + 1)
     layouts = set()
-    for left_out, grown in product(combinations(segments, edits), product(growths, repeat=edits)):
-        kept = tuple(s for s in segments if s not in left_out)
-        shifts = tuple(sum(g for out, g in zip(left_out, grown) if out < s) for s in kept)
-        layouts.add((sum(grown), kept, shifts))
+    for left_out in combinations(range(segments), edits):
+        kept = tuple(s for s in range(segments) if s not in left_out)
+        for grown in product(growths, repeat=edits):
+            shifts = tuple(sum(g for out, g in zip(left_out, grown) if out < s) for s in kept)
+            layouts.add((sum(grown), kept, shifts))
     return [dict(zip(("growth", "kept", "shifts"), layout)) for layout in sorted(layouts)]
 
 
 def _keyed(
-    df: DataFrame, text: str, on: Sequence[str], edits: int, growths: Sequence[int]
+    df: DataFrame, text: str, on: Sequence[str], segments: int, layouts: list[dict]
 ) -> DataFrame:
     """Add ``_key`` for each layout: a hash of the filed text's length and its kept segments."""
-    layouts = F.from_json(F.lit(json.dumps(_layouts(edits, growths))), _LAYOUTS_TYPE)
     layout = F.col("_layout")
     length = F.col("_length") - layout["growth"]
 
     def boundary(segment: Column) -> Column:
-        return (length * segment / (2 * edits + 1)).cast("int")
+        return (length * segment / segments).cast("int")
 
     def kept_segment(index: int) -> Column:
         segment = layout["kept"][index]
         start = boundary(segment)
         return F.substring(text, start + layout["shifts"][index] + 1, boundary(segment + 1) - start)
 
-    key = F.xxhash64(*on, length, layout["kept"], *map(kept_segment, range(edits + 1)))
+    kept = map(kept_segment, range(len(layouts[0]["kept"])))
     return (
         df.withColumn("_length", F.length(text))
-        .withColumn("_layout", F.explode(layouts))
+        .withColumn("_layout", F.explode(F.from_json(F.lit(json.dumps(layouts)), _LAYOUTS_TYPE)))
         .where(length >= 0)
-        .select(*df.columns, key.alias("_key"))
+        .select(*df.columns, F.xxhash64(*on, length, layout["kept"], *kept).alias("_key"))
     )

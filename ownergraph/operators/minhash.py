@@ -66,9 +66,8 @@ def similar_texts(texts: DataFrame, threshold: float, miss_rate: float = 0.005)
         candidates = candidates.join(whole, f"id_{suffix}")
     shared = F.array_size(F.array_intersect("grams_a", "grams_b"))
     similarity = shared / (F.col("size_a") + F.col("size_b") - shared)
-    return candidates.where((F.col("block_a") == F.col("block_b")) & (similarity >= threshold)).select(
-        "id_a", "id_b", similarity.alias("similarity")
-    )
+    is_true = (F.col("block_a") == F.col("block_b")) & (similarity >= threshold)
+    return candidates.where(is_true).select("id_a", "id_b", similarity.alias("similarity"))
 
 
 def _sketch(text: Column, bands: int, hashes: int) -> Column:

@@ -32,6 +32,7 @@ def nearest_neighbours(
     ordered = number_in_order(placed, ["curve", "block", "code", "id"], "position")
 
     def search(cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("position")
         ids = cell["id"].to_numpy()
         vectors = cell["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         norms = (vectors**2).sum(axis=1)
@@ -44,7 +45,7 @@ def nearest_neighbours(
         return pa.table(columns, ["id", "neighbour", "distance"])
 
     candidates = (
-        ordered.select("id", "vector", "curve", "block", F.floor(F.col("position") / cell_size).alias("cell"))
+        ordered.withColumn("cell", F.floor(F.col("position") / cell_size))
         .groupBy("curve", "block", "cell")
         .applyInArrow(search, "id bigint, neighbour bigint, distance double")
         .distinct()

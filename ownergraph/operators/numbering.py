@@ -49,7 +49,8 @@ def number_staged(
     total = sum(sizes.values())
     first = _first_of_part(sizes, first_id)
     # Hashes are even, so only many copies of one row can make a range much larger than the mean.
-    crowded = [part for part, size in sizes.items() if size > 1.25 * total / ranges + COPIES_PER_TASK]
+    limit = 1.25 * total / ranges + COPIES_PER_TASK
+    crowded = [part for part, size in sizes.items() if size > limit]
     is_crowded = F.col("_part").isin(crowded)
 
     numbered = (
@@ -88,7 +89,8 @@ def _part_sizes(rows: DataFrame) -> dict[int, int]:
 
 
 def _first_of_part(sizes: Mapping[int, int], start: int) -> Column:
-    firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=start)
+    last_part = max(sizes, default=0)
+    firsts = accumulate((sizes.get(part, 0) for part in range(last_part)), initial=start)
     return F.from_json(F.lit(json.dumps(list(firsts))), "array<bigint>")[F.col("_part")]
 
 

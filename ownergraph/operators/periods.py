@@ -53,10 +53,11 @@ def with_sessions(
         raise ValueError("gap_hours must be at least 24")
     dated = events.withColumn("_day", utc_day(time))
     by_day = Window.partitionBy(*keys).orderBy("_day")
+    after_gap = more_than_hours_after("_first", F.lag("_last").over(by_day), gap_hours)
     sessions = (
         dated.groupBy(*keys, "_day")
         .agg(F.min(time).alias("_first"), F.max(time).alias("_last"))
-        .withColumn("_starts", more_than_hours_after("_first", F.lag("_last").over(by_day), gap_hours))
+        .withColumn("_starts", after_gap)
         .select(*keys, "_day", F.count_if("_starts").over(by_day).alias("session"))
     )
     return skew_join(dated, sessions, [*keys, "_day"]).drop("_day")

@@ -30,13 +30,16 @@ class SubstringIndex:
     def __init__(self, needles: DataFrame, column: str, wildcards: bool = False):
         name = F.col(column)
         is_pattern = name.rlike(r"[%_\\]") if wildcards else F.lit(False)
-        literal = F.when(is_pattern, _longest_literal(name)).otherwise(name)
-        self._column = column
+        literal = F.when(is_pattern, _longest_literal(name)).otherwise(name).cast("binary")
+        size = F.length("_literal")
+        width = F.coalesce(*[F.when(size >= width, width) for width in ANCHOR_WIDTHS])
+
+        self._columns = needles.columns
         self._entries = (
             needles.where(name.isNotNull())
-            .withColumn("_pattern", F.when(is_pattern, _like_pattern(name)))
-            .withColumn("_anchor", literal.cast("binary"))
-            .withColumn("_anchor", _middle(F.col("_anchor")))
+            .withColumns({"_pattern": F.when(is_pattern, _like_pattern(name)), "_literal": literal})
+            .withColumn("_offset", F.shiftright(size - width, 1))
+            .withColumn("_anchor", F.substring("_literal", F.col("_offset") + 1, width))
         )
         self.size_bytes, self._widths = self._entries.agg(
             F.sum(row_bytes(self._entries)), F.collect_set(F.length("_anchor"))
@@ -46,23 +49,28 @@ class SubstringIndex:
         """Pair the rows of ``texts`` with the needles that their column ``text`` contains.
 
         ``on`` maps columns of the texts to columns of the needles that must equal them; all column
-        names of the two sides must differ. A pair comes once for each time its anchor occurs, so
-        follow the join with an aggregation.
+        names of the two sides must differ. A name that occurs several times pairs several times.
         """
         on = on or {}
-        name, pattern = F.col(self._column), F.col("_pattern")
-        fits = F.when(pattern.isNull(), F.contains(text, name)).otherwise(F.like(text, pattern))
-        # One bigint is the whole join key, which halves the time of a lookup. The columns that are
-        # hashed into it are compared again in a form that Spark does not add to the key.
-        conditions = [F.xxhash64(*on.keys(), "_run") == F.xxhash64(*on.values(), "_anchor"), fits]
-        conditions += [F.col(left).between(F.col(right), F.col(right)) for left, right in on.items()]
+        in_place = F.substring("_bytes", F.col("_start") - F.col("_offset"), F.length("_literal"))
+        conditions = [
+            # One bigint is the whole join key, which halves the time of a lookup. The columns that
+            # are hashed into it are compared again in a form that Spark does not add to the key.
+            F.xxhash64(*on.keys(), "_run") == F.xxhash64(*on.values(), "_anchor"),
+            *[F.col(left).between(F.col(right), F.col(right)) for left, right in on.items()],
+            in_place == F.col("_literal"),
+            F.col("_pattern").isNull() | F.like(text, "_pattern"),
+        ]
         runs = _byte_runs(texts, text, sorted(self._widths) or [0])
         entries = broadcast_if_small(self._entries, self.size_bytes)
-        return runs.join(entries, conditions).drop("_run", "_anchor", "_pattern")
+        return runs.join(entries, conditions).select(*texts.columns, *self._columns)
 
 
 def _byte_runs(texts: DataFrame, text: str, widths: list[int]) -> DataFrame:
-    """Add ``_run``: each run of bytes of the given widths. Bytes are cut in constant time."""
+    """Add each ``_run`` of bytes of the given widths, and its ``_start`` in the text's ``_bytes``.
+
+    Unlike characters, bytes are cut in constant time wherever they lie in the text.
+    """
     width = F.col("_width")
     last_start = F.when(width > 0, F.length("_bytes") - width + 1)
     return (
@@ -70,16 +78,10 @@ def _byte_runs(texts: DataFrame, text: str, widths: list[int]) -> DataFrame:
         .withColumn("_bytes", F.col(text).cast("binary"))
         .withColumn("_width", F.explode(F.lit(widths)))
         .withColumn("_start", F.explode(F.sequence(F.lit(1), F.greatest(last_start, F.lit(1)))))
-        .select(*texts.columns, F.substring("_bytes", F.col("_start"), width).alias("_run"))
+        .withColumn("_run", F.substring("_bytes", F.col("_start"), width))
     )
 
 
-def _middle(literal: Column) -> Column:
-    size = F.length(literal)
-    width = F.coalesce(*[F.when(size >= width, width) for width in ANCHOR_WIDTHS])
-    return F.substring(literal, F.shiftright(size - width, 1) + 1, width)
-
-
 def _longest_literal(name: Column) -> Column:
     """The longest stretch of a name that holds no wildcard and no backslash."""
     stretches = F.split(name, r"[%_\\]")

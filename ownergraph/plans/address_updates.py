@@ -41,7 +41,8 @@ class AddressStore:
         delivery = F.lit(f"{batch.origin} #{batch.number}")
         self.received.append(feed.raw.withColumn("delivery", delivery), batch)
         with scratch_scope():
-            touched = feed.raw.select(feed.id_column).distinct()
+            # Once its size is known, a small delivery filters the history without shuffling it.
+            touched = materialize(feed.raw.select(feed.id_column).distinct())
             history = skew_join(self.received.read(), touched, feed.id_column, "left_semi")
             rows = resolve(replace(feed, raw=materialize(history)))
             self._store(rows, touched.toDF(RECORD_ID), batch)

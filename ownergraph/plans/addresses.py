@@ -14,6 +14,7 @@ from ownergraph.plans.cascade import RECORD_ID, AddressFeed, resolve
 from ownergraph.plans.gazetteer import Gazetteer
 from ownergraph.rules import OWNERSHIP_SOURCE, REGISTER_SOURCE
 from ownergraph.sources.inputs import Inputs
+from ownergraph.sources.schemas import ID
 
 
 class LeakFeed(AddressFeed):
@@ -114,13 +115,23 @@ class RegisterFeed(AddressFeed):
         return self.gazetteer.in_register_country(rows)
 
 
-def resolve_all_addresses(inputs: Inputs, gazetteer: Gazetteer) -> DataFrame:
-    """The resolved addresses of all three datasets, with ``match_pass`` and without ids."""
-    return resolve(
+def all_feeds(inputs: Inputs, gazetteer: Gazetteer) -> list[AddressFeed]:
+    """The addresses of the three datasets."""
+    return [
         LeakFeed(inputs["leak_addresses"], gazetteer),
         OwnershipFeed(inputs["ownership_addresses"], gazetteer, inputs["leak_addresses"]),
         RegisterFeed(inputs["register_addresses"], gazetteer),
-    )
+    ]
+
+
+def resolve_all_addresses(inputs: Inputs, gazetteer: Gazetteer) -> DataFrame:
+    """The resolved addresses of all three datasets, with ``match_pass`` and without ids."""
+    return resolve(*all_feeds(inputs, gazetteer))
+
+
+def unnumbered(resolved: DataFrame) -> DataFrame:
+    """Add a null ``address_id``, for edges that are only inspected and need no address ids."""
+    return resolved.withColumn("address_id", F.lit(None).cast(ID))
 
 
 def resolve_leak_addresses(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ is not asked. Rows that neither pass places get at most a country.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -23,6 +23,7 @@ from ownergraph.sources.schemas import ADDRESSES
 from ownergraph.sources.scratch import materialize
 
 RECORD_ID = "source_address_id"
+RECORD_KEY = [RECORD_ID, "_feed"]
 RECORD_COLUMNS = (RECORD_ID, "source", "address", "territory", "stated_country")
 CANDIDATE_COLUMNS = (RECORD_ID, "source", "address", "city_id", "alt_city_name", "country_code")
 COUNTRY_COLUMNS = ("country_id", "country_code", "country_code3", "country_name")
@@ -58,7 +59,7 @@ class AddressFeed(ABC):
         """Add the ``COUNTRY_COLUMNS`` to the rows that both passes left."""
 
     def carry_over(self, rows: DataFrame) -> DataFrame:
-        """Of the rows that the first pass left, those that go on."""
+        """The rows that may go on if the first pass does not place them."""
         return rows
 
     def parts_in_any_country(self, rows: DataFrame) -> DataFrame:
@@ -85,46 +86,50 @@ def resolve(*feeds: AddressFeed) -> DataFrame:
     The feeds go through each pass together, so the number of Spark jobs does not grow with them.
     """
     gazetteer = feeds[0].gazetteer
-    record = ["_feed", RECORD_ID]
-    rows = union_all(
-        feed.records().select(F.lit(index).alias("_feed"), *RECORD_COLUMNS)
-        for index, feed in enumerate(feeds)
-    )
+    first = _place(first_pass_candidates(feeds), gazetteer, match_pass=1)
+    eligible = _pool([feed.carry_over(feed.records()) for feed in feeds], RECORD_COLUMNS)
+    left = materialize(eligible.join(first, RECORD_KEY, "left_anti"))
 
-    first = _place(_by_feed(feeds, rows, lambda f: f.first_pass, CANDIDATE_COLUMNS), gazetteer, 1)
-    rows = materialize(
-        _by_feed(feeds, rows, lambda f: f.carry_over, RECORD_COLUMNS).join(
-            first, record, "left_anti"
-        )
-    )
-    second = _place(_by_feed(feeds, rows, lambda f: f.second_pass, CANDIDATE_COLUMNS), gazetteer, 2)
-    rows = rows.join(second, record, "left_anti")
-    rest = _by_feed(feeds, rows, lambda f: f.fall_back, [*RECORD_COLUMNS, *COUNTRY_COLUMNS])
-    return (
-        first.unionByName(second)
-        .unionByName(rest.withColumn("match_pass", F.lit(FALLBACK_PASS)), allowMissingColumns=True)
-        .select(*RESOLVED_COLUMNS)
-    )
+    candidates = [feed.second_pass(rows) for feed, rows in _deal(left, feeds)]
+    second = _place(_pool(candidates, CANDIDATE_COLUMNS), gazetteer, match_pass=2)
+    left = left.join(second, RECORD_KEY, "left_anti")
 
+    unplaced = [feed.fall_back(rows) for feed, rows in _deal(left, feeds)]
+    last = _pool(unplaced, [*RECORD_COLUMNS, *COUNTRY_COLUMNS])
+    last = last.withColumn("match_pass", F.lit(FALLBACK_PASS))
+    resolved = first.unionByName(second).unionByName(last, allowMissingColumns=True)
+    return resolved.select(*RESOLVED_COLUMNS)
 
-def _by_feed(
-    feeds: Sequence[AddressFeed],
-    rows: DataFrame,
-    step: Callable[[AddressFeed], Callable[[DataFrame], DataFrame]],
-    columns: Sequence[str],
-) -> DataFrame:
-    """Give each feed's rows to its own version of ``step``."""
+
+def first_pass_candidates(feeds: Sequence[AddressFeed]) -> DataFrame:
+    """The candidates of all feeds' first passes. ``RECORD_KEY`` tells their records apart."""
+    return _pool([feed.first_pass(feed.records()) for feed in feeds], CANDIDATE_COLUMNS)
+
+
+def best_candidates(candidates: DataFrame) -> DataFrame:
+    """The winner of each record: its preferred alias, with ties settled by the smallest texts."""
+    ties = [F.asc_nulls_last(name) for name in ("address", "country_code", "source")]
+    return best_per_group(candidates, RECORD_KEY, [*alias_preference(), *ties])
+
+
+def _pool(by_feed: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
+    """One table of each feed's rows, marked with the feed's number."""
     return union_all(
-        step(feed)(rows.where(F.col("_feed") == index).drop("_feed")).select(
-            F.lit(index).alias("_feed"), *columns
-        )
-        for index, feed in enumerate(feeds)
+        rows.select(F.lit(number).alias("_feed"), *columns) for number, rows in enumerate(by_feed)
     )
 
 
+def _deal(pooled: DataFrame, feeds: Sequence[AddressFeed]) -> list[tuple[AddressFeed, DataFrame]]:
+    """Each feed with its own rows of a pooled table."""
+    return [
+        (feed, pooled.where(F.col("_feed") == number).drop("_feed"))
+        for number, feed in enumerate(feeds)
+    ]
+
+
 def _place(candidates: DataFrame, gazetteer: Gazetteer, match_pass: int) -> DataFrame:
     """One located row for each record whose best candidate the gazetteer lists."""
-    ties = [F.asc_nulls_last(name) for name in ("address", "country_code", "source")]
-    winners = best_per_group(candidates, [RECORD_ID, "_feed"], [*alias_preference(), *ties])
-    located = gazetteer.locate(winners).withColumn("match_pass", F.lit(match_pass))
-    return materialize(located.select("_feed", *RESOLVED_COLUMNS))
+    located = gazetteer.locate(best_candidates(candidates))
+    return materialize(
+        located.withColumn("match_pass", F.lit(match_pass)).select("_feed", *RESOLVED_COLUMNS)
+    )

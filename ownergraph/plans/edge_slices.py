@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from ownergraph.functions.ids import ids_as_text
 from ownergraph.operators.numbering import number_rows
 from ownergraph.plans import edges
-from ownergraph.plans.addresses import LeakFeed, resolve_all_addresses
+from ownergraph.plans.addresses import LeakFeed, resolve_all_addresses, unnumbered
 from ownergraph.plans.cascade import resolve
 from ownergraph.plans.gazetteer import Gazetteer
 from ownergraph.plans.warehouse import numbered_addresses
 from ownergraph.rules import COMPATIBLE
 from ownergraph.sources.inputs import Inputs
-from ownergraph.sources.schemas import ID
 from ownergraph.sources.scratch import materialize, scratch_folder, scratch_scope
 from ownergraph.sources.tables import Table
 
@@ -43,11 +42,7 @@ def replace_slice(table: Table, in_slice: Column, rows: DataFrame) -> None:
 def unnumbered_leak_vertices(inputs: Inputs) -> DataFrame:
     """The leaks' nodes and resolved addresses, the latter without warehouse ids."""
     addresses = resolve(LeakFeed(inputs["leak_addresses"], Gazetteer.read(inputs)))
-    return edges.leak_vertices(inputs["nodes"], _unnumbered(addresses))
-
-
-def _unnumbered(resolved: DataFrame) -> DataFrame:
-    return resolved.withColumn("address_id", F.lit(None).cast(ID))
+    return edges.leak_vertices(inputs["nodes"], unnumbered(addresses))
 
 
 def leak_relationship_edges(
@@ -89,7 +84,7 @@ def ownership_edges(spark: SparkSession, input_dir: str) -> DataFrame:
     """The edges of the ownership statements. Address ends have no id yet."""
     inputs = Inputs(spark, input_dir)
     gazetteer = Gazetteer.read(inputs)
-    addresses = _unnumbered(resolve_all_addresses(inputs, gazetteer))
+    addresses = unnumbered(resolve_all_addresses(inputs, gazetteer))
     return ids_as_text(edges.link_ownership(inputs, addresses, gazetteer))
 
 
@@ -97,7 +92,7 @@ def register_edges(spark: SparkSession, input_dir: str) -> DataFrame:
     """The edges of the company register. Address ends have no id yet."""
     inputs = Inputs(spark, input_dir)
     gazetteer = Gazetteer.read(inputs)
-    addresses = _unnumbered(resolve_all_addresses(inputs, gazetteer))
+    addresses = unnumbered(resolve_all_addresses(inputs, gazetteer))
     return ids_as_text(edges.link_register(inputs, addresses, gazetteer))
 
 

@@ -83,7 +83,9 @@ def resolve_end(
     return links.join(lookup, [end.source_id, *scope], how)
 
 
-def link_leak_relationships(relationships: DataFrame, vertices: DataFrame, rules: Rules) -> DataFrame:
+def link_leak_relationships(
+    relationships: DataFrame, vertices: DataFrame, rules: Rules
+) -> DataFrame:
     """Leaked relationships as edges. An end that is not found has a null id and type."""
     links = relationships.select(
         F.col("node_id_start").alias(START.source_id),

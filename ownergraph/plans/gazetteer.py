@@ -84,20 +84,24 @@ class Gazetteer:
         aliases are found row by row and then intersected, so a record with very many rows costs no
         more than as many records with one row each.
         """
-        first_words = self.aliases.select(
-            first_word(F.col("alt_city_name")).alias("token"), "country_code"
-        ).distinct()
+        word = ["token", "country_code"]
+        token = first_word(F.col("alt_city_name"))
+        first_words = self.aliases.select(token.alias("token"), "country_code").distinct()
         proposals = (
             explode_words(rows, F.col(text), self.rules.echo_single_part)
             .select(key, "token", F.col(country).alias("country_code"))
-            .join(self._lookup(first_words), ["token", "country_code"], "left_semi")
+            .join(self._lookup(first_words), word, "left_semi")
             .distinct()
         )
-        contained = self.match_substrings(rows, text).withColumn(
-            "token", first_word(F.col("alt_city_name"))
+        # A 64-bit mask of its proposals lets a record drop most other aliases before the shuffle.
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(*word))
+        masks = proposals.groupBy(key).agg(F.bit_or(bit).alias("_mask"))
+        contained = (
+            self._index.join(skew_join(spread(rows), masks, key), text)
+            .withColumn("token", token)
+            .where(F.col("_mask").bitwiseAND(bit) != 0)
         )
-        proposed = skew_join(contained, proposals, [key, "token", "country_code"], "left_semi")
-        return proposed.drop("token")
+        return skew_join(contained, proposals, [key, *word], "left_semi").drop("token", "_mask")
 
     def locate(self, matches: DataFrame) -> DataFrame:
         """Add ``city`` and the country columns; a match with an unlisted city or code is lost."""

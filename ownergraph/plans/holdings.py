@@ -71,10 +71,10 @@ class HoldingStore:
         )
 
         statements = _statements(relationships)
-        if self.latest_statements.changes.exists():
-            known = self.latest_statements.read(statements.select(PAIR).distinct())
-            statements = statements.unionByName(known)
         with scratch_scope():
+            if self.latest_statements.changes.exists():
+                touched = materialize(statements.select(PAIR).distinct())
+                statements = statements.unionByName(self.latest_statements.read(touched))
             latest = materialize(_latest(statements, PAIR))
             standing = latest.where(~_has_ended()).drop("loaded_at")
             self.holdings.upsert(standing, cleared=latest.where(_has_ended()), batch=batch)

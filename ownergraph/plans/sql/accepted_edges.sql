@@ -1,11 +1,3 @@
 -- The edges that reach the edge table.
--- uses: all_edges
-SELECT e.*
-FROM all_edges e, rules
-WHERE (corrected OR (
-          slice = 'leak' AND rel_type IN ('city', 'country')
-          OR slice <> 'ownership' AND source = 'openownership'
-      ) IS NOT TRUE)
-  AND (length(source) > 60
-       OR greatest(length(rel_type), length(rel_source_type), length(rel_target_type)) > 50
-      ) IS NOT TRUE
+-- uses: loaded_edges
+SELECT * EXCLUDE too_long FROM loaded_edges WHERE too_long IS NULL

@@ -1,4 +1,4 @@
--- The edges of every slice before any is displaced or rejected, with the place of an address target.
+-- The edges of every slice before any is displaced or rejected, each with the place of its target.
 -- uses: edge_ends, leak_jurisdiction_edges
 WITH leaked AS (SELECT * FROM edge_ends WHERE source NOT IN ('openownership', 'cyprus')),
 stated AS (SELECT * FROM edge_ends WHERE origin = 'node' AND source = 'openownership'),
@@ -10,8 +10,10 @@ country_ends AS (
     FROM countries
 ),
 register_links AS (
-    SELECT registration_no, if(corrected, 'own/control', 'owner/control') AS label, source_id, vertex
-    FROM rules, register_persons JOIN registered ON source_id = person_id AND vertex.type = 'officer'
+    SELECT registration_no, if(corrected, 'own/control', 'owner/control') AS label, source_id,
+           vertex
+    FROM rules, register_persons
+    JOIN registered ON source_id = person_id AND vertex.type = 'officer'
     UNION ALL
     SELECT registration_no, 'address', source_id, vertex
     FROM register_organisations JOIN registered ON source_id = address_seq_no AND origin = 'address'
@@ -57,8 +59,8 @@ SELECT slice, tail.id AS rel_source_id, head.id AS rel_target_id, label AS rel_t
        tail.known IS NULL OR head.known IS NULL AS lacks_end, head AS target
 FROM links
 UNION ALL
-SELECT 'place', NULL, place_id, kind, source, source_id::VARCHAR, place_id::VARCHAR, 'address', kind,
-       false, NULL
+SELECT 'place', NULL, place_id, kind, source, source_id::VARCHAR, place_id::VARCHAR, 'address',
+       kind, false, NULL
 FROM places WHERE place_id IS NOT NULL
 UNION ALL
 SELECT 'jurisdiction', *, false, NULL FROM leak_jurisdiction_edges

@@ -1,4 +1,4 @@
--- The aliases that a statement proposes by a first word, with each of its addresses that holds them.
+-- The aliases that a statement proposes by a first word, with its addresses that hold them.
 -- uses: alias_patterns, address_tokens
 WITH proposed AS (
     SELECT DISTINCT t.id, a.*

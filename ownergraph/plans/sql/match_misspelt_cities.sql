@@ -4,7 +4,9 @@ WITH names AS (
     SELECT city_id, alt_city_name, country_code AS country
     FROM cities_alt_names WHERE city_id IS NOT NULL
 ),
-matched AS (SELECT address_id FROM address_pieces JOIN names USING (country) WHERE piece = alt_city_name),
+matched AS (
+    SELECT address_id FROM address_pieces JOIN names USING (country) WHERE piece = alt_city_name
+),
 similar_in_length AS MATERIALIZED (
     SELECT address_id, city_id, alt_city_name, piece
     FROM address_pieces ANTI JOIN matched USING (address_id) JOIN names USING (country)

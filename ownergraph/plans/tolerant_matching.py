@@ -1,4 +1,4 @@
-"""Find cities that exact matching misses because of case, accents, punctuation or a typing error."""
+"""Find the cities that case, accents, punctuation or a typing error hide from exact matching."""
 
 from __future__ import annotations
 
@@ -72,7 +72,9 @@ def suggest_misspelt_cities(addresses: DataFrame, aliases: DataFrame) -> DataFra
         .agg(F.min("city_id").alias("city_id"))
     )
     spellings = pieces.select("country", "piece").distinct()
-    close = edit_distance_join(spellings, "piece", names, "alt_city_name", 1, on=["country"])
+    close = edit_distance_join(
+        spellings, "piece", names, "alt_city_name", max_distance=1, on=["country"], segments=3
+    )
     choice = ["city_id", "alt_city_name", "piece"]
     suggested = skew_join(
         pieces, best_per_group(close, ["country", "piece"], choice), ["country", "piece"]
@@ -83,9 +85,8 @@ def suggest_misspelt_cities(addresses: DataFrame, aliases: DataFrame) -> DataFra
 def match_folded_names(spark: SparkSession, input_dir: str) -> DataFrame:
     """Place leaked addresses by whole words, whatever their case, accents and punctuation."""
     inputs = Inputs(spark, input_dir)
-    return ids_as_text(
-        place_by_folded_words(inputs["leak_addresses"], inputs["cities_alt_names"], inputs["cities"])
-    )
+    aliases, cities = inputs["cities_alt_names"], inputs["cities"]
+    return ids_as_text(place_by_folded_words(inputs["leak_addresses"], aliases, cities))
 
 
 def match_misspelt_cities(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -23,8 +23,8 @@ from ownergraph.plans.gazetteer import Gazetteer
 from ownergraph.rules import COMPATIBLE, CORRECTED, Rules
 from ownergraph.session import side_by_side
 from ownergraph.sources.inputs import Inputs
-from ownergraph.sources.schemas import ADDRESSES
-from ownergraph.sources.scratch import materialize, scratch_folder, scratch_scope
+from ownergraph.sources.schemas import ADDRESS_INPUTS, ADDRESSES, INPUTS
+from ownergraph.sources.scratch import materialize_and_clean, scratch_folder, scratch_scope
 from ownergraph.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -54,10 +54,13 @@ class Graph:
         """
         inputs.check()
         gazetteer = Gazetteer.read(inputs, rules)
+
+        def resolved() -> DataFrame:
+            rows = resolve_all_addresses(inputs, gazetteer).drop("match_pass")
+            return rows.select(F.monotonically_increasing_id().alias("address_id"), "*")
+
         if with_addresses:
-            resolved = resolve_all_addresses(inputs, gazetteer)
-            addresses = resolved.withColumn("address_id", F.monotonically_increasing_id())
-            addresses = materialize(addresses.select(*ADDRESSES.names))
+            addresses = materialize_and_clean(inputs.spark, resolved)
         else:
             addresses = inputs.spark.createDataFrame([], ADDRESSES).limit(0)
         return cls.link(inputs, addresses, gazetteer)
@@ -108,8 +111,7 @@ class Warehouse:
         """
         run = {"id": run_id or uuid.uuid4().hex, "rules": rules.name, "inputs": inputs.folder}
         log.info("run %s builds the warehouse under the %s rules", run["id"], rules.name)
-        if not addresses_only:
-            inputs.check()
+        inputs.check(ADDRESS_INPUTS if addresses_only else INPUTS)
         gazetteer = Gazetteer.read(inputs, rules)
 
         if self.addresses.version().properties.get("run") != run:
@@ -186,7 +188,9 @@ def _built(
     return warehouse
 
 
-def build_addresses(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_addresses(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild the address table from all three datasets and return it as stored."""
     warehouse = _built(spark, input_dir, output_dir, COMPATIBLE, addresses_only=True)
     return ids_as_text(warehouse.addresses.read())
@@ -200,7 +204,9 @@ def build_addresses_corrected(
     return ids_as_text(warehouse.addresses.read())
 
 
-def build_relations(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def build_relations(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild both tables and return the edge table as stored."""
     warehouse = _built(spark, input_dir, output_dir, COMPATIBLE, addresses_only=False)
     return ids_as_text(warehouse.relations.read())

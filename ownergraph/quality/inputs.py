@@ -17,6 +17,19 @@ from ownergraph.rules import OWNERSHIP_SOURCE, REGISTER_SOURCE
 from ownergraph.sources.inputs import Inputs
 from ownergraph.sources.schemas import INPUTS, TIME
 
+ANY_NODE = ("entity", "officer", "other node")
+# For each column that points to a record, the kinds of record that it may find in its own source.
+MUST_FIND = {
+    ("leak_relationships", "node_id_start"): (*ANY_NODE, "leak address"),
+    ("leak_relationships", "node_id_end"): (*ANY_NODE, "leak address"),
+    ("ownership_relationships", "subject_statement_id"): ANY_NODE,
+    ("ownership_relationships", "interest_statement_id"): ANY_NODE,
+    ("register_persons", "registration_no"): ("entity",),
+    ("register_persons", "person_id"): ("officer",),
+    ("register_organisations", "registration_no"): ("entity",),
+    ("register_organisations", "address_seq_no"): ("register address",),
+}
+
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Exact counts of rows, nulls, distinct values and repeated rows for every column.
@@ -71,52 +84,47 @@ def vertex_key_violations(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def dangling_references(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Ids that relationships mention but their source never defines, and how often."""
+    """Ids that relationships mention but their source never defines, and how often.
+
+    Mentions and definitions of an id are counted side by side in one aggregation, with no join.
+    """
     inputs = Inputs(spark, input_dir)
-    leak, ownership, register = F.col("sourceid"), F.lit(OWNERSHIP_SOURCE), F.lit(REGISTER_SOURCE)
-    key = ["needs", "source", "missing_id"]
+    sources = {
+        "leak": F.col("sourceid"),
+        "ownership": F.lit(OWNERSHIP_SOURCE),
+        "register": F.lit(REGISTER_SOURCE),
+        "nodes": F.col("source"),
+    }
+
+    def uses(table: str, column: str, role: Column) -> DataFrame:
+        source = sources[table.split("_")[0]]
+        return inputs[table].select(column, source, role).toDF("missing_id", "source", "role")
+
+    node_role = F.when(F.col("node_type").isin("entity", "officer"), F.col("node_type"))
+    all_uses = union_all(
+        [
+            uses("nodes", "source_node_id", node_role.otherwise("other node")),
+            uses("leak_addresses", "node_id", F.lit("leak address")),
+            uses("register_addresses", "address_seq_no", F.lit("register address")),
+            *[uses(table, column, F.lit(f"{table}.{column}")) for table, column in MUST_FIND],
+        ]
+    )
 
-    def mentioned(table: str, source: Column, **needs: str) -> DataFrame:
-        cells = [part for name, need in needs.items() for part in (F.lit(name), F.lit(need), name)]
-        return inputs[table].select(
+    def finding(table: str, column: str) -> Column:
+        role = F.col("role")
+        is_defined = F.col("source").isNotNull() & F.bool_or(role.isin(*MUST_FIND[table, column]))
+        return F.struct(
             F.lit(table).alias("table_name"),
-            source.alias("source"),
-            F.stack(F.lit(len(needs)), *cells).alias("column_name", "needs", "missing_id"),
+            F.lit(column).alias("column_name"),
+            F.when(~is_defined, F.count_if(role == f"{table}.{column}")).alias("mentions"),
         )
 
-    def defined(table: str, source: Column, id_column: str, *serves: Column) -> DataFrame:
-        return inputs[table].select(F.explode(F.array(*serves)), source, id_column).toDF(*key)
-
-    mentions = union_all(
-        [
-            mentioned("leak_relationships", leak, node_id_start="vertex", node_id_end="vertex"),
-            mentioned(
-                "ownership_relationships",
-                ownership,
-                subject_statement_id="party",
-                interest_statement_id="party",
-            ),
-            mentioned("register_persons", register, registration_no="entity", person_id="officer"),
-            mentioned(
-                "register_organisations", register, registration_no="entity", address_seq_no="seat"
-            ),
-        ]
-    )
-    source, node_type = F.col("source"), F.col("node_type")
-    as_party = F.when(source == ownership, "party")
-    as_typed = F.when((source == register) & node_type.isin("entity", "officer"), node_type)
-    definitions = union_all(
-        [
-            defined("nodes", source, "source_node_id", F.lit("vertex"), as_party, as_typed),
-            defined("leak_addresses", leak, "node_id", F.lit("vertex")),
-            defined("register_addresses", register, "address_seq_no", F.lit("seat")),
-        ]
-    )
     return ids_as_text(
-        mentions.dropna(subset="missing_id")
-        .groupBy("table_name", "column_name", *key)
-        .agg(F.count("*").alias("mentions"))
-        .join(definitions.dropna().distinct(), key, "left_anti")
+        all_uses.dropna(subset="missing_id")
+        .groupBy("missing_id", "source")
+        .agg(F.array(*[finding(*place) for place in MUST_FIND]).alias("findings"))
+        .select("source", "missing_id", F.inline("findings"))
+        .where(F.col("mentions") > 0)
         .select("table_name", "column_name", "source", "missing_id", "mentions")
     )
 

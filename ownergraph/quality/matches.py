@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownergraph.functions.ids import ids_as_text
 from ownergraph.operators.ranking import top_per_group
-from ownergraph.plans.addresses import LeakFeed, resolve_all_addresses
-from ownergraph.plans.cascade import FALLBACK_PASS, RECORD_ID, resolve
+from ownergraph.plans.addresses import LeakFeed, all_feeds, resolve_all_addresses
+from ownergraph.plans.cascade import (
+    FALLBACK_PASS,
+    RECORD_ID,
+    RECORD_KEY,
+    AddressFeed,
+    best_candidates,
+    first_pass_candidates,
+    resolve,
+)
 from ownergraph.plans.gazetteer import Gazetteer
 from ownergraph.plans.tolerant_matching import address_pieces, unmatched_pieces
 from ownergraph.sources.inputs import Inputs
@@ -92,14 +103,14 @@ def measure_ambiguity(addresses: DataFrame, aliases: DataFrame) -> DataFrame:
         .agg(city_count, F.min("city_id").alias("lowest_city_id"))
         .where(F.col("city_count") > 1)
     )
-    at_home = aliases.groupBy("alt_city_name", F.col("country_code").alias("country")).agg(city_count)
+    by_country = aliases.groupBy("alt_city_name", F.col("country_code").alias("country"))
     usage = (
         address_pieces(addresses)
         .withColumnRenamed("piece", "alt_city_name")
         .join(shared, "alt_city_name", "left_semi")
         .groupBy("alt_city_name", "country")
         .count()
-        .join(at_home, ["alt_city_name", "country"], "left")
+        .join(by_country.agg(city_count), ["alt_city_name", "country"], "left")
         .groupBy("alt_city_name")
         .agg(
             F.sum("count").alias("addresses"),
@@ -109,6 +120,36 @@ def measure_ambiguity(addresses: DataFrame, aliases: DataFrame) -> DataFrame:
     return shared.join(usage, "alt_city_name", "left").fillna(0)
 
 
+def find_blocking_aliases(feeds: Sequence[AddressFeed]) -> DataFrame:
+    """The aliases that win a first pass although their city or country is not listed.
+
+    Each fails the pass for the ``records`` that it wins. ``recoverable`` counts those that had a
+    sound runner-up, which removing all such aliases would place.
+    """
+    gazetteer = feeds[0].gazetteer
+    aliases = gazetteer.aliases
+    mended = replace(gazetteer, aliases=gazetteer.locate(aliases).select(*aliases.columns))
+    placeable = first_pass_candidates([replace(feed, gazetteer=mended) for feed in feeds])
+
+    fault = F.when(F.col("listed").isNull(), "unlisted city")
+    fault = fault.when(F.col("country_id").isNull(), "unlisted country")
+    return (
+        best_candidates(first_pass_candidates(feeds))
+        .join(gazetteer.cities.select("city_id", F.lit(True).alias("listed")), "city_id", "left")
+        .join(gazetteer.countries, "country_code", "left")
+        .where(fault.isNotNull())
+        .join(placeable.groupBy(RECORD_KEY).count(), RECORD_KEY, "left")
+        .groupBy("alt_city_name", "city_id", "country_code", fault.alias("fault"))
+        .agg(F.count("*").alias("records"), F.count("count").alias("recoverable"))
+    )
+
+
+def blocking_aliases(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Faulty gazetteer rows that win matches and so keep addresses from being placed."""
+    inputs = Inputs(spark, input_dir)
+    return find_blocking_aliases(all_feeds(inputs, Gazetteer.read(inputs)))
+
+
 def address_counts_by_source(spark: SparkSession, input_dir: str) -> DataFrame:
     """The addresses of each source, and how many of them each matching pass placed."""
     inputs = Inputs(spark, input_dir)

@@ -7,18 +7,21 @@ from pyspark.sql import functions as F
 
 from ownergraph.functions.ids import ids_as_text
 from ownergraph.operators.differences import bag_difference
-from ownergraph.plans.edges import START, TARGET
+from ownergraph.plans.addresses import resolve_all_addresses, unnumbered
+from ownergraph.plans.edges import START, TARGET, link_everything, over_long_column
+from ownergraph.plans.gazetteer import Gazetteer
 from ownergraph.plans.warehouse import Graph
 from ownergraph.rules import COMPATIBLE, CORRECTED
 from ownergraph.session import side_by_side
 from ownergraph.sources.inputs import Inputs
+from ownergraph.sources.schemas import RELATION_TEXT_LIMITS
 
 # What makes an edge the same in two builds, whose warehouse ids need not agree.
 EDGE_IDENTITY = ["source", "rel_type", START.source_id, TARGET.source_id, START.type, TARGET.type]
 
 
 def summarise_relations(graph: Graph) -> DataFrame:
-    """For each kind of edge: its rows, its different pairs of ends and its rows that lack an end."""
+    """For each kind of edge: its rows, its different pairs and its rows that lack an end."""
     lacks_an_end = F.col(START.id).isNull() | F.col(TARGET.id).isNull()
     return (
         graph.relations.groupBy(EDGE_IDENTITY)
@@ -42,6 +45,21 @@ def relation_type_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     return summarise_relations(Graph.derive(Inputs(spark, input_dir), COMPATIBLE))
 
 
+def over_long_edges(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The labels, sources and types too long for the edge table, and the edges that each costs."""
+    inputs = Inputs(spark, input_dir)
+    gazetteer = Gazetteer.read(inputs)
+    addresses = unnumbered(resolve_all_addresses(inputs, gazetteer))
+    texts = F.create_map(*[part for name in RELATION_TEXT_LIMITS for part in (F.lit(name), name)])
+    return (
+        link_everything(inputs, addresses, gazetteer)
+        .withColumn("column_name", over_long_column())
+        .dropna(subset="column_name")
+        .groupBy("column_name", texts[F.col("column_name")].alias("text"))
+        .agg(F.count("*").alias("edges"))
+    )
+
+
 def relations_rebuild_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     """The edges that would change if the warehouse switched to the corrected rules."""
     inputs = Inputs(spark, input_dir)

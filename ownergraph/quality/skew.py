@@ -45,9 +45,10 @@ def estimate_degree_quantiles(
 ) -> DataFrame:
     """Quantiles of how often each record of a leak occurs at either end of a relationship."""
     quantiles = F.percentile_approx("count", [p / 1000 for p in per_milles], QUANTILE_ACCURACY)
+    ends = F.explode(F.array("node_id_start", "node_id_end"))
     by_per_mille = F.map_from_arrays(F.lit(list(per_milles)), "degrees")
     return (
-        relationships.select("sourceid", F.explode(F.array("node_id_start", "node_id_end")).alias("id"))
+        relationships.select("sourceid", ends.alias("id"))
         .dropna()
         .groupBy("sourceid", "id")
         .count()

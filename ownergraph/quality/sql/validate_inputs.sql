@@ -48,7 +48,9 @@ WITH cells(table_name, whole_row, column_name, value) AS (
           FROM register_persons t)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (name, whole_row))))
 )
-SELECT table_name, column_name, count(*) AS row_count, count(*) - count(value) AS null_count,
-       count(DISTINCT value) AS distinct_count, count(*) - count(DISTINCT whole_row) AS repeated_rows
-FROM cells
-GROUP BY ALL
+SELECT table_name, column_name, count(whole_row) AS row_count,
+       row_count - count(value) AS null_count, count(DISTINCT value) AS distinct_count,
+       row_count - count(DISTINCT whole_row) AS repeated_rows
+FROM information_schema.columns LEFT JOIN cells USING (table_name, column_name)
+WHERE regexp_matches(table_name, '^(countries|cities|nodes|entity_|leak_|ownership_|register_)')
+GROUP BY table_name, column_name

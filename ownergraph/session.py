@@ -43,8 +43,9 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     The steps keep the caller's job group and scratch scope. All end before an error is raised.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+    if len(steps) < 2:
+        return [step() for step in steps]
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in running]

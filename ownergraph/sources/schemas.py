@@ -70,6 +70,16 @@ INPUTS = {
     "register_persons": _schema(registration_no=SOURCE_ID, person_id=SOURCE_ID, appointed_at=TIME),
 }
 
+# The inputs that the address table is built from.
+ADDRESS_INPUTS = (
+    "countries",
+    "cities",
+    "cities_alt_names",
+    "leak_addresses",
+    "ownership_addresses",
+    "register_addresses",
+)
+
 # Input columns that only merges, streams and reports read. The warehouse builds without them.
 OPTIONAL_COLUMNS = frozenset(
     {

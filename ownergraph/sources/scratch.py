@@ -7,7 +7,7 @@ planner a true size for the joins that follow.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -94,6 +94,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return save(df).rows
 
 
+def materialize_and_clean(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Compute the result of ``build`` once, and remove the scratch tables made on the way."""
+    path = scratch_folder(spark, "step")
+    with scratch_scope():
+        result = build()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def read_together(tables: Sequence[Saved]) -> DataFrame:
     """The rows of scratch tables with the same columns, as one scan however many they are."""
     first = tables[0].rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -19,14 +20,20 @@ from ownergraph.sources.scratch import scratch_folder
 from ownergraph.sources.tables import Batch, Table
 
 # No job drops late rows, so none has a watermark and state grows. RocksDB keeps it off the heap.
+STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state would cost a lookup for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # One store for each partition of a join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 REPLAY_FILE_BYTES = 4 << 20
 
+# A query copies the session's settings as it starts, so queries start one at a time.
+_starting = threading.Lock()
+
 
 def read_stream(
     spark: SparkSession, table: str, folder: str, files_per_batch: int | None = None
@@ -100,7 +107,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start the job. Without a ``trigger`` it ends once it has caught up with its streams."""
         writer = self.writer(*streams).trigger(**(trigger or {"availableNow": True}))
-        with _state_defaults(self.spark):
+        with _starting, _state_defaults(self.spark):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
     def backfill(self) -> DataFrame:
@@ -112,8 +119,9 @@ class StreamJob(ABC):
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in ``STATE_DEFAULTS`` while a query starts and takes its copy of the settings."""
-    unset = [key for key in STATE_DEFAULTS if spark.conf.get(key, None) is None]
+    """Fill in ``STATE_DEFAULTS`` while a query starts, unless the session picks its own store."""
+    defaults = STATE_DEFAULTS if spark.conf.get(STATE_PROVIDER, None) is None else {}
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, STATE_DEFAULTS[key])
     try:

@@ -121,8 +121,8 @@ class BurstDetector(StreamJob):
         def update(rows: DataFrame, number: int) -> None:
             batch = micro_batch(number)
             self.received.append(rows, batch)
-            persons = rows.select("person_id").distinct()
             with scratch_scope():
+                persons = materialize(rows.select("person_id").distinct())
                 history = skew_join(self.received.read(), persons, "person_id", "left_semi")
                 self.bursts.upsert(find_bursts(materialize(history)), batch=batch)
 

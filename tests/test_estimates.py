@@ -28,7 +28,9 @@ def test_distinct_endpoints(result):
 
 @pytest.mark.parametrize("job", ["approx_degree_quantiles"])
 def test_degree_quantiles(result):
-    ends = sample_rows("SELECT sourceid, unnest([node_id_start, node_id_end]) FROM leak_relationships")
+    ends = sample_rows(
+        "SELECT sourceid, unnest([node_id_start, node_id_end]) FROM leak_relationships"
+    )
     degrees = defaultdict(list)
     for (source, _), degree in Counter(end for end in ends if None not in end).items():
         degrees[source].append(degree)

@@ -11,7 +11,12 @@ from ownergraph.graph.bipartite import dense_core, propagate_labels
 from ownergraph.graph.centrality import betweenness, estimate_reach, page_rank
 from ownergraph.graph.components import connected_components
 from ownergraph.graph.cycles import find_rings
-from ownergraph.graph.traversal import breadth_first, follow_to_end, weighted_walks
+from ownergraph.graph.traversal import (
+    breadth_first,
+    follow_to_end,
+    spread_by_threshold,
+    weighted_walks,
+)
 from tests import brute_force
 from tests.brute_force import descendants, shortest_paths, successors, undirected
 from tests.support import frame, rows_of
@@ -96,6 +101,14 @@ def test_walks_may_circle_until_the_limit(spark):
     ]
 
 
+def test_weights_from_several_captured_vertices_add_up(spark):
+    edges = [(1, 3, 30), (2, 3, 30), (1, 4, 25), (3, 4, 26), (4, 1, 90), (3, 5, 50), (5, 6, 100)]
+    found = spread_by_threshold(
+        frame(spark, "id bigint", zip([1, 2])), frame(spark, f"{EDGES}, weight int", edges), 50
+    )
+    assert sorted(rows_of(found)) == [(1, 0), (2, 0), (3, 1), (4, 2)]
+
+
 def test_pointers_are_followed_to_any_depth_and_loops_give_null(spark):
     looping = [*ring(1000, 4), *ring(2000, 3), *chain(3000, 5), (3005, 1000)]
     found = follow_to_end(frame(spark, EDGES, chain(0, 700) + looping))
@@ -120,8 +133,8 @@ def test_page_rank_equals_power_iteration(spark):
 
 def test_reach_is_exact_for_small_sets_and_close_for_large_ones(spark):
     small = [*ring(0, 3), (2, 3), (4, 3), (3, 5), (6, 6)]
-    crowd = spark.range(100, 50_100).select(F.col("id").alias("src"), (-1 - F.col("id") % 2).alias("dst"))
-    edges = frame(spark, EDGES, [*small, (-1, -2), (-2, -1)]).unionByName(crowd)
+    crowd = [(n, -1 - n % 2) for n in range(100, 50_100)]
+    edges = frame(spark, EDGES, [*small, *crowd, (-1, -2), (-2, -1)])
 
     reach = dict(rows_of(estimate_reach(edges)))
 
@@ -143,7 +156,8 @@ def test_estimated_betweenness_finds_the_hubs(spark):
     found = dict(rows_of(betweenness(frame(spark, EDGES, edges)).select("id", "betweenness")))
     expected = brute_force.betweenness(edges)
     assert set(sorted(found, key=found.get)[-3:]) == {0, 1, 2}
-    assert [found[hub] for hub in range(3)] == pytest.approx([expected[n] for n in range(3)], rel=0.3)
+    for hub in range(3):
+        assert found[hub] == pytest.approx(expected[hub], rel=0.3)
 
 
 def test_the_core_is_what_survives_repeated_peeling(spark):

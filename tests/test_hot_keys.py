@@ -46,7 +46,8 @@ def test_the_best_row_is_chosen_before_the_shuffle(spark):
 def test_a_tiled_join_loses_and_repeats_no_pair(spark):
     probes = frame(spark, "key int, a int", [(n % 3, n % 20) for n in range(90)] + [(None, 1)])
     filed = frame(spark, "key int, b int", [(0 if n > 3 else n, n) for n in range(200)])
-    assert bag(tiled_join(probes, filed, ["key"], rows_per_tile=7)) == bag(probes.join(filed, "key"))
+    tiled = tiled_join(probes, filed, ["key"], rows_per_tile=7)
+    assert bag(tiled) == bag(probes.join(filed, "key"))
 
 
 def test_ids_are_dense_and_independent_of_order_and_partitioning(spark):

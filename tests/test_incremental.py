@@ -99,7 +99,8 @@ def test_a_delivery_resolves_only_its_statements_and_survives_a_stop(spark, tmp_
 
 def test_rematching_follows_added_and_removed_aliases(spark, tmp_path):
     territories = [(1, "Λεμεσός"), (2, "in New York"), (3, "Eboracum"), (4, "London"), (5, None)]
-    inputs = Inputs(spark, write_inputs(tmp_path / "in", **GAZETTEER, register_addresses=territories))
+    folder = write_inputs(tmp_path / "in", **GAZETTEER, register_addresses=territories)
+    inputs = Inputs(spark, folder)
     raw, full = inputs["register_addresses"], Gazetteer.read(inputs)
     old = replace(full, aliases=full.aliases.where(~F.col("alt_city_name").isin("Λεμεσός", "York")))
     new = replace(full, aliases=full.aliases.where(F.col("alt_city_name") != "Eboracum"))

@@ -47,7 +47,8 @@ def test_held_out_pairs_of_one_party_score_higher(result):
 def test_segments_are_tight_and_settled(result):
     profiles = sample_rows(
         """SELECT person_id::VARCHAR, count(DISTINCT registration_no),
-                  count(DISTINCT address_seq_no), count(DISTINCT epoch_us(appointed_at) // 86400000000)
+                  count(DISTINCT address_seq_no),
+                  count(DISTINCT make_timestamp(epoch_us(appointed_at))::DATE)
            FROM register_persons LEFT JOIN register_organisations USING (registration_no)
            WHERE person_id IS NOT NULL AND registration_no IS NOT NULL GROUP BY ALL"""
     )
@@ -58,7 +59,7 @@ def test_segments_are_tight_and_settled(result):
     assert set(segments) == set(range(5))
     means = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])
     assert np.mean(((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == segments) >= 0.99
-    assert ((points - means[segments]) ** 2).sum() <= 0.3 * ((points - points.mean(axis=0)) ** 2).sum()
+    assert ((points - means[segments]) ** 2).sum() <= 0.3 * len(points) * points.var(axis=0).sum()
 
 
 def test_held_out_countries_have_no_influence(spark):
@@ -73,7 +74,8 @@ def test_held_out_countries_have_no_influence(spark):
             (5, 6, "???", "gb"),
             (6, 7, None, "GB"),
         ]
-        return sorted(rows_of(predict_countries(frame(spark, "ownership_addresses", rows), countries)))
+        addresses = frame(spark, "ownership_addresses", rows)
+        return sorted(rows_of(predict_countries(addresses, countries)))
 
     first = predictions("US")
     assert first[3:] == [(4, "test", "CY"), (5, "unlabelled", "GB")]
@@ -99,7 +101,8 @@ def test_swapping_two_names_keeps_their_score(spark):
         (15, 100, "", "Jose Limo", False),
     ]
     schema = "node_id_a bigint, node_id_b bigint, name_a string, name_b string, is_same boolean"
-    scores = dict(rows_of(score_same_identity(frame(spark, schema, pairs)).select("node_id_a", "score")))
+    scored = score_same_identity(frame(spark, schema, pairs))
+    scores = dict(rows_of(scored.select("node_id_a", "score")))
     assert scores[5] == scores[10] > scores[15]
 
 
@@ -112,7 +115,8 @@ def test_five_different_profiles_fill_five_segments(spark):
 
 def test_records_link_when_their_agreement_is_no_coincidence(spark):
     # The names are made up for the test. The crowd makes "John" and "Smith" common words.
-    crowd = [(n, "a", "officer", f"John Filler{n}" if n % 2 else f"Extra{n} Smith") for n in range(100, 300)]
+    crowd = [(n, "a", "officer", f"John Family{n}") for n in range(100, 200)]
+    crowd += [(n, "a", "officer", f"Given{n} Smith") for n in range(200, 300)]
     crowd += [(n, "a", "officer", f"Given{n} Family{n}") for n in range(300, 3000)]
     nodes = [
         (1, "a", "officer", "Zoë Quillfeather"),
@@ -143,7 +147,8 @@ def test_shelf_companies_and_circles_outscore_ordinary_ones(spark):
     ordinary, shelf, circle = range(1, 61), range(61, 71), (71, 72)
     nodes = [(n, "openownership", "entity", None) for n in range(1, 73)]
     nodes += [(n, "openownership", "officer", None) for n in range(100, 161)]
-    links = [(n, 100 + n, "own/control") for n in ordinary] + [(n, 100, "own/control") for n in shelf]
+    links = [(n, 100 + n, "own/control") for n in ordinary]
+    links += [(n, 100, "own/control") for n in shelf]
     lives_at = [(n, n) for n in ordinary] + [(n, 61) for n in shelf]
     addresses = [(n, None, 1) for n in range(1, 62)]
     incorporated = [(n, 1) for n in ordinary] + [(n, 3) for n in shelf]

@@ -40,7 +40,7 @@ def test_substring_join_equals_testing_every_pair(spark, wildcards):
     assert set(rows_of(joined)) == {pair for pair in product(texts, names) if contains(*pair)}
 
 
-@pytest.mark.parametrize("limit, strategy", [(1 << 20, "BroadcastHashJoin"), (0, "ShuffledHashJoin")])
+@pytest.mark.parametrize("limit, strategy", [(1 << 20, "BroadcastHash"), (0, "ShuffledHash")])
 def test_substring_join_is_an_equi_join_that_broadcasts_only_small_names(
     spark, monkeypatch, limit, strategy
 ):
@@ -97,7 +97,9 @@ def test_similar_texts_reports_true_pairs_only_and_nearly_all(spark):
     found = rows_of(similar_texts(table, 0.8))
 
     scored = (
-        (a[0], b[0], trigram_similarity(a[2], b[2])) for a, b in combinations(rows, 2) if a[1] == b[1]
+        (a[0], b[0], trigram_similarity(a[2], b[2]))
+        for a, b in combinations(rows, 2)
+        if a[1] == b[1]
     )
     true = {pair for pair in scored if pair[2] >= 0.8}
     assert len(found) == len(set(found)) and set(found) <= true

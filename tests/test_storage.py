@@ -28,7 +28,8 @@ def test_one_error_names_every_mismatch(spark, tmp_path):
     pq.write_table(persons, tmp_path / "register_persons.parquet")
 
     with pytest.raises(InputError) as raised:
-        Inputs(spark, tmp_path).check(["nodes", "cities", "register_persons"], require_optional=True)
+        names = ["nodes", "cities", "register_persons"]
+        Inputs(spark, tmp_path).check(names, require_optional=True)
 
     assert raised.value.problems == [
         f"nodes: no table at {tmp_path}/nodes.parquet",
@@ -145,7 +146,8 @@ def test_any_text_survives_the_way_through_csv(spark, tmp_path):
 def test_broken_records_are_quarantined_with_a_reason(spark, tmp_path: Path):
     # A made-up export with Windows line ends and one record for each kind of damage.
     ids = ["7", "n/a", "1.5", "1e3", "1" * 21, ""]
-    lines = ["address_id,statementid,address,country", *(f"{n},{i},x,GB" for n, i in enumerate(ids))]
+    lines = ["address_id,statementid,address,country"]
+    lines += [f"{n},{statement},x,GB" for n, statement in enumerate(ids)]
     (tmp_path / "export.csv").write_bytes("\r\n".join([*lines, "six,7,x,GB", "7,7,x", ""]).encode())
 
     landing = AddressLanding(spark, tmp_path)

@@ -1,5 +1,6 @@
 """Cutting and normalising texts, and reading times in UTC."""
 
+import unicodedata
 from collections import Counter
 from datetime import date
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ownergraph.functions.labels import warehouse_label
-from ownergraph.functions.text import first_word, folded_words, upper_words
+from ownergraph.functions.text import first_word, folded_words, strip_accents, upper_words
 from ownergraph.functions.times import utc_date
 from ownergraph.operators.tokens import explode_parts, explode_words, with_word_key
 from ownergraph.rules import COMPATIBLE, CORRECTED
@@ -70,6 +71,17 @@ def test_folding_ignores_case_accents_and_unicode_form(spark):
     assert applied(spark, folded_words, cases) == cases
 
 
+def test_stripping_accents_agrees_with_unicode_for_every_composed_character(spark):
+    composed = [chr(n) for n in range(0x30000) if not unicodedata.is_normalized("NFD", chr(n))]
+    chunks = ["".join(composed[start::200]) + "\n𠀀" for start in range(200)] + composed[:100]
+
+    def stripped(text):
+        parts = unicodedata.normalize("NFD", text)
+        return "".join(part for part in parts if unicodedata.category(part)[0] != "M")
+
+    assert applied(spark, strip_accents, chunks) == {chunk: stripped(chunk) for chunk in chunks}
+
+
 def test_word_key_ignores_order_and_repeats_and_needs_enough_words(spark):
     rows = texts(spark, ["b, A a", "a-B", "a a", None])
     keyed = with_word_key(rows, "key", upper_words(F.col("text")), fewest=2)
