@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownergraph.operators.joins import broadcast_if_small, row_bytes
+from ownergraph.sources.scratch import save
 
 # Each name takes the widest anchor that fits into it. Texts are cut only into the widths in use.
 ANCHOR_WIDTHS = (8, 4, 2, 1, 0)
@@ -34,16 +35,18 @@ class SubstringIndex:
         size = F.length("_literal")
         width = F.coalesce(*[F.when(size >= width, width) for width in ANCHOR_WIDTHS])
 
-        self._columns = needles.columns
-        self._entries = (
+        entries = (
             needles.where(name.isNotNull())
             .withColumns({"_pattern": F.when(is_pattern, _like_pattern(name)), "_literal": literal})
             .withColumn("_offset", F.shiftright(size - width, 1))
             .withColumn("_anchor", F.substring("_literal", F.col("_offset") + 1, width))
         )
-        self.size_bytes, self._widths = self._entries.agg(
-            F.sum(row_bytes(self._entries)), F.collect_set(F.length("_anchor"))
-        ).first()
+        saved = save(
+            entries, size=F.sum(row_bytes(entries)), widths=F.collect_set(F.length("_anchor"))
+        )
+        self._entries, self._widths = saved.rows, sorted(saved.metrics["widths"]) or [0]
+        self.needles = saved.rows.select(*needles.columns)
+        self.size_bytes = saved.metrics["size"]
 
     def join(self, texts: DataFrame, text: str, on: Mapping[str, str] | None = None) -> DataFrame:
         """Pair the rows of ``texts`` with the needles that their column ``text`` contains.
@@ -61,9 +64,9 @@ class SubstringIndex:
             in_place == F.col("_literal"),
             F.col("_pattern").isNull() | F.like(text, "_pattern"),
         ]
-        runs = _byte_runs(texts, text, sorted(self._widths) or [0])
+        runs = _byte_runs(texts, text, self._widths)
         entries = broadcast_if_small(self._entries, self.size_bytes)
-        return runs.join(entries, conditions).select(*texts.columns, *self._columns)
+        return runs.join(entries, conditions).select(*texts.columns, *self.needles.columns)
 
 
 def _byte_runs(texts: DataFrame, text: str, widths: list[int]) -> DataFrame:

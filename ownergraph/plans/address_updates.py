@@ -13,7 +13,7 @@ from ownergraph.operators.joins import skew_join
 from ownergraph.operators.numbering import number_rows
 from ownergraph.plans.addresses import OwnershipFeed
 from ownergraph.plans.cascade import RECORD_ID, AddressFeed, resolve
-from ownergraph.plans.gazetteer import Gazetteer
+from ownergraph.plans.gazetteer import AliasMatcher, Gazetteer
 from ownergraph.sources.deliveries import yearly_deliveries
 from ownergraph.sources.inputs import Inputs
 from ownergraph.sources.scratch import materialize, scratch_folder, scratch_scope
@@ -55,11 +55,8 @@ class AddressStore:
         """
         aliases = feed.gazetteer.aliases
         changed = bag_difference(previous_aliases, aliases).select(*aliases.columns)
-        finder = replace(feed.gazetteer, aliases=materialize(changed))
-        texts = feed.raw.select(feed.id_column, feed.text_column)
-        hits = finder.match_substrings(texts, feed.text_column).unionByName(
-            finder.match_parts(texts, feed.text_column)
-        )
+        match, text = AliasMatcher(changed, feed.gazetteer.rules), feed.text_column
+        hits = match.substrings(feed.raw, text).unionByName(match.parts(feed.raw, text))
         affected = materialize(hits.select(feed.id_column).distinct())
 
         raw = materialize(feed.raw.join(affected, feed.id_column, "left_semi"))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownergraph.functions.ids import ids_as_text
 from ownergraph.functions.text import spaces_to_commas
-from ownergraph.operators.joins import skew_join
+from ownergraph.operators.joins import skew_join, union_all
 from ownergraph.plans.cascade import RECORD_ID, AddressFeed, resolve
 from ownergraph.plans.gazetteer import Gazetteer
 from ownergraph.rules import OWNERSHIP_SOURCE, REGISTER_SOURCE
+from ownergraph.session import side_by_side
 from ownergraph.sources.inputs import Inputs
 from ownergraph.sources.schemas import ID
 
@@ -25,26 +27,24 @@ class LeakFeed(AddressFeed):
 
     def records(self) -> DataFrame:
         return self.raw.select(
-            F.col("node_id").alias(RECORD_ID),
+            F.col(self.id_column).alias(RECORD_ID),
             F.col("sourceid").alias("source"),
             "address",
-            F.lit(None).cast("string").alias("territory"),
-            F.col("country_codes").alias("stated_country"),
+            "country_codes",
         )
 
     def first_pass(self, rows: DataFrame) -> DataFrame:
-        within = {"stated_country": "country_code3"}
-        return self.gazetteer.contenders.match_substrings(rows, "address", within)
+        return self.match.substrings(rows, "address", within={"country_codes": "country_code3"})
 
     def second_pass(self, rows: DataFrame) -> DataFrame:
         return self.parts_in_any_country(rows)
 
     def fall_back(self, rows: DataFrame) -> DataFrame:
-        stated = F.col("stated_country") == F.col("country_code3")
+        stated = F.col("country_codes") == F.col("country_code3")
         return rows.join(self.gazetteer.countries, stated, "left")
 
 
-@dataclass(frozen=True)
+@dataclass
 class OwnershipFeed(AddressFeed):
     """Addresses of ownership statements, each with a two-letter country code.
 
@@ -59,16 +59,14 @@ class OwnershipFeed(AddressFeed):
 
     def records(self) -> DataFrame:
         return self.raw.select(
-            F.col("statementid").alias(RECORD_ID),
+            F.col(self.id_column).alias(RECORD_ID),
             F.lit(OWNERSHIP_SOURCE).alias("source"),
             "address",
-            F.lit(None).cast("string").alias("territory"),
-            F.col("country").alias("stated_country"),
+            "country",
         )
 
     def first_pass(self, rows: DataFrame) -> DataFrame:
-        within = {"stated_country": "country_code"}
-        return self.gazetteer.contenders.match_parts(rows, "address", within)
+        return self.match.parts(rows, "address", within={"country": "country_code"})
 
     def carry_over(self, rows: DataFrame) -> DataFrame:
         if not self.gazetteer.rules.ids_cross_sources:
@@ -77,13 +75,12 @@ class OwnershipFeed(AddressFeed):
         return skew_join(rows, taken, RECORD_ID, "left_anti")
 
     def second_pass(self, rows: DataFrame) -> DataFrame:
-        contenders = self.gazetteer.contenders
-        return contenders.match_first_words(rows, RECORD_ID, "address", "stated_country")
+        return self.match.first_words(rows, RECORD_ID, "address", "country")
 
     def fall_back(self, rows: DataFrame) -> DataFrame:
         if self.gazetteer.rules.commas_in_unresolved:
             rows = rows.withColumn("address", spaces_to_commas(F.col("address")))
-        stated = F.col("stated_country") == F.col("country_code")
+        stated = F.col("country") == F.col("country_code")
         return rows.join(self.gazetteer.countries, stated, "left")
 
 
@@ -98,18 +95,17 @@ class RegisterFeed(AddressFeed):
         needed = 3 if self.gazetteer.rules.null_part_voids_address else 1
         address = F.when(F.array_size(F.array_compact(parts)) >= needed, F.array_join(parts, ", "))
         return self.raw.select(
-            F.col("address_seq_no").alias(RECORD_ID),
+            F.col(self.id_column).alias(RECORD_ID),
             F.lit(REGISTER_SOURCE).alias("source"),
             address.alias("address"),
             "territory",
-            F.lit(None).cast("string").alias("stated_country"),
         )
 
     def first_pass(self, rows: DataFrame) -> DataFrame:
         return self.parts_in_any_country(rows)
 
     def second_pass(self, rows: DataFrame) -> DataFrame:
-        return self.gazetteer.contenders.match_substrings(rows, "territory")
+        return self.match.substrings(rows, "territory")
 
     def fall_back(self, rows: DataFrame) -> DataFrame:
         return self.gazetteer.in_register_country(rows)
@@ -126,7 +122,8 @@ def all_feeds(inputs: Inputs, gazetteer: Gazetteer) -> list[AddressFeed]:
 
 def resolve_all_addresses(inputs: Inputs, gazetteer: Gazetteer) -> DataFrame:
     """The resolved addresses of all three datasets, with ``match_pass`` and without ids."""
-    return resolve(*all_feeds(inputs, gazetteer))
+    cascades = [partial(resolve, feed) for feed in all_feeds(inputs, gazetteer)]
+    return union_all(side_by_side(inputs.spark, *cascades))
 
 
 def unnumbered(resolved: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ownergraph.functions.ids import ids_as_text
 from ownergraph.operators.joins import union_all
 from ownergraph.operators.tokens import explode_parts, explode_words
-from ownergraph.plans.gazetteer import Gazetteer, alias_preference
+from ownergraph.plans.gazetteer import AliasMatcher, alias_preference
 from ownergraph.rules import COMPATIBLE
 from ownergraph.sources.inputs import Inputs
 
@@ -37,7 +37,7 @@ def split_address_parts(spark: SparkSession, input_dir: str) -> DataFrame:
 def match_substring_in_country(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every city name of its stated country that a leaked address contains, ranked."""
     inputs = Inputs(spark, input_dir)
-    matches = Gazetteer.read(inputs).match_substrings(
+    matches = AliasMatcher(inputs["cities_alt_names"]).substrings(
         inputs["leak_addresses"], "address", within={"country_codes": "country_code3"}
     )
     return ids_as_text(rank_candidates(matches, "node_id"))
@@ -46,14 +46,16 @@ def match_substring_in_country(spark: SparkSession, input_dir: str) -> DataFrame
 def match_substring_any_country(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every city name of any country that a register territory contains, ranked."""
     inputs = Inputs(spark, input_dir)
-    matches = Gazetteer.read(inputs).match_substrings(inputs["register_addresses"], "territory")
+    matches = AliasMatcher(inputs["cities_alt_names"]).substrings(
+        inputs["register_addresses"], "territory"
+    )
     return ids_as_text(rank_candidates(matches, "address_seq_no"))
 
 
 def match_first_word(spark: SparkSession, input_dir: str) -> DataFrame:
     """City names, also of several words, that commas do not set off in an ownership address."""
     inputs = Inputs(spark, input_dir)
-    matches = Gazetteer.read(inputs).match_first_words(
+    matches = AliasMatcher(inputs["cities_alt_names"]).first_words(
         inputs["ownership_addresses"], "statementid", "address", "country"
     )
     columns = ["statementid", "address", "city_id", "alt_city_name", "country_code"]

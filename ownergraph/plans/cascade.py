@@ -9,46 +9,47 @@ is not asked. Rows that neither pass places get at most a country.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ownergraph.operators.joins import union_all
 from ownergraph.operators.ranking import best_per_group
-from ownergraph.plans.gazetteer import Gazetteer, alias_preference
+from ownergraph.plans.gazetteer import AliasMatcher, Gazetteer, alias_preference
 from ownergraph.sources.schemas import ADDRESSES
 from ownergraph.sources.scratch import materialize
 
 RECORD_ID = "source_address_id"
-RECORD_KEY = [RECORD_ID, "_feed"]
-RECORD_COLUMNS = (RECORD_ID, "source", "address", "territory", "stated_country")
-CANDIDATE_COLUMNS = (RECORD_ID, "source", "address", "city_id", "alt_city_name", "country_code")
-COUNTRY_COLUMNS = ("country_id", "country_code", "country_code3", "country_name")
 RESOLVED_COLUMNS = (*ADDRESSES.names[1:], "match_pass")
 FALLBACK_PASS = 3
 
 
-@dataclass(frozen=True)
+@dataclass
 class AddressFeed(ABC):
-    """The addresses of one dataset, and how its passes search the gazetteer."""
+    """The addresses of one dataset, and how its passes search the gazetteer.
+
+    Feeds of one gazetteer share its matcher, which is prepared when the first of them is made.
+    """
 
     raw: DataFrame
     gazetteer: Gazetteer
+    match: AliasMatcher = field(init=False)
 
     # The columns of ``raw`` that hold a record's id and the text to be searched.
     id_column: ClassVar[str]
     text_column: ClassVar[str]
 
+    def __post_init__(self) -> None:
+        self.match = self.gazetteer.contenders
+
     @abstractmethod
     def records(self) -> DataFrame:
-        """The raw rows with the ``RECORD_COLUMNS``; ``address`` is the text to be stored."""
+        """The rows as the passes see them: ``RECORD_ID``, ``source``, ``address`` and the rest."""
 
     @abstractmethod
     def first_pass(self, rows: DataFrame) -> DataFrame:
-        """Candidates, with the ``CANDIDATE_COLUMNS``, by the dataset's most reliable method."""
+        """Rows paired with candidate aliases, by the dataset's most reliable method."""
 
     @abstractmethod
     def second_pass(self, rows: DataFrame) -> DataFrame:
@@ -56,10 +57,10 @@ class AddressFeed(ABC):
 
     @abstractmethod
     def fall_back(self, rows: DataFrame) -> DataFrame:
-        """Add the ``COUNTRY_COLUMNS`` to the rows that both passes left."""
+        """Add the columns of ``countries`` to the rows that both passes left."""
 
     def carry_over(self, rows: DataFrame) -> DataFrame:
-        """The rows that may go on if the first pass does not place them."""
+        """Of the rows that the first pass left, those that go on."""
         return rows
 
     def parts_in_any_country(self, rows: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ class AddressFeed(ABC):
         """
         text = self.text_column
         aliases = best_per_group(
-            self.gazetteer.contenders.match_parts(rows.select(RECORD_ID, text), text).drop(text),
+            self.match.parts(rows.select(RECORD_ID, text), text).drop(text),
             [RECORD_ID],
             [*alias_preference(), F.asc_nulls_last("country_code")],
         )
@@ -80,56 +81,26 @@ class AddressFeed(ABC):
         return aliases.join(texts, RECORD_ID)
 
 
-def resolve(*feeds: AddressFeed) -> DataFrame:
-    """Run the cascade of feeds that share a gazetteer; returns the ``RESOLVED_COLUMNS``.
+def resolve(feed: AddressFeed) -> DataFrame:
+    """Run the cascade of a feed; returns the ``RESOLVED_COLUMNS``."""
 
-    The feeds go through each pass together, so the number of Spark jobs does not grow with them.
-    """
-    gazetteer = feeds[0].gazetteer
-    first = _place(first_pass_candidates(feeds), gazetteer, match_pass=1)
-    eligible = _pool([feed.carry_over(feed.records()) for feed in feeds], RECORD_COLUMNS)
-    left = materialize(eligible.join(first, RECORD_KEY, "left_anti"))
-
-    candidates = [feed.second_pass(rows) for feed, rows in _deal(left, feeds)]
-    second = _place(_pool(candidates, CANDIDATE_COLUMNS), gazetteer, match_pass=2)
-    left = left.join(second, RECORD_KEY, "left_anti")
-
-    unplaced = [feed.fall_back(rows) for feed, rows in _deal(left, feeds)]
-    last = _pool(unplaced, [*RECORD_COLUMNS, *COUNTRY_COLUMNS])
-    last = last.withColumn("match_pass", F.lit(FALLBACK_PASS))
-    resolved = first.unionByName(second).unionByName(last, allowMissingColumns=True)
-    return resolved.select(*RESOLVED_COLUMNS)
+    def place(candidates: DataFrame, match_pass: int) -> DataFrame:
+        located = feed.gazetteer.locate(best_candidates(candidates))
+        located = located.withColumn("match_pass", F.lit(match_pass))
+        return materialize(located.select(*RESOLVED_COLUMNS))
 
+    rows = feed.records()
+    first = place(feed.first_pass(rows), match_pass=1)
+    rows = materialize(feed.carry_over(rows.join(first, RECORD_ID, "left_anti")))
+    second = place(feed.second_pass(rows), match_pass=2)
+    rest = feed.fall_back(rows.join(second, RECORD_ID, "left_anti"))
+    rest = rest.withColumn("match_pass", F.lit(FALLBACK_PASS))
 
-def first_pass_candidates(feeds: Sequence[AddressFeed]) -> DataFrame:
-    """The candidates of all feeds' first passes. ``RECORD_KEY`` tells their records apart."""
-    return _pool([feed.first_pass(feed.records()) for feed in feeds], CANDIDATE_COLUMNS)
+    resolved = first.unionByName(second).unionByName(rest, allowMissingColumns=True)
+    return resolved.select(*RESOLVED_COLUMNS)
 
 
 def best_candidates(candidates: DataFrame) -> DataFrame:
     """The winner of each record: its preferred alias, with ties settled by the smallest texts."""
     ties = [F.asc_nulls_last(name) for name in ("address", "country_code", "source")]
-    return best_per_group(candidates, RECORD_KEY, [*alias_preference(), *ties])
-
-
-def _pool(by_feed: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
-    """One table of each feed's rows, marked with the feed's number."""
-    return union_all(
-        rows.select(F.lit(number).alias("_feed"), *columns) for number, rows in enumerate(by_feed)
-    )
-
-
-def _deal(pooled: DataFrame, feeds: Sequence[AddressFeed]) -> list[tuple[AddressFeed, DataFrame]]:
-    """Each feed with its own rows of a pooled table."""
-    return [
-        (feed, pooled.where(F.col("_feed") == number).drop("_feed"))
-        for number, feed in enumerate(feeds)
-    ]
-
-
-def _place(candidates: DataFrame, gazetteer: Gazetteer, match_pass: int) -> DataFrame:
-    """One located row for each record whose best candidate the gazetteer lists."""
-    located = gazetteer.locate(best_candidates(candidates))
-    return materialize(
-        located.withColumn("match_pass", F.lit(match_pass)).select("_feed", *RESOLVED_COLUMNS)
-    )
+    return best_per_group(candidates, [RECORD_ID], [*alias_preference(), *ties])

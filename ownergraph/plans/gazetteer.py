@@ -1,13 +1,12 @@
 """The gazetteer: countries, cities and the many names (aliases) of each city.
 
-The alias, not the city, carries the country. The matching methods add the alias columns
-``city_id``, ``alt_city_name``, ``country_code`` and ``country_code3`` to the rows that they match.
+The alias, not the city, carries the country.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
@@ -27,56 +26,33 @@ def alias_preference() -> list[Column]:
     return [F.asc_nulls_last("city_id"), F.length("alt_city_name").desc(), F.asc("alt_city_name")]
 
 
-@dataclass(frozen=True)
-class Gazetteer:
-    """The three gazetteer tables and the rules by which texts are matched against them."""
+class AliasMatcher:
+    """The three ways of finding aliases in texts.
 
-    countries: DataFrame
-    cities: DataFrame
-    aliases: DataFrame
-    rules: Rules = COMPATIBLE
+    Each adds ``city_id``, ``alt_city_name``, ``country_code`` and ``country_code3`` to the rows
+    that it matches. ``within`` maps a country column of the rows to the alias column to equal it.
+    """
 
-    @classmethod
-    def read(cls, inputs: Inputs, rules: Rules = COMPATIBLE) -> Gazetteer:
-        """The gazetteer of an input folder."""
-        return cls(inputs["countries"], inputs["cities"], inputs["cities_alt_names"], rules)
-
-    @cached_property
-    def contenders(self) -> Gazetteer:
-        """This gazetteer without the aliases that always lose to a namesake in their country."""
-        leading = self.aliases.groupBy("alt_city_name", "country_code", "country_code3").agg(
-            F.min("city_id").alias("city_id")
-        )
-        return replace(self, aliases=leading)
+    def __init__(self, aliases: DataFrame, rules: Rules = COMPATIBLE):
+        self._echo = rules.echo_single_part
+        self._index = SubstringIndex(aliases, "alt_city_name", rules.wildcard_names)
 
-    @cached_property
-    def register_country(self) -> Row | None:
-        """The row of ``countries`` for the register's own country, if there is one."""
-        return self.countries.where(F.col("country_code") == REGISTER_COUNTRY).first()
-
-    @cached_property
-    def _index(self) -> SubstringIndex:
-        return SubstringIndex(self.aliases, "alt_city_name", self.rules.wildcard_names)
-
-    def match_substrings(
+    def substrings(
         self, rows: DataFrame, text: str, within: Mapping[str, str] | None = None
     ) -> DataFrame:
-        """Pair rows with the aliases that their ``text`` contains, at least once each.
-
-        ``within`` maps a country column of the rows to the alias column that must equal it.
-        """
+        """Pair rows with the aliases that their ``text`` contains, once for each occurrence."""
         return self._index.join(spread(rows), text, within)
 
-    def match_parts(
+    def parts(
         self, rows: DataFrame, text: str, within: Mapping[str, str] | None = None
     ) -> DataFrame:
         """Pair rows with the aliases that equal a comma part of their ``text``."""
         conditions = [F.col("token") == F.col("alt_city_name")]
         conditions += [F.col(left) == F.col(right) for left, right in (within or {}).items()]
-        parts = explode_parts(rows, F.col(text), self.rules.echo_single_part)
-        return parts.join(self._lookup(self.aliases), conditions).drop("token")
+        parts = explode_parts(rows, F.col(text), self._echo)
+        return parts.join(self._lookup(self._index.needles), conditions).drop("token")
 
-    def match_first_words(self, rows: DataFrame, key: str, text: str, country: str) -> DataFrame:
+    def first_words(self, rows: DataFrame, key: str, text: str, country: str) -> DataFrame:
         """Pair rows with the aliases that their ``text`` contains and their record proposes.
 
         A record, which is all rows with one ``key``, proposes an alias if one of its rows is in
@@ -86,11 +62,11 @@ class Gazetteer:
         """
         word = ["token", "country_code"]
         token = first_word(F.col("alt_city_name"))
-        first_words = self.aliases.select(token.alias("token"), "country_code").distinct()
+        known = self._index.needles.select(token.alias("token"), "country_code")
         proposals = (
-            explode_words(rows, F.col(text), self.rules.echo_single_part)
+            explode_words(rows, F.col(text), self._echo)
             .select(key, "token", F.col(country).alias("country_code"))
-            .join(self._lookup(first_words), word, "left_semi")
+            .join(self._lookup(known), word, "left_semi")
             .distinct()
         )
         # A 64-bit mask of its proposals lets a record drop most other aliases before the shuffle.
@@ -103,10 +79,43 @@ class Gazetteer:
         )
         return skew_join(contained, proposals, [key, *word], "left_semi").drop("token", "_mask")
 
+    def _lookup(self, alias_columns: DataFrame) -> DataFrame:
+        """Broadcast a table no larger than the index, if that was measured to be small."""
+        return broadcast_if_small(alias_columns, self._index.size_bytes)
+
+
+@dataclass(frozen=True)
+class Gazetteer:
+    """The three gazetteer tables and the rules by which texts are matched against them."""
+
+    countries: DataFrame
+    cities: DataFrame
+    aliases: DataFrame
+    rules: Rules = COMPATIBLE
+
+    @classmethod
+    def read(cls, inputs: Inputs, rules: Rules = COMPATIBLE) -> Gazetteer:
+        """The gazetteer of an input folder."""
+        names = ("countries", "cities", "cities_alt_names")
+        inputs.check(names)
+        return cls(*[inputs[name] for name in names], rules)
+
+    @cached_property
+    def contenders(self) -> AliasMatcher:
+        """A matcher without the aliases that always lose to a namesake in their own country."""
+        namesakes = self.aliases.groupBy("alt_city_name", "country_code", "country_code3")
+        return AliasMatcher(namesakes.agg(F.min("city_id").alias("city_id")), self.rules)
+
+    @cached_property
+    def register_country(self) -> Row | None:
+        """The row of ``countries`` for the register's own country, if there is one."""
+        return self.countries.where(F.col("country_code") == REGISTER_COUNTRY).first()
+
     def locate(self, matches: DataFrame) -> DataFrame:
         """Add ``city`` and the country columns; a match with an unlisted city or code is lost."""
         cities = self.cities.withColumnRenamed("city_name", "city")
-        return matches.join(cities, "city_id").join(self.countries, "country_code")
+        in_city = matches.drop("country_code3").join(cities, "city_id")
+        return in_city.join(self.countries, "country_code")
 
     def in_register_country(self, rows: DataFrame) -> DataFrame:
         """Add the columns of the register's country; no rows are left if it is not listed."""
@@ -116,7 +125,3 @@ class Gazetteer:
             for field in self.countries.schema
         }
         return rows.withColumns(values).where(F.lit(country is not None))
-
-    def _lookup(self, alias_columns: DataFrame) -> DataFrame:
-        """Broadcast a table no larger than the alias index if that was measured to be small."""
-        return broadcast_if_small(alias_columns, self._index.size_bytes)

@@ -24,7 +24,7 @@ from ownergraph.rules import COMPATIBLE, CORRECTED, Rules
 from ownergraph.session import side_by_side
 from ownergraph.sources.inputs import Inputs
 from ownergraph.sources.schemas import ADDRESS_INPUTS, ADDRESSES, INPUTS
-from ownergraph.sources.scratch import materialize_and_clean, scratch_folder, scratch_scope
+from ownergraph.sources.scratch import Saved, materialize_and_clean, scratch_folder, scratch_scope
 from ownergraph.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -145,17 +145,21 @@ class Warehouse:
     ) -> None:
         addresses = self.addresses.read(origin["addresses_version"])
         vertices = edges.leak_vertices(inputs["nodes"], addresses)
-        too_long = edges.over_long_column()
-        violations, linked = side_by_side(
+
+        def link() -> Saved:
+            every_edge = edges.link_everything(inputs, addresses, gazetteer)
+            return stage_for_numbering(every_edge.withColumn("too_long", edges.over_long_column()))
+
+        linked, violations = side_by_side(
             inputs.spark,
+            link,
             lambda: self.vertex_key_violations.stage(edges.repeated_vertex_keys(vertices)),
-            lambda: stage_for_numbering(edges.link_everything(inputs, addresses, gazetteer)),
         )
-        over_long = linked.rows.drop(ROW_HASH).withColumn("too_long", too_long)
-        rejects, (numbered, next_id) = side_by_side(
+        fits = F.col("too_long").isNull()
+        (numbered, next_id), rejects = side_by_side(
             inputs.spark,
-            lambda: self.rejected_relations.stage(over_long.dropna(subset="too_long")),
-            lambda: number_staged(linked, "rel_id", where=too_long.isNull()),
+            lambda: number_staged(linked, "rel_id", where=fits),
+            lambda: self.rejected_relations.stage(linked.rows.where(~fits).drop(ROW_HASH)),
         )
         if violations.count or rejects.count:
             faults = (
@@ -166,7 +170,7 @@ class Warehouse:
                 raise IntegrityError(faults)
             log.warning("going on despite %s", faults)
 
-        relations = self.relations.stage(numbered)
+        relations = self.relations.stage(numbered.drop("too_long"))
         self.vertex_key_violations.publish(violations, **origin)
         self.rejected_relations.publish(rejects, **origin)
         self.relations.publish(relations, next_id=next_id, **origin)

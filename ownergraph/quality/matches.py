@@ -9,17 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownergraph.functions.ids import ids_as_text
+from ownergraph.operators.joins import union_all
 from ownergraph.operators.ranking import top_per_group
 from ownergraph.plans.addresses import LeakFeed, all_feeds, resolve_all_addresses
-from ownergraph.plans.cascade import (
-    FALLBACK_PASS,
-    RECORD_ID,
-    RECORD_KEY,
-    AddressFeed,
-    best_candidates,
-    first_pass_candidates,
-    resolve,
-)
+from ownergraph.plans.cascade import FALLBACK_PASS, RECORD_ID, AddressFeed, best_candidates, resolve
 from ownergraph.plans.gazetteer import Gazetteer
 from ownergraph.plans.tolerant_matching import address_pieces, unmatched_pieces
 from ownergraph.sources.inputs import Inputs
@@ -129,18 +122,24 @@ def find_blocking_aliases(feeds: Sequence[AddressFeed]) -> DataFrame:
     gazetteer = feeds[0].gazetteer
     aliases = gazetteer.aliases
     mended = replace(gazetteer, aliases=gazetteer.locate(aliases).select(*aliases.columns))
-    placeable = first_pass_candidates([replace(feed, gazetteer=mended) for feed in feeds])
+
+    def winners(feed: AddressFeed) -> DataFrame:
+        sound = replace(feed, gazetteer=mended).first_pass(feed.records())
+        return (
+            best_candidates(feed.first_pass(feed.records()))
+            .join(sound.groupBy(RECORD_ID).agg(F.count("*").alias("sound")), RECORD_ID, "left")
+            .select("alt_city_name", "city_id", "country_code", "sound")
+        )
 
     fault = F.when(F.col("listed").isNull(), "unlisted city")
     fault = fault.when(F.col("country_id").isNull(), "unlisted country")
     return (
-        best_candidates(first_pass_candidates(feeds))
+        union_all(map(winners, feeds))
         .join(gazetteer.cities.select("city_id", F.lit(True).alias("listed")), "city_id", "left")
         .join(gazetteer.countries, "country_code", "left")
         .where(fault.isNotNull())
-        .join(placeable.groupBy(RECORD_KEY).count(), RECORD_KEY, "left")
         .groupBy("alt_city_name", "city_id", "country_code", fault.alias("fault"))
-        .agg(F.count("*").alias("records"), F.count("count").alias("recoverable"))
+        .agg(F.count("*").alias("records"), F.count("sound").alias("recoverable"))
     )
 
 

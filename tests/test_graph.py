@@ -5,7 +5,6 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
-from pyspark.sql import functions as F
 
 from ownergraph.graph.bipartite import dense_core, propagate_labels
 from ownergraph.graph.centrality import betweenness, estimate_reach, page_rank
