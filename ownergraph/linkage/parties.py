@@ -124,13 +124,14 @@ def _agreements(clues: DataFrame, chance_matches: float) -> DataFrame:
 def _typing_errors(clues: DataFrame) -> DataFrame:
     # Digits must agree: "Fund 1" and "Fund 2" are sister companies, not a slip of the finger.
     digits = F.regexp_replace("name", "[^0-9]+", "")
-    block = F.md5(F.concat_ws("|", "node_type", "clue", digits))
-    spellings = materialize(
+    spellings = (
         clues.where(F.col("reason") == "name and address")
         .where(F.length("name") >= SHORTEST_SCREENED_NAME)
-        .groupBy(F.unhex(block).alias("block"), "name")
+        .groupBy(F.xxhash64("node_type", "clue", digits).alias("block"), "name")
         .agg(F.min("node_id").alias("src"))
     )
+    several = spellings.groupBy("block").count().where(F.col("count") > 1)
+    spellings = spread(materialize(skew_join(spellings, several, "block", "left_semi")))
     others = spellings.toDF("block", "other", "dst")
     close = edit_distance_join(spellings, "name", others, "other", max_distance=1, on=["block"])
     slips = close.where(F.col("src") < F.col("dst"))

@@ -6,7 +6,7 @@ of countries and millions of place names, a dense weight matrix would not fit on
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ownergraph.functions.text import upper_words
@@ -17,8 +17,8 @@ from ownergraph.operators.ranking import best_per_group
 from ownergraph.sources.inputs import Inputs
 from ownergraph.sources.scratch import materialize
 
-# A word votes for the countries in which it is commonest; its votes for others would be tiny.
-COUNTRIES_PER_WORD = 3
+# A word says nothing about a country that has less than this share of its addresses.
+TELLING_SHARE = 0.05
 # Votes are whole numbers, so that their sums do not depend on the order of addition.
 FULL_VOTE = 1_000_000
 
@@ -34,17 +34,14 @@ def learn_votes(examples: DataFrame) -> DataFrame:
     A vote is the squared, smoothed share of the clue's addresses that lie in the country, so one
     telling word outweighs many common ones.
     """
-    tally = F.struct((-F.col("count")).alias("order"), "country", "count")
-    leading = F.slice(F.sort_array(F.collect_list(tally)), 1, COUNTRIES_PER_WORD)
-    share = F.col("count") / (F.col("total") + 0.5)
+    share = F.col("count") / (F.sum("count").over(Window.partitionBy("clue")) + 0.5)
     return (
         examples.select(F.explode(_clues("address")).alias("clue"), "country")
         .groupBy("clue", "country")
         .count()
-        .groupBy("clue")
-        .agg(F.sum("count").alias("total"), leading.alias("leading"))
-        .select("clue", "total", F.inline("leading"))
-        .select("clue", "country", (share * share * FULL_VOTE).cast("long").alias("vote"))
+        .withColumn("share", share)
+        .where(F.col("share") >= TELLING_SHARE)
+        .select("clue", "country", (F.col("share") ** 2 * FULL_VOTE).cast("long").alias("vote"))
     )
 
 

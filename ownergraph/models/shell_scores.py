@@ -1,14 +1,14 @@
 """Score companies by how unusual their set-up is, as leads for investigators.
 
-Each signal is a count that is high for shell companies. A company scores the surprise of its value:
-minus the logarithm of the share of its source's companies whose value is at least as high. The
+Each signal is a number that is high for shell companies. A company scores the surprise of its
+value: minus the logarithm of the share of its source's companies with a value at least as high. The
 surprises of all signals add up, so no weights need tuning, and a signal that a source cannot give
 does not distort it (compare Li et al., "ECOD", TKDE 2022). A high score is a lead, not a finding.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ownergraph.analytics.ownership import count_layers
@@ -17,14 +17,16 @@ from ownergraph.operators.joins import skew_join
 from ownergraph.plans.holdings import current_holdings
 from ownergraph.plans.warehouse import Graph
 from ownergraph.rules import OWNERSHIP_SOURCE
+from ownergraph.session import side_by_side
 from ownergraph.sources.inputs import Inputs
 from ownergraph.sources.scratch import materialize
 
+ADDRESS = ["source_address_id", "source"]
 SIGNALS = (
     "officer_other_seats",  # The other companies of its busiest officer.
     "address_other_tenants",  # The other companies at its most crowded address.
-    "foreign_jurisdictions",  # Its jurisdictions in which none of its located addresses lies.
-    "jurisdiction_offshore_pct",  # How much of its jurisdiction's business is foreign in that way.
+    "foreign_officer_pct",  # Its located officers who have no address where it is incorporated.
+    "jurisdiction_offshore_pct",  # If it has no address there itself, how usual that is there.
     "holding_layers",  # The companies between it and its nearest ultimate owner.
     "ownerless",  # 1 if all its chains of holders run in circles.
 )
@@ -32,17 +34,27 @@ SIGNALS = (
 
 def collect_signals(graph: Graph, holdings: DataFrame) -> DataFrame:
     """Every company with its ``SIGNALS``, which are 0 where nothing is known."""
-    homes = materialize(
-        residences(graph, "entity")
-        .select(F.col("party").alias("company"), "source", "source_address_id", "country_id")
-        .distinct()
+    homes, officers, jurisdictions, chains = side_by_side(
+        graph.nodes.sparkSession,
+        lambda: materialize(
+            residences(graph, "entity", "officer")
+            .select("party", "party_type", *ADDRESS, "country_id")
+            .distinct()
+        ),
+        lambda: materialize(seats(graph)),
+        lambda: materialize(incorporations(graph)),
+        lambda: _chain_signals(graph, holdings),
     )
-    tenancies = homes.drop("country_id").distinct()
+    tenancies = homes.where(F.col("party_type") == "entity").select("party", *ADDRESS).distinct()
+    # A party's set of countries is no larger than the list of countries.
+    located = homes.dropna(subset="country_id").groupBy("party")
+    countries = located.agg(F.collect_set("country_id").alias("countries"))
     parts = [
-        _most_shared(materialize(seats(graph)), ["officer"], "officer_other_seats"),
-        _most_shared(tenancies, ["source", "source_address_id"], "address_other_tenants"),
-        _jurisdiction_signals(graph, homes),
-        _chain_signals(graph, holdings),
+        _most_shared(officers, ["officer"], "officer_other_seats"),
+        _most_shared(tenancies.toDF("company", *ADDRESS), ADDRESS, "address_other_tenants"),
+        _foreign_officers(officers, jurisdictions, countries),
+        _offshore_habit(jurisdictions, countries),
+        chains,
     ]
     companies = graph.nodes.where(F.col("node_type") == "entity")
     for part in parts:
@@ -78,23 +90,26 @@ def _most_shared(links: DataFrame, shared: list[str], name: str) -> DataFrame:
     return counted.groupBy("company").agg((F.max("count") - 1).alias(name))
 
 
-def _jurisdiction_signals(graph: Graph, homes: DataFrame) -> DataFrame:
-    located = homes.dropna(subset="country_id").groupBy("company")
+def _foreign_officers(
+    officers: DataFrame, jurisdictions: DataFrame, countries: DataFrame
+) -> DataFrame:
+    incorporated = jurisdictions.groupBy("company").agg(F.collect_set("jurisdiction").alias("in"))
+    located = skew_join(officers, countries.withColumnRenamed("party", "officer"), "officer")
+    foreign = ~F.arrays_overlap("countries", "in")
+    by_company = skew_join(located, incorporated, "company").groupBy("company")
+    return by_company.agg(_percent(foreign).alias("foreign_officer_pct"))
+
+
+def _offshore_habit(jurisdictions: DataFrame, countries: DataFrame) -> DataFrame:
+    placed = jurisdictions.join(countries.withColumnRenamed("party", "company"), "company")
     abroad = ~F.array_contains("countries", F.col("jurisdiction"))
-    placed = materialize(
-        incorporations(graph)
-        .join(located.agg(F.collect_set("country_id").alias("countries")), "company")
-        .select("company", "jurisdiction", abroad.cast("int").alias("abroad"))
-    )
-    shares = placed.groupBy("jurisdiction").agg(F.floor(100 * F.avg("abroad")).alias("pct"))
-    return (
-        skew_join(placed, shares, "jurisdiction")
-        .groupBy("company")
-        .agg(
-            F.sum("abroad").alias("foreign_jurisdictions"),
-            F.max(F.col("abroad") * F.col("pct")).alias("jurisdiction_offshore_pct"),
-        )
-    )
+    habits = placed.groupBy("jurisdiction").agg(_percent(abroad).alias("habit"))
+    by_company = skew_join(placed.where(abroad), habits, "jurisdiction").groupBy("company")
+    return by_company.agg(F.max("habit").alias("jurisdiction_offshore_pct"))
+
+
+def _percent(condition: Column) -> Column:
+    return F.floor(100 * F.count_if(condition) / F.count("*"))
 
 
 def _chain_signals(graph: Graph, holdings: DataFrame) -> DataFrame:

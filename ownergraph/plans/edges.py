@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ownergraph.functions.labels import is_leak, warehouse_label
 from ownergraph.operators.joins import union_all
+from ownergraph.operators.partitions import spread
 from ownergraph.operators.substring import SubstringIndex
 from ownergraph.plans.gazetteer import Gazetteer
 from ownergraph.rules import OWNERSHIP_SOURCE, REGISTER_SOURCE, Rules
@@ -118,7 +119,7 @@ def link_leak_jurisdictions(
     spellings = countries.select(
         "country_id", _code_and_name("country_code3", "country_name").alias("spelt_as", "spelling")
     )
-    texts = jurisdictions.where(F.col("feed").isin("entity", "other")).select(
+    texts = spread(jurisdictions.where(F.col("feed").isin("entity", "other"))).select(
         F.col("source_node_id").alias(START.source_id),
         F.col("sourceid").alias("source"),
         "feed",

@@ -120,7 +120,7 @@ class BurstDetector(StreamJob):
     def writer(self, appointments: DataFrame) -> DataStreamWriter:
         def update(rows: DataFrame, number: int) -> None:
             batch = micro_batch(number)
-            self.received.append(rows, batch)
+            self.received.append(rows.distinct(), batch)
             with scratch_scope():
                 persons = materialize(rows.select("person_id").distinct())
                 history = skew_join(self.received.read(), persons, "person_id", "left_semi")

@@ -149,7 +149,7 @@ def test_shelf_companies_and_circles_outscore_ordinary_ones(spark):
     nodes += [(n, "openownership", "officer", None) for n in range(100, 161)]
     links = [(n, 100 + n, "own/control") for n in ordinary]
     links += [(n, 100, "own/control") for n in shelf]
-    lives_at = [(n, n) for n in ordinary] + [(n, 61) for n in shelf]
+    lives_at = [(n, n) for n in ordinary] + [(n, 61) for n in shelf] + [(100, 61), (101, 1)]
     addresses = [(n, None, 1) for n in range(1, 62)]
     incorporated = [(n, 1) for n in ordinary] + [(n, 3) for n in shelf]
     graph = small_graph(spark, nodes, links, addresses, lives_at, incorporated)
