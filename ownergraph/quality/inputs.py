@@ -13,8 +13,7 @@ from ownergraph.functions.ids import ids_as_text
 from ownergraph.operators.joins import union_all
 from ownergraph.plans.edge_slices import unnumbered_leak_vertices
 from ownergraph.plans.edges import repeated_vertex_keys
-from ownergraph.rules import OWNERSHIP_SOURCE, REGISTER_SOURCE
-from ownergraph.sources.inputs import Inputs
+from ownergraph.sources.inputs import Inputs, source_of
 from ownergraph.sources.schemas import INPUTS, TIME
 
 ANY_NODE = ("entity", "officer", "other node")
@@ -89,26 +88,13 @@ def dangling_references(spark: SparkSession, input_dir: str) -> DataFrame:
     Mentions and definitions of an id are counted side by side in one aggregation, with no join.
     """
     inputs = Inputs(spark, input_dir)
-    sources = {
-        "leak": F.col("sourceid"),
-        "ownership": F.lit(OWNERSHIP_SOURCE),
-        "register": F.lit(REGISTER_SOURCE),
-        "nodes": F.col("source"),
-    }
-
-    def uses(table: str, column: str, role: Column) -> DataFrame:
-        source = sources[table.split("_")[0]]
-        return inputs[table].select(column, source, role).toDF("missing_id", "source", "role")
-
     node_role = F.when(F.col("node_type").isin("entity", "officer"), F.col("node_type"))
-    all_uses = union_all(
-        [
-            uses("nodes", "source_node_id", node_role.otherwise("other node")),
-            uses("leak_addresses", "node_id", F.lit("leak address")),
-            uses("register_addresses", "address_seq_no", F.lit("register address")),
-            *[uses(table, column, F.lit(f"{table}.{column}")) for table, column in MUST_FIND],
-        ]
-    )
+    roles = {
+        ("nodes", "source_node_id"): node_role.otherwise("other node"),
+        ("leak_addresses", "node_id"): F.lit("leak address"),
+        ("register_addresses", "address_seq_no"): F.lit("register address"),
+        **{(table, column): F.lit(f"{table}.{column}") for table, column in MUST_FIND},
+    }
 
     def finding(table: str, column: str) -> Column:
         role = F.col("role")
@@ -120,8 +106,8 @@ def dangling_references(spark: SparkSession, input_dir: str) -> DataFrame:
         )
 
     return ids_as_text(
-        all_uses.dropna(subset="missing_id")
-        .groupBy("missing_id", "source")
+        _id_uses(inputs, roles)
+        .groupBy(F.col("source_id").alias("missing_id"), "source")
         .agg(F.array(*[finding(*place) for place in MUST_FIND]).alias("findings"))
         .select("source", "missing_id", F.inline("findings"))
         .where(F.col("mentions") > 0)
@@ -132,15 +118,15 @@ def dangling_references(spark: SparkSession, input_dir: str) -> DataFrame:
 def cross_source_id_collisions(spark: SparkSession, input_dir: str) -> DataFrame:
     """Ids that several sources use, where a join by id alone links unrelated records."""
     inputs = Inputs(spark, input_dir)
-    node, address = F.lit(True), F.lit(False)
-    uses = [
-        inputs["nodes"].select("source", "source_node_id", node),
-        inputs["leak_addresses"].select("sourceid", "node_id", address),
-        inputs["ownership_addresses"].select(F.lit(OWNERSHIP_SOURCE), "statementid", address),
-        inputs["register_addresses"].select(F.lit(REGISTER_SOURCE), "address_seq_no", address),
-    ]
+    is_node = {
+        ("nodes", "source_node_id"): F.lit(True),
+        ("leak_addresses", "node_id"): F.lit(False),
+        ("ownership_addresses", "statementid"): F.lit(False),
+        ("register_addresses", "address_seq_no"): F.lit(False),
+    }
     per_source = (
-        union_all(rows.toDF("source", "source_id", "is_node") for rows in uses)
+        _id_uses(inputs, is_node)
+        .withColumnRenamed("role", "is_node")
         .dropna()
         .groupBy("source_id", "source")
         .agg(F.count_if("is_node").alias("nodes"), F.count_if(~F.col("is_node")).alias("addresses"))
@@ -155,3 +141,12 @@ def cross_source_id_collisions(spark: SparkSession, input_dir: str) -> DataFrame
         )
         .where(F.col("source_count") > 1)
     )
+
+
+def _id_uses(inputs: Inputs, roles: Mapping[tuple[str, str], Column]) -> DataFrame:
+    """Each ``source_id`` in the given tables and columns, with its ``source`` and its ``role``."""
+    uses = [
+        inputs[table].select(column, source_of(table), role).toDF("source_id", "source", "role")
+        for (table, column), role in roles.items()
+    ]
+    return union_all(uses).dropna(subset="source_id")

@@ -17,10 +17,13 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
-# These can only be chosen when a session starts. They shorten planning, not the work on rows.
+# These can only be chosen when a session starts.
 STARTUP_SETTINGS = {
+    # The first two shorten planning and compiling, which iterative jobs do many times.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Counts observed during a write arrive as events, which a full queue would drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
 }
 
 

@@ -31,10 +31,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes in a file, or in all files of a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def total_size(spark: SparkSession, uris: Iterable[str]) -> int:
     """Bytes in the given files, which are named as ``DataFrame.inputFiles`` names them."""
-    located = (_locate(spark, unquote(uri)) for uri in uris)
-    return sum(system.getFileStatus(location).getLen() for system, location in located)
+    return sum(size(spark, unquote(uri)) for uri in uris)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

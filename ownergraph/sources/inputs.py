@@ -6,9 +6,11 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StructType
 
+from ownergraph.rules import OWNERSHIP_SOURCE, REGISTER_SOURCE
 from ownergraph.session import apply_defaults, side_by_side
 from ownergraph.sources.schemas import ID, INPUTS, OPTIONAL_COLUMNS, SOURCE_ID
 
@@ -79,6 +81,15 @@ class Inputs:
         return problems
 
 
+def source_of(table: str) -> Column:
+    """The warehouse ``source`` of each row of a table of nodes, addresses or relationships."""
+    if table.startswith("ownership_"):
+        return F.lit(OWNERSHIP_SOURCE)
+    if table.startswith("register_"):
+        return F.lit(REGISTER_SOURCE)
+    return F.col("sourceid" if table.startswith("leak_") else "source")
+
+
 def _converts_without_loss(found: DataType, declared: DataType) -> bool:
     if isinstance(found, IntegralType):
         return declared in (ID, SOURCE_ID)

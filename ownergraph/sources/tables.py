@@ -22,6 +22,8 @@ from ownergraph.operators.joins import skew_join
 from ownergraph.sources import files
 from ownergraph.sources.scratch import write_observed
 
+MERGE_AT_PATHS = 24
+
 
 class Batch(NamedTuple):
     """Names a change, so that repeating it after a restart has no effect.
@@ -102,10 +104,26 @@ class Table:
         self.publish(self.stage(rows), **properties)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **properties: Any) -> None:
-        """Add ``rows``, unless ``batch`` was applied before."""
-        if not self.has_applied(batch):
-            base = self.version()
-            self._commit(base, base.paths, self.stage(rows), batch, properties)
+        """Add ``rows``, unless ``batch`` was applied before. Many small additions are merged."""
+        if self.has_applied(batch):
+            return
+        base = self.version()
+        kept = base.paths[: self.paths_worth_keeping()]
+        if merged := base.paths[len(kept) :]:
+            rows = self._scan(base, merged).unionByName(rows)
+        self._commit(base, kept, self.stage(rows), batch, properties)
+
+    def paths_worth_keeping(self) -> int:
+        """How many of the oldest paths the next addition leaves as they are.
+
+        That is all of them up to ``MERGE_AT_PATHS``, and then only those larger than everything
+        after them, so a row is copied only when the data around it has doubled.
+        """
+        locations = self.locations()
+        if len(locations) < MERGE_AT_PATHS:
+            return len(locations)
+        sizes = [files.size(self.spark, location) for location in locations]
+        return next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes))
 
     def replace_where(self, predicate: Column, rows: DataFrame, **properties: Any) -> None:
         """Delete the rows for which ``predicate`` is true and add ``rows``, as one change.
@@ -167,15 +185,12 @@ class KeyedTable:
     """A stored table in which each change replaces all rows of some keys, which are never null.
 
     A change writes only its own rows, so its cost does not grow with the table; readers leave out
-    what a later change has superseded. After ``compact_after`` changes the table is rewritten.
+    what a later change has superseded. Once the changes outweigh the table, it is rewritten.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, key: Sequence[str], compact_after: int = 16
-    ):
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]):
         self.changes = Table(spark, folder)
         self.key = list(key)
-        self.compact_after = compact_after
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those of the given distinct ``keys``."""
@@ -207,6 +222,8 @@ class KeyedTable:
         **properties: Any,
     ) -> None:
         """Replace the stored rows of every key that occurs in ``rows`` or in ``cleared``."""
+        if self.changes.exists() and not self.changes.paths_worth_keeping():
+            self.replace(self.read())
         base = self.changes.version()
         change = _marked(rows, base.number + 1, True)
         if cleared is not None:
@@ -214,8 +231,6 @@ class KeyedTable:
             change = change.unionByName(markers, allowMissingColumns=True)
         oldest = base.properties.get("oldest_change", base.number + 1)
         self.changes.append(change, batch, oldest_change=oldest, **properties)
-        if len(self.changes.version().paths) > self.compact_after:
-            self.replace(self.read())
 
 
 def _marked(rows: DataFrame, change: int, live: bool) -> DataFrame:

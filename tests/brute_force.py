@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from functools import cache
-from itertools import combinations
 
 
 def edit_distance(a: str, b: str, limit: int) -> int:
@@ -65,12 +64,13 @@ def descendants(graph: dict, start) -> set:
 def betweenness(edges) -> dict:
     """For each vertex, the summed share of each pair's shortest paths that pass through it."""
     graph = undirected(edges)
-    paths = {vertex: shortest_paths(graph, vertex) for vertex in graph}
-    return {
-        via: sum(
-            around[a][1] * around[b][1] / paths[a][b][1]
-            for a, b in combinations(around.keys() - {via}, 2)
-            if around[a][0] + around[b][0] == paths[a][b][0]
-        )
-        for via, around in paths.items()
-    }
+    total = dict.fromkeys(graph, 0.0)
+    for start in graph:
+        found, beyond = shortest_paths(graph, start), defaultdict(float)
+        for vertex, (depth, paths) in reversed(found.items()):
+            for nearer in graph[vertex]:
+                if found[nearer][0] == depth - 1:
+                    beyond[nearer] += found[nearer][1] / paths * (1 + beyond[vertex])
+            if vertex != start:
+                total[vertex] += beyond[vertex] / 2
+    return total

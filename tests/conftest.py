@@ -9,7 +9,8 @@ import pytest
 from ownergraph.jobs import JOBS
 from ownergraph.session import get_session
 from ownergraph.sources.scratch import scratch_scope
-from tests.support import sample_dir
+from tests.datasets import messy_tables
+from tests.support import rows_of, run_sql, sample_dir, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +22,7 @@ def spark():
             "spark.driver.memory": "6g",
             # Tests run many short queries, on which the JVM's optimising compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.buffer.pageSize": "2m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # No result may depend on the session's time zone, so the tests use an awkward one.
@@ -38,21 +40,40 @@ def clean_scratch():
 
 
 @pytest.fixture(scope="session")
-def job_results(request, spark):
+def input_dirs(tmp_path_factory):
+    """The sample tables, and small made-up ones full of nulls, repeats and odd texts."""
+    messy = write_inputs(tmp_path_factory.mktemp("messy"), **messy_tables(4))
+    return {"sample": sample_dir(), "messy": messy}
+
+
+@pytest.fixture(scope="session")
+def job_results(request, spark, input_dirs):
     """The jobs that the selected tests name in ``job``, run a few at a time and once each."""
 
-    def run(name: str):
+    def run(job: str, tables: str):
         with scratch_scope():
-            return JOBS[name](spark, sample_dir()).toArrow()
+            return JOBS[job](spark, input_dirs[tables]).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
-    names = dict.fromkeys(case["job"] for case in cases if "job" in case)
+    runs = [(case["job"], case.get("tables", "sample")) for case in cases if "job" in case]
     pool = ThreadPoolExecutor(5)
-    yield {name: pool.submit(run, name) for name in names}
+    yield {key: pool.submit(run, *key) for key in dict.fromkeys(runs)}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def result(job_results, job):
-    """What the test's ``job`` returns for the sample tables, as an Arrow table."""
-    return job_results[job].result()
+def tables():
+    """Which of the ``input_dirs`` a test uses, unless it is parametrised with others."""
+    return "sample"
+
+
+@pytest.fixture
+def result(job_results, job, tables):
+    """What the test's ``job`` returns for its ``tables``, as an Arrow table."""
+    return job_results[job, tables].result()
+
+
+@pytest.fixture
+def query(input_dirs, tables):
+    """Gives the rows of a DuckDB query over the test's ``tables``."""
+    return lambda sql: rows_of(run_sql(input_dirs[tables], sql))

@@ -101,6 +101,10 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         pieces = rng.choices([*names, "zz", "q", "Efgxi", "", "ab"], k=rng.randint(1, 3))
         return pick(["".join(piece + rng.choice(["", " ", ",", ", ", "\n"]) for piece in pieces)])
 
+    def misspelt(value):
+        at = rng.randrange(len(value))
+        return rng.choice([text(), value[:at] + rng.choice(["", "ß", "𠀀"]) + value[at + 1 :]])
+
     def time():
         return pick([start + timedelta(hours=12 * rng.randrange(70))])
 
@@ -128,7 +132,10 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
             *rows(30, lambda: (pick(range(1, 9)), pick(names), pick(codes), pick(codes3))),
             (9, "", "US", "USA"),
         ],
-        "nodes": [(n, pick(sources), pick(ids), pick(types), text()) for n in range(1, 170)],
+        "nodes": [
+            (n, pick(sources), pick(ids), pick(types), misspelt("Ida Marlowe"))
+            for n in range(1, 170)
+        ],
         "entity_jurisdictions": rows(
             120,
             lambda: (
@@ -143,7 +150,10 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
         "leak_relationships": rows(
             700, lambda: (pick(ids), pick(ids), pick(labels), pick(sources), day(), day(), time())
         ),
-        "ownership_addresses": [(n, record(120), text(), pick(codes), time()) for n in range(90)],
+        "ownership_addresses": [
+            (n, record(120), misspelt("17 Tunnel Street, Efghi, 4410"), pick(codes), time())
+            for n in range(120)
+        ],
         "ownership_relationships": rows(
             50, lambda: (pick(ids[:12]), pick(ids), pick(shares), time(), time())
         ),

@@ -91,11 +91,6 @@ def run_sql(input_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def sample_rows(sql: str) -> list[tuple]:
-    """The rows of a DuckDB query over the sample tables."""
-    return rows_of(run_sql(sample_dir(), sql))
-
-
 def final_plan(df: DataFrame) -> str:
     """The physical plan as adaptive execution has left it after running the query."""
     df.collect()

@@ -1,4 +1,4 @@
-"""Estimates and fuzzy matches on the sample tables stay within their stated errors."""
+"""Estimates and fuzzy matches stay within their stated errors."""
 
 import math
 from collections import Counter, defaultdict
@@ -8,13 +8,21 @@ import numpy as np
 import pytest
 
 from ownergraph.sql import load_sql
-from tests.brute_force import descendants, edit_distance, successors, trigram_similarity
-from tests.support import rows_of, sample_rows
+from tests.brute_force import (
+    betweenness,
+    descendants,
+    edit_distance,
+    successors,
+    trigram_similarity,
+)
+from tests.support import rows_of
+
+pytestmark = pytest.mark.parametrize("tables", ["messy", "sample"])
 
 
 @pytest.mark.parametrize("job", ["approx_distinct_endpoints"])
-def test_distinct_endpoints(result):
-    exact = sample_rows(
+def test_distinct_endpoints(result, query):
+    exact = query(
         """SELECT sourceid, rel_type, count(*), count(DISTINCT node_id_start),
                   count(DISTINCT node_id_end)
            FROM leak_relationships WHERE sourceid IS NOT NULL AND rel_type IS NOT NULL
@@ -27,8 +35,8 @@ def test_distinct_endpoints(result):
 
 
 @pytest.mark.parametrize("job", ["approx_degree_quantiles"])
-def test_degree_quantiles(result):
-    ends = sample_rows(
+def test_degree_quantiles(result, query):
+    ends = query(
         "SELECT sourceid, unnest([node_id_start, node_id_end]) FROM leak_relationships"
     )
     degrees = defaultdict(list)
@@ -44,8 +52,8 @@ def test_degree_quantiles(result):
 
 
 @pytest.mark.parametrize("job", ["approx_holdings_reach"])
-def test_holdings_reach(result):
-    holds = successors((row[1], row[0]) for row in sample_rows(load_sql("holdings")))
+def test_holdings_reach(result, query):
+    holds = successors((row[1], row[0]) for row in query(load_sql("holdings")))
     assert result.num_rows == len(holds)
     for holder, direct, reach in rows_of(result):
         assert direct == len(holds[int(holder)])
@@ -53,9 +61,9 @@ def test_holdings_reach(result):
 
 
 @pytest.mark.parametrize("job", ["near_duplicate_addresses"])
-def test_near_duplicate_addresses(result):
+def test_near_duplicate_addresses(result, query):
     by_country = defaultdict(dict)
-    for address_id, country, address in sample_rows(
+    for address_id, country, address in query(
         """SELECT address_id, country, address FROM ownership_addresses
            WHERE country IS NOT NULL AND length(address) >= 3 ORDER BY address_id"""
     ):
@@ -72,9 +80,9 @@ def test_near_duplicate_addresses(result):
 
 
 @pytest.mark.parametrize("job", ["screen_officer_names"])
-def test_screening_misses_no_name(result):
+def test_screening_misses_no_name(result, query):
     public, leaked = set(), set()
-    for source, name in sample_rows(
+    for source, name in query(
         """SELECT source, node_name FROM nodes
            WHERE node_type = 'officer' AND source IS NOT NULL AND length(node_name) >= 8"""
     ):
@@ -93,3 +101,19 @@ def test_screening_misses_no_name(result):
         if (distance := edit_distance(name, other, 2)) <= 2
     ]
     assert sorted(rows_of(result)) == true != []
+
+
+@pytest.mark.parametrize("job", ["broker_ranking"])
+def test_brokers_agree_with_exact_betweenness(result, query):
+    links = query(
+        """SELECT DISTINCT a.node_id, b.node_id FROM leak_relationships
+           JOIN nodes a ON a.source = sourceid AND a.source_node_id = node_id_start
+           JOIN nodes b ON b.source = sourceid AND b.source_node_id = node_id_end
+           WHERE a.node_id <> b.node_id"""
+    )
+    brokers = result.to_pandas()
+    brokers["true"] = brokers.node_id.map(betweenness(links))
+    exact = brokers[brokers.is_exact]
+    assert list(exact.betweenness) == pytest.approx(list(exact.true), rel=1e-5)
+    leaders = [set(brokers.nlargest(10, by, keep="all").node_id) for by in ("betweenness", "true")]
+    assert len(leaders[0] & leaders[1]) >= 8

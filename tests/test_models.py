@@ -1,18 +1,22 @@
 """The models: accuracy on held-out rows, and graphs with planted answers."""
 
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ownergraph.linkage.parties import link_parties
 from ownergraph.models.address_country import predict_countries
 from ownergraph.models.officer_segments import segment_profiles
 from ownergraph.models.party_names import predict_types, score_same_identity
 from ownergraph.models.roles import find_similar_parties
-from ownergraph.models.shell_scores import collect_signals, score_signals
+from ownergraph.models.shell_scores import SIGNALS, collect_signals, score_signals
+from ownergraph.plans.warehouse import Graph
+from ownergraph.sources.inputs import Inputs
 from tests.datasets import GAZETTEER
-from tests.support import bag, frame, rows_of, sample_rows, small_graph
+from tests.support import bag, frame, rows_of, sample_dir, small_graph
 
 
 def gain_over_guessing(rows, truth):
@@ -23,16 +27,16 @@ def gain_over_guessing(rows, truth):
 
 
 @pytest.mark.parametrize("job", ["predict_address_country"])
-def test_countries_of_held_out_addresses(result):
+def test_countries_of_held_out_addresses(result, query):
     sql = "SELECT address_id, country FROM ownership_addresses WHERE address IS NOT NULL"
-    truth = dict(sample_rows(sql))
+    truth = dict(query(sql))
     assert result.num_rows == len(truth) and result["predicted_code"].null_count == 0
     assert gain_over_guessing(rows_of(result), truth) >= 0.35
 
 
 @pytest.mark.parametrize("job", ["predict_node_type"])
-def test_types_of_held_out_nodes(result):
-    truth = dict(sample_rows("SELECT node_id, node_type FROM nodes"))
+def test_types_of_held_out_nodes(result, query):
+    truth = dict(query("SELECT node_id, node_type FROM nodes"))
     assert gain_over_guessing(rows_of(result.drop_columns("entity_probability")), truth) >= 0.2
 
 
@@ -44,8 +48,8 @@ def test_held_out_pairs_of_one_party_score_higher(result):
 
 
 @pytest.mark.parametrize("job", ["cluster_officer_profiles"])
-def test_segments_are_tight_and_settled(result):
-    profiles = sample_rows(
+def test_segments_are_tight_and_settled(result, query):
+    profiles = query(
         """SELECT person_id::VARCHAR, count(DISTINCT registration_no),
                   count(DISTINCT address_seq_no),
                   count(DISTINCT make_timestamp(epoch_us(appointed_at))::DATE)
@@ -62,6 +66,52 @@ def test_segments_are_tight_and_settled(result):
     assert ((points - means[segments]) ** 2).sum() <= 0.3 * len(points) * points.var(axis=0).sum()
 
 
+@pytest.mark.parametrize("tables", ["messy"])
+@pytest.mark.parametrize("job", ["link_records_across_sources"])
+def test_every_node_is_in_one_party_named_after_its_smallest(result, query):
+    records = result.to_pandas()
+    assert sorted(zip(records.node_id)) == query("SELECT node_id FROM nodes ORDER BY ALL")
+    by_party = records.groupby("party_id").node_id
+    assert (records.party_id == by_party.transform("min")).all()
+    assert (records.party_records == by_party.transform("size")).all()
+
+
+@pytest.mark.parametrize("tables", ["messy"])
+@pytest.mark.parametrize("job", ["shell_company_scores"])
+def test_a_score_is_the_summed_surprise_among_the_companies_of_its_source(result, query):
+    companies = result.to_pylist()
+    assert [(len(companies),)] == query("SELECT count(*) FROM nodes WHERE node_type = 'entity'")
+    for company in companies:
+        peers = [other for other in companies if other["source"] == company["source"]]
+        shares = [np.mean([peer[name] >= company[name] for peer in peers]) for name in SIGNALS]
+        assert company["score"] == pytest.approx(-np.log(shares).sum(), abs=1e-5)
+
+
+@pytest.mark.parametrize("tables", ["messy"])
+@pytest.mark.parametrize("job", ["similar_parties_by_network"])
+def test_look_alikes_are_other_parties_of_the_same_type_nearest_first(result, query):
+    types = dict(query("SELECT node_id, node_type FROM nodes"))
+    lists = defaultdict(list)
+    for party, other, distance, rank in rows_of(result):
+        assert party != other and types[party] == types[other]
+        lists[party].append((distance, rank))
+    assert lists
+    for entries in lists.values():
+        assert [rank for _, rank in sorted(entries)] == list(range(1, len(entries) + 1))
+
+
+def test_held_out_declarations_of_identity_are_found_again(spark):
+    graph = Graph.derive(Inputs(spark, sample_dir()))
+    declared = F.col("rel_type").eqNullSafe("same")
+    held_out = graph.relations.where(declared).select("rel_source_id", "rel_target_id").dropna()
+
+    linked = link_parties(replace(graph, relations=graph.relations.where(~declared)))
+
+    party = dict(rows_of(linked.select("node_id", "party_id")))
+    assert np.mean([party[a] == party[b] for a, b in rows_of(held_out)]) > 0.7
+    assert len(set(party.values())) > 0.85 * len(party)
+
+
 def test_held_out_countries_have_no_influence(spark):
     countries = frame(spark, "countries", GAZETTEER["countries"])
 

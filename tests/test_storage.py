@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from ownergraph.sources import files
+from ownergraph.sources import files, tables
 from ownergraph.sources.inputs import InputError, Inputs
 from ownergraph.sources.landing import AddressLanding, write_address_export
 from ownergraph.sources.schemas import SOURCE_ID
@@ -97,9 +97,13 @@ def test_replacing_a_slice_spares_nulls_and_untouched_files(spark, tmp_path):
     assert len(before & set(table.read().inputFiles())) == 1
 
 
-def test_upserts_replace_and_delete_whole_keys_across_compaction(spark, tmp_path):
-    table = KeyedTable(spark, tmp_path, ["key"], compact_after=2)
-    rng, expected = random.Random(1), []
+@pytest.mark.parametrize("bulk", [0, 20_000])
+def test_upserts_replace_and_delete_whole_keys_across_merges(spark, tmp_path, monkeypatch, bulk):
+    monkeypatch.setattr(tables, "MERGE_AT_PATHS", 4)
+    table = KeyedTable(spark, tmp_path, ["key"])
+    rng, expected = random.Random(1), [("a", -1), *((f"bulk {n}", n) for n in range(bulk))]
+    table.replace(frame(spark, ROWS, expected))
+    (first_load,) = table.changes.locations()
     for step in range(6):
         rows = [(rng.choice("abcdef"), step) for _ in range(4)]
         cleared = [(rng.choice("abcdef"), None)]
@@ -109,7 +113,8 @@ def test_upserts_replace_and_delete_whole_keys_across_compaction(spark, tmp_path
 
     table.upsert(frame(spark, ROWS, [("a", -1)]), batch=Batch("feed", 2))
     assert bag(table.read()) == Counter(expected)
-    assert len(table.changes.locations()) <= 2
+    assert len(table.changes.locations()) <= 4
+    assert (first_load in table.changes.locations()) == bool(bulk)
 
 
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
