@@ -1,11 +1,14 @@
 -- uses: leak_links
 WITH homes AS (
-    SELECT sourceid, src AS party, list(DISTINCT dst) AS addresses
-    FROM leak_links WHERE rel_type = 'registered_address' GROUP BY ALL
+    SELECT sourceid, src AS party, dst AS address
+    FROM leak_links WHERE rel_type = 'registered_address'
+),
+seats AS (SELECT sourceid, src, dst FROM leak_links WHERE rel_type = 'officer_of' AND src <> dst)
+SELECT sourceid, src::VARCHAR AS officer_id, dst::VARCHAR AS company_id,
+       count(*) AS shared_addresses
+FROM (
+    SELECT seats.*, address FROM seats JOIN homes USING (sourceid) WHERE party = src
+    INTERSECT
+    SELECT seats.*, address FROM seats JOIN homes USING (sourceid) WHERE party = dst
 )
-SELECT DISTINCT l.sourceid, src::VARCHAR AS officer_id, dst::VARCHAR AS company_id,
-       len(list_intersect(a.addresses, b.addresses)) AS shared_addresses
-FROM leak_links l
-JOIN homes a ON a.sourceid = l.sourceid AND a.party = src
-JOIN homes b ON b.sourceid = l.sourceid AND b.party = dst
-WHERE rel_type = 'officer_of' AND src <> dst AND list_has_any(a.addresses, b.addresses)
+GROUP BY ALL

@@ -41,6 +41,11 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     return apply_defaults(builder.config(map=STARTUP_SETTINGS | (settings or {})).getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in this machine's one JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once, so that one uses the cores that another leaves idle.
 

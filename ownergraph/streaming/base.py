@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ownergraph.functions.ids import ids_as_text
+from ownergraph.session import is_local
 from ownergraph.sources import files
 from ownergraph.sources.inputs import Inputs
 from ownergraph.sources.schemas import INPUTS
@@ -121,6 +122,10 @@ class StreamJob(ABC):
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in ``STATE_DEFAULTS`` while a query starts, unless the session picks its own store."""
     defaults = STATE_DEFAULTS if spark.conf.get(STATE_PROVIDER, None) is None else {}
+    if is_local(spark):
+        # Partitions with state are never coalesced, and 200 stores would swamp one machine.
+        cores = spark.sparkContext.defaultParallelism
+        defaults = {**defaults, "spark.sql.shuffle.partitions": str(cores)}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, STATE_DEFAULTS[key])

@@ -41,12 +41,16 @@ class OwnershipEdgeLoader(StreamJob):
 
     def writer(self, statements: DataFrame) -> DataStreamWriter:
         parties = ownership_parties(self.inputs["nodes"])
+        ends = F.explode(F.array("subject_statement_id", "interest_statement_id"))
         reason = F.when(F.col(START.id).isNull(), "unknown company")
         reason = reason.when(F.col(TARGET.id).isNull(), "unknown holder")
 
         def load(rows: DataFrame, number: int) -> None:
             with scratch_scope():
-                linked = find_statement_parties(rows, parties, "left")
+                # Narrowing the parties first keeps a small batch from shuffling all of them.
+                ids = materialize(rows.select(ends.alias("source_id")).distinct())
+                named = parties.join(ids, "source_id", "left_semi")
+                linked = find_statement_parties(rows, named, "left")
                 linked = materialize(linked.withColumn("reason", reason))
                 known, batch = F.col("reason").isNull(), micro_batch(number)
                 self.edges.append(linked.where(known).select(*EDGE_COLUMNS), batch)
