@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+import warnings
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ownergraph.llm import bpe
-from ownergraph.llm.corpus import read_table
+from ownergraph.llm import bpe, warc
+from ownergraph.llm.corpus import in_fold, read_table
+from ownergraph.llm.decontamination import Decontaminator
+from ownergraph.llm.language_id import LanguageIdentifier
+from ownergraph.llm.language_model import LanguageModel
+from ownergraph.llm.near_duplicates import NearDuplicates
 from ownergraph.llm.repetition import measure_repetition
 from ownergraph.llm.sharding import assign_shards, number_slots
+from ownergraph.llm.surrogates import replace_personal_data
+from ownergraph.sources.scratch import scratch_folder
 
+KEY_SETTING = "spark.ownergraph.surrogates.secret"
 SHARDS = 40
 # What a stored record takes beside its text.
 RECORD_OVERHEAD_BYTES = 16
@@ -43,10 +53,56 @@ def shard_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return number_slots(placed).select(*records.columns, "shard", "slot", "grown_shard")
 
 
+def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, and whether it is the one that stays."""
+    return NearDuplicates().components(_texts(spark, sf_dir))
+
+
+def surrogate_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and where they stand."""
+    replaced = replace_personal_data(_texts(spark, sf_dir), surrogate_key(spark))
+    return replaced.withColumn("n_entities", F.size("entities").cast("long"))
+
+
 def repetition_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much each document repeats itself, and whether it is kept."""
     return measure_repetition(_texts(spark, sf_dir)).drop("text")
 
 
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, whether it holds items of the benchmark, and which."""
+    return Decontaminator().report(_texts(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Write the pages as deduplicated web archives, and list the records as they are read back."""
+    output = output or scratch_folder(spark, "archives")
+    captures = warc.page_captures(read_table(spark, sf_dir, "pages"), datetime.now(timezone.utc))
+    warc.write_archives(captures, output)
+    records = warc.resolve_revisits(warc.read_archives(spark, output))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language and labelled spans, by a model that a third of them never saw."""
+    held_out = in_fold("doc_id", 1, 3)
+    model = LanguageIdentifier.fit(read_table(spark, sf_dir, "documents").where(~held_out))
+    return model.predict(_texts(spark, sf_dir).withColumn("held_out", held_out)).drop("text")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability, by a model that a seventh of them never saw."""
+    docs = _texts(spark, sf_dir).withColumn("held_out", in_fold("doc_id", 2, 7))
+    return LanguageModel.fit(docs.where("not held_out")).score(docs).drop("text")
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The secret in ``KEY_SETTING``. Without one, a public key for trial runs and a warning."""
+    if secret := spark.conf.get(KEY_SETTING, None):
+        return secret.encode()
+    warnings.warn(f"{KEY_SETTING} is unset, so anyone can undo the surrogates", stacklevel=2)
+    return b"a public key for trial runs"
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")

@@ -87,21 +87,41 @@ def add_columns(
 
     Every row stays and nothing is shuffled. Input columns with the new names are replaced.
     """
-    added = StructType.fromDDL(schema)
-    kept = [place for place, name in enumerate(df.columns) if name.lower() not in added.names]
-    source_place = [name.lower() for name in df.columns].index(source.lower())
+    numbered, kept, result, names = _widen(df, schema)
+    place = _place_of(df, source)
 
     def task(batches: Batches) -> Iterator[Columns]:
-        for chunk in chunks(batches, source_place, budget):
-            yield [*map(chunk.column, kept), *compute(chunk.column(source_place))]
+        for chunk in chunks(batches, place, budget):
+            yield [*map(chunk.column, kept), *compute(chunk.column(place))]
 
-    # Columns go by position, so that their names may repeat or hold dots.
-    numbered = df.toDF(*[f"_{place}" for place in range(len(df.columns))])
-    result = StructType([*(numbered.schema[place] for place in kept), *added])
-    names = [*(df.columns[place] for place in kept), *added.names]
     return map_batches(numbered, task, result).toDF(*names)
 
 
+def add_columns_by_group(
+    df: DataFrame,
+    source: str,
+    others: DataFrame,
+    key: str,
+    compute: Callable[[pa.Array, pa.Table], Columns],
+    schema: str,
+) -> DataFrame:
+    """As ``add_columns``, but each piece is a ``key``'s rows and comes with its rows of ``others``.
+
+    The caller makes sure that both are few enough for one task.
+    """
+    prepare_workers(df.sparkSession)
+    numbered, kept, result, names = _widen(df, schema)
+    place, arrow_schema = _place_of(df, source), to_arrow_schema(result)
+
+    def task(rows: pa.Table, other_rows: pa.Table) -> pa.Table:
+        columns = [column.combine_chunks() for column in rows.columns]
+        added = compute(columns[place], other_rows)
+        return pa.table(as_batch([*(columns[n] for n in kept), *added], arrow_schema))
+
+    groups = numbered.groupBy(f"_{_place_of(df, key)}").cogroup(others.groupBy(key))
+    return groups.applyInArrow(task, result).toDF(*names)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with as many underscores before it as it takes to be no column of ``df``."""
     taken = {column.lower() for column in df.columns}
@@ -113,3 +133,19 @@ def free_name(df: DataFrame, name: str) -> str:
 def select_like(df: DataFrame, model: DataFrame) -> DataFrame:
     """The columns of ``df`` that ``model`` has, in that order."""
     return df.select([F.col("`" + name.replace("`", "``") + "`") for name in model.columns])
+
+
+def _place_of(df: DataFrame, column: str) -> int:
+    return [name.lower() for name in df.columns].index(column.lower())
+
+
+def _widen(df: DataFrame, schema: str) -> tuple[DataFrame, list[int], StructType, list[str]]:
+    """``df`` with numbered columns, the places of those that stay, and the result's types and names.
+
+    Columns go through Python by number, so that their names may repeat or hold dots.
+    """
+    added = StructType.fromDDL(schema)
+    kept = [place for place, name in enumerate(df.columns) if name.lower() not in added.names]
+    numbered = df.toDF(*[f"_{place}" for place in range(len(df.columns))])
+    result = StructType([*(numbered.schema[place] for place in kept), *added])
+    return numbered, kept, result, [*(df.columns[place] for place in kept), *added.names]

@@ -62,9 +62,9 @@ class Words:
         hashes[longer] += reduce_lists(np.add, parts, bounds_of(more))
         return mix(hashes + sizes.view(np.uint64) * GOLDEN)
 
-    def characters_before(self) -> np.ndarray:
-        """For each byte position, the end included, the number of code points before it."""
-        return bounds_of((self.data & 0xC0) != 0x80)
+    def code_points(self, positions: np.ndarray) -> np.ndarray:
+        """Positions in ``data``, counted in code points instead of bytes."""
+        return positions - np.searchsorted(np.flatnonzero((self.data & 0xC0) == 0x80), positions)
 
 
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
