@@ -6,6 +6,7 @@ import io
 import math
 import os
 from collections import Counter
+from collections.abc import Iterable
 from contextlib import redirect_stdout
 from datetime import datetime
 from decimal import Decimal
@@ -25,6 +26,8 @@ from ownergraph.sources.schemas import ADDRESSES, INPUTS, RELATIONS
 
 def sample_dir() -> str:
     """The folder of the sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -83,10 +86,10 @@ def write_inputs(folder: Path, **tables) -> str:
     return str(folder)
 
 
-def run_sql(input_dir: str, sql: str) -> pa.Table:
-    """The result of a DuckDB query over an input folder."""
+def run_sql(input_dir: str, sql: str, tables: Iterable[str] = INPUTS) -> pa.Table:
+    """The result of a DuckDB query over the ``tables`` of an input folder."""
     with duckdb.connect() as connection:
-        for name in INPUTS:
+        for name in tables:
             connection.read_parquet(f"{input_dir}/{name}.parquet").create_view(name)
         return pa.table(connection.sql(sql))
 
