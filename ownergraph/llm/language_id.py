@@ -101,7 +101,7 @@ class LanguageIdentifier:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [[]] * len(texts)
         words = Words.of(texts)
         codes, distinct = words.distinct()
-        word_scores, word_letters = self._score_words(distinct)
+        word_scores, word_letters = self._score_words(distinct, penalty)
         lettered = np.flatnonzero(word_letters[codes])
         codes, bounds = codes[lettered], np.searchsorted(lettered, words.bounds)
         scores = word_scores.take(codes, axis=0)
@@ -129,13 +129,17 @@ class LanguageIdentifier:
         shares = sure_votes[np.arange(len(texts)), winners] / totals.clip(1)
         return names.take(np.where(totals > 0, winners, len(self.languages))), shares, spans
 
-    def _score_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's score for each language, and its number of letters."""
+    def _score_words(self, words: pa.Array, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's score for each language, and its number of letters.
+
+        No candidate trails by more than ``penalty``, so a loanword or a name never makes a span.
+        """
         spelling = _Spelling(words)
         hash_bits = len(self.weights).bit_length() - 1
         at_character = sum(self.weights.take(grams, axis=0) for grams in spelling.ngrams(hash_bits))
-        scores = reduce_lists(np.add, at_character, spelling.bounds)
-        scores[~self.written_in[spelling.scripts]] = -np.inf
+        barred = np.where(self.written_in, 0, -np.inf).astype(np.float32)[spelling.scripts]
+        scores = reduce_lists(np.add, at_character, spelling.bounds) + barred
+        scores = np.maximum(scores - scores.max(axis=1, keepdims=True), -penalty) + barred
         return scores, reduce_lists(np.add, spelling.is_letter, spelling.bounds)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -183,10 +183,12 @@ def score_by_shuffle(
     docs: DataFrame, text: str, table: DataFrame, shards: int, order: int, score: Scorer, schema: str
 ) -> DataFrame:
     """Add the columns of ``score`` by sending keys to the shards and answers back to the texts."""
-    chunk, serials = free_name(docs, "chunk"), count()
+    chunk, named = free_name(docs, "chunk"), 0
 
     def name_chunk(texts: pa.Array) -> Columns:
-        return [np.full(len(texts), TaskContext.get().partitionId() << 32 | next(serials))]
+        nonlocal named
+        named += 1
+        return [np.full(len(texts), TaskContext.get().partitionId() << 32 | named)]
 
     def ask(rows: pa.Table) -> pa.Table:
         keys = np.unique(np.concatenate(Ngrams.of(rows["text"].combine_chunks(), order).keys))
