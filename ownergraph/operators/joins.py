@@ -24,9 +24,14 @@ def row_bytes(df: DataFrame) -> Column:
     return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
 
 
+def fits_broadcast(size_bytes: int | None) -> bool:
+    """Whether a table of this measured size may be broadcast."""
+    return (size_bytes or 0) <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(df: DataFrame, size_bytes: int | None) -> DataFrame:
     """Broadcast ``df`` if its measured size allows; otherwise its joins shuffle."""
-    return F.broadcast(df) if (size_bytes or 0) <= BROADCAST_LIMIT_BYTES else df
+    return F.broadcast(df) if fits_broadcast(size_bytes) else df
 
 
 def skew_join(

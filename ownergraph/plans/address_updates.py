@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from ownergraph.functions.ids import ids_as_text
 from ownergraph.operators.differences import bag_difference
 from ownergraph.operators.joins import skew_join
+from ownergraph.operators.lookup import rows_with_keys
 from ownergraph.operators.numbering import number_rows
 from ownergraph.plans.addresses import OwnershipFeed
 from ownergraph.plans.cascade import RECORD_ID, AddressFeed, resolve
 from ownergraph.plans.gazetteer import AliasMatcher, Gazetteer
 from ownergraph.sources.deliveries import yearly_deliveries
 from ownergraph.sources.inputs import Inputs
-from ownergraph.sources.scratch import materialize, scratch_folder, scratch_scope
+from ownergraph.sources.scratch import materialize, save, scratch_folder, scratch_scope
 from ownergraph.sources.tables import Batch, KeyedTable, Table
 
 
@@ -28,7 +29,7 @@ class AddressStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.received = Table(spark, f"{folder}/received")
+        self.received = Table(spark, f"{folder}/received", sorted_by=[RECORD_ID])
         self.resolved = KeyedTable(spark, f"{folder}/resolved", [RECORD_ID])
 
     def deliver(self, feed: AddressFeed, batch: Batch) -> None:
@@ -38,14 +39,13 @@ class AddressStore:
         """
         if self.resolved.changes.has_applied(batch):
             return
-        delivery = F.lit(f"{batch.origin} #{batch.number}")
-        self.received.append(feed.raw.withColumn("delivery", delivery), batch)
+        marks = {RECORD_ID: F.col(feed.id_column), "delivery": F.lit(batch.origin)}
+        self.received.append(feed.raw.withColumns(marks), batch)
         with scratch_scope():
-            # Once its size is known, a small delivery filters the history without shuffling it.
-            touched = materialize(feed.raw.select(feed.id_column).distinct())
-            history = skew_join(self.received.read(), touched, feed.id_column, "left_semi")
-            rows = resolve(replace(feed, raw=materialize(history)))
-            self._store(rows, touched.toDF(RECORD_ID), batch)
+            touched = save(feed.raw.select(marks[RECORD_ID].alias(RECORD_ID)).distinct())
+            history = rows_with_keys(self.received.read(), touched.rows, touched.count)
+            rows = resolve(replace(feed, raw=materialize(history.drop(*marks))))
+            self._store(rows, touched.rows, batch)
 
     def rematch(self, feed: AddressFeed, previous_aliases: DataFrame) -> DataFrame:
         """Follow a change of aliases, and return the records whose city it changes.
@@ -57,18 +57,18 @@ class AddressStore:
         changed = bag_difference(previous_aliases, aliases).select(*aliases.columns)
         match, text = AliasMatcher(changed, feed.gazetteer.rules), feed.text_column
         hits = match.substrings(feed.raw, text).unionByName(match.parts(feed.raw, text))
-        affected = materialize(hits.select(feed.id_column).distinct())
+        affected = save(hits.select(F.col(feed.id_column).alias(RECORD_ID)).distinct())
 
-        raw = materialize(feed.raw.join(affected, feed.id_column, "left_semi"))
-        after = materialize(resolve(replace(feed, raw=raw)))
-        before = self.resolved.read(affected.toDF(RECORD_ID)).drop("address_id")
+        raw = feed.raw.join(affected.rows.toDF(feed.id_column), feed.id_column, "left_semi")
+        after = materialize(resolve(replace(feed, raw=materialize(raw))))
+        before = self.resolved.read(affected).drop("address_id")
         altered = materialize(bag_difference(before, after).select(RECORD_ID).distinct())
         self._store(after.join(altered, RECORD_ID, "left_semi"), altered, None)
         return _city_changes(before, after)
 
-    def deliveries_per_record(self, id_column: str) -> DataFrame:
-        """``batches``: how many deliveries have held rows of each record."""
-        by_record = self.received.read().groupBy(F.col(id_column).alias(RECORD_ID))
+    def deliveries_per_record(self) -> DataFrame:
+        """``batches``: how many origins, such as years, have delivered rows of each record."""
+        by_record = self.received.read().groupBy(RECORD_ID)
         return by_record.agg(F.count_distinct("delivery").cast("int").alias("batches"))
 
     def _store(self, rows: DataFrame, records: DataFrame, batch: Batch | None) -> None:
@@ -90,12 +90,16 @@ def _city_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def upsert_ownership_addresses(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the ownership addresses into a stored table year by year, and return that table."""
+    """Merge the ownership addresses into a stored table year by year, and return that table.
+
+    Run again on the same output folder, it merges only the rows that have been added since.
+    """
     inputs = Inputs(spark, input_dir)
     gazetteer = Gazetteer.read(inputs)
-    store = AddressStore(spark, output_dir or scratch_folder(spark, "addresses"))
-    for rows, batch in yearly_deliveries(inputs["ownership_addresses"]):
+    folder = output_dir or scratch_folder(spark, "addresses")
+    store = AddressStore(spark, folder)
+    for rows, batch in yearly_deliveries(inputs["ownership_addresses"], f"{folder}/deliveries"):
         store.deliver(OwnershipFeed(rows, gazetteer, inputs["leak_addresses"]), batch)
     stored = store.resolved.read().drop("address_id")
-    counted = skew_join(stored, store.deliveries_per_record(OwnershipFeed.id_column), RECORD_ID)
+    counted = skew_join(stored, store.deliveries_per_record(), RECORD_ID)
     return ids_as_text(counted.select(*stored.columns, "batches"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownergraph.functions.ids import ids_as_text
@@ -29,14 +29,14 @@ def store_edges(table: Table, rows: DataFrame) -> None:
         table.replace(numbered, next_id=next_id)
 
 
-def replace_slice(table: Table, in_slice: Column, rows: DataFrame) -> None:
-    """Swap the stored edges for which ``in_slice`` is true for ``rows``, all at once.
+def replace_slice(table: Table, replaced: edges.EdgeSlice, rows: DataFrame) -> None:
+    """Swap one slice of an ``edges.edge_table`` for ``rows``, all at once.
 
     Other edges keep their ``rel_id``. The new ones get ids that the table has never used.
     """
     with scratch_scope():
         numbered, next_id = number_rows(rows, "rel_id", table.version().properties["next_id"])
-        table.replace_where(in_slice, numbered, next_id=next_id)
+        table.replace_where(replaced.holds(), numbered, replaced.parts_outside(), next_id=next_id)
 
 
 def unnumbered_leak_vertices(inputs: Inputs) -> DataFrame:
@@ -102,13 +102,13 @@ def replace_edge_slices(
     """Store the leak edges, reload the place and ownership slices, and count edges by kind."""
     inputs = Inputs(spark, input_dir)
     gazetteer = Gazetteer.read(inputs)
-    table = Table(spark, f"{output_dir or scratch_folder(spark, 'edges')}/edges")
+    table = edges.edge_table(spark, f"{output_dir or scratch_folder(spark, 'edges')}/edges")
     with scratch_scope():
         addresses = materialize(numbered_addresses(inputs, gazetteer))
         vertices = edges.leak_vertices(inputs["nodes"], addresses)
         leaked = edges.link_leak_relationships(inputs["leak_relationships"], vertices, COMPATIBLE)
         store_edges(table, leaked)
-        replace_slice(table, edges.in_place_slice(), edges.link_places(addresses))
+        replace_slice(table, edges.PLACE_SLICE, edges.link_places(addresses))
         ownership = edges.link_ownership(inputs, addresses, gazetteer)
-        replace_slice(table, edges.in_ownership_slice(), ownership)
+        replace_slice(table, edges.OWNERSHIP_SLICE, ownership)
     return table.read().groupBy("source", "rel_type").agg(F.count("*").alias("edges"))

@@ -6,21 +6,24 @@ Every function here returns the columns of the edge table less ``rel_id``.
 
 from __future__ import annotations
 
+from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownergraph.functions.labels import is_leak, warehouse_label
-from ownergraph.operators.joins import union_all
-from ownergraph.operators.partitions import spread
+from ownergraph.operators.joins import skew_join, union_all
 from ownergraph.operators.substring import SubstringIndex
 from ownergraph.plans.gazetteer import Gazetteer
 from ownergraph.rules import OWNERSHIP_SOURCE, REGISTER_SOURCE, Rules
 from ownergraph.sources.inputs import Inputs
 from ownergraph.sources.schemas import RELATION_TEXT_LIMITS, RELATIONS, SOURCE_ID
+from ownergraph.sources.tables import Table
 
 EDGE_COLUMNS = tuple(RELATIONS.names[1:])
+# Stored edges lie in a folder for each dataset and kind of label.
+_DATASETS, _PLACE_LABELS = (OWNERSHIP_SOURCE, REGISTER_SOURCE, "leaks"), ("city", "country")
 
 
 class End(NamedTuple):
@@ -35,6 +38,40 @@ START = End("rel_source_id", "source_rel_source_id", "rel_source_type")
 TARGET = End("rel_target_id", "source_rel_target_id", "rel_target_type")
 
 
+class EdgeSlice(NamedTuple):
+    """The edges of one ``source``, those with one of some ``labels``, or those with both."""
+
+    source: str | None = None
+    labels: tuple[str, ...] = ()
+
+    def holds(self) -> Column:
+        """Whether an edge is in the slice. A null source or label matches none."""
+        of_source = F.lit(True) if self.source is None else F.col("source") == self.source
+        labelled = F.col("rel_type").isin(*self.labels) if self.labels else F.lit(True)
+        return (of_source & labelled).eqNullSafe(True)
+
+    def parts_outside(self) -> list[str]:
+        """The folders of an ``edge_table`` that cannot hold an edge of the slice."""
+        own_dataset = self.source if self.source in (None, *_DATASETS) else "leaks"
+        own_kinds = {"places" if label in _PLACE_LABELS else "links" for label in self.labels}
+        return [
+            f"{dataset}_{kind}"
+            for dataset, kind in product(_DATASETS, ("places", "links"))
+            if own_dataset not in (None, dataset) or own_kinds and kind not in own_kinds
+        ]
+
+
+PLACE_SLICE = EdgeSlice(labels=_PLACE_LABELS)
+OWNERSHIP_SLICE = EdgeSlice(source=OWNERSHIP_SOURCE)
+
+
+def edge_table(spark: SparkSession, folder: str) -> Table:
+    """A stored table of edges, laid out so that a slice is reloaded without reading the rest."""
+    dataset = F.when(F.col("source").isin(*_DATASETS), F.col("source")).otherwise("leaks")
+    kind = F.when(PLACE_SLICE.holds(), "places").otherwise("links")
+    return Table(spark, folder, part=F.concat_ws("_", dataset, kind))
+
+
 def node_vertices(nodes: DataFrame) -> DataFrame:
     """Companies and people as vertices: ``source``, ``source_id``, ``id`` and ``type``."""
     return nodes.select("source", "source_node_id", "node_id", "node_type").toDF(
@@ -119,15 +156,17 @@ def link_leak_jurisdictions(
     spellings = countries.select(
         "country_id", _code_and_name("country_code3", "country_name").alias("spelt_as", "spelling")
     )
-    texts = spread(jurisdictions.where(F.col("feed").isin("entity", "other"))).select(
+    texts = jurisdictions.where(F.col("feed").isin("entity", "other")).select(
         F.col("source_node_id").alias(START.source_id),
         F.col("sourceid").alias("source"),
         "feed",
         _code_and_name("jurisdiction", "jurisdiction_description").alias("field", "text"),
     )
+    # Many bodies share few texts, so each distinct text is searched once.
+    index = SubstringIndex(spellings, "spelling", rules.wildcard_names)
+    matches = index.join(texts.select("field", "text").distinct(), "text", {"field": "spelt_as"})
     named = (
-        SubstringIndex(spellings, "spelling", rules.wildcard_names)
-        .join(texts, "text", {"field": "spelt_as"})
+        skew_join(texts, matches.select("field", "text", "country_id"), ["field", "text"])
         .select(START.source_id, "source", "feed", "country_id")
         .distinct()
     )
@@ -201,16 +240,6 @@ def link_register(inputs: Inputs, addresses: DataFrame, gazetteer: Gazetteer) ->
     )
 
 
-def in_place_slice() -> Column:
-    """The edges that a reload of ``link_places`` replaces."""
-    return F.col("rel_type").isin("city", "country")
-
-
-def in_ownership_slice() -> Column:
-    """The edges that a reload of ``link_ownership`` replaces."""
-    return F.col("source") == OWNERSHIP_SOURCE
-
-
 def link_everything(inputs: Inputs, addresses: DataFrame, gazetteer: Gazetteer) -> DataFrame:
     """The edges of all datasets, over-long ones included."""
     rules, nodes = gazetteer.rules, inputs["nodes"]
@@ -221,13 +250,13 @@ def link_everything(inputs: Inputs, addresses: DataFrame, gazetteer: Gazetteer)
         inputs["entity_jurisdictions"], nodes, gazetteer.countries, rules
     )
 
-    def add(edges: DataFrame, later: DataFrame, in_slice: Column) -> DataFrame:
+    def add(edges: DataFrame, later: DataFrame, replaced: EdgeSlice) -> DataFrame:
         if rules.later_edges_displace:
-            edges = edges.where(~in_slice.eqNullSafe(True))
+            edges = edges.where(~replaced.holds())
         return edges.unionByName(later)
 
-    edges = add(leaked, link_places(addresses), in_place_slice()).unionByName(jurisdictions)
-    edges = add(edges, link_ownership(inputs, addresses, gazetteer), in_ownership_slice())
+    edges = add(leaked, link_places(addresses), PLACE_SLICE).unionByName(jurisdictions)
+    edges = add(edges, link_ownership(inputs, addresses, gazetteer), OWNERSHIP_SLICE)
     return edges.unionByName(link_register(inputs, addresses, gazetteer))
 
 

@@ -10,7 +10,7 @@ from ownergraph.operators.periods import validity_periods
 from ownergraph.operators.ranking import best_per_group
 from ownergraph.sources.deliveries import yearly_deliveries
 from ownergraph.sources.inputs import Inputs
-from ownergraph.sources.scratch import materialize, scratch_folder, scratch_scope
+from ownergraph.sources.scratch import materialize, save, scratch_folder, scratch_scope
 from ownergraph.sources.tables import Batch, KeyedTable, Table
 
 PAIR = ["company_id", "holder_id"]
@@ -73,7 +73,7 @@ class HoldingStore:
         statements = _statements(relationships)
         with scratch_scope():
             if self.latest_statements.changes.exists():
-                touched = materialize(statements.select(PAIR).distinct())
+                touched = save(statements.select(PAIR).distinct())
                 statements = statements.unionByName(self.latest_statements.read(touched))
             latest = materialize(_latest(statements, PAIR))
             standing = latest.where(~_has_ended()).drop("loaded_at")
@@ -84,9 +84,13 @@ class HoldingStore:
 def merge_current_ownership(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the ownership statements into stored holdings year by year, and return those."""
-    store = HoldingStore(spark, output_dir or scratch_folder(spark, "holdings"))
-    for rows, batch in yearly_deliveries(Inputs(spark, input_dir)["ownership_relationships"]):
+    """Merge the ownership statements into stored holdings year by year, and return those.
+
+    Run again on the same output folder, it merges only the statements that have been added since.
+    """
+    folder = output_dir or scratch_folder(spark, "holdings")
+    store, statements = HoldingStore(spark, folder), Inputs(spark, input_dir)["ownership_relationships"]
+    for rows, batch in yearly_deliveries(statements, f"{folder}/deliveries"):
         store.merge(rows, batch)
     return ids_as_text(store.holdings.read())
 

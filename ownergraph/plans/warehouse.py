@@ -25,7 +25,7 @@ from ownergraph.session import side_by_side
 from ownergraph.sources.inputs import Inputs
 from ownergraph.sources.schemas import ADDRESS_INPUTS, ADDRESSES, INPUTS
 from ownergraph.sources.scratch import Saved, materialize_and_clean, scratch_folder, scratch_scope
-from ownergraph.sources.tables import Table
+from ownergraph.sources.tables import Staged, Table
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +85,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = str(folder)
         self.addresses = Table(spark, f"{folder}/addresses")
-        self.relations = Table(spark, f"{folder}/relations")
+        self.relations = edges.edge_table(spark, f"{folder}/relations")
         self.rejected_relations = Table(spark, f"{folder}/rejected_relations")
         self.vertex_key_violations = Table(spark, f"{folder}/vertex_key_violations")
         self.load_audit = Table(spark, f"{folder}/load_audit")
@@ -105,7 +105,7 @@ class Warehouse:
             rules: ``COMPATIBLE`` or ``CORRECTED``.
             run_id: Give the id of a stopped run to resume it; the tables that it finished are
                 kept. By default every call is a new run.
-            strict: Raise ``IntegrityError`` on faulty edges, leaving the edge table as it was,
+            strict: Raise ``IntegrityError`` on faulty edges, before any table is replaced,
                 instead of setting the faults aside and going on.
             addresses_only: Stop once the address table is stored.
         """
@@ -114,16 +114,21 @@ class Warehouse:
         inputs.check(ADDRESS_INPUTS if addresses_only else INPUTS)
         gazetteer = Gazetteer.read(inputs, rules)
 
+        pending = None
         if self.addresses.version().properties.get("run") != run:
             with scratch_scope():
-                self.addresses.replace(numbered_addresses(inputs, gazetteer), run=run)
+                pending = self.addresses.stage(numbered_addresses(inputs, gazetteer))
+            # Published addresses let a stopped run resume, but a strict run must first see its edges.
+            if addresses_only or not strict:
+                self.addresses.publish(pending, run=run)
+                pending = None
         built = {"addresses": self.addresses}
 
         if not addresses_only:
-            origin = {"run": run, "addresses_version": self.addresses.version().number}
-            if not origin.items() <= self.relations.version().properties.items():
+            stored = self.relations.version().properties
+            if pending or not self._origin(run).items() <= stored.items():
                 with scratch_scope():
-                    self._load_relations(inputs, gazetteer, strict, origin)
+                    self._load_relations(inputs, gazetteer, strict, run, pending)
             built["relations"] = self.relations
 
         self.load_audit.replace(_rows_per_source(built), run=run)
@@ -140,10 +145,14 @@ class Warehouse:
             inputs["countries"],
         )
 
+    def _origin(self, run: dict) -> dict:
+        return {"run": run, "addresses_version": self.addresses.version().number}
+
     def _load_relations(
-        self, inputs: Inputs, gazetteer: Gazetteer, strict: bool, origin: dict
+        self, inputs: Inputs, gazetteer: Gazetteer, strict: bool, run: dict, pending: Staged | None
     ) -> None:
-        addresses = self.addresses.read(origin["addresses_version"])
+        """Build and check the edges, and then publish them, after any ``pending`` addresses."""
+        addresses = self.addresses.read_staged(pending) if pending else self.addresses.read()
         vertices = edges.leak_vertices(inputs["nodes"], addresses)
 
         def link() -> Saved:
@@ -171,6 +180,9 @@ class Warehouse:
             log.warning("going on despite %s", faults)
 
         relations = self.relations.stage(numbered.drop("too_long"))
+        if pending:
+            self.addresses.publish(pending, run=run)
+        origin = self._origin(run)
         self.vertex_key_violations.publish(violations, **origin)
         self.rejected_relations.publish(rejects, **origin)
         self.relations.publish(relations, next_id=next_id, **origin)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -35,6 +37,13 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def share_library(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the library. A cluster gets it by ``--py-files``."""
+    environment = spark.sparkContext.environment
+    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(paths)))
+
+
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Master and sizing come from ``settings`` or ``spark-submit``."""
     builder = SparkSession.builder.appName("ownergraph")

@@ -1,23 +1,48 @@
-"""Cut the history of a landing table into deliveries, to backfill an incremental job."""
+"""Cut a landing table into deliveries, so that an incremental job gets each row exactly once."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownergraph.functions.times import utc_date
-from ownergraph.sources.tables import Batch
+from ownergraph.sources.tables import Batch, Table
 
 
-def yearly_deliveries(rows: DataFrame) -> Iterator[tuple[DataFrame, Batch]]:
+def yearly_deliveries(rows: DataFrame, folder: str) -> Iterator[tuple[DataFrame, Batch]]:
     """The rows of each UTC year of ``loaded_at``, oldest first, and last those without a time.
 
+    Deliveries are first logged in ``folder``, so they never change. When a later run finds that a
+    year has grown, its new rows, repeats included, become that year's next delivery. All deliveries
+    are given every time; the job skips the batches that it has applied.
+
     A table without rows gives one empty delivery, so that the job still creates its tables.
     """
-    year = F.year(utc_date("loaded_at"))
-    years = [row[0] for row in rows.select(year).distinct().collect()] or [None]
-    for value in sorted(years, key=lambda value: (value is None, value)):
-        name = "undated" if value is None else f"loaded in {value}"
-        yield rows.where(year.eqNullSafe(value)), Batch(name)
+    log = Table(rows.sparkSession, folder)
+    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    by_year = rows.groupBy(F.year(utc_date("loaded_at")))
+    contents = dict(by_year.agg(F.concat_ws(" ", F.count("*"), checksum)).collect()) or {None: ""}
+
+    for year in sorted(contents, key=lambda year: (year is None, year)):
+        name = "undated" if year is None else f"loaded in {year}"
+        of_year, version = F.col("_origin") == name, log.version()
+        if version.properties.get(name) != contents[year]:
+            new, batch = rows.where(loaded_in(year)), Batch(name, version.batches.get(name, -1) + 1)
+            if batch.number:
+                new = new.exceptAll(log.read().where(of_year).select(*rows.columns))
+            marked = new.withColumns({"_origin": F.lit(name), "_number": F.lit(batch.number)})
+            log.append(marked, batch, **{name: contents[year]})
+        for number in range(log.version().batches[name] + 1):
+            logged = log.read().where(of_year & (F.col("_number") == number))
+            yield logged.select(*rows.columns), Batch(name, number)
+
+
+def loaded_in(year: int | None) -> Column:
+    """Whether ``loaded_at`` lies in a UTC year, as a range that reaches the scan."""
+    time = F.col("loaded_at")
+    if year is None:
+        return time.isNull()
+    start, end = (F.make_timestamp(*map(F.lit, (y, 1, 1, 0, 0, 0, "UTC"))) for y in (year, year + 1))
+    return (time >= start) & (time < end)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ownergraph.session import is_local
 from ownergraph.sources.files import OwnFolder
 
+_SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -73,26 +74,38 @@ class Saved:
         self.folder.remove()
 
 
-def write_observed(df: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
-    """Write ``df`` as Parquet and return ``count`` and the given aggregates, in a single pass."""
+def write_observed(
+    df: DataFrame,
+    path: str,
+    sorted_by: Sequence[str] = (),
+    folders_by: Sequence[str] = (),
+    **metrics: Column,
+) -> dict[str, Any]:
+    """Write ``df`` as Parquet and return ``count`` and the given aggregates, in a single pass.
+
+    Files ``sorted_by`` a key get small pages, so that a lookup of a few keys skips nearly all.
+    """
     observation = Observation()
     named = [value.alias(name) for name, value in {"count": F.count("*"), **metrics}.items()]
-    df.observe(observation, *named).write.parquet(path)
+    if sorted_by:
+        df = df.sortWithinPartitions(*folders_by, *sorted_by)
+    writer = df.observe(observation, *named).write.options(**(_SMALL_PAGES if sorted_by else {}))
+    writer.parquet(path, partitionBy=list(folders_by) or None)
     return observation.get
 
 
-def save(df: DataFrame, **metrics: Column) -> Saved:
+def save(df: DataFrame, sorted_by: Sequence[str] = (), **metrics: Column) -> Saved:
     """Write ``df`` to scratch space, counting its rows and computing ``metrics`` on the way."""
     spark = df.sparkSession
     folder = _new_folder(spark, "step")
-    observed = write_observed(df, folder.path, **metrics)
+    observed = write_observed(df, folder.path, sorted_by, **metrics)
     rows = spark.read.schema(df.schema).parquet(folder.path)
     return Saved(rows, observed["count"], observed, folder)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once, for a result that several later steps read."""
-    return save(df).rows
+    return save(df, sorted_by).rows
 
 
 def materialize_and_clean(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ownergraph.operators.joins import skew_join
+from ownergraph.operators.lookup import rows_with_keys
 from ownergraph.sources import files
-from ownergraph.sources.scratch import write_observed
+from ownergraph.sources.scratch import Saved, write_observed
 
 MERGE_AT_PATHS = 24
+_PART = "table_part"
 
 
 class Batch(NamedTuple):
@@ -50,18 +52,29 @@ class Version:
 class Staged:
     """Rows that are written but not yet part of their table."""
 
-    name: str
+    paths: list[str]
     path: str
     schema: StructType
     count: int
 
 
 class Table:
-    """A stored table that can be replaced, appended to or changed one slice at a time."""
+    """A stored table that can be replaced, appended to or changed one slice at a time.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Its files are ``sorted_by`` the key that it is looked up by, if any. With ``part``, a text with
+    few values, each value's rows lie in a folder of their own.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        sorted_by: Sequence[str] = (),
+        part: Column | None = None,
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._sorted_by, self._part = sorted_by, part
         self._seen: Version | None = None
 
     def version(self, number: int | None = None) -> Version:
@@ -93,7 +106,17 @@ class Table:
         """Write rows without changing the table, so that they can be checked first."""
         name = uuid.uuid4().hex
         path = f"{self.folder}/data/{name}"
-        return Staged(name, path, rows.schema, write_observed(rows, path)["count"])
+        if self._part is None:
+            count = write_observed(rows, path, self._sorted_by)["count"]
+            return Staged([name], path, rows.schema, count)
+        parted = rows.withColumn(_PART, self._part)
+        count = write_observed(parted, path, self._sorted_by, [_PART])["count"]
+        parts = [part for part in files.list_names(self.spark, path) if part.startswith(_PART)]
+        return Staged([f"{name}/{part}" for part in parts], path, rows.schema, count)
+
+    def read_staged(self, staged: Staged) -> DataFrame:
+        """The rows that publishing ``staged`` would give."""
+        return self._scan(Version(schema=staged.schema.jsonValue()), staged.paths)
 
     def publish(self, staged: Staged, **properties: Any) -> None:
         """Make staged rows the whole content of the table."""
@@ -125,23 +148,29 @@ class Table:
         sizes = [files.size(self.spark, location) for location in locations]
         return next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes))
 
-    def replace_where(self, predicate: Column, rows: DataFrame, **properties: Any) -> None:
+    def replace_where(
+        self,
+        predicate: Column,
+        rows: DataFrame,
+        untouched_parts: Collection[str] = (),
+        **properties: Any,
+    ) -> None:
         """Delete the rows for which ``predicate`` is true and add ``rows``, as one change.
 
-        Rows for which it is null stay. Only files that hold a deleted row are rewritten.
+        Rows for which it is null stay. The ``untouched_parts`` must hold no row to delete; they are
+        neither read nor rewritten.
         """
         base = self.version()
-        stored = self._scan(base, base.paths)
-        hit_files = stored.where(predicate).select("_metadata.file_path").distinct().collect()
-        hit = sorted(_relative(row.file_path) for row in hit_files)
-        kept = sorted({_relative(path) for path in stored.inputFiles()}.difference(hit))
+        spared = tuple(f"/{_PART}={part}" for part in untouched_parts)
+        kept = [path for path in base.paths if path.endswith(spared)]
+        hit = [path for path in base.paths if not path.endswith(spared)]
         if hit:
             survivors = self._scan(base, hit).where(~predicate.eqNullSafe(True))
             rows = survivors.unionByName(rows)
         self._commit(base, kept, self.stage(rows), None, properties)
 
     def locations(self) -> list[str]:
-        """The Parquet folders and files of the current version, for any other reader."""
+        """The Parquet folders of the current version, for any other reader."""
         return [f"{self.folder}/data/{path}" for path in self.version().paths]
 
     def unused_folders(self) -> list[str]:
@@ -172,7 +201,7 @@ class Table:
         version = Version(
             number=base.number + 1,
             schema=base.schema if kept else staged.schema.jsonValue(),
-            paths=[*kept, staged.name],
+            paths=[*kept, *staged.paths],
             batches={**base.batches, **dict([batch] if batch else [])},
             properties={**base.properties, **properties},
         )
@@ -189,15 +218,15 @@ class KeyedTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str]):
-        self.changes = Table(spark, folder)
+        self.changes = Table(spark, folder, sorted_by=key)
         self.key = list(key)
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those of the given distinct ``keys``."""
+    def read(self, keys: Saved | None = None) -> DataFrame:
+        """The current rows, or only those of distinct ``keys``, which may lack later columns."""
         version = self.changes.version()
         written = self.changes.read(version.number or None)
         if keys is not None:
-            written = skew_join(written, keys, self.key, "left_semi").select(*written.columns)
+            written = rows_with_keys(written, keys.rows, keys.count)
         rows = written.where("_live")
         if len(version.paths) > 1:
             latest = (
@@ -237,9 +266,5 @@ def _marked(rows: DataFrame, change: int, live: bool) -> DataFrame:
     return rows.withColumns({"_change": F.lit(change).cast("long"), "_live": F.lit(live)})
 
 
-def _relative(file_path: str) -> str:
-    return "/".join(file_path.split("/")[-2:])
-
-
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in schema}

@@ -6,6 +6,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Any, ClassVar
 
 import pyarrow as pa
@@ -18,7 +19,7 @@ from ownergraph.sources import files
 from ownergraph.sources.inputs import Inputs
 from ownergraph.sources.schemas import INPUTS
 from ownergraph.sources.scratch import scratch_folder
-from ownergraph.sources.tables import Batch, Table
+from ownergraph.sources.tables import Batch
 
 # No job drops late rows, so none has a watermark and state grows. RocksDB keeps it off the heap.
 STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -27,8 +28,6 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the rows of the state would cost a lookup for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # One store for each partition of a join, instead of four.
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 REPLAY_FILE_BYTES = 4 << 20
 
@@ -49,16 +48,19 @@ def read_stream(
 def replay(inputs: Inputs, table: str, folder: str, batches: int = 3) -> DataFrame:
     """A stored input table as a stream of at least ``batches`` micro-batches.
 
-    A table with enough files is streamed where it lies. Any other is first cut into files under
-    ``folder``, and only once, so that a restarted stream finds the same files.
+    A table with enough files is streamed where it lies, and must grow by new files. Any other is
+    copied to files under ``folder``. A later run adds just the rows that the copy lacks, so a
+    restarted stream finds its old files and misses no new row.
     """
     spark, rows, location = inputs.spark, inputs[table], inputs.path(table)
-    if len(paths := rows.inputFiles()) < batches:
-        copy = Table(spark, folder)
-        if not copy.exists():
-            size = files.total_size(spark, paths)
-            copy.replace(rows.repartition(batches * (1 + size // (batches * REPLAY_FILE_BYTES))))
-        paths, (location,) = copy.read().inputFiles(), copy.locations()
+    was_copied = files.exists(spark, folder)
+    if len(paths := rows.inputFiles()) < batches or was_copied:
+        pieces = batches * (1 + files.total_size(spark, paths) // (batches * REPLAY_FILE_BYTES))
+        copied = partial(spark.read.schema(rows.schema).parquet, folder)
+        missing = rows.exceptAll(copied()) if was_copied else rows
+        if not (was_copied and missing.isEmpty()):
+            missing.repartition(pieces).write.mode("append").parquet(folder)
+        paths, location = copied().inputFiles(), folder
     return read_stream(spark, table, location, max(1, len(paths) // batches))
 
 
@@ -127,9 +129,9 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
         cores = spark.sparkContext.defaultParallelism
         defaults = {**defaults, "spark.sql.shuffle.partitions": str(cores)}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_DEFAULTS[key])
     try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
         yield
     finally:
         for key in unset:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ownergraph.functions.times import more_than_hours_after, utc_date
+from ownergraph.operators.lookup import rows_with_keys
 from ownergraph.plans.edges import (
     EDGE_COLUMNS,
     START,
@@ -17,7 +18,7 @@ from ownergraph.plans.edges import (
     ownership_parties,
 )
 from ownergraph.sources.inputs import Inputs
-from ownergraph.sources.scratch import materialize, scratch_scope
+from ownergraph.sources.scratch import materialize, save, scratch_scope
 from ownergraph.sources.tables import Table
 from ownergraph.streaming.base import StreamJob, micro_batch
 
@@ -40,16 +41,16 @@ class OwnershipEdgeLoader(StreamJob):
         return Table(self.spark, f"{self.folder}/quarantine")
 
     def writer(self, statements: DataFrame) -> DataStreamWriter:
-        parties = ownership_parties(self.inputs["nodes"])
+        # A sorted copy, made once for each start, lets a small batch read only its own parties.
+        parties = materialize(ownership_parties(self.inputs["nodes"]), sorted_by=["source_id"])
         ends = F.explode(F.array("subject_statement_id", "interest_statement_id"))
         reason = F.when(F.col(START.id).isNull(), "unknown company")
         reason = reason.when(F.col(TARGET.id).isNull(), "unknown holder")
 
         def load(rows: DataFrame, number: int) -> None:
             with scratch_scope():
-                # Narrowing the parties first keeps a small batch from shuffling all of them.
-                ids = materialize(rows.select(ends.alias("source_id")).distinct())
-                named = parties.join(ids, "source_id", "left_semi")
+                ids = save(rows.select(ends.alias("source_id")).distinct())
+                named = rows_with_keys(parties, ids.rows, ids.count)
                 linked = find_statement_parties(rows, named, "left")
                 linked = materialize(linked.withColumn("reason", reason))
                 known, batch = F.col("reason").isNull(), micro_batch(number)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,10 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ownergraph.functions.times import more_than_hours_after, utc_day
 from ownergraph.operators.joins import skew_join
+from ownergraph.operators.lookup import rows_with_keys
 from ownergraph.operators.periods import with_sessions
 from ownergraph.sources.inputs import Inputs
-from ownergraph.sources.scratch import materialize, scratch_scope
-from ownergraph.sources.tables import KeyedTable, Table
+from ownergraph.sources.scratch import materialize, save, scratch_scope
+from ownergraph.sources.tables import Batch, KeyedTable, Table
 from ownergraph.streaming.base import StreamJob, first_deliveries, micro_batch
 
 FOUNDING_DAYS = 7
@@ -44,8 +46,8 @@ def match_founders(organisations: DataFrame, appointments: DataFrame) -> DataFra
     )
 
 
-def find_bursts(appointments: DataFrame) -> DataFrame:
-    """Runs of a person's appointments, with no long gap, that reach many companies."""
+def find_runs(appointments: DataFrame) -> DataFrame:
+    """The runs of each person's appointments that have no long gap, with their ``companies``."""
     return (
         with_sessions(appointments, ["person_id"], "appointed_at", BURST_GAP_HOURS)
         .groupBy("person_id", "session")
@@ -54,25 +56,53 @@ def find_bursts(appointments: DataFrame) -> DataFrame:
             F.max("appointed_at").alias("last_at"),
             F.count_distinct("registration_no").alias("companies"),
         )
-        .where(F.col("companies") >= BURST_COMPANIES)
         .drop("session")
     )
 
 
 class FounderMatcher(StreamJob):
-    """Joins the two streams, whichever side of a match arrives first, and appends each once."""
+    """Joins the two streams, whichever side of a match arrives first, and appends each once.
+
+    A micro-batch is joined with the stored rows of its own companies. Unlike a join in Spark's state
+    store, that can split a company with very many rows over several tasks.
+    """
 
     reads = ("register_organisations", "register_persons")
 
+    @cached_property
+    def received(self) -> Table:
+        """The distinct registrations and appointments so far."""
+        return Table(self.spark, f"{self.folder}/received", sorted_by=["registration_no"])
+
+    @cached_property
+    def founders(self) -> Table:
+        """The matches so far."""
+        return Table(self.spark, f"{self.folder}/founders")
+
     def writer(self, organisations: DataFrame, appointments: DataFrame) -> DataStreamWriter:
-        founders = match_founders(
-            first_deliveries(organisations.select("registration_no", "registered_at").dropna()),
-            first_deliveries(appointments.dropna()),
-        )
-        return founders.writeStream.format("parquet").option("path", f"{self.folder}/founders")
+        registrations = organisations.select("registration_no", "registered_at").dropna()
+        events = registrations.unionByName(appointments.dropna(), allowMissingColumns=True)
+        return events.writeStream.foreachBatch(lambda rows, n: self._match(rows, micro_batch(n)))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/founders")
+        return self.founders.read()
+
+    @scratch_scope()
+    def _match(self, events: DataFrame, batch: Batch) -> None:
+        def between(registered: DataFrame, appointed: DataFrame) -> DataFrame:
+            return match_founders(
+                registered.select("registration_no", "registered_at").dropna(),
+                appointed.drop("registered_at").dropna(),
+            )
+
+        old = events.limit(0)
+        if self.received.exists():
+            companies = save(events.select("registration_no").distinct())
+            old = materialize(rows_with_keys(self.received.read(), companies.rows, companies.count))
+        new = materialize(events.distinct().exceptAll(old))
+        self.founders.append(between(new, old.union(new)).union(between(old, new)), batch)
+        # The rows are stored last, so that they are still new if the batch is repeated.
+        self.received.append(new, batch)
 
 
 class AddressAlerter(StreamJob):
@@ -103,33 +133,52 @@ class AddressAlerter(StreamJob):
 
 
 class BurstDetector(StreamJob):
-    """Finds anew the bursts of the persons in each micro-batch, since a late row can join two."""
+    """Finds anew the runs near the appointments of each micro-batch, since a late row can join two."""
 
     reads = ("register_persons",)
 
     @cached_property
     def received(self) -> Table:
-        """The complete appointments so far."""
-        return Table(self.spark, f"{self.folder}/received")
+        """The complete appointments so far, each with its UTC ``day``."""
+        return Table(self.spark, f"{self.folder}/received", sorted_by=["person_id", "day"])
 
     @cached_property
-    def bursts(self) -> KeyedTable:
-        """The bursts of each person."""
-        return KeyedTable(self.spark, f"{self.folder}/bursts", ["person_id"])
+    def runs(self) -> KeyedTable:
+        """All runs of each person. Those that reach ``BURST_COMPANIES`` are the bursts."""
+        return KeyedTable(self.spark, f"{self.folder}/runs", ["person_id", "first_at"])
 
     def writer(self, appointments: DataFrame) -> DataStreamWriter:
-        def update(rows: DataFrame, number: int) -> None:
-            batch = micro_batch(number)
-            self.received.append(rows.distinct(), batch)
-            with scratch_scope():
-                persons = materialize(rows.select("person_id").distinct())
-                history = skew_join(self.received.read(), persons, "person_id", "left_semi")
-                self.bursts.upsert(find_bursts(materialize(history)), batch=batch)
-
-        return appointments.dropna().writeStream.foreachBatch(update)
+        dated = appointments.dropna().withColumn("day", utc_day("appointed_at"))
+        return dated.writeStream.foreachBatch(lambda rows, n: self._update(rows, micro_batch(n)))
 
     def read(self) -> DataFrame:
-        return self.bursts.read()
+        return self.runs.read().where(F.col("companies") >= BURST_COMPANIES)
+
+    @scratch_scope()
+    def _update(self, rows: DataFrame, batch: Batch) -> None:
+        self.received.append(rows.distinct(), batch)
+        if not self.runs.changes.exists():
+            self.runs.upsert(find_runs(rows), batch=batch)
+            return
+
+        def spans(periods: DataFrame) -> DataFrame:
+            by_person = periods.toDF("person_id", "since", "until").groupBy("person_id")
+            return by_person.agg(F.min("since").alias("since"), F.max("until").alias("until"))
+
+        arrived = save(spans(rows.select("person_id", "appointed_at", "appointed_at")))
+        persons = replace(arrived, rows=arrived.rows.select("person_id"))
+        is_apart = more_than_hours_after("since", "last_at", BURST_GAP_HOURS)
+        is_apart |= more_than_hours_after("first_at", "until", BURST_GAP_HOURS)
+        near = skew_join(self.runs.read(persons), arrived.rows, "person_id").where(~is_apart)
+        near = materialize(near.select("person_id", "first_at", "last_at"))
+
+        days = {"first": F.min(utc_day("since")), "last": F.max(utc_day("until"))}
+        redone = save(spans(arrived.rows.union(near)), **days)
+        history = self.received.read().where(F.col("day").between(*map(redone.metrics.get, days)))
+        history = rows_with_keys(history, persons.rows, persons.count)
+        inside = F.col("appointed_at").between(F.col("since"), F.col("until"))
+        history = materialize(skew_join(history, redone.rows, "person_id").where(inside))
+        self.runs.upsert(find_runs(history), cleared=near, batch=batch)
 
 
 def stream_founding_officers(

@@ -102,6 +102,23 @@ def final_plan(df: DataFrame) -> str:
     return plan.getvalue().split("== Initial Plan ==")[0]
 
 
+def plan_metric(df: DataFrame, node: str, metric: str) -> int:
+    """Run a query, and add up one metric over the nodes of its plan with this in their name."""
+
+    def total(plan) -> int:
+        name = plan.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return total(plan.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return total(plan.plan())
+        children = plan.children()
+        own = plan.metrics().apply(metric).value() if node in name else 0
+        return own + sum(total(children.apply(n)) for n in range(children.size()))
+
+    df.collect()
+    return total(df._jdf.queryExecution().executedPlan())
+
+
 def without_address_ids(edges: pa.Table) -> pa.Table:
     """Edges with a null id at each address end."""
     for end in ("source", "target"):

@@ -3,6 +3,7 @@
 from collections import Counter
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,13 +11,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ownergraph.functions.ids import ids_as_text
-from ownergraph.plans.address_updates import AddressStore
+from ownergraph.plans.address_updates import AddressStore, upsert_ownership_addresses
 from ownergraph.plans.addresses import OwnershipFeed, RegisterFeed
 from ownergraph.plans.cascade import resolve
 from ownergraph.plans.gazetteer import Gazetteer
-from ownergraph.plans.holdings import HoldingStore
+from ownergraph.plans.holdings import HoldingStore, merge_current_ownership
 from ownergraph.session import side_by_side
-from ownergraph.sources.deliveries import yearly_deliveries
+from ownergraph.sources.deliveries import loaded_in, yearly_deliveries
 from ownergraph.sources.inputs import Inputs
 from ownergraph.sources.schemas import INPUTS
 from ownergraph.sources.tables import Batch, Table
@@ -67,13 +68,32 @@ def catch_up(job, folder):
     job.start(*streams).awaitTermination()
 
 
-def test_deliveries_go_by_utc_year_with_undated_rows_last(spark):
+def test_deliveries_go_by_utc_year_with_undated_rows_last(spark, tmp_path):
     times = [None, "2024-01-01 00:00:00", "2023-12-31 23:59:59", "2023-01-01 00:00:00"]
-    deliveries = yearly_deliveries(frame(spark, "loaded_at timestamp", zip(times)))
+    deliveries = yearly_deliveries(frame(spark, "loaded_at timestamp", zip(times)), str(tmp_path))
     sizes = [(batch.origin, rows.count()) for rows, batch in deliveries]
     assert sizes == [("loaded in 2023", 2), ("loaded in 2024", 1), ("undated", 1)]
 
 
+def test_the_year_of_a_delivery_reaches_the_scan(spark, tmp_path, capsys):
+    Inputs(spark, write_inputs(tmp_path))["ownership_addresses"].where(loaded_in(2023)).explain("formatted")
+    assert "GreaterThanOrEqual(loaded_at" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("merge", [merge_current_ownership, upsert_ownership_addresses])
+def test_a_rerun_takes_in_new_rows_of_known_years_and_a_replay_nothing(spark, tmp_path, merge):
+    tables, output = messy_tables(5), tmp_path / "out"
+    growing = ("ownership_relationships", "ownership_addresses")
+    merge(spark, write_inputs(tmp_path / "in", **tables | {t: tables[t][::2] for t in growing}), str(output))
+
+    grown = write_inputs(tmp_path / "in", **tables)
+    assert_same_table(merge(spark, grown, str(output)), run_sql(grown, load_sql(merge.__name__)))
+
+    before = sorted(output.rglob("*"))
+    merge(spark, grown, str(output))
+    assert sorted(output.rglob("*")) == before
+
+
 def test_a_delivery_resolves_only_its_statements_and_survives_a_stop(spark, tmp_path):
     inputs = Inputs(spark, write_inputs(tmp_path / "in", **WORKED_EXAMPLE))
     gazetteer, store = Gazetteer.read(inputs), AddressStore(spark, tmp_path)
@@ -141,22 +161,27 @@ def test_late_statements_neither_overwrite_nor_revive_a_holding(spark, tmp_path)
 
 @pytest.fixture(scope="module")
 def restarted_jobs(spark, tmp_path_factory):
-    """Each streaming job after a messy table has reached it in thirds, with a restart for each."""
-    root, tables = tmp_path_factory.mktemp("streams"), messy_tables(2)
-    inputs = Inputs(spark, write_inputs(root / "in", **tables))
+    """Each streaming job after a messy table has reached it in thirds, with a restart for each.
 
-    def running(name):
-        def run():
-            for third in range(3):
-                job = STREAM_JOBS[name](inputs, str(root / name))
-                for table in job.reads:
-                    drop_file(root / name / "inbox", table, third, tables[table][third::3])
-                catch_up(job, root / name / "inbox")
-            return job
+    They run in a session that has not set its shuffle partitions, and must leave it as it was.
+    """
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    root, tables = tmp_path_factory.mktemp("streams"), messy_tables(2)
+    inputs = Inputs(session, write_inputs(root / "in", **tables))
+    settings = session.conf.getAll
 
-        return run
+    def run(name):
+        for third in range(3):
+            job = STREAM_JOBS[name](inputs, str(root / name))
+            for table in job.reads:
+                drop_file(root / name / "inbox", table, third, tables[table][third::3])
+            catch_up(job, root / name / "inbox")
+        return job
 
-    return dict(zip(STREAM_JOBS, side_by_side(spark, *map(running, STREAM_JOBS))))
+    jobs = side_by_side(session, *[partial(run, name) for name in STREAM_JOBS])
+    assert session.conf.getAll == settings
+    return dict(zip(STREAM_JOBS, jobs))
 
 
 @pytest.mark.parametrize("name", STREAM_JOBS)
@@ -202,3 +227,11 @@ def test_a_backfill_takes_three_batches_and_can_be_repeated(spark, tmp_path):
         counts = StatementCounter(inputs, str(tmp_path)).backfill()
         assert counts.agg(F.sum("statements")).first()[0] == len(tables["ownership_relationships"])
         assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3
+
+
+def test_a_repeated_backfill_takes_in_the_rows_added_to_its_input(spark, tmp_path):
+    statements = messy_tables(3)["ownership_relationships"]
+    for rows in (statements[:10], statements + statements[:5]):
+        inputs = Inputs(spark, write_inputs(tmp_path / "in", ownership_relationships=rows))
+        counts = StatementCounter(inputs, str(tmp_path)).backfill()
+        assert counts.agg(F.sum("statements")).first()[0] == len(rows)

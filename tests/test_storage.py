@@ -17,7 +17,7 @@ from ownergraph.sources.schemas import SOURCE_ID
 from ownergraph.sources.scratch import save, scratch_root, scratch_scope
 from ownergraph.sources.tables import Batch, KeyedTable, Table
 from tests.datasets import BIG_ID
-from tests.support import bag, frame, rows_of, write_inputs
+from tests.support import bag, frame, plan_metric, rows_of, write_inputs
 
 ROWS = "key string, value int"
 
@@ -85,13 +85,12 @@ def test_a_batch_is_appended_once_and_must_fit(spark, tmp_path):
 
 
 def test_replacing_a_slice_spares_nulls_and_untouched_files(spark, tmp_path):
-    table = Table(spark, tmp_path / "with space")
-    table.append(frame(spark, ROWS, [("a", 1), (None, 2), ("b", 3)]).coalesce(1))
-    table.append(frame(spark, ROWS, [("c", 4)]).coalesce(1))
+    table = Table(spark, tmp_path / "with space", part=F.when(F.col("value") < 4, "low").otherwise("high"))
+    table.append(frame(spark, ROWS, [("a", 1), (None, 2), ("b", 3), ("c", 4)]).coalesce(1))
     before = set(table.read().inputFiles())
 
-    table.replace_where(F.col("key") == "a", frame(spark, ROWS, [("a", 5)]))
-    table.replace_where(F.col("key") == "b", frame(spark, ROWS, []))
+    table.replace_where(F.col("key") == "a", frame(spark, ROWS, [("a", 5)]), ["high"])
+    table.replace_where(F.col("key") == "b", frame(spark, ROWS, []), ["high"])
 
     assert bag(table.read()) == Counter([("a", 5), (None, 2), ("c", 4)])
     assert len(before & set(table.read().inputFiles())) == 1
@@ -117,6 +116,15 @@ def test_upserts_replace_and_delete_whole_keys_across_merges(spark, tmp_path, mo
     assert (first_load in table.changes.locations()) == bool(bulk)
 
 
+def test_looking_up_one_key_reads_a_small_part_of_the_history(spark, tmp_path):
+    key = F.abs(F.xxhash64("id")).cast(SOURCE_ID).alias("key")
+    table = KeyedTable(spark, tmp_path, ["key"])
+    table.replace(spark.range(0, 300_000, 1, 2).select(key, "id"))
+    found = table.read(save(spark.range(77, 78).select(key)))
+    assert plan_metric(found, "FileSourceScan", "numOutputRows") < 5_000
+    assert found.first().id == 77
+
+
 def test_a_scope_removes_its_own_scratch_tables_only(spark):
     outer = save(spark.range(2))
     with scratch_scope():

@@ -1,5 +1,6 @@
 """Building the warehouse: an example worked out by hand, messy tables, and stopped runs."""
 
+import shutil
 from collections import Counter
 
 import pytest
@@ -154,17 +155,25 @@ def test_over_long_edges_are_set_aside_uncut(built):
     }
 
 
-def test_a_strict_run_stops_and_is_resumed_without_rebuilding_addresses(
-    spark, built, inputs, tmp_path
-):
+def test_a_strict_run_fails_before_anything_is_replaced(spark, inputs, tmp_path):
     warehouse = Warehouse(spark, tmp_path)
     warehouse.rebuild(inputs["example"], strict=True)
 
     with pytest.raises(IntegrityError, match="repeated vertex keys"):
-        warehouse.rebuild(inputs["messy"], run_id="second", strict=True)
+        warehouse.rebuild(inputs["messy"], strict=True)
+
+    tables = [Table(spark, folder) for folder in sorted(tmp_path.glob("*/versions/.."))]
+    assert [table.version().number for table in tables] == [1] * 5
+    assert (warehouse.addresses.read().count(), warehouse.relations.read().count()) == (14, 35)
+
+
+def test_a_stopped_run_is_resumed_without_rebuilding_addresses(spark, built, inputs, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    warehouse.rebuild(inputs["example"])
+
+    warehouse.rebuild(inputs["messy"], run_id="second", addresses_only=True)
     meanwhile = warehouse.graph(inputs["example"])
     assert (meanwhile.addresses.count(), meanwhile.relations.count()) == (14, 35)
-    assert warehouse.rejected_relations.read().count() == 0
     addresses_before = warehouse.addresses.version()
 
     Warehouse(spark, tmp_path).rebuild(inputs["messy"], run_id="second")
@@ -177,16 +186,42 @@ def test_a_strict_run_stops_and_is_resumed_without_rebuilding_addresses(
 
 def test_a_reloaded_slice_gets_new_ids_and_the_rest_keep_theirs(spark, built, tmp_path):
     all_edges = built["messy", CORRECTED].relations.read().drop("rel_id")
-    in_slice, table = edges.in_place_slice(), Table(spark, tmp_path)
-    outside = ~in_slice.eqNullSafe(True)
+    in_slice, table = edges.PLACE_SLICE.holds(), edges.edge_table(spark, tmp_path)
     store_edges(table, all_edges)
 
-    replace_slice(table, in_slice, all_edges.where(in_slice))
+    replace_slice(table, edges.PLACE_SLICE, all_edges.where(in_slice))
     assert bag(table.read().drop("rel_id")) == bag(all_edges)
     assert table.read().where(in_slice).agg(F.min("rel_id")).first()[0] == all_edges.count() + 1
 
-    replace_slice(table, in_slice, all_edges.limit(0))
-    assert bag(table.read()) == bag(table.read(1).where(outside))
+    replace_slice(table, edges.PLACE_SLICE, all_edges.limit(0))
+    assert bag(table.read()) == bag(table.read(1).where(~in_slice))
+
+
+@pytest.mark.parametrize(
+    "replaced, own_folders",
+    [
+        (edges.PLACE_SLICE, "_places"),
+        (edges.OWNERSHIP_SLICE, "openownership_"),
+        (edges.EdgeSlice("leak_a", ("same",)), "leaks_links"),
+    ],
+)
+def test_files_outside_a_slice_are_neither_read_nor_rewritten(
+    spark, built, tmp_path, replaced, own_folders
+):
+    stored = built["messy", CORRECTED].relations
+    shutil.copytree(stored.folder, tmp_path / "relations")
+    outside = [f for f in tmp_path.rglob("*.parquet") if own_folders not in f.parent.name]
+    contents = [file.read_bytes() for file in outside]
+    # Damaged on purpose, so that reading any of them would fail.
+    for file in outside:
+        file.write_bytes(b"no Parquet")
+
+    table = Warehouse(spark, tmp_path).relations
+    replace_slice(table, replaced, stored.read().drop("rel_id").limit(0))
+
+    for file, content in zip(outside, contents):
+        file.write_bytes(content)
+    assert outside and bag(table.read()) == bag(stored.read().where(~replaced.holds())) != bag(stored.read())
 
 
 def test_unplaced_register_rows_need_the_home_country(spark, tmp_path):
