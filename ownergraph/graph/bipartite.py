@@ -8,12 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ownergraph.graph.traversal import both_ways, spread_by_threshold
 from ownergraph.operators.joins import skew_join
-from ownergraph.sources.scratch import save
+from ownergraph.sources.scratch import materialize, save
+
+# A pass that keeps more than this share of the edges is not worth another copy of them.
+WORTH_COPYING = 0.9
 
 
 def dense_core(edges: DataFrame, min_src_degree: int, min_dst_degree: int) -> DataFrame:
-    """The largest set of edges in which each vertex present has its side's least degree."""
+    """The largest set of edges in which each vertex present has its side's least degree.
+
+    Whole passes peel weak vertices off while that shrinks the graph fast. From then on only the
+    losses travel, so a long chain does not have a stable graph copied at each of its steps.
+    """
     core = None
     while True:
         for side, least in (("src", min_src_degree), ("dst", min_dst_degree)):
@@ -25,6 +33,22 @@ def dense_core(edges: DataFrame, min_src_degree: int, min_dst_degree: int) -> Da
             previous.discard()
             if previous.count == core.count:
                 return edges
+            if core.count > WORTH_COPYING * previous.count:
+                return _peel_by_losses(edges, min_src_degree, min_dst_degree)
+
+
+def _peel_by_losses(edges: DataFrame, min_src_degree: int, min_dst_degree: int) -> DataFrame:
+    """A vertex falls once it has lost more neighbours than it can spare."""
+    vertex = {side: F.concat(F.lit(side), F.col(side).cast("string")) for side in ("src", "dst")}
+    arcs = both_ways(edges.withColumns(vertex))
+    least = F.when(F.max("forward"), min_dst_degree).otherwise(min_src_degree)
+    spare = materialize(arcs.groupBy("dst").agg((F.count("*") - least).alias("spare")))
+    losses = skew_join(arcs.drop("forward"), spare, "dst").withColumn("weight", F.lit(1))
+    weak = spare.where("spare < 0").select(F.col("dst").alias("id"))
+    fallen = spread_by_threshold(weak, losses, F.col("spare"))
+    for name in vertex.values():
+        edges = edges.join(fallen, name == F.col("id"), "left_anti")
+    return edges
 
 
 def propagate_labels(edges: DataFrame, iterations: int) -> DataFrame:

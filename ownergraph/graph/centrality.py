@@ -1,15 +1,12 @@
-"""Measures of how important a vertex is: PageRank, reach and betweenness."""
+"""Measures of how important a vertex is: PageRank and reach."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ownergraph.graph.components import connected_components
-from ownergraph.graph.traversal import both_ways, hop, settle, weighted_walks
-from ownergraph.operators.joins import union_all
-from ownergraph.operators.ranking import top_per_group
-from ownergraph.sources.scratch import Saved, materialize, read_together, save
+from ownergraph.graph.traversal import both_ways, settle, weighted_walks
+from ownergraph.sources.scratch import materialize, save
 
 # A sketch counts exactly up to 2 ** 11 vertices, and with a standard error of 2.2% beyond.
 REACH_LOG_ENTRIES = 11
@@ -50,60 +47,3 @@ def estimate_reach(edges: DataFrame) -> DataFrame:
     )
     sketches = settle(direct, edges, lambda value: F.theta_union_agg(value, REACH_LOG_ENTRIES))
     return sketches.select("id", F.theta_sketch_estimate("value").alias("reach"))
-
-
-def betweenness(edges: DataFrame, pivots: int = 32) -> DataFrame:
-    """For each vertex ``id``, the pairs of other vertices whose shortest paths pass through it.
-
-    Direction does not matter, and a pair with several shortest paths counts in proportion. Paths
-    are followed to their ends from up to ``pivots`` vertices of each component, so ``betweenness``
-    is exact in components of that size and an unbiased estimate in larger ones. The dependencies
-    are those of Brandes (2001), scaled by distance as by Geisberger, Sanders and Schultes (2008) so
-    that the neighbours of a pivot are not overrated. ``size`` is that of the vertex's component.
-    """
-    links = edges.where(F.col("src") != F.col("dst")).select("src", "dst")
-    arcs = materialize(both_ways(links).drop("forward").distinct())
-    vertices = materialize(connected_components(arcs))
-    chosen = top_per_group(vertices, ["component"], [F.xxhash64("id"), "id"], pivots, "pivot")
-    levels = _count_paths(chosen.select("id", "pivot", F.lit(1.0).alias("paths")), arcs)
-    credit = _assign_credit(levels, arcs).groupBy("id").agg(F.sum("credit").alias("credit"))
-    stands_for = F.greatest(F.col("size") / pivots, F.lit(1.0))
-    estimate = F.coalesce("credit", F.lit(0.0)) * stands_for
-    return vertices.join(credit, "id", "left").select("id", estimate.alias("betweenness"), "size")
-
-
-def _count_paths(pivots: DataFrame, arcs: DataFrame) -> list[Saved]:
-    """For each distance, the vertices that far from a pivot and their number of shortest paths."""
-    levels = [save(pivots)]
-    while levels[-1].count:
-        arriving = arcs.join(levels[-1].rows.withColumnRenamed("id", "src"), "src")
-        # Without direction, a neighbour that was seen before lies in one of the last two levels.
-        candidates = [
-            arriving.select("dst", "pivot", "paths", F.lit(False)),
-            read_together(levels[-2:]).select("id", "pivot", F.lit(0.0), F.lit(True)),
-        ]
-        level = (
-            union_all(rows.toDF("id", "pivot", "paths", "seen") for rows in candidates)
-            .groupBy("id", "pivot")
-            .agg(F.sum("paths").alias("paths"), F.bool_or("seen").alias("seen"))
-        )
-        levels.append(save(level.where("not seen").drop("seen")))
-    return levels
-
-
-def _assign_credit(levels: list[Saved], arcs: DataFrame) -> DataFrame:
-    """Walk back towards the pivots, crediting each vertex for the paths that go on beyond it.
-
-    ``owed`` is what a vertex hands back along each shortest path that reaches it.
-    """
-    columns = ["id", "pivot", "credit", "owed"]
-    done = [save(levels[-1].rows.select("id", "pivot", F.lit(0.0), F.lit(0.0)).toDF(*columns))]
-    for distance in range(len(levels) - 2, 0, -1):
-        returned = hop(done[-1].rows, arcs, ["pivot"]).agg(F.sum("owed").alias("per_path"))
-        level = levels[distance].rows.join(returned, ["id", "pivot"], "left")
-        weight, per_path = distance * F.col("paths"), F.zeroifnull("per_path")
-        credited = level.select("id", "pivot", weight * per_path, 1 / weight + per_path)
-        done.append(save(credited.toDF(*columns)))
-    for level in levels:
-        level.discard()
-    return read_together(done)

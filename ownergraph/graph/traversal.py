@@ -6,14 +6,14 @@ never listed one by one. Several hops run as one Spark query and are then writte
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ownergraph.operators.joins import skew_join, union_all
-from ownergraph.sources.scratch import read_together, save
+from ownergraph.operators.lookup import rows_with_keys
+from ownergraph.sources.scratch import materialize, read_together, save
 
 HOPS_PER_SAVE = 4
 
@@ -128,27 +128,35 @@ def settle(
     return state.rows.select(columns)
 
 
-def spread_by_threshold(seeds: DataFrame, edges: DataFrame, threshold: float) -> DataFrame:
+def spread_by_threshold(seeds: DataFrame, edges: DataFrame, threshold: float | Column) -> DataFrame:
     """The vertices ``id`` that the seeds capture, each with the ``step`` at which it falls.
 
     A vertex is captured once the ``weight`` of its edges from captured vertices exceeds the
-    threshold. Weights must not be negative. The seeds, which are distinct, fall at step 0.
+    threshold, which may be a column of those edges. Weights must not be negative. The seeds, which
+    are distinct, fall at step 0. A step looks up the edges of the vertices that have just fallen,
+    and writes new totals only for the vertices that these reach.
     """
-    no_weight = F.lit(0).cast(edges.schema["weight"].dataType)
-    state = save(seeds.select("id", no_weight.alias("weight"), F.lit(0).alias("step")))
-    for step in itertools.count(1):
-        fallen = state.rows.where(F.col("step") == step - 1).select(F.col("id").alias("src"))
-        gains = edges.join(fallen, "src").select(F.col("dst").alias("id"), "weight")
-        falls = F.coalesce(F.min("step"), F.when(F.sum("weight") > threshold, step))
+    edges = materialize(edges.withColumn("threshold", F.lit(threshold)), sorted_by=["src"])
+    # What a sum of weights has as its type, which adding to it does not widen again.
+    total_type = edges.agg(F.sum("weight")).schema[0].dataType
+    start = seeds.select("id", F.lit(0).cast(total_type).alias("total"), F.lit(0).alias("step"))
+    changes = [save(start, fallen=F.count("step"))]
+
+    while fallen_count := changes[-1].metrics["fallen"]:
+        fallen = changes[-1].rows.dropna(subset="step").select(F.col("id").alias("src"))
+        by_target = rows_with_keys(edges, fallen, fallen_count).groupBy(F.col("dst").alias("id"))
+        gains = by_target.agg(F.sum("weight").alias("gain"), F.max("threshold").alias("threshold"))
+        total = (F.max("gain") + F.zeroifnull(F.max("total"))).cast(total_type)
         totals = (
-            state.rows.unionByName(gains, allowMissingColumns=True)
+            skew_join(read_together(changes), gains, "id", "left_semi")
+            .unionByName(gains, allowMissingColumns=True)
             .groupBy("id")
-            .agg(F.sum("weight").alias("weight"), falls.alias("step"))
+            .agg(total.alias("total"), F.max("threshold").alias("threshold"), F.count("step").alias("fell"))
+            .where("fell = 0")
+            .select("id", "total", F.when(F.col("total") > F.col("threshold"), len(changes)).alias("step"))
         )
-        previous, state = state, save(totals, fallen=F.count_if(F.col("step") == step))
-        previous.discard()
-        if not state.metrics["fallen"]:
-            return state.rows.select("id", "step").dropna()
+        changes.append(save(totals, fallen=F.count("step")))
+    return read_together(changes).select("id", "step").dropna()
 
 
 def follow_to_end(pointers: DataFrame) -> DataFrame:

@@ -113,7 +113,5 @@ def test_brokers_agree_with_exact_betweenness(result, query):
     )
     brokers = result.to_pandas()
     brokers["true"] = brokers.node_id.map(betweenness(links))
-    exact = brokers[brokers.is_exact]
-    assert list(exact.betweenness) == pytest.approx(list(exact.true), rel=1e-5)
-    leaders = [set(brokers.nlargest(10, by, keep="all").node_id) for by in ("betweenness", "true")]
-    assert len(leaders[0] & leaders[1]) >= 8
+    assert brokers.is_exact.all()
+    assert list(brokers.betweenness) == pytest.approx(list(brokers.true), rel=1e-8)

@@ -6,8 +6,10 @@ from itertools import pairwise
 
 import pytest
 
+from ownergraph.graph import betweenness as betweenness_module
+from ownergraph.graph.betweenness import betweenness
 from ownergraph.graph.bipartite import dense_core, propagate_labels
-from ownergraph.graph.centrality import betweenness, estimate_reach, page_rank
+from ownergraph.graph.centrality import estimate_reach, page_rank
 from ownergraph.graph.components import connected_components
 from ownergraph.graph.cycles import find_rings
 from ownergraph.graph.traversal import (
@@ -16,6 +18,7 @@ from ownergraph.graph.traversal import (
     spread_by_threshold,
     weighted_walks,
 )
+from ownergraph.sources import scratch
 from tests import brute_force
 from tests.brute_force import descendants, shortest_paths, successors, undirected
 from tests.support import frame, rows_of
@@ -141,9 +144,20 @@ def test_reach_is_exact_for_small_sets_and_close_for_large_ones(spark):
     assert reach == {0: 3, 1: 3, 2: 3, 3: 4, 5: 5, 6: 1}
 
 
-def test_betweenness_is_exact_when_every_vertex_is_a_pivot(spark):
+def test_betweenness_is_exact_on_trees_rings_and_tangles(spark, monkeypatch):
+    monkeypatch.setattr(betweenness_module, "VISITS_PER_TASK", 50_000)
+    edges = [*tangle(6, vertices=300, count=420), *chain(1000, 3), *chain(1100, 40), *ring(1200, 8)]
+    edges += [(1300, 1301), *[(1400 + n // 3, 1401 + n) for n in range(50)]]
+    found = betweenness(frame(spark, EDGES, edges)).select("id", "betweenness")
+    expected = brute_force.betweenness([(a, b) for a, b in edges if a != b])
+    assert dict(rows_of(found)) == pytest.approx(expected)
+
+
+def test_a_component_too_large_for_a_task_gets_the_same_betweenness(spark, monkeypatch):
+    monkeypatch.setattr(betweenness_module, "ARCS_PER_TASK", 20)
+    monkeypatch.setattr(betweenness_module, "PAIRS_PER_BATCH", 500)
     edges = [*tangle(6, vertices=30, count=60), *chain(100, 3)]
-    found = betweenness(frame(spark, EDGES, edges), pivots=30).select("id", "betweenness")
+    found = betweenness(frame(spark, EDGES, edges)).select("id", "betweenness")
     expected = brute_force.betweenness([(a, b) for a, b in edges if a != b])
     assert dict(rows_of(found)) == pytest.approx(expected)
 
@@ -152,13 +166,42 @@ def test_estimated_betweenness_finds_the_hubs(spark):
     rng = random.Random(7)
     edges = [(0, 1), (1, 2), *[(n % 3, n) for n in range(3, 150)]]
     edges += [(n, n + 3) for n in rng.sample(range(3, 140), 60)]
-    found = dict(rows_of(betweenness(frame(spark, EDGES, edges)).select("id", "betweenness")))
-    expected = brute_force.betweenness(edges)
+    estimate = betweenness(frame(spark, EDGES, edges), source_share=0.4)
+    found, expected = dict(rows_of(estimate.drop("size"))), brute_force.betweenness(edges)
     assert set(sorted(found, key=found.get)[-3:]) == {0, 1, 2}
     for hub in range(3):
         assert found[hub] == pytest.approx(expected[hub], rel=0.3)
 
 
+@pytest.fixture
+def written_rows(monkeypatch):
+    """The sizes of the scratch tables that the test writes, in order."""
+    sizes, write = [], scratch.write_observed
+
+    def counting(*arguments, **metrics):
+        observed = write(*arguments, **metrics)
+        sizes.append(observed["count"])
+        return observed
+
+    monkeypatch.setattr(scratch, "write_observed", counting)
+    return sizes
+
+
+def test_peeling_a_deep_chain_does_not_copy_the_stable_core_at_each_step(spark, written_rows):
+    stable = [(person, company) for person in range(40) for company in range(40)]
+    tail = [(0, 100), *[(n, n + more) for n in range(100, 112) for more in (0, 1)]]
+    assert sorted(rows_of(dense_core(frame(spark, EDGES, stable + tail), 2, 2))) == stable
+    assert len(written_rows) > 20 and sum(size >= len(stable) for size in written_rows) == 3
+
+
+def test_capturing_a_deep_chain_writes_only_what_each_step_changes(spark, written_rows):
+    edges = [(a, b, 60) for a, b in chain(0, 10)] + [(0, n, 30) for n in range(100, 2_100)]
+    weighted = frame(spark, f"{EDGES}, weight int", [*edges, (10, 100, 30), (10, 5, 60)])
+    captured = spread_by_threshold(spark.range(1), weighted, threshold=50)
+    assert sorted(rows_of(captured)) == [*((n, n) for n in range(11)), (100, 11)]
+    assert max(written_rows[3:]) == 1
+
+
 def test_the_core_is_what_survives_repeated_peeling(spark):
     block = [(person, company) for person in (1, 2) for company in (1, 2)]
     tail = [(2, 3), (3, 3), (3, 4), (4, 4), (4, 5), (5, 5)]
