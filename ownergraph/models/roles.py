@@ -77,7 +77,7 @@ def embed_parties(graph: Graph, dimensions: int = 8) -> DataFrame:
 
 
 def find_similar_parties(graph: Graph, top: int = 5) -> DataFrame:
-    """For each party with an edge, about the ``top`` parties of its type with the closest vectors.
+    """For each party with an edge, the ``top`` parties of its type with the closest vectors.
 
     Parties with equal vectors are one role, and the search is among roles. Of a role, the first
     ``top + 1`` parties by id are all that any list can need.

@@ -5,6 +5,8 @@ reappear in the edited text, each shifted by the insertions and deletions before
 filed under every choice of ``k`` segments to leave out, and a probe tries each choice with each
 shift. A key keeps most of its text, so few false pairs share one. This extends the partition filter
 of Li, Deng, Wang and Feng, "Pass-Join" (VLDB 2011).
+
+Only hashes travel with the many keys. The texts are fetched once, for the distinct candidates.
 """
 
 from __future__ import annotations
@@ -17,8 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownergraph.operators.blocking import tiled_join
+from ownergraph.operators.joins import fits_broadcast
+from ownergraph.sources.scratch import Saved, save
 
 _LAYOUTS_TYPE = "array<struct<growth: int, kept: array<int>, shifts: array<int>>>"
+_KEYS_PER_WORD, _BYTES_PER_WORD = 6, 40
 
 
 def edit_distance_join(
@@ -37,13 +42,41 @@ def edit_distance_join(
     More ``segments`` mean more keys and fewer false candidates; the result is the same.
     """
     segments = max(segments, 2 * max_distance + 1)
+    entries = save(_keyed(filed, filed_text, on, segments, _layouts(segments, max_distance, (0,))))
+    tries = _keyed(probes, probe_text, on, segments, _layouts(segments, max_distance, (-1, 0, 1)))
     candidates = tiled_join(
-        _keyed(probes, probe_text, on, segments, _layouts(segments, max_distance, (-1, 0, 1))),
-        _keyed(filed, filed_text, on, segments, _layouts(segments, max_distance, (0,))),
-        ["_key", *on],
+        _maybe_filed(tries, entries).toDF("_probe", "_key"),
+        entries.rows.toDF("_filed", "_key"),
+        ["_key"],
+    )
+    pairs = (
+        candidates.drop("_key")
+        .distinct()
+        .join(probes.withColumn("_probe", F.xxhash64(*on, probe_text)), "_probe")
+        .join(filed.withColumn("_filed", F.xxhash64(*on, filed_text)), ["_filed", *on])
+        .drop("_probe", "_filed")
     )
     distance = F.levenshtein(probe_text, filed_text, max_distance)
-    return candidates.drop("_key").where(distance >= 0).distinct().withColumn("distance", distance)
+    return pairs.where(distance >= 0).distinct().withColumn("distance", distance)
+
+
+def _maybe_filed(tries: DataFrame, entries: Saved) -> DataFrame:
+    """Drop most keys that nothing is filed under before their shuffle, by a Bloom filter.
+
+    The filter is a table of 64-bit words. If it is too large to broadcast, the join drops them.
+    """
+    words = entries.count // _KEYS_PER_WORD + 1
+    if not fits_broadcast(words * _BYTES_PER_WORD):
+        return tries
+    word = F.pmod("_key", F.lit(words))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("_key", n).cast("int"))
+        for n in (46, 52, 58)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    filled = entries.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    present = [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits]
+    return tries.join(F.broadcast(filled), present, "left_semi")
 
 
 def _layouts(segments: int, edits: int, growths: Sequence[int]) -> list[dict]:
@@ -63,7 +96,7 @@ def _layouts(segments: int, edits: int, growths: Sequence[int]) -> list[dict]:
 def _keyed(
     df: DataFrame, text: str, on: Sequence[str], segments: int, layouts: list[dict]
 ) -> DataFrame:
-    """Add ``_key`` for each layout: a hash of the filed text's length and its kept segments."""
+    """A hash of each text, with its ``_key`` for each layout: its length and its kept segments."""
     layout = F.col("_layout")
     length = F.col("_length") - layout["growth"]
 
@@ -77,8 +110,8 @@ def _keyed(
 
     kept = map(kept_segment, range(len(layouts[0]["kept"])))
     return (
-        df.withColumn("_length", F.length(text))
+        df.withColumns({"_length": F.length(text), "_text": F.xxhash64(*on, text)})
         .withColumn("_layout", F.explode(F.from_json(F.lit(json.dumps(layouts)), _LAYOUTS_TYPE)))
         .where(length >= 0)
-        .select(*df.columns, F.xxhash64(*on, length, layout["kept"], *kept).alias("_key"))
+        .select("_text", F.xxhash64(*on, length, layout["kept"], *kept).alias("_key"))
     )

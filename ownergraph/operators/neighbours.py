@@ -1,74 +1,132 @@
-"""Approximate nearest neighbours of short vectors, along shifted space-filling curves.
+"""The exact nearest neighbours of short vectors.
 
-Points that are close on a Z-order curve are close in space. The curve is cut into cells of equal
-size, however the points are spread, and each cell is searched exactly. Neighbours that one curve
-separates meet on another, which is turned and shifted at random (Liao, Lopez and Leutenegger,
-ICDE 2001).
+Points are sorted along a Z-order curve, which is cut into cells of equal size however they are
+spread. A search of its own cell gives each point a radius within which its true neighbours must lie.
+The point then descends a tree of the cells' bounding boxes, as in a packed R-tree, and searches every
+other cell that reaches into that radius.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ownergraph.operators.joins import skew_join
 from ownergraph.operators.numbering import number_in_order
+from ownergraph.operators.partitions import spread
 from ownergraph.operators.ranking import top_per_group
+from ownergraph.session import share_library
 from ownergraph.sources.scratch import materialize, save
 
+BOXES_PER_NODE = 16
+PROBES_PER_TASK = 20_000
+_PROBES_AT_ONCE = 256
+# Lets bounds err on the safe side of rounding.
+_SLACK = 1e-9
+
 
-def nearest_neighbours(
-    points: DataFrame, k: int, curves: int = 4, cell_size: int = 1024
-) -> DataFrame:
-    """About the ``k`` nearest points of its own ``block`` for each point, by Euclidean distance.
+def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 512) -> DataFrame:
+    """The ``k`` nearest points of its own ``block`` for each point, by Euclidean distance.
 
     ``points`` has a unique bigint ``id``, a ``block`` and a ``vector`` of up to about ten doubles.
-    The result has ``id``, ``neighbour`` and ``distance``.
+    The result has ``id``, ``neighbour`` and ``distance``. Of equally near ones, lower ids come first.
     """
-    saved = save(points, radius=F.max(F.array_max(F.transform("vector", lambda x: F.abs(x)))))
-    codes = _curve_codes(F.col("vector"), curves, saved.metrics["radius"] or 1.0)
-    placed = materialize(saved.rows.select("*", F.posexplode(codes).alias("curve", "code")))
-    ordered = number_in_order(placed, ["curve", "block", "code", "id"], "position")
-
-    def search(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("position")
-        ids = cell["id"].to_numpy()
-        vectors = cell["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        norms = (vectors**2).sum(axis=1)
-        squared = norms[:, None] + norms - 2 * np.einsum("id,jd->ij", vectors, vectors)
-        np.fill_diagonal(squared, np.inf)
-        found = min(k, len(ids) - 1)
-        nearest = np.argpartition(squared, found, axis=1)[:, :found]
-        distances = np.linalg.norm(vectors[:, None] - vectors[nearest], axis=2)
-        columns = [ids.repeat(found), ids[nearest].ravel(), distances.ravel()]
-        return pa.table(columns, ["id", "neighbour", "distance"])
-
-    candidates = (
-        ordered.withColumn("cell", F.floor(F.col("position") / cell_size))
-        .groupBy("curve", "block", "cell")
-        .applyInArrow(search, "id bigint, neighbour bigint, distance double")
-        .distinct()
+    extent = F.max(F.array_max(F.transform("vector", lambda x: F.abs(x))))
+    saved = save(points, extent=extent, dimensions=F.max(F.size("vector")))
+    coded = saved.rows.withColumn("code", _curve_code(F.col("vector"), saved.metrics["extent"] or 1))
+    ordered = number_in_order(coded, ["block", "code", "id"], "position")
+    cells = ordered.select(*points.columns, F.floor(F.col("position") / cell_size).alias("cell"))
+
+    nearby = materialize(_search(cells.withColumn("radius", F.lit(math.inf)), cells, k))
+    radii = nearby.groupBy("id").agg(F.when(F.count("*") == k, F.max("distance")).alias("radius"))
+    probes = materialize(cells.join(radii, "id", "left").fillna({"radius": math.inf}))
+    depth = math.ceil(math.log(saved.count // cell_size + 2, BOXES_PER_NODE))
+    visits = _descend(spread(probes), cells, saved.metrics["dimensions"] or 1, depth)
+    found = nearby.unionByName(_search(materialize(visits), cells, k))
+    return top_per_group(found, ["id"], ["distance", "neighbour"], k, "_rank").drop("_rank")
+
+
+def _descend(probes: DataFrame, cells: DataFrame, dimensions: int, depth: int) -> DataFrame:
+    """Each probe with every ``cell`` but its own whose box reaches into its ``radius``."""
+
+    def enclose(boxes: DataFrame, node: Column) -> DataFrame:
+        return boxes.groupBy("block", node.alias("node")).agg(
+            F.array([F.min(F.col("low")[axis]) for axis in range(dimensions)]).alias("low"),
+            F.array([F.max(F.col("high")[axis]) for axis in range(dimensions)]).alias("high"),
+        )
+
+    point, low, high = F.col("vector"), F.col("low"), F.col("high")
+    gaps = [F.greatest(low[n] - point[n], point[n] - high[n], F.lit(0.0)) for n in range(dimensions)]
+    in_reach = F.sqrt(sum(gap * gap for gap in gaps)) <= F.col("radius") * (1 + _SLACK)
+
+    leaves = materialize(enclose(cells.withColumns({"low": point, "high": point}), F.col("cell")))
+    reached = probes.withColumn("parent", F.lit(0))
+    for level in reversed(range(depth)):
+        boxes = enclose(leaves, F.floor(F.col("node") / BOXES_PER_NODE**level))
+        boxes = boxes.withColumn("parent", F.floor(F.col("node") / BOXES_PER_NODE))
+        reached = skew_join(reached, boxes, ["block", "parent"]).where(in_reach)
+        reached = reached.select(*probes.columns, F.col("node").alias("parent"))
+    return reached.where("parent != cell").drop("cell").withColumnRenamed("parent", "cell")
+
+
+def _search(probes: DataFrame, cells: DataFrame, k: int) -> DataFrame:
+    """Each probe's ``k`` nearest points of its ``cell``. A cell with many probes is copied."""
+    share_library(cells.sparkSession)
+    cell = ["block", "cell"]
+    copies = probes.groupBy(cell).agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("copies"))
+    asking = skew_join(probes, copies, cell).withColumn("copy", F.pmod(F.xxhash64("id"), "copies"))
+    every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    asked = skew_join(cells, copies, cell).select(*cell, every_copy, "id", "vector")
+    asked = asked.toDF("its_block", "its_cell", "its_copy", "neighbour", "its_vector")
+    return (
+        asking.groupBy(*cell, "copy")
+        .cogroup(asked.groupBy(asked.columns[:3]))
+        .applyInArrow(lambda a, b: _nearest(a, b, k), "id bigint, neighbour bigint, distance double")
     )
-    return top_per_group(candidates, ["id"], ["distance", "neighbour"], k, "_rank").drop("_rank")
 
 
-def _curve_codes(vector: Column, curves: int, radius: float) -> Column:
-    """A vector's place on each curve: the interleaved bits of its turned, shifted coordinates."""
+def _nearest(probes: pa.Table, cell: pa.Table, k: int) -> pa.Table:
+    others, vectors = cell["neighbour"].to_numpy(), _matrix(cell["its_vector"].combine_chunks())
+    norms, found = (vectors**2).sum(axis=1), []
+    for batch in probes.to_batches(_PROBES_AT_ONCE):
+        ids, points = batch["id"].to_numpy(), _matrix(batch["vector"])
+        own_norms = (points**2).sum(axis=1)
+        # These are squared distances less the probe's own norm. They only shortlist.
+        rough = np.einsum("id,dj->ij", -2 * points, np.ascontiguousarray(vectors.T)) + norms
+        limits = batch["radius"].to_numpy() ** 2 - own_norms
+        if len(others) > k and (unbounded := np.isinf(limits)).any():
+            limits[unbounded] = np.partition(rough[unbounded], k, axis=1)[:, k]
+        rows, columns = np.nonzero(rough <= (limits + _SLACK * (own_norms + norms.max()))[:, None])
+        apart = ids[rows] != others[columns]
+        rows, columns = rows[apart], columns[apart]
+        distances = np.linalg.norm(points[rows] - vectors[columns], axis=1)
+        order = np.lexsort((others[columns], distances, rows))
+        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+        nearest = [ids[rows[best]], others[columns[best]], distances[best]]
+        found.append(pa.table(nearest, ["id", "neighbour", "distance"]))
+    return pa.concat_tables(found).combine_chunks()
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
-    @F.arrow_udf("array<bigint>")
-    def codes(batch: pa.Array) -> pa.Array:
+
+def _curve_code(vector: Column, extent: float) -> Column:
+    """A vector's place on the curve: the interleaved bits of its coordinates."""
+
+    @F.arrow_udf("bigint")
+    def code(batch: pa.Array) -> pa.Array:
         vectors = batch.flatten().to_numpy().reshape(len(batch), -1)
         dimensions = vectors.shape[1]
         bits = min(62 // dimensions, 30)
-        result = np.zeros((len(batch), curves), np.int64)
-        for curve in range(curves):
-            random = np.random.default_rng(curve)
-            turn, _ = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
-            unit = vectors @ turn / (radius * np.sqrt(dimensions))
-            grid = ((unit + 1 + 2 * random.random(dimensions)) / 4 * 2**bits).astype(np.int64)
-            for bit, axis in np.ndindex(bits, dimensions):
-                result[:, curve] |= (grid[:, axis] >> bit & 1) << (bit * dimensions + axis)
-        return pa.array(list(result), pa.list_(pa.int64()))
-
-    return codes(vector)
+        grid = ((vectors / extent + 1) / 2 * (2**bits - 1)).astype(np.int64)
+        result = np.zeros(len(batch), np.int64)
+        for bit, axis in np.ndindex(bits, dimensions):
+            result |= (grid[:, axis] >> bit & 1) << ((bit + 1) * dimensions - 1 - axis)
+        return pa.array(result)
+
+    return code(vector)

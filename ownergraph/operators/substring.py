@@ -4,6 +4,7 @@ Testing every name against every text costs texts times names. Instead each name
 an *anchor*: a few bytes from the middle of its longest literal stretch. A text that contains the
 name contains the anchor, so looking up each short run of the text's bytes loses no match, and only
 the few names behind a hit are tested in full. The work is linear in the length of the texts.
+Names too many to broadcast meet only the hashes of the runs, so a text is never shuffled per run.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ownergraph.operators.joins import broadcast_if_small, row_bytes
+from ownergraph.operators.joins import fits_broadcast, row_bytes
 from ownergraph.sources.scratch import save
 
 # Each name takes the widest anchor that fits into it. Texts are cut only into the widths in use.
@@ -56,17 +57,25 @@ class SubstringIndex:
         """
         on = on or {}
         in_place = F.substring("_bytes", F.col("_start") - F.col("_offset"), F.length("_literal"))
-        conditions = [
-            # One bigint is the whole join key, which halves the time of a lookup. The columns that
-            # are hashed into it are compared again in a form that Spark does not add to the key.
-            F.xxhash64(*on.keys(), "_run") == F.xxhash64(*on.values(), "_anchor"),
+        # One bigint is the whole join key, which halves the time of a lookup. The columns that are
+        # hashed into it are compared again in a form that Spark does not add to the key.
+        run_key, anchor_key = F.xxhash64(*on.keys(), "_run"), F.xxhash64(*on.values(), "_anchor")
+        checks = [
             *[F.col(left).between(F.col(right), F.col(right)) for left, right in on.items()],
             in_place == F.col("_literal"),
             F.col("_pattern").isNull() | F.like(text, "_pattern"),
         ]
-        runs = _byte_runs(texts, text, self._widths)
-        entries = broadcast_if_small(self._entries, self.size_bytes)
-        return runs.join(entries, conditions).select(*texts.columns, *self.needles.columns)
+        if fits_broadcast(self.size_bytes):
+            runs = _byte_runs(texts, text, self._widths)
+            pairs = runs.join(F.broadcast(self._entries), [run_key == anchor_key, *checks])
+        else:
+            text_id = F.xxhash64(*on.keys(), text)
+            runs = _byte_runs(texts.select(*on.keys(), text).distinct(), text, self._widths)
+            runs = runs.select(text_id.alias("_text_id"), "_start", run_key.alias("_key"))
+            hits = runs.join(self._entries, F.col("_key") == anchor_key)
+            with_bytes = texts.withColumn("_bytes", F.col(text).cast("binary"))
+            pairs = with_bytes.join(hits, [text_id == F.col("_text_id"), *checks])
+        return pairs.select(*texts.columns, *self.needles.columns)
 
 
 def _byte_runs(texts: DataFrame, text: str, widths: list[int]) -> DataFrame:

@@ -13,7 +13,7 @@ from ownergraph.operators.minhash import similar_texts
 from ownergraph.operators.neighbours import nearest_neighbours
 from ownergraph.operators.substring import SubstringIndex
 from tests.brute_force import edit_distance, trigram_similarity
-from tests.support import final_plan, frame, rows_of
+from tests.support import bag, final_plan, frame, plan_metric, rows_of
 
 
 def random_texts(seed, alphabet, count, longest):
@@ -106,17 +106,38 @@ def test_similar_texts_reports_true_pairs_only_and_nearly_all(spark):
     assert len(found) >= 0.98 * len(true) > 300
 
 
-def test_nearest_neighbours_are_mostly_the_true_ones(spark):
+def test_names_too_many_to_broadcast_shuffle_in_proportion_to_the_texts(spark, monkeypatch):
+    rng, session = random.Random(5), spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    text = "".join(rng.choices("abcdefghij", k=8_000))
+    names = [(text[n : n + 3 + n % 9], n % 2) for n in range(0, 8_000, 50)] + [("a_c%j", 0), ("", 0)]
+    index = SubstringIndex(frame(session, "name string, area int", names), "name", wildcards=True)
+
+    def joined(length):
+        texts = frame(session, "text string, zone int", [(text[:length], 0)] * 2 + [(None, 0)])
+        return index.join(texts, "text", {"zone": "area"}).drop("text")
+
+    broadcast = bag(joined(8_000))
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    short, long = (plan_metric(joined(n), "ShuffleExchange", "dataSize") for n in (2_000, 8_000))
+    assert bag(joined(8_000)) == broadcast and long < 4.5 * short
+
+
+@pytest.mark.parametrize("count, dimensions", [(1_000, 8), (20_000, 8), (3_000, 2)])
+def test_nearest_neighbours_are_the_true_ones(spark, count, dimensions):
     rng = np.random.default_rng(6)
-    vectors = rng.normal(size=(3000, 4)) + 6 * rng.integers(0, 2, size=(3000, 4))
+    vectors = rng.normal(size=(count, dimensions)) + 6 * rng.integers(0, 2, size=(count, 1))
+    # Quarters are exact in binary, so that the many ties are true ties.
+    vectors = np.round(4 * vectors) / 4
     rows = [(n, "many", list(vector)) for n, vector in enumerate(vectors)]
-    rows.append((-1, "alone", list(vectors[0])))
+    rows += [(-1, "alone", rows[0][2]), (-2, "pair", rows[0][2]), (-3, "pair", rows[0][2])]
     points = frame(spark, "id bigint, block string, vector array<double>", rows)
 
-    found = rows_of(nearest_neighbours(points, k=3, cell_size=256))
+    found = rows_of(nearest_neighbours(points, k=3, cell_size=128))
 
-    distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
-    true = {(n, other) for n, row in enumerate(distances.argsort()) for other in row[1:4]}
-    assert len(found) == len(true)
-    assert all(min(a, b) >= 0 and np.isclose(d, distances[a, b]) for a, b, d in found)
-    assert len(true & {(a, b) for a, b, _ in found}) > 0.95 * len(true)
+    true = {(-2, -3, 0.0), (-3, -2, 0.0)}
+    for point in range(500):
+        distances = np.linalg.norm(vectors - vectors[point], axis=1)
+        distances[point] = np.inf
+        true |= {(point, n, distances[n]) for n in distances.argsort(kind="stable")[:3]}
+    assert len(found) == 3 * count + 2 and {row for row in found if row[0] < 500} == true
