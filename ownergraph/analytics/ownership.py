@@ -86,10 +86,16 @@ def find_group_heads(holdings: DataFrame) -> DataFrame:
     return controllers.toDF("company_id", "controller_id").join(heads, "company_id")
 
 
-def summarise_groups(holdings: DataFrame, jurisdictions: DataFrame) -> DataFrame:
-    """Each head of a group with the companies that it controls, their depth and their countries."""
+def summarise_groups(
+    holdings: DataFrame, jurisdictions: DataFrame, countries: DataFrame
+) -> DataFrame:
+    """Each head of a group with the companies that it controls, their depth and their countries.
+
+    As in the edge table, a jurisdiction counts only if it is exactly the code of a listed country.
+    """
     stated = jurisdictions.where(F.col("feed") == "statement")
-    incorporated = stated.select("source_node_id", "jurisdiction").distinct()
+    listed = stated.join(countries, F.col("jurisdiction") == F.col("country_code"))
+    incorporated = listed.select("source_node_id", "country_id").distinct()
     return (
         find_group_heads(holdings)
         .dropna(subset="top_parent_id")
@@ -110,7 +116,7 @@ def find_joint_majorities(holdings: DataFrame, watched: DataFrame) -> DataFrame:
     percent capture a company that neither controls. ``step`` is 1 if the list alone suffices.
     """
     weight = F.col("share_pct").cast("decimal(9,6)").alias("weight")
-    edges = materialize(reverse(_with_valid_share(holdings)).select("src", "dst", weight))
+    edges = reverse(_with_valid_share(holdings)).select("src", "dst", weight)
     captured = spread_by_threshold(watched.toDF("id").distinct(), edges, threshold=50)
     return captured.where(F.col("step") > 0).withColumnRenamed("id", "company_id")
 
@@ -173,7 +179,8 @@ def corporate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """The size, depth and spread over jurisdictions of each corporate group."""
     inputs = Inputs(spark, input_dir)
     holdings = current_holdings(inputs["ownership_relationships"])
-    return ids_as_text(summarise_groups(holdings, inputs["entity_jurisdictions"]))
+    groups = summarise_groups(holdings, inputs["entity_jurisdictions"], inputs["countries"])
+    return ids_as_text(groups)
 
 
 def ownership_cycles(spark: SparkSession, input_dir: str) -> DataFrame:

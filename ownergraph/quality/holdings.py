@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,12 +9,13 @@ from ownergraph.functions.ids import ids_as_text
 from ownergraph.plans.holdings import current_holdings
 from ownergraph.sources.inputs import Inputs
 
-# Shares are filed with few decimals, so three thirds may add up to a little more than the whole.
-TOLERATED_TOTAL_PCT = Decimal("100.5")
 
+def find_impossible_shares(holdings: DataFrame, tolerance_pct: float = 0) -> DataFrame:
+    """Companies with a share outside 0 to 100, or whose other shares exceed the whole.
 
-def find_impossible_shares(holdings: DataFrame) -> DataFrame:
-    """Companies with a share outside 0 to 100, or whose other shares exceed the whole."""
+    Shares are added exactly, to six decimals. ``tolerance_pct`` lets rounded filings pass, such as
+    three thirds of 33.34.
+    """
     share = F.col("share_pct")
     valid = F.when(share.between(0, 100), share).cast("decimal(9,6)")
     return (
@@ -26,7 +25,7 @@ def find_impossible_shares(holdings: DataFrame) -> DataFrame:
             (F.count(share) - F.count(valid)).alias("out_of_range"),
             F.zeroifnull(F.sum(valid)).alias("total_pct"),
         )
-        .where((F.col("out_of_range") > 0) | (F.col("total_pct") > TOLERATED_TOTAL_PCT))
+        .where((F.col("out_of_range") > 0) | (F.col("total_pct") - 100 > tolerance_pct))
         .withColumn("total_pct", F.col("total_pct").cast("double"))
     )
 

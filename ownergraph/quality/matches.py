@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,9 @@ from ownergraph.plans.addresses import LeakFeed, all_feeds, resolve_all_addresse
 from ownergraph.plans.cascade import FALLBACK_PASS, RECORD_ID, AddressFeed, best_candidates, resolve
 from ownergraph.plans.gazetteer import Gazetteer
 from ownergraph.plans.tolerant_matching import address_pieces, unmatched_pieces
+from ownergraph.session import side_by_side
 from ownergraph.sources.inputs import Inputs
+from ownergraph.sources.scratch import materialize
 
 
 def count_by_pass(resolved: DataFrame) -> DataFrame:
@@ -114,33 +117,50 @@ def measure_ambiguity(addresses: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def find_blocking_aliases(feeds: Sequence[AddressFeed]) -> DataFrame:
-    """The aliases that win a first pass although their city or country is not listed.
+    """The aliases that win a pass although their city or country is not listed, and so fail it.
 
-    Each fails the pass for the ``records`` that it wins. ``recoverable`` counts those that had a
-    sound runner-up, which removing all such aliases would place.
+    A record counts among the ``records`` of the first such alias that it meets. It is ``recoverable``
+    if it ends without a city, but the whole cascade places it once all such aliases are removed.
     """
     gazetteer = feeds[0].gazetteer
     aliases = gazetteer.aliases
     mended = replace(gazetteer, aliases=gazetteer.locate(aliases).select(*aliases.columns))
+    searches = [partial(_blocked_records, feed, replace(feed, gazetteer=mended)) for feed in feeds]
+    return (
+        union_all(side_by_side(aliases.sparkSession, *searches))
+        .groupBy("alt_city_name", "city_id", "country_code", "fault")
+        .agg(F.count("*").alias("records"), F.count("recovered").alias("recoverable"))
+    )
 
-    def winners(feed: AddressFeed) -> DataFrame:
-        sound = replace(feed, gazetteer=mended).first_pass(feed.records())
-        return (
-            best_candidates(feed.first_pass(feed.records()))
-            .join(sound.groupBy(RECORD_ID).agg(F.count("*").alias("sound")), RECORD_ID, "left")
-            .select("alt_city_name", "city_id", "country_code", "sound")
-        )
 
+def _blocked_records(feed: AddressFeed, mended: AddressFeed) -> DataFrame:
+    """Each record's first faulty winner, and ``recovered`` if only the ``mended`` feed places it."""
+    gazetteer, alias = feed.gazetteer, ["alt_city_name", "city_id", "country_code"]
     fault = F.when(F.col("listed").isNull(), "unlisted city")
     fault = fault.when(F.col("country_id").isNull(), "unlisted country")
-    return (
-        union_all(map(winners, feeds))
-        .join(gazetteer.cities.select("city_id", F.lit(True).alias("listed")), "city_id", "left")
-        .join(gazetteer.countries, "country_code", "left")
-        .where(fault.isNotNull())
-        .groupBy("alt_city_name", "city_id", "country_code", fault.alias("fault"))
-        .agg(F.count("*").alias("records"), F.count("sound").alias("recoverable"))
+
+    def winners(candidates: DataFrame, match_pass: int) -> DataFrame:
+        return materialize(
+            best_candidates(candidates)
+            .join(gazetteer.cities.select("city_id", F.lit(True).alias("listed")), "city_id", "left")
+            .join(gazetteer.countries, "country_code", "left")
+            .select(RECORD_ID, *alias, fault.alias("fault"), F.lit(match_pass).alias("match_pass"))
+        )
+
+    rows, is_sound = feed.records(), F.col("fault").isNull()
+    first = winners(feed.first_pass(rows), 1)
+    rows = materialize(feed.carry_over(rows.join(first.where(is_sound), RECORD_ID, "left_anti")))
+    blocked = materialize(
+        first.unionByName(winners(feed.second_pass(rows), 2))
+        .groupBy(RECORD_ID)
+        .agg(F.min_by(F.struct(*alias, "fault"), "match_pass").alias("met"), F.max(is_sound).alias("placed"))
+        .select(RECORD_ID, "met.*", "placed")
+        .where(~is_sound)
     )
+    unplaced = blocked.where("not placed").select(F.col(RECORD_ID).alias(feed.id_column))
+    retried = resolve(replace(mended, raw=feed.raw.join(unplaced, feed.id_column, "left_semi")))
+    recovered = retried.where(F.col("match_pass") < FALLBACK_PASS)
+    return blocked.join(recovered.select(RECORD_ID, F.lit(1).alias("recovered")), RECORD_ID, "left")
 
 
 def blocking_aliases(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ownergraph.functions.ids import ids_as_text
 from ownergraph.operators.differences import bag_difference
 from ownergraph.plans.addresses import resolve_all_addresses, unnumbered
-from ownergraph.plans.edges import START, TARGET, link_everything, over_long_column
+from ownergraph.plans.edges import START, TARGET, link_everything
 from ownergraph.plans.gazetteer import Gazetteer
 from ownergraph.plans.warehouse import Graph
 from ownergraph.rules import COMPATIBLE, CORRECTED
@@ -40,6 +40,18 @@ def compare_relations(old: DataFrame, new: DataFrame) -> DataFrame:
     return bag_difference(old.select(EDGE_IDENTITY), new.select(EDGE_IDENTITY))
 
 
+def list_over_long_texts(edges: DataFrame) -> DataFrame:
+    """Each text too long for its column, with its edges. An edge counts for all its long texts."""
+    columns = [(F.lit(name), name, F.lit(limit)) for name, limit in RELATION_TEXT_LIMITS.items()]
+    texts = F.stack(F.lit(len(columns)), *sum(columns, ())).alias("column_name", "text", "limit")
+    return (
+        edges.select(texts)
+        .where(F.length("text") > F.col("limit"))
+        .groupBy("column_name", "text")
+        .agg(F.count("*").alias("edges"))
+    )
+
+
 def relation_type_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """The kinds of edge that each source has, and how many are repeated or lack an end."""
     return summarise_relations(Graph.derive(Inputs(spark, input_dir), COMPATIBLE))
@@ -50,14 +62,7 @@ def over_long_edges(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     gazetteer = Gazetteer.read(inputs)
     addresses = unnumbered(resolve_all_addresses(inputs, gazetteer))
-    texts = F.create_map(*[part for name in RELATION_TEXT_LIMITS for part in (F.lit(name), name)])
-    return (
-        link_everything(inputs, addresses, gazetteer)
-        .withColumn("column_name", over_long_column())
-        .dropna(subset="column_name")
-        .groupBy("column_name", texts[F.col("column_name")].alias("text"))
-        .agg(F.count("*").alias("edges"))
-    )
+    return list_over_long_texts(link_everything(inputs, addresses, gazetteer))
 
 
 def relations_rebuild_diff(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
 -- uses: loaded_edges
-SELECT too_long.name AS column_name, too_long.text, count(*) AS edges
-FROM loaded_edges WHERE too_long IS NOT NULL
+SELECT column_name, text, count(*) AS edges
+FROM (SELECT rel_type, source, rel_source_type, rel_target_type FROM loaded_edges)
+UNPIVOT (text FOR column_name IN (rel_type, source, rel_source_type, rel_target_type))
+WHERE length(text) > if(column_name = 'source', 60, 50)
 GROUP BY ALL
