@@ -90,7 +90,7 @@ def candidate_blocks(sets: DataFrame, shape: PathTrees) -> DataFrame:
     is_crowded = F.col("size") > shape.leaf_size
     leaves, blocks = [], []
     while True:
-        level = _shared_nodes(_branch(members, shape), is_crowded)
+        level = _shared_nodes(_branch(members, shape), sets, is_crowded)
         leaves.append(level.rows.where(~is_crowded))
         if not level.metrics["crowded"]:
             break
@@ -105,21 +105,22 @@ def _token(signature: str, place: Column) -> Column:
 
 
 def _branch(members: DataFrame, shape: PathTrees) -> DataFrame:
-    """Each member in one child for each branch of its node."""
+    """Each member's ``id`` in one child for each branch of its node."""
     branch = F.explode(F.sequence(F.lit(1), F.lit(shape.branches)))
     selected = [
         _token("signature", F.pmod(F.hash("node", "branch", F.lit(n)), shape.tokens))
         for n in range(shape.tokens_per_branch)
     ]
     child = F.xxhash64("node", "branch", *selected)
-    return members.withColumn("branch", branch).select(child.alias("node"), "id", "signature")
+    return members.withColumn("branch", branch).select(child.alias("node"), "id")
 
 
-def _shared_nodes(members: DataFrame, is_crowded: Column) -> Saved:
-    """The members that are not alone, with their node's ``size``. Only node names are counted."""
+def _shared_nodes(members: DataFrame, sets: DataFrame, is_crowded: Column) -> Saved:
+    """The members that are not alone, with their node's ``size``. Only they get their signature."""
     sizes = save(members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"))
     shared = members.join(broadcast_if_small(sizes.rows, sizes.count * _NODE_BYTES), "node")
-    return save(shared, crowded=F.count_if(is_crowded))
+    signed = skew_join(shared, sets.select("id", "signature"), "id")
+    return save(signed, crowded=F.count_if(is_crowded))
 
 
 def _split_off_dense(crowded: DataFrame, shape: PathTrees) -> tuple[DataFrame, DataFrame]:

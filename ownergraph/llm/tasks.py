@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ownergraph.llm.arrays import bounds_of, run_bounds
+from ownergraph.session import share_library
 
 # Text is worked on in pieces this large, so that the arrays made from one stay in the CPU's cache.
 CHUNK_BYTES = 1 << 20
@@ -26,15 +25,10 @@ Batches = Iterable[pa.RecordBatch]
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Keep Arrow batches small unless the session sizes them, and let workers find this library.
-
-    Workers on this machine import it from where it lies. A cluster gets it by ``--py-files``.
-    """
+    """Keep Arrow batches small unless the session sizes them, and let workers find the library."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    environment = spark.sparkContext.environment
-    paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(paths)))
+    share_library(spark)
 
 
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
