@@ -1,10 +1,11 @@
 """Give one id to all records of a real party, across all sources.
 
 Two records of one type are linked when their agreement is too unlikely to be chance. The chance of
-a name is that of drawing its words; the chance of a clue (a city, an address, a neighbour's name)
-is the share of parties that have it. A rare name therefore links on its own, a common one needs a
-rare clue, and a placeholder never links. Links that the leaks declare are taken as they are, and
-names one typing error apart are linked at a shared address. Chains of links make a party.
+a name is that of drawing its words, or the share of all other records that bear it if that is more.
+The chance of a clue (a city, an address, a neighbour's name) is the share of parties that have it.
+A rare name therefore links on its own, a common one needs a rare clue, and a placeholder, which is
+met everywhere, is no evidence. No name is ruled out. Links that the leaks declare are taken as they
+are, and names one typing error apart are linked at a shared address. Chains of links make a party.
 
 The records that agree are each linked to the smallest of them, never to each other, so the work
 stays linear however many they are.
@@ -12,8 +13,6 @@ stays linear however many they are.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +31,7 @@ from ownergraph.session import side_by_side
 from ownergraph.sources.inputs import Inputs
 from ownergraph.sources.scratch import materialize, save
 
-# A name is a placeholder if more records bear it than this number plus this share of all records.
-PLACEHOLDER_RECORDS, PLACEHOLDER_SHARE = 5, 0.001
+AGREEMENT = ["name", "clue", "reason", "node_type"]
 
 
 def link_parties(graph: Graph, chance_matches: float = 0.01) -> DataFrame:
@@ -49,11 +47,12 @@ def link_parties(graph: Graph, chance_matches: float = 0.01) -> DataFrame:
         lambda: materialize(residences(graph).select("party", "city_id", "address")),
     )
     clues = materialize(_gather_clues(names, related, homes).join(names, "node_id"))
+    telling = materialize(_telling_groups(clues, chance_matches))
     links = materialize(
         union_all(
             [
-                _agreements(clues, chance_matches),
-                _typing_errors(clues),
+                _agreements(clues, telling),
+                _typing_errors(telling),
                 _to_smallest(graph.nodes, ["source_node_id", "source", "node_type"]).select(
                     "src", "dst", F.lit("source id").alias("reason")
                 ),
@@ -83,18 +82,21 @@ def link_parties(graph: Graph, chance_matches: float = 0.01) -> DataFrame:
 
 
 def _weigh_names(nodes: DataFrame) -> DataFrame:
-    """Each node whose ``name`` is no placeholder, with the logarithm of that name's chance."""
+    """Each node's ``name``, with its ``bearers``, the ``population`` and the chance of its words."""
     typed = spread(nodes).dropna(subset="node_type")
     keyed = with_word_key(typed, "name", folded_words(F.col("node_name")), fewest=1)
     records = save(keyed.select("node_id", "node_type", "name"))
     population = max(records.count, 1)
 
-    words = records.rows.groupBy("name").count().withColumn("word", F.explode(F.split("name", " ")))
+    words = records.rows.groupBy("name", "node_type").count()
+    words = words.withColumn("word", F.explode(F.split("name", " ")))
     shares = words.groupBy("word").agg(F.log(F.sum("count") / population).alias("log_share"))
-    usable = words.where(F.col("count") <= PLACEHOLDER_RECORDS + PLACEHOLDER_SHARE * population)
-    by_name = skew_join(usable, shares, "word").groupBy("name")
-    chances = by_name.agg(F.sum("log_share").alias("log_chance"))
-    return materialize(skew_join(records.rows, chances, "name"))
+    chances = (
+        skew_join(words, shares, "word")
+        .groupBy("name", "node_type", F.col("count").alias("bearers"))
+        .agg(F.exp(F.sum("log_share")).alias("word_chance"), F.lit(population).alias("population"))
+    )
+    return materialize(skew_join(records.rows, chances, ["name", "node_type"]))
 
 
 def _gather_clues(names: DataFrame, related: DataFrame, homes: DataFrame) -> DataFrame:
@@ -110,25 +112,36 @@ def _gather_clues(names: DataFrame, related: DataFrame, homes: DataFrame) -> Dat
     return union_all(rows.toDF("node_id", "reason", "clue") for rows in clues).dropna().distinct()
 
 
-def _agreements(clues: DataFrame, chance_matches: float) -> DataFrame:
+def _telling_groups(clues: DataFrame, chance_matches: float) -> DataFrame:
+    """The groups with one name and clue that a stranger would hardly fall into by chance.
+
+    Each has its ``size`` and its smallest node, ``dst``.
+    """
     holders = clues.groupBy("reason", "clue").agg(F.count("*").alias("holders"))
-    agreeing = _to_smallest(clues, ["name", "clue", "reason", "node_type"])
-    expected = F.col("log_chance") + F.log("holders")
-    return (
-        skew_join(agreeing, holders, ["clue", "reason"])
-        .where(expected <= math.log(chance_matches))
-        .select("src", "dst", "reason")
+    elsewhere = (F.max("bearers") - F.count("*")) / F.max("population")
+    groups = clues.groupBy(AGREEMENT).agg(
+        F.min("node_id").alias("dst"),
+        F.count("*").alias("size"),
+        F.greatest(F.max("word_chance"), elsewhere).alias("chance"),
     )
+    useful = groups.where((F.col("size") > 1) | (F.col("reason") == "name and address"))
+    weighed = skew_join(useful, holders, ["clue", "reason"])
+    return weighed.where(F.col("chance") * F.col("holders") <= chance_matches)
+
+
+def _agreements(clues: DataFrame, telling: DataFrame) -> DataFrame:
+    members = skew_join(clues, telling.where("size > 1"), AGREEMENT)
+    return members.select(F.col("node_id").alias("src"), "dst", "reason")
 
 
-def _typing_errors(clues: DataFrame) -> DataFrame:
+def _typing_errors(telling: DataFrame) -> DataFrame:
     # Digits must agree: "Fund 1" and "Fund 2" are sister companies, not a slip of the finger.
     digits = F.regexp_replace("name", "[^0-9]+", "")
     spellings = (
-        clues.where(F.col("reason") == "name and address")
+        telling.where(F.col("reason") == "name and address")
         .where(F.length("name") >= SHORTEST_SCREENED_NAME)
-        .groupBy(F.xxhash64("node_type", "clue", digits).alias("block"), "name")
-        .agg(F.min("node_id").alias("src"))
+        .select(F.xxhash64("node_type", "clue", digits), "name", "dst")
+        .toDF("block", "name", "src")
     )
     several = spellings.groupBy("block").count().where(F.col("count") > 1)
     spellings = spread(materialize(skew_join(spellings, several, "block", "left_semi")))

@@ -1,5 +1,6 @@
 """The models: accuracy on held-out rows, and graphs with planted answers."""
 
+import random
 from collections import Counter, defaultdict
 from dataclasses import replace
 
@@ -193,6 +194,43 @@ def test_records_link_when_their_agreement_is_no_coincidence(spark):
     assert sorted(rows_of(merged)) == expected
 
 
+@pytest.mark.parametrize("others", [3_000, 9_000])
+def test_many_records_of_a_rare_name_link_beside_any_crowd(spark, others):
+    # The names are made up for the test.
+    nodes = [(n, "ab"[n % 2], "officer", "Zoe Quillfeather") for n in range(10)]
+    nodes += [(n, "ab"[n % 2], "officer", "The Bearer") for n in range(10, 10 + others // 100)]
+    nodes += [(n, "a", "officer", f"Given{n} Family{n}") for n in range(1000, 1000 + others)]
+    addresses = [(1, "4 Mill Lane, York", 1), (2, "1 Dock Road, Hull", 1)]
+    lives_at = [(n, 1) for n in range(10)] + [(10, 2), (11, 2)]
+    linked = link_parties(small_graph(spark, nodes, [], addresses, lives_at))
+    merged = linked.where("party_records > 1").select("node_id", "party_id")
+    assert sorted(rows_of(merged)) == [(n, 0) for n in range(10)]
+
+
+def test_precision_and_recall_on_a_population_with_namesakes(spark):
+    # The people are made up. Their names follow Zipf's law, and one in fifty has a placeholder.
+    rng, nodes, lives_at, person_of = random.Random(8), [], [], {}
+    given, family = (rng.choices(range(n), [1 / (k + 5) for k in range(n)], k=4_000) for n in (200, 2_000))
+    for person in range(4_000):
+        name = f"Given{given[person]} Family{family[person]}x" if person % 50 else "The Bearer"
+        home = rng.randrange(1_500) if person % 10 else 0
+        for source in "abc"[: rng.choice([1, 1, 2, 3])]:
+            node = len(nodes)
+            nodes.append((node, source, "officer", rng.choice([name, name.upper()])))
+            lives_at.append((node, home))
+            person_of[node] = person
+    addresses = [(n, f"{n} Mill Lane York", 1) for n in range(1_500)]
+
+    linked = link_parties(small_graph(spark, nodes, [], addresses, lives_at))
+
+    def pairs(labels):
+        return sum(size * (size - 1) for size in Counter(labels).values())
+
+    party_of = dict(rows_of(linked.select("node_id", "party_id")))
+    right = pairs((person_of[node], party) for node, party in party_of.items())
+    assert right > 0.98 * pairs(party_of.values()) and right > 0.85 * pairs(person_of.values())
+
+
 def test_shelf_companies_and_circles_outscore_ordinary_ones(spark):
     ordinary, shelf, circle = range(1, 61), range(61, 71), (71, 72)
     nodes = [(n, "openownership", "entity", None) for n in range(1, 73)]
