@@ -124,7 +124,8 @@ def find_blocking_aliases(feeds: Sequence[AddressFeed]) -> DataFrame:
     """
     gazetteer = feeds[0].gazetteer
     aliases = gazetteer.aliases
-    mended = replace(gazetteer, aliases=gazetteer.locate(aliases).select(*aliases.columns))
+    sound = aliases.join(gazetteer.cities, "city_id", "left_semi")
+    mended = replace(gazetteer, aliases=sound.join(gazetteer.countries, "country_code", "left_semi"))
     searches = [partial(_blocked_records, feed, replace(feed, gazetteer=mended)) for feed in feeds]
     return (
         union_all(side_by_side(aliases.sparkSession, *searches))

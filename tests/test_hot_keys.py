@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 from itertools import groupby, pairwise
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from ownergraph.operators import numbering
@@ -14,7 +15,10 @@ from ownergraph.operators.joins import skew_join
 from ownergraph.operators.numbering import number_in_order, number_rows
 from ownergraph.operators.periods import validity_periods, with_sessions
 from ownergraph.operators.ranking import best_per_group, rank_descending
-from tests.support import bag, final_plan, frame, rows_of
+from ownergraph.plans.edge_slices import leak_relationship_edges
+from ownergraph.sources.schemas import SOURCE_ID
+from tests.datasets import WORKED_EXAMPLE
+from tests.support import bag, final_plan, frame, rows_of, write_inputs
 
 
 def largest_task_share(df):
@@ -37,6 +41,28 @@ def test_a_hot_key_is_split_when_joined_with_its_own_aggregate(spark):
     assert totals.first()[:2] == (100_000, 80_000)
 
 
+def test_the_edges_to_a_hot_address_are_built_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    relationships = session.range(60_000).select(
+        F.abs(F.xxhash64("id")).cast(SOURCE_ID).alias("node_id_start"),
+        F.when(F.col("id") % 3 > 0, 101).otherwise(F.col("id")).cast(SOURCE_ID).alias("node_id_end"),
+        F.lit("registered_address").alias("rel_type"),
+        F.lit("leak_a").alias("sourceid"),
+    )
+    folder = write_inputs(tmp_path, **WORKED_EXAMPLE)
+    pq.write_table(relationships.toArrow(), tmp_path / "leak_relationships.parquet")
+
+    edges = leak_relationship_edges(session, folder).withColumn("task", F.spark_partition_id())
+
+    tasks = Counter(row.task for row in edges.collect() if row.source_rel_target_id == "101")
+    assert "skew=true" in final_plan(edges)
+    assert tasks.total() == 40_000 and max(tasks.values()) < 10_000
+
+
 def test_the_best_row_is_chosen_before_the_shuffle(spark):
     best = best_per_group(spark.range(1000).withColumn("key", F.col("id") % 2), ["key"], ["id"])
     assert sorted(rows_of(best)) == [(0, 0), (1, 1)]
