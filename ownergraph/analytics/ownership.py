@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from ownergraph.functions.ids import ids_as_text
 from ownergraph.graph.centrality import estimate_reach, page_rank
 from ownergraph.graph.cycles import find_rings
+from ownergraph.graph.timelines import DUSK, follow_through_time, preferred_edges, turning_points
 from ownergraph.graph.traversal import (
     both_ways,
     breadth_first,
     follow_to_end,
     reverse,
     spread_by_threshold,
+    unroll_paths,
     weighted_walks,
 )
+from ownergraph.operators.joins import skew_join
 from ownergraph.operators.ranking import best_per_group
-from ownergraph.plans.holdings import current_holdings
+from ownergraph.plans.holdings import current_holdings, holding_periods
 from ownergraph.rules import REGISTER_COUNTRY
 from ownergraph.sources.inputs import Inputs
 from ownergraph.sources.scratch import materialize
@@ -52,6 +55,26 @@ def trace_ultimate_owners(holdings: DataFrame) -> DataFrame:
     return reached.withColumnsRenamed({"id": "company_id", "origin": "owner_id"})
 
 
+def trace_chains(holdings: DataFrame) -> DataFrame:
+    """The holdings of one shortest chain from each company to each of its ultimate owners.
+
+    Of equally short chains, the one with the smaller holder at their first difference is taken.
+    """
+    edges = materialize(reverse(_upwards(holdings).drop("share_pct")))
+    reached = breadth_first(_tops(edges), edges).withColumnRenamed("id", "src")
+    nearest = F.min(F.struct("hops", "src"))
+    first_steps = (
+        skew_join(edges, reached, "src")
+        .groupBy(F.col("dst").alias("company_id"), F.col("origin").alias("goal"))
+        .agg(nearest["src"].alias("holder_id"), (nearest["hops"] + 1).alias("hops"))
+    )
+    described = skew_join(first_steps, holdings, ["company_id", "holder_id"])
+    chains = unroll_paths(described.withColumnsRenamed({"company_id": "src", "holder_id": "dst"}))
+    names = {"start": "company_id", "goal": "owner_id", "src": "held_id", "dst": "holder_id"}
+    columns = ["start", "goal", "hops", "step", "src", "dst", "share_pct", "stated_at"]
+    return chains.select(columns).withColumnsRenamed(names)
+
+
 def count_layers(holdings: DataFrame) -> DataFrame:
     """Each held company with the ``layers`` up to its nearest ultimate owner; null if none."""
     edges = materialize(reverse(_upwards(holdings).drop("share_pct")))
@@ -86,6 +109,25 @@ def find_group_heads(holdings: DataFrame) -> DataFrame:
     return controllers.toDF("company_id", "controller_id").join(heads, "company_id")
 
 
+def find_control_changes(periods: DataFrame) -> DataFrame:
+    """Each instant at which the head of a company's group changes, at any level above it.
+
+    ``periods`` are the rows of ``plans.holdings.holding_periods``. Control is as in
+    ``find_group_heads``, and a head is null while there is none.
+    """
+    majorities = periods.where("share_pct > 50 and share_pct <= 100 and company_id != holder_id")
+    edges = majorities.select(
+        F.col("company_id").alias("src"),
+        F.col("holder_id").alias("dst"),
+        F.unix_micros("valid_from").alias("since"),
+        F.coalesce(F.unix_micros("valid_to"), F.lit(DUSK)).alias("until"),
+        (-F.col("share_pct")).alias("rank"),
+    )
+    changes = turning_points(follow_through_time(preferred_edges(edges)))
+    changes = changes.withColumn("time", F.timestamp_micros("time"))
+    return changes.toDF("company_id", "changed_at", "old_head_id", "new_head_id")
+
+
 def summarise_groups(
     holdings: DataFrame, jurisdictions: DataFrame, countries: DataFrame
 ) -> DataFrame:
@@ -165,6 +207,17 @@ def ultimate_owners(spark: SparkSession, input_dir: str) -> DataFrame:
     return ids_as_text(trace_ultimate_owners(_read_holdings(spark, input_dir)))
 
 
+def ownership_chain_evidence(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One shortest chain of holdings from each company to each ultimate owner, as evidence."""
+    return ids_as_text(trace_chains(materialize(_read_holdings(spark, input_dir))))
+
+
+def control_changes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every takeover and loss of control over time, also where it happens higher up in a group."""
+    periods = holding_periods(Inputs(spark, input_dir)["ownership_relationships"])
+    return ids_as_text(find_control_changes(periods))
+
+
 def effective_ownership(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each ultimate owner's indirect share of a company, multiplied along the chains."""
     return ids_as_text(multiply_shares(_read_holdings(spark, input_dir)))

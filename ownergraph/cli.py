@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ownergraph.jobs import JOBS, REPORTS
 from ownergraph.plans.export import export_graph
+from ownergraph.plans.refresh import refresh
 from ownergraph.plans.warehouse import IntegrityError, Warehouse
 from ownergraph.rules import COMPATIBLE, CORRECTED
 from ownergraph.session import get_session
@@ -60,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     rebuild.add_argument("--run-id", help="names the run; give it again to resume after a stop")
     rebuild.add_argument("--addresses-only", action="store_true", help="stop after the addresses")
 
+    add("refresh", _refresh)
     add("run", _run).add_argument("job", choices=JOBS, metavar="job", help="see 'list'")
 
     report, export = add("report", _report), add("export", _export)
@@ -84,6 +86,12 @@ def _rebuild(spark: SparkSession, arguments: argparse.Namespace) -> None:
     audit.orderBy("table_name", "source").show(AUDIT_LINES_SHOWN, truncate=False)
 
 
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Update the warehouse in the output folder, keeping the ids of unchanged rows."""
+    changes = refresh(Warehouse(spark, arguments.output), Inputs(spark, arguments.input))
+    changes.orderBy("table_name", "source").show(AUDIT_LINES_SHOWN, truncate=False)
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job on the input tables. A job that keeps tables keeps them in the output folder."""
     job = JOBS[arguments.job]

@@ -69,6 +69,25 @@ def breadth_first(
     return read_together(found)
 
 
+def unroll_paths(steps: DataFrame) -> DataFrame:
+    """All steps of the path from each vertex ``start`` to each of its goals, numbered by ``step``.
+
+    ``steps`` has, for each ``src`` and ``goal``, the next vertex ``dst`` and the ``hops`` to the goal;
+    other columns describe that step. In the result ``hops`` is the whole path's length. Each pass
+    appends the known steps of the vertex reached so far, so a path of n takes log n passes.
+    """
+    first = steps.withColumns({"start": F.col("src"), "step": F.lit(1)})
+    parts, known = [save(first, longest=F.max("hops"))], 1
+    while known < (parts[0].metrics["longest"] or 0):
+        unfinished = parts[-1].rows.where((F.col("step") == known) & (F.col("hops") > known))
+        reached = unfinished.select("start", "goal", "hops", F.col("dst").alias("via"))
+        onward = read_together(parts).drop("hops").withColumnRenamed("start", "via")
+        later = skew_join(reached, onward, ["via", "goal"]).withColumn("step", F.col("step") + known)
+        parts.append(save(later.select(*first.columns)))
+        known *= 2
+    return read_together(parts)
+
+
 def weighted_walks(
     seeds: DataFrame, edges: DataFrame, max_hops: int, apart: Sequence[str] = ()
 ) -> DataFrame:

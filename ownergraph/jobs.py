@@ -28,12 +28,14 @@ from ownergraph.analytics.officers import (
 )
 from ownergraph.analytics.ownership import (
     approx_holdings_reach,
+    control_changes,
     control_rank,
     controlling_parents,
     corporate_groups,
     effective_ownership,
     exposure_to_jurisdiction,
     majority_held_from_jurisdiction,
+    ownership_chain_evidence,
     ownership_cycles,
     ultimate_owners,
 )
@@ -68,6 +70,7 @@ from ownergraph.plans.edge_slices import (
 )
 from ownergraph.plans.export import export_graph_vertices
 from ownergraph.plans.holdings import merge_current_ownership, ownership_history
+from ownergraph.plans.profiles import company_profiles, publish_company_profiles
 from ownergraph.plans.tolerant_matching import match_folded_names, match_misspelt_cities
 from ownergraph.plans.warehouse import (
     build_addresses,
@@ -132,6 +135,7 @@ JOBS = {
         merge_current_ownership,
         ownership_history,
         export_graph_vertices,
+        publish_company_profiles,
         split_address_parts,
         match_substring_in_country,
         match_substring_any_country,
@@ -166,8 +170,10 @@ JOBS = {
         intermediary_portfolios,
         active_links_by_year,
         ultimate_owners,
+        ownership_chain_evidence,
         effective_ownership,
         controlling_parents,
+        control_changes,
         ownership_cycles,
         control_rank,
         exposure_to_jurisdiction,
@@ -209,6 +215,7 @@ REPORTS = {
     "owner_country_flows": count_country_flows,
     "offshore_share_by_jurisdiction": measure_offshore_share,
     "company_geography_rollup": roll_up_geography,
+    "company_profiles": company_profiles,
     "network_components": split_into_networks,
     "link_records_across_sources": link_parties,
     "similar_parties_by_network": find_similar_parties,

@@ -2,9 +2,23 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ownergraph.operators.joins import skew_join
+from ownergraph.operators.numbering import COPIES_PER_TASK, number_in_order, number_rows
+from ownergraph.sources.scratch import materialize, save
+
+
+class Reconciled(NamedTuple):
+    """Old and new rows with their ids and ``change``, the number not kept, and the next unused id."""
+
+    rows: DataFrame
+    changed: int
+    next_id: int
+
 
 def bag_difference(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows that the two hold a different number of times, with ``old_count``, ``new_count``.
@@ -21,3 +35,31 @@ def bag_difference(old: DataFrame, new: DataFrame) -> DataFrame:
         )
         .where(F.col("old_count") != F.col("new_count"))
     )
+
+
+def reconcile(stored: DataFrame, new: DataFrame, id_column: str, next_id: int) -> Reconciled:
+    """Mark each stored row as ``kept`` or ``deleted``, and add the ``inserted`` ones with new ids.
+
+    Rows are compared as bags by all columns of ``new``. Of a row's copies, the lowest ids stay.
+    """
+    content = F.struct(*new.columns).alias("content")
+    old = stored.select(id_column, content)
+    gain = F.col("new_count") - F.col("old_count")
+    counts = save(bag_difference(old.drop(id_column), new.select(content)), changed=F.sum(F.abs(gain)))
+    judged = materialize(skew_join(old, counts.rows.where(gain < 0), "content", "left"))
+
+    # Only where some copies stay and some go must they be put in order.
+    thinned = F.col("new_count") > 0
+    ordered = number_in_order(judged.where(thinned), ["content", id_column], "place")
+    firsts = ordered.groupBy("content").agg(F.min("place").alias("first"))
+    ranked = skew_join(ordered, firsts, "content").withColumn("place", F.col("place") - F.col("first"))
+    rest = judged.where(~thinned.eqNullSafe(True)).withColumn("place", F.lit(0))
+    change = F.when(F.col("place") >= F.col("new_count"), "deleted").otherwise("kept")
+    marked = rest.unionByName(ranked.drop("first")).select(id_column, "content.*", change.alias("change"))
+
+    chunks = F.explode(F.sequence(gain, F.lit(1), F.lit(-COPIES_PER_TASK)))
+    copies = F.array_repeat("content", F.least("left", F.lit(COPIES_PER_TASK)).cast("int"))
+    added = counts.rows.where(gain > 0).withColumn("left", chunks).select(F.inline(copies))
+    inserted, next_id = number_rows(added, id_column, next_id)
+    rows = materialize(marked.unionByName(inserted.withColumn("change", F.lit("inserted"))))
+    return Reconciled(rows, counts.metrics["changed"] or 0, next_id)

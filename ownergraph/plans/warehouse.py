@@ -120,13 +120,13 @@ class Warehouse:
                 pending = self.addresses.stage(numbered_addresses(inputs, gazetteer))
             # Published addresses let a stopped run resume, but a strict run must first see its edges.
             if addresses_only or not strict:
-                self.addresses.publish(pending, run=run)
+                self.addresses.publish(pending, run=run, next_id=pending.count + 1)
                 pending = None
         built = {"addresses": self.addresses}
 
         if not addresses_only:
-            stored = self.relations.version().properties
-            if pending or not self._origin(run).items() <= stored.items():
+            origin = {"run": run, "addresses_version": self.addresses.version().number}
+            if pending or not origin.items() <= self.relations.version().properties.items():
                 with scratch_scope():
                     self._load_relations(inputs, gazetteer, strict, run, pending)
             built["relations"] = self.relations
@@ -145,13 +145,10 @@ class Warehouse:
             inputs["countries"],
         )
 
-    def _origin(self, run: dict) -> dict:
-        return {"run": run, "addresses_version": self.addresses.version().number}
-
     def _load_relations(
         self, inputs: Inputs, gazetteer: Gazetteer, strict: bool, run: dict, pending: Staged | None
     ) -> None:
-        """Build and check the edges, and then publish them, after any ``pending`` addresses."""
+        """Build and check the edges, and then publish them with any ``pending`` addresses."""
         addresses = self.addresses.read_staged(pending) if pending else self.addresses.read()
         vertices = edges.leak_vertices(inputs["nodes"], addresses)
 
@@ -180,12 +177,15 @@ class Warehouse:
             log.warning("going on despite %s", faults)
 
         relations = self.relations.stage(numbered.drop("too_long"))
+        origin = {"run": run, "addresses_version": self.addresses.version().number + bool(pending)}
+        changes = [
+            (self.vertex_key_violations, violations, origin),
+            (self.rejected_relations, rejects, origin),
+            (self.relations, relations, {"next_id": next_id, **origin}),
+        ]
         if pending:
-            self.addresses.publish(pending, run=run)
-        origin = self._origin(run)
-        self.vertex_key_violations.publish(violations, **origin)
-        self.rejected_relations.publish(rejects, **origin)
-        self.relations.publish(relations, next_id=next_id, **origin)
+            changes.append((self.addresses, pending, {"run": run, "next_id": pending.count + 1}))
+        Table.publish_together(*changes)
 
 
 def _rows_per_source(tables: dict[str, Table]) -> DataFrame:

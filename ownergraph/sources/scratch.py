@@ -79,9 +79,10 @@ def write_observed(
     path: str,
     sorted_by: Sequence[str] = (),
     folders_by: Sequence[str] = (),
+    file_format: str = "parquet",
     **metrics: Column,
 ) -> dict[str, Any]:
-    """Write ``df`` as Parquet and return ``count`` and the given aggregates, in a single pass.
+    """Write ``df`` and return ``count`` and the given aggregates, in a single pass.
 
     Files ``sorted_by`` a key get small pages, so that a lookup of a few keys skips nearly all.
     """
@@ -90,7 +91,7 @@ def write_observed(
     if sorted_by:
         df = df.sortWithinPartitions(*folders_by, *sorted_by)
     writer = df.observe(observation, *named).write.options(**(_SMALL_PAGES if sorted_by else {}))
-    writer.parquet(path, partitionBy=list(folders_by) or None)
+    writer.save(path, file_format, partitionBy=list(folders_by) or None, ignoreNullFields=False)
     return observation.get
 
 

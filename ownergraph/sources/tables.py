@@ -1,4 +1,4 @@
-"""Parquet output tables whose changes appear whole or not at all.
+"""Output tables whose changes appear whole or not at all.
 
 Spark writes the rows of each change to a new folder under ``data/``. The change takes effect when
 a numbered file under ``versions/`` names that folder, so a job that stops half way leaves the
@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,13 +39,17 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of. ``paths`` are relative to its ``data`` folder."""
+    """What a table consists of. ``paths`` are relative to its ``data`` folder.
+
+    A version that ``awaits`` a file, named relative to the table's parent, has no effect without it.
+    """
 
     number: int = 0
     schema: dict[str, Any] | None = None
     paths: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
     properties: dict[str, Any] = field(default_factory=dict)
+    awaits: str | None = None
 
 
 @dataclass(frozen=True)
@@ -71,27 +75,30 @@ class Table:
         folder: str,
         sorted_by: Sequence[str] = (),
         part: Column | None = None,
+        file_format: str = "parquet",
     ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._sorted_by, self._part = sorted_by, part
+        self._sorted_by, self._part, self._format = sorted_by, part, file_format
         self._seen: Version | None = None
 
     def version(self, number: int | None = None) -> Version:
         """The given version or the current one, which is 0 before the first change."""
-        if number is not None:
-            return Version(**json.loads(files.read_text(self.spark, self._version_path(number))))
-        if self._seen is None:
+        if number is None and self._seen is None:
             names = files.list_names(self.spark, f"{self.folder}/versions")
             numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            self._seen = self.version(max(numbers)) if numbers else Version()
-        while files.exists(self.spark, self._version_path(self._seen.number + 1)):
-            self._seen = self.version(self._seen.number + 1)
-        return self._seen
+            self._seen = self._written(max(numbers)) if numbers else Version()
+        while number is None and files.exists(self.spark, self._version_path(self._seen.number + 1)):
+            self._seen = self._written(self._seen.number + 1)
+        version = self._seen if number is None else self._written(number)
+        if version.awaits and not files.exists(self.spark, f"{self._parent}/{version.awaits}"):
+            earlier = self.version(version.number - 1) if version.number > 1 else Version()
+            return replace(earlier, number=version.number)
+        return version
 
     def exists(self) -> bool:
         """Whether any change has taken effect."""
-        return self.version().number > 0
+        return self.version().schema is not None
 
     def has_applied(self, batch: Batch | None) -> bool:
         """Whether the change with this name is already in the table."""
@@ -107,10 +114,10 @@ class Table:
         name = uuid.uuid4().hex
         path = f"{self.folder}/data/{name}"
         if self._part is None:
-            count = write_observed(rows, path, self._sorted_by)["count"]
+            count = write_observed(rows, path, self._sorted_by, [], self._format)["count"]
             return Staged([name], path, rows.schema, count)
         parted = rows.withColumn(_PART, self._part)
-        count = write_observed(parted, path, self._sorted_by, [_PART])["count"]
+        count = write_observed(parted, path, self._sorted_by, [_PART], self._format)["count"]
         parts = [part for part in files.list_names(self.spark, path) if part.startswith(_PART)]
         return Staged([f"{name}/{part}" for part in parts], path, rows.schema, count)
 
@@ -122,6 +129,14 @@ class Table:
         """Make staged rows the whole content of the table."""
         self._commit(self.version(), [], staged, None, properties)
 
+    @staticmethod
+    def publish_together(*changes: tuple[Table, Staged, dict[str, Any]]) -> None:
+        """Publish staged rows, with properties, in tables of one parent folder: in all or in none."""
+        first, marker = changes[0][0], f"commits/{uuid.uuid4().hex}"
+        for table, staged, properties in changes:
+            table._commit(table.version(), [], staged, None, properties, awaits=marker)
+        files.create_text(first.spark, f"{first._parent}/{marker}", "")
+
     def replace(self, rows: DataFrame, **properties: Any) -> None:
         """Make ``rows`` the whole content of the table."""
         self.publish(self.stage(rows), **properties)
@@ -170,7 +185,7 @@ class Table:
         self._commit(base, kept, self.stage(rows), None, properties)
 
     def locations(self) -> list[str]:
-        """The Parquet folders of the current version, for any other reader."""
+        """The data folders of the current version, for any other reader."""
         return [f"{self.folder}/data/{path}" for path in self.version().paths]
 
     def unused_folders(self) -> list[str]:
@@ -179,6 +194,13 @@ class Table:
         names = files.list_names(self.spark, f"{self.folder}/data")
         return [f"{self.folder}/data/{name}" for name in names if name not in used]
 
+    @property
+    def _parent(self) -> str:
+        return self.folder.rpartition("/")[0]
+
+    def _written(self, number: int) -> Version:
+        return Version(**json.loads(files.read_text(self.spark, self._version_path(number))))
+
     def _version_path(self, number: int) -> str:
         return f"{self.folder}/versions/{number:010d}.json"
 
@@ -186,7 +208,7 @@ class Table:
         if version.schema is None:
             raise FileNotFoundError(f"no table has been written to {self.folder}")
         reader = self.spark.read.schema(StructType.fromJson(version.schema))
-        return reader.parquet(*[f"{self.folder}/data/{path}" for path in paths])
+        return reader.load([f"{self.folder}/data/{path}" for path in paths], self._format)
 
     def _commit(
         self,
@@ -195,6 +217,7 @@ class Table:
         staged: Staged,
         batch: Batch | None,
         properties: dict[str, Any],
+        awaits: str | None = None,
     ) -> None:
         if kept and _column_types(StructType.fromJson(base.schema)) != _column_types(staged.schema):
             raise ValueError(f"the new rows do not have the columns of {self.folder}")
@@ -204,6 +227,7 @@ class Table:
             paths=[*kept, *staged.paths],
             batches={**base.batches, **dict([batch] if batch else [])},
             properties={**base.properties, **properties},
+            awaits=awaits,
         )
         text = json.dumps(asdict(version))
         files.create_text(self.spark, self._version_path(version.number), text)

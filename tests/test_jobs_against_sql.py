@@ -13,6 +13,21 @@ def test_job_matches_its_sql(job, result):
     assert_same_table(result, run_sql(sample_dir(), load_sql(job)))
 
 
+@pytest.mark.parametrize("tables", ["messy"])
+@pytest.mark.parametrize(
+    "job",
+    [
+        "blocking_aliases",
+        "control_changes",
+        "over_long_edges",
+        "ownership_chain_evidence",
+        "publish_company_profiles",
+    ],
+)
+def test_job_matches_its_sql_on_messy_tables(job, result, input_dirs):
+    assert_same_table(result, run_sql(input_dirs["messy"], load_sql(job)))
+
+
 @pytest.mark.parametrize("job", ["build_addresses", "build_addresses_corrected"])
 def test_address_table_has_the_stated_rows_numbered_from_one(job, result):
     sql = load_sql("address_table_content", corrected=job.endswith("corrected"))

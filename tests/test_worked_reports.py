@@ -1,19 +1,26 @@
-"""Each geography and quality report on a few made-up rows, with its result worked out by hand."""
+"""Each report on a few made-up rows, with its result worked out by hand."""
 
+import json
 from collections import Counter
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 
 from ownergraph.analytics import geography
-from ownergraph.analytics.ownership import find_joint_majorities, summarise_groups
+from ownergraph.analytics.ownership import (
+    find_control_changes,
+    find_joint_majorities,
+    summarise_groups,
+    trace_chains,
+)
 from ownergraph.jobs import JOBS
 from ownergraph.quality.holdings import find_impossible_shares
 from ownergraph.quality.relations import compare_relations, list_over_long_texts, summarise_relations
 from ownergraph.quality.skew import find_frequent_words
 from ownergraph.sources.schemas import RELATIONS
 from tests.datasets import BIG_ID, GAZETTEER, WORKED_EXAMPLE
-from tests.support import bag, frame, small_graph, write_inputs
+from tests.support import bag, frame, rows_of, small_graph, write_inputs
 
 HOLDINGS = "company_id decimal(20,0), holder_id decimal(20,0), share_pct double"
 GB, CY = 1, 3
@@ -105,6 +112,42 @@ def test_joint_majorities_pass_on_but_a_half_does_not(spark):
     assert bag(captured) == Counter([(3, 1), (4, 2)])
 
 
+def test_the_evidence_is_the_shortest_chain_through_the_smaller_holder(spark):
+    links = [(1, 10), (1, 9), (10, 2), (9, 30), (2, 99), (30, 99), (30, 1), (1, 1)]
+    chains = trace_chains(frame(spark, HOLDINGS + ", stated_at timestamp", links))
+    of_first = chains.where("company_id = 1").select("owner_id", "hops", "step", "held_id", "holder_id")
+    assert sorted(rows_of(of_first)) == [(99, 3, 1, 1, 9), (99, 3, 2, 9, 30), (99, 3, 3, 30, 99)]
+
+
+def test_a_takeover_higher_up_and_a_loop_change_the_head(spark):
+    def month(number):
+        return datetime(2023, number, 1)
+
+    periods = [(1, 2, 60.0, month(1)), (2, 3, 51.0, month(2), month(6)), (2, 4, 90.0, month(3), month(4))]
+    periods += [(3, 1, 70.0, month(5)), (1, 5, 50.0, month(1))]
+    changes = find_control_changes(frame(spark, HOLDINGS + ", valid_from timestamp, valid_to timestamp", periods))
+    heads = [None, 2, 3, 4, 3, None, 2]
+    expected = [(1, month(n), heads[n - 1], heads[n]) for n in range(1, 7)]
+    assert sorted(rows_of(changes.where("company_id = 1"))) == expected
+
+
+def test_a_profile_is_one_json_document(spark, tmp_path):
+    nodes = [(1, "leak_a", 1, "entity", ""), (2, "leak_a", 2, "officer", 'Jo "J"\n𠀀')]
+    folder = write_inputs(tmp_path / "in", **WORKED_EXAMPLE | {"nodes": nodes})
+    JOBS["publish_company_profiles"](spark, folder, str(tmp_path))
+    document = json.loads("".join(part.read_text() for part in tmp_path.rglob("part-*.json")))
+
+    def entry(*values):
+        return dict(zip(("entry_id", "entry_name", "city", "country_code"), values))
+
+    assert document == {
+        **{"node_id": 1, "source": "leak_a", "node_name": "", "intermediary": [], "company": []},
+        "officer": [entry("2", nodes[1][4], None, None)],
+        "address": [entry("101", "1 Eboracum Road, London", "London", "GB")],
+        "jurisdiction": [entry("4", "Niger", None, "NE"), entry("5", "Nigeria", None, "NG")],
+    }
+
+
 def test_a_blocked_record_is_recoverable_only_if_no_pass_places_it_now(run):
     addresses = [
         (1, "Ghost Lane London", "GBR"),  # Blocked in the first pass; London would place it.
