@@ -1,8 +1,9 @@
 """The log-frequency Bloom filter (Talbot and Osborne, 2007).
 
 A count is quantised to a level, ``1 + floor(log2(count))``, and its key is entered once for each
-level up to that. Reading it back probes level after level until one is missing. Keys are not stored,
-a level is never read too low, and each level too high is as unlikely as one more false positive.
+level up to that. Reading it back probes level after level until one is missing. Keys are not
+stored, a level is never read too low, and each level too high is as unlikely as one more false
+positive.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ class LogFrequencyFilter:
 
     @classmethod
     def of(cls, keys: np.ndarray, counts: np.ndarray, bits_per_entry: int) -> LogFrequencyFilter:
-        """A filter sized for these distinct 64-bit keys, so that its error is the same at any size."""
+        """A filter sized for these distinct keys, so that its error is the same at any size."""
         levels = np.frexp(counts)[1]
         built = cls(np.zeros(int(levels.sum()) * bits_per_entry // 64 + 1, np.uint64))
         entries = np.repeat(keys, levels) + _LEVEL_SALTS[ranges(0, levels)]

@@ -30,8 +30,8 @@ from ownergraph.sources.scratch import Saved, materialize, save
 # A pair at the threshold agrees on fewer tokens than this many standard deviations below the mean
 # about once in a million times.
 _DEVIATIONS = 5
-# A crowd outside a pivot's reach shrinks to about a third or less at each level, so this many levels
-# break up a billion sets. Trees still grow deeper if they must.
+# A crowd outside a pivot's reach shrinks to about a third or less at each level, so this many
+# levels break up a billion sets. Trees still grow deeper if they must.
 _PLANNED_DEPTH = 16
 _MOST_TREES = 100
 _NODE_BYTES = 64
@@ -126,11 +126,17 @@ def _shared_nodes(members: DataFrame, sets: DataFrame, is_crowded: Column) -> Sa
 def _split_off_dense(crowded: DataFrame, shape: PathTrees) -> tuple[DataFrame, DataFrame]:
     """A block around a pivot of each node, and the members that branch on.
 
-    The core is whatever lies within reach of the pivot. Distances between signatures obey the
-    triangle inequality, so its partners all lie within one more reach of its outermost member.
+    The pivot is the member whose nodes are the most crowded. That is the original of a group of
+    near copies, so all its nodes agree on one block and its anchor links with most of them. The
+    core is whatever lies within reach of the pivot. Distances between signatures obey the triangle
+    inequality, so its partners all lie within one more reach of its outermost member.
     """
-    pivots = crowded.groupBy("node").agg(
-        F.min("id").alias("anchor"), F.min_by("signature", "id").alias("pivot")
+    crowding = crowded.groupBy("id").agg(F.sum("size").alias("crowding"))
+    pivot = F.max(F.struct("crowding", "id", "signature"))
+    pivots = (
+        skew_join(crowded, crowding, "id")
+        .groupBy("node")
+        .agg(pivot["id"].alias("anchor"), pivot["signature"].alias("pivot"))
     )
     places = F.sequence(F.lit(0), F.lit(shape.tokens - 1))
     distance = F.size(F.filter(places, lambda n: _token("signature", n) != _token("pivot", n)))

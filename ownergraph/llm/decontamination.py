@@ -41,9 +41,10 @@ class Decontaminator:
     """A document holds an item if one stretch of it has ``min_similarity`` of the item's shingles.
 
     A shingle weighs as much as its words are long, so runs of function words count for little. The
-    stretch is as long as the item, plus a quarter on each side for inserted words. Case, punctuation
-    and compatibility forms are ignored. A whole copy is always found; an edited one is found if one
-    of its windows stays within ``radius`` bits. An item shorter than one shingle matches nothing.
+    stretch is as long as the item, plus a quarter on each side for inserted words. Case,
+    punctuation and compatibility forms are ignored. A whole copy is always found; an edited one is
+    found if one of its windows stays within ``radius`` bits. An item shorter than one shingle
+    matches nothing.
 
     The benchmark is broadcast in blocks with indexes of at most ``index_bytes`` (or of one text),
     and the corpus is scanned once for each block. Texts are never shuffled for the search.
@@ -61,7 +62,7 @@ class Decontaminator:
     text: str = "text"
 
     def report(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """For each row its id, ``contaminated``, the ``item_ids`` it holds and the top ``similarity``.
+        """For each row its id, ``contaminated``, its ``item_ids`` and their top ``similarity``.
 
         ``benchmark`` has ``item_id`` and ``text``. A clean row has no items and no similarity.
         """
@@ -100,7 +101,8 @@ class Decontaminator:
         if excess > 1 and measured.metrics["varied"]:
             parts = min(math.ceil(1.25 * excess), measured.count)
             for part in range(parts):
-                yield from self._blocks(measured.rows.where(F.pmod(text_hash, parts) == part), depth + 1)
+                block = measured.rows.where(F.pmod(text_hash, parts) == part)
+                yield from self._blocks(block, depth + 1)
         elif measured.count or not depth:
             yield measured.rows
 
@@ -206,6 +208,6 @@ def _spans(shortest: int, longest: int) -> list[int]:
 
 
 def _window(span: int) -> tuple[int, int]:
-    """The features in a window of this span, and the words from one window of a text to the next."""
+    """The features in a window of this span, and the step between the windows of a text."""
     words = math.ceil(0.75 * span)
     return words - _FEATURE_WORDS + 1, span - words + 1

@@ -51,6 +51,7 @@ _PERSON = regex.compile(
 )
 _SECRET_NAME = "key|secret|token|password|passwd|pwd"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
+_NORTH_AMERICAN = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}\b"
 # Each kind with its pattern, in which ``\K`` ends the context. Earlier ones win an overlap.
 _PATTERNS = [
     ("email", r"(?<![\w.+-])[\w.+-]++@(?:[\w-]++\.){1,16}\p{L}{2,}+"),
@@ -62,7 +63,7 @@ _PATTERNS = [
     ("ipv6", r"(?<![\w:])[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])"),
     ("card", r"(?<![\w+]|[0-9]\.)(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})\b"),
     ("national_id", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
-    ("phone", r"(?:\+1[ .-]?\K|(?<!\w|\+[0-9]{1,3} ))(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}\b"),
+    ("phone", r"(?:\+1[ .-]?\K|(?<!\w|\+[0-9]{1,3} ))" + _NORTH_AMERICAN),
     ("phone", r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})\K\(?[0-9](?:\)?[ .-]?\(?[0-9]){6,12}\b"),
 ]
 _COMPILED = [(kind, regex.compile(pattern)) for kind, pattern in _PATTERNS]
@@ -102,7 +103,8 @@ def luhn_remainder(number: str) -> int:
 
 def iban_remainder(iban: str) -> int:
     """The mod-97 checksum of an account number. Valid ones give 1."""
-    return int("".join(str(int(symbol, 36)) for symbol in iban[4:] + iban[:4] if symbol != " ")) % 97
+    symbols = (iban[4:] + iban[:4]).replace(" ", "")
+    return int("".join(str(int(symbol, 36)) for symbol in symbols)) % 97
 
 
 def _is_plausible(kind: str, match: regex.Match) -> bool:

@@ -1,9 +1,9 @@
 """Confirming candidate blocks on full shingle sets, without listing the pairs of a block.
 
 Sets travel to *tiles* of bounded size. A task compares everything in a tile and returns only enough
-links to connect what is similar. A large block is first cut into slices, each with the anchor, which
-connects a group of near copies in linear work. Then only the members left outside its largest class
-are compared with the rest, so no link that would join two classes is lost.
+links to connect what is similar. A large block is first cut into slices, each with the anchor,
+which connects a group of near copies in linear work. Then only the members left outside its largest
+class are compared with the rest, so no link that would join two classes is lost.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def confirmed_classes(
     sliced = blocks.join(large.rows, "anchor", "left").select(
         "anchor", "id", F.explode(_own_slices()).alias("slice")
     )
-    tiles = sliced.select(F.struct("anchor", "slice").alias("tile"), "id", F.col("id").alias("label"))
+    tiles = sliced.select(F.struct("anchor", "slice"), "id", "id").toDF("tile", "id", "label")
     links = _link_tiles(tiles, sets, min_percent)
     classes = materialize(connected_components(links).drop("size"))
     if not large.count:
@@ -137,4 +137,5 @@ def _link_tiles(tiles: DataFrame, sets: DataFrame, min_percent: int) -> DataFram
 
     filled = skew_join(tiles, sets.select("id", "shingles"), "id")
     members = F.collect_list(F.struct("label", "shingles")).alias("members")
-    return map_batches(filled.groupBy("tile").agg(members).drop("tile"), link, "src binary, dst binary")
+    grouped = filled.groupBy("tile").agg(members).drop("tile")
+    return map_batches(grouped, link, "src binary, dst binary")

@@ -28,7 +28,7 @@ UNDETERMINED = "und"
 _ORDERS = 4
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _CHUNK_BYTES = 4 << 20
-_RESULT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
+_SPANS = "array<struct<start: long, end: long, lang: string>>"
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,8 @@ class LanguageIdentifier:
 
         Tasks count into ``2 ** hash_bits`` buckets, so the model's size depends only on the number
         of languages, which is checked. ``smoothing`` is the share of the mean in each language's
-        n-gram frequencies. A language is written in the scripts of ``min_script_share`` of its words.
+        n-gram frequencies. A language is written in the scripts of ``min_script_share`` of its
+        words.
         """
         labelled = docs.select(F.col(text).alias("text"), F.col(label).cast("string").alias("lang"))
         totals = save(_count_features(labelled.dropna(), hash_bits))
@@ -85,8 +86,8 @@ class LanguageIdentifier:
         """Add the labelled ``spans`` of each whole text, ``lang_pred`` and ``score``.
 
         Spans are in code points, with the end excluded. The prediction is the language of the most
-        letters, and a tie goes to the first in the alphabet. The score, from 0 to 1, is the share of
-        those letters, each weighed by the probability of its span's label.
+        letters, and a tie goes to the first in the alphabet. The score, from 0 to 1, is the share
+        of those letters, each weighed by the probability of its span's label.
 
         A text that is null or has no letter gives ``und``, score 0 and no spans, as do all texts if
         nothing was learnt. Each row gives one row, so repeated rows stay and an empty table stays
@@ -94,7 +95,10 @@ class LanguageIdentifier:
         """
         shared = docs.sparkSession.sparkContext.broadcast(self)
         budget = _CHUNK_BYTES // max(len(self.languages) // 2, 1)
-        return add_columns(docs, text, lambda t: shared.value._label(t, switch_penalty), _RESULT, budget)
+        schema = f"lang_pred string, score double, spans {_SPANS}"
+        return add_columns(
+            docs, text, lambda texts: shared.value._label(texts, switch_penalty), schema, budget
+        )
 
     def _label(self, texts: pa.Array, penalty: float) -> Columns:
         if not self.languages:
@@ -156,7 +160,7 @@ class _Spelling:
         self._points = np.where(self.is_letter, points, ord(" "))
 
     def ngrams(self, hash_bits: int) -> Iterator[np.ndarray]:
-        """For each order, the bucket of the n-gram from each place; 0 if none fits or has a letter."""
+        """For each order, the bucket of the n-gram from each place; 0 if none has a letter."""
         continues = np.ones(len(self._points), bool)
         continues[self.bounds[:-1]] = False
         hashes, fits, has_letter = np.ones_like(self._points), True, False
@@ -168,15 +172,17 @@ class _Spelling:
 
 
 def _count_features(labelled: DataFrame, hash_bits: int) -> DataFrame:
-    """The ``count`` of each ``feature`` in each ``lang``: the n-gram buckets, and then the scripts."""
+    """The ``count`` of each ``feature`` in each ``lang``: n-gram buckets, and then scripts."""
     buckets = 1 << hash_bits
 
     def count(batches: Batches) -> Iterator[Columns]:
         counts = defaultdict(lambda: np.zeros(buckets + SCRIPTS))
         for chunk in chunks(batches, "text", 2 * _CHUNK_BYTES):
             for language in chunk["lang"].unique():
-                codes, words = Words.of(chunk["text"].filter(pc.equal(chunk["lang"], language))).distinct()
-                spelling, repeats, own = _Spelling(words), np.bincount(codes), counts[language.as_py()]
+                texts = chunk["text"].filter(pc.equal(chunk["lang"], language))
+                codes, words = Words.of(texts).distinct()
+                spelling, repeats = _Spelling(words), np.bincount(codes)
+                own = counts[language.as_py()]
                 at_character = np.repeat(repeats.astype(float), np.diff(spelling.bounds))
                 for grams in spelling.ngrams(hash_bits):
                     own[:buckets] += np.bincount(grams, at_character, buckets)

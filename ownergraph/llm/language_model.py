@@ -1,27 +1,22 @@
 """An n-gram language model whose counts are read from log-frequency Bloom filters.
 
-A token's probability starts as its add-one frequency. Each longer context then mixes in the share of
-its occurrences that the token follows, and is trusted the more the more often it was seen.
+A token's probability starts as its add-one frequency. Each longer context then mixes in the share
+of its occurrences that the token follows, and is trusted the more the more often it was seen.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ownergraph.llm import ngram_store
 from ownergraph.llm.arrays import reduce_lists
 from ownergraph.llm.bloom import EXPECTED_COUNT
-from ownergraph.llm.ngram_store import Ngrams
+from ownergraph.llm.ngram_store import NgramStore
+from ownergraph.llm.ngrams import Ngrams
 from ownergraph.llm.tasks import Columns
-from ownergraph.sources.scratch import materialize
 
-BROADCAST_BYTES = 256 << 20
 _SCORES = (
     "n_tokens long, n_known long, train_tokens long, base_score double, score double, "
     "perplexity double"
@@ -35,77 +30,41 @@ class Smoothing:
     max_weight: float = 0.5
     prior_count: float = 100
 
-
-class LanguageModel:
-    """A model over a ``table`` of shards, which can be written as Parquet and read back.
-
-    It is broadcast if it has at most ``broadcast_bytes``, and is otherwise asked through a shuffle.
-    """
-
-    def __init__(self, table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
-        self.table = table
-        sums = [F.sum(name) for name in ("n_tokens", "n_distinct", "bytes")]
-        tokens, distinct, size, shards, order = table.agg(*sums, F.max("shards"), F.max("order")).first()
-        self.train_tokens, self.vocabulary_size = tokens or 0, distinct or 0
-        self._layout = shards or 1, order or 1
-        self._fits = (size or 0) <= broadcast_bytes
-
-    @classmethod
-    def fit(
-        cls,
-        docs: DataFrame,
-        order: int = 2,
-        bits_per_entry: int = 12,
-        text_bytes_per_shard: int = 8 << 20,
-        text: str = "text",
-    ) -> LanguageModel:
-        """Count every n-gram of every row, up to ``order``. Repeated rows count again.
-
-        Twelve bits for each entry give about one false positive in a hundred probes.
-        """
-        texts = docs.select(F.col(text).alias("text"))
-        return cls(materialize(ngram_store.build_shards(texts, order, bits_per_entry, text_bytes_per_shard)))
-
-    def score(self, docs: DataFrame, smoothing: Smoothing = Smoothing(), text: str = "text") -> DataFrame:
-        """Add ``score``, the log10 probability of each whole text, and its ``perplexity``.
-
-        Tokens are the words between ASCII white space, with A to Z in lower case, and one end; a null
-        or empty text has only the end. ``n_known`` counts those seen in training, and ``base_score``
-        is the log10 probability under exact add-one token counts. A model of an empty table knows
-        nothing and scores every text 0. Each row gives one row, so repeated rows stay and an empty
-        table stays empty. Columns with the new names are replaced; all others pass through.
-        """
-        scorer = _Scorer(self.train_tokens, self.vocabulary_size, smoothing)
-        if self._fits:
-            return ngram_store.score_in_place(docs, text, self._shared, *self._layout, scorer, _SCORES)
-        return ngram_store.score_by_shuffle(docs, text, self.table, *self._layout, scorer, _SCORES)
-
-    @cached_property
-    def _shared(self) -> dict[int, Broadcast]:
-        return ngram_store.broadcast_shards(self.table)
-
-
-@dataclass(frozen=True)
-class _Scorer:
-    train_tokens: int
-    vocabulary_size: int
-    smoothing: Smoothing
-
-    def __call__(self, ngrams: Ngrams, answers: list[np.ndarray]) -> Columns:
-        total = self.train_tokens + self.vocabulary_size + 1
-        exact, levels = answers[0]["count"], answers[0]["level"]
-        chances = np.minimum((EXPECTED_COUNT + 1) / total, 1).take(levels)
-        trust = self.smoothing.max_weight / (EXPECTED_COUNT + self.smoothing.prior_count)
-        for answer, valid in zip(answers[1:], ngrams.valid()[1:]):
-            context = np.roll(levels, 1) * valid
+    def probabilities(self, ngrams: Ngrams, levels: list[np.ndarray], total: int) -> np.ndarray:
+        """Each token's probability, from the ``levels`` of the n-grams that it ends."""
+        shorter = levels[0]
+        result = np.minimum((EXPECTED_COUNT + 1) / total, 1).take(shorter)
+        weight_per_count = self.max_weight / (EXPECTED_COUNT + self.prior_count)
+        for probed, valid in zip(levels[1:], ngrams.valid()[1:]):
+            context = np.roll(shorter, 1) * valid
             # No n-gram is more frequent than its parts, which corrects many false positives.
-            levels = np.minimum(answer["level"], np.minimum(levels, context))
-            chances *= (1 - trust * EXPECTED_COUNT).take(context)
-            chances += trust.take(context) * EXPECTED_COUNT.take(levels)
+            shorter = np.minimum(probed, np.minimum(shorter, context))
+            result *= (1 - weight_per_count * EXPECTED_COUNT).take(context)
+            result += weight_per_count.take(context) * EXPECTED_COUNT.take(shorter)
+        return result
+
+
+def score_texts(
+    docs: DataFrame, store: NgramStore, smoothing: Smoothing = Smoothing(), text: str = "text"
+) -> DataFrame:
+    """Add ``score``, the log10 probability of each whole text, and its ``perplexity``.
+
+    Tokens are the words between ASCII white space, with A to Z in lower case, and one end; a null
+    or empty text has only the end. ``n_known`` counts those seen in training, and ``base_score`` is
+    the log10 probability under exact add-one token counts. A store of an empty table knows nothing
+    and scores every text 0. Each row gives one row, so repeated rows stay and an empty table stays
+    empty. Columns with the new names are replaced; all others pass through.
+    """
+    train_tokens, total = store.n_tokens, store.n_tokens + store.n_distinct + 1
 
-        sizes = np.diff(ngrams.bounds)
-        known, base, score = (
+    def score(ngrams: Ngrams, answers: list[np.ndarray]) -> Columns:
+        exact, sizes = answers[0]["count"], np.diff(ngrams.bounds)
+        chances = smoothing.probabilities(ngrams, [answer["level"] for answer in answers], total)
+        known, base, scores = (
             reduce_lists(np.add, values, ngrams.bounds)
             for values in (exact > 0, np.log10((exact + 1) / total), np.log10(chances))
         )
-        return sizes, known, np.full(len(sizes), self.train_tokens), base, score, 10 ** (-score / sizes)
+        perplexities = 10 ** (-scores / sizes)
+        return sizes, known, np.full(len(sizes), train_tokens), base, scores, perplexities
+
+    return store.score(docs, text, score, _SCORES)

@@ -68,7 +68,7 @@ class NearDuplicates:
         return survivors.union(winners.dropDuplicates([self.id_column, self.text]))
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
-        """Each ``row`` key with its ``n_shingles`` and the key of the ``first`` row of its group."""
+        """Each ``row`` key with its ``n_shingles`` and the ``first`` row key of its group."""
         spark = docs.sparkSession
         key = row_key(self.id_column, self.text)
         texts = docs.select(key.alias("row"), F.col(self.text).alias("text"))
@@ -83,7 +83,8 @@ class NearDuplicates:
             )
             blocks = materialize_and_clean(spark, lambda: candidate_blocks(sets, self.trees))
             wanted = sets.join(blocks.select("id").distinct(), "id", "left_semi")
-            candidates = pick_rows(texts, F.col("row"), save(wanted.select("first.row")), "left_semi")
+            keys = save(wanted.select("first.row"))
+            candidates = pick_rows(texts, F.col("row"), keys, "left_semi")
             full_sets = materialize(self._full_sets(candidates).dropDuplicates(["id"]))
             classes = confirmed_classes(blocks, full_sets, self.trees.min_percent, self.slice_size)
 

@@ -1,36 +1,25 @@
-"""The n-gram counts of a corpus, held in shards of log-frequency Bloom filters.
+"""The n-gram counts of a corpus, as a table of shards of log-frequency Bloom filters.
 
-An n-gram is known by a 64-bit key, whose high bits choose its shard. Beside its filter, a shard has
-the exact counts of its single tokens. The store grows with the corpus and leaves nothing out. While
-its measured size allows, it is broadcast and texts are scored where they lie. Beyond that, each
-chunk of texts sends its distinct keys to the shards, with the same answers.
+The store grows with the corpus and leaves nothing out. While its measured size allows, it is
+broadcast and texts are scored where they lie. Beyond that, each chunk of texts sends its distinct
+keys to the shards, and gets the same answers.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ownergraph.llm.arrays import (
-    GOLDEN,
-    bounds_of,
-    mix,
-    pack,
-    ranges,
-    reduce_lists,
-    run_bounds,
-    unpack,
-)
-from ownergraph.llm.bloom import LogFrequencyFilter
+from ownergraph.llm.arrays import pack, reduce_lists, run_bounds, unpack
+from ownergraph.llm.ngrams import ANSWER, SHARD_COLUMNS, Ngrams, Shard, by_shard
 from ownergraph.llm.tasks import (
     Batches,
     Columns,
@@ -40,210 +29,173 @@ from ownergraph.llm.tasks import (
     free_name,
     map_batches,
 )
-from ownergraph.llm.words import Words
 from ownergraph.operators.joins import skew_join
 from ownergraph.sources.scratch import materialize
 
-# What a shard answers for a key: the level in its filter and, for a single token, the exact count.
-ANSWER = np.dtype([("level", "u1"), ("count", "<i8")])
-_END_OF_TEXT = GOLDEN
+BROADCAST_BYTES = 256 << 20
 _CHUNK_BYTES = 2 << 20
 _KEYS_PER_FLUSH = 4 << 20
 _REQUEST_BYTES_PER_TASK = 16 << 20
+_SHARDS = "filter binary, tokens binary, counts binary, shard long, n_tokens long, n_distinct long"
 
-Scorer = Callable[["Ngrams", list[np.ndarray]], Columns]
-
+# Makes new columns from the n-grams of some texts and, for each order, the answers for their keys.
+Scorer = Callable[[Ngrams, list[np.ndarray]], Columns]
 
-@dataclass(frozen=True)
-class Ngrams:
-    """The tokens of texts: their words with A to Z in lower case, and then one end.
 
-    ``keys[n]`` has the key of the ``n + 1`` tokens that end at each token. The first word follows an
-    end, and a key is valid only where ``places``, the token's place in its text, is ``n - 1`` or more.
-    Keys of single tokens are odd, and all others even.
-    """
+class NgramStore:
+    """A ``table`` with one row for each shard, which can be written as Parquet and read back."""
 
-    keys: list[np.ndarray]
-    places: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array, order: int) -> Ngrams:
-        """All n-grams up to ``order``. A null text is an empty one."""
-        words = Words.of(pc.ascii_lower(texts))
-        tokens = np.insert(words.hashes() | 1, words.bounds[1:], _END_OF_TEXT)
-        keys = [tokens]
-        while len(keys) < order:
-            keys.append(mix(np.roll(keys[-1], 1) * GOLDEN + tokens) << 1)
-        sizes = np.diff(words.bounds) + 1
-        return cls(keys, ranges(0, sizes), bounds_of(sizes))
-
-    def valid(self) -> list[np.ndarray]:
-        """For each order, which keys lie within one text."""
-        return [self.places >= n - 1 for n in range(len(self.keys))]
-
-    def scored(self, answer: Callable[[np.ndarray], np.ndarray], score: Scorer) -> Columns:
-        """Ask for the distinct keys, in ascending order, and score with the answer for each key."""
-        distinct, places = np.unique(np.concatenate(self.keys), return_inverse=True)
-        return score(self, np.split(answer(distinct).take(places), len(self.keys)))
-
-
-@dataclass(frozen=True)
-class Shard:
-    """The filter of one range of keys, and the ascending keys of its tokens with their counts."""
-
-    levels: LogFrequencyFilter
-    tokens: np.ndarray
-    counts: np.ndarray
+    def __init__(self, table: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
+        sums = [F.zeroifnull(F.sum(name)) for name in ("n_tokens", "n_distinct", "bytes")]
+        layout = [F.coalesce(F.max(name), F.lit(1)) for name in ("shards", "order")]
+        figures = table.agg(*sums, *layout).first()
+        self.n_tokens, self.n_distinct, self.size_bytes, self.shards, self.order = figures
+        self.table, self._broadcast_bytes = table, broadcast_bytes
 
     @classmethod
-    def of(cls, row) -> Shard:
-        """The shard in a row of the stored table."""
-        words, tokens, counts = (np.frombuffer(row[c], np.uint64) for c in ("filter", "tokens", "counts"))
-        return cls(LogFrequencyFilter(words), tokens, counts.astype(np.min_scalar_type(counts.max(initial=0))))
-
-    def answer(self, keys: np.ndarray) -> np.ndarray:
-        """The ``ANSWER`` for each key."""
-        answers = np.zeros(len(keys), ANSWER)
-        answers["level"] = self.levels.levels(keys)
-        if len(self.tokens):
-            asking = np.flatnonzero(keys & 1)
-            places = np.searchsorted(self.tokens, keys[asking]).clip(max=len(self.tokens) - 1)
-            answers["count"][asking] = self.counts[places] * (self.tokens[places] == keys[asking])
-        return answers
-
-
-def build_shards(
-    texts: DataFrame, order: int, bits_per_entry: int, text_bytes_per_shard: int
-) -> DataFrame:
-    """One row for each shard of the n-grams of column ``text`` that has any.
-
-    Tasks add up their own n-grams and send one packed row to each shard, so a frequent n-gram costs
-    the shuffle no more than a rare one, and the hash gives all shards about the same load.
-    """
-    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0]
-    shards = math.ceil((size or 1) / text_bytes_per_shard)
-
-    def count_keys(batches: Batches) -> Iterator[Columns]:
-        held: list[np.ndarray] = []
-        for chunk in chunks(batches, "text"):
-            ngrams = Ngrams.of(chunk["text"], order)
-            held += [keys[valid] for keys, valid in zip(ngrams.keys, ngrams.valid())]
-            if sum(map(len, held)) >= _KEYS_PER_FLUSH:
-                yield _flush(held, shards)
-        if held:
-            yield _flush(held, shards)
-
-    def merge(parts: pa.Table) -> pa.Table:
-        keys, counts = unpack(parts["keys"], np.uint64)[0], unpack(parts["counts"], np.uint32)[0]
-        by_key = np.argsort(keys)
-        runs = run_bounds(keys[by_key])
-        keys, counts = keys[by_key[runs[:-1]]], reduce_lists(np.add, counts[by_key].astype(np.int64), runs)
-        single = np.flatnonzero(keys & 1)
-        arrays = LogFrequencyFilter.of(keys, counts, bits_per_entry).words, keys[single], counts[single]
-        row = dict(zip(("filter", "tokens", "counts"), map(np.ndarray.tobytes, arrays)))
-        row |= {"shard": parts["shard"][0].as_py(), "n_tokens": int(counts[single].sum())}
-        return pa.Table.from_pylist([row])
-
-    parts = map_batches(texts, count_keys, "shard long, keys binary, counts binary")
-    schema = "filter binary, tokens binary, counts binary, shard long, n_tokens long"
-    return parts.groupBy("shard").applyInArrow(merge, schema).withColumns(
-        {
-            "n_distinct": (F.length("tokens") / 8).cast("long"),
-            "bytes": sum(F.length(name).cast("long") for name in ("filter", "tokens", "counts")),
+    def count(
+        cls,
+        docs: DataFrame,
+        order: int = 2,
+        bits_per_entry: int = 12,
+        text_bytes_per_shard: int = 8 << 20,
+        text: str = "text",
+    ) -> NgramStore:
+        """Count every n-gram of every row, up to ``order``. Repeated rows count again.
+
+        Tasks add up their own n-grams and send one packed row to each shard, so a frequent n-gram
+        costs the shuffle no more than a rare one. Twelve bits for each entry give about one false
+        positive in a hundred probes.
+        """
+        texts = docs.select(F.col(text).alias("text"))
+        size = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 1)).first()[0]
+        shards = math.ceil((size or 1) / text_bytes_per_shard)
+
+        def merge(parts: pa.Table) -> pa.Table:
+            return _merge_parts(parts, bits_per_entry)
+
+        count_keys = partial(_count_keys, order, shards)
+        parts = map_batches(texts, count_keys, "shard long, keys binary, counts binary")
+        description = {
+            "bytes": sum(F.length(name).cast("long") for name in SHARD_COLUMNS),
             "shards": F.lit(shards),
             "order": F.lit(order),
         }
-    )
-
-
-def broadcast_shards(table: DataFrame) -> dict[int, Broadcast]:
-    """Each shard as a broadcast of its own, so that the driver holds few of them at a time."""
-    context = table.sparkSession.sparkContext
-    return {row["shard"]: context.broadcast(Shard.of(row)) for row in table.toLocalIterator()}
-
-
-def score_in_place(
-    docs: DataFrame, text: str, shared: dict[int, Broadcast], shards: int, order: int, score: Scorer, schema: str
-) -> DataFrame:
-    """Add the columns of ``score`` by probing the broadcast shards."""
-
-    def answer(keys: np.ndarray) -> np.ndarray:
-        answers = np.zeros(len(keys), ANSWER)
-        numbers, bounds = _by_shard(keys, shards)
-        for shard, (start, end) in zip(numbers.tolist(), pairwise(bounds.tolist())):
-            if shard in shared:
-                answers[start:end] = shared[shard].value.answer(keys[start:end])
-        return answers
-
-    return add_columns(docs, text, lambda t: Ngrams.of(t, order).scored(answer, score), schema, _CHUNK_BYTES)
-
-
-def score_by_shuffle(
-    docs: DataFrame, text: str, table: DataFrame, shards: int, order: int, score: Scorer, schema: str
-) -> DataFrame:
-    """Add the columns of ``score`` by sending keys to the shards and answers back to the texts."""
-    chunk, named = free_name(docs, "chunk"), 0
-
-    def name_chunk(texts: pa.Array) -> Columns:
-        nonlocal named
-        named += 1
-        return [np.full(len(texts), TaskContext.get().partitionId() << 32 | named)]
-
-    def ask(rows: pa.Table) -> pa.Table:
-        keys = np.unique(np.concatenate(Ngrams.of(rows["text"].combine_chunks(), order).keys))
-        numbers, bounds = _by_shard(keys, shards)
-        sender = pa.repeat(rows["chunk"][0], len(numbers))
-        return pa.table({"chunk": sender, "shard": numbers, "keys": pack(keys, bounds)})
-
-    def finish(texts: pa.Array, replies: pa.Table) -> Columns:
-        answers = unpack(replies.sort_by("shard")["answers"], ANSWER)[0]
-        return Ngrams.of(texts, order).scored(lambda _: answers, score)
-
-    # Chunks are written down, so that a task that runs again finds the same ones.
-    chunked = materialize(add_columns(docs, text, name_chunk, f"{chunk} long", _CHUNK_BYTES))
-    texts = chunked.select(F.col(chunk).alias("chunk"), F.col(text).alias("text"))
-    requests = texts.groupBy("chunk").applyInArrow(ask, "chunk long, shard long, keys binary")
-    replies = _reply(materialize(requests), table).withColumnRenamed("chunk", chunk)
-    return add_columns_by_group(chunked, text, replies, chunk, finish, schema).drop(chunk)
-
-
-def _reply(requests: DataFrame, table: DataFrame) -> DataFrame:
-    """Answer each request. A shard is copied to as many tasks as the size of its requests needs."""
-
-    def answer(batches: Batches) -> Iterator[Columns]:
-        for row in (row for batch in batches for row in batch.to_struct_array()):
-            senders, keys = row["requests"].values.flatten()
-            keys, bounds = unpack(keys, np.uint64)
+        table = parts.groupBy("shard").applyInArrow(merge, _SHARDS).withColumns(description)
+        return cls(materialize(table))
+
+    def score(self, docs: DataFrame, text: str, scorer: Scorer, schema: str) -> DataFrame:
+        """Add the columns of ``schema``, as ``scorer`` makes them from column ``text``."""
+        if self.size_bytes <= self._broadcast_bytes:
+            return self._score_in_place(docs, text, scorer, schema)
+        return self._score_by_shuffle(docs, text, scorer, schema)
+
+    @cached_property
+    def _broadcasts(self) -> dict[int, Broadcast]:
+        """Each shard as a broadcast of its own, so that few of them are collected at a time."""
+        broadcast = self.table.sparkSession.sparkContext.broadcast
+        rows = self.table.toLocalIterator()
+        return {row["shard"]: broadcast(Shard.from_row(row)) for row in rows}
+
+    def _score_in_place(self, docs: DataFrame, text: str, scorer: Scorer, schema: str) -> DataFrame:
+        broadcasts, shards, order = self._broadcasts, self.shards, self.order
+
+        def compute(texts: pa.Array) -> Columns:
+            ngrams = Ngrams.of(texts, order)
+            keys, places = ngrams.distinct()
             answers = np.zeros(len(keys), ANSWER)
-            if row["filter"].is_valid:
-                answers = Shard.of({c: row[c].as_buffer() for c in ("filter", "tokens", "counts")}).answer(keys)
-            yield senders, pa.repeat(row["shard"], len(senders)), pack(answers, bounds)
-
-    load = F.ceil(F.sum(F.length("keys") + 32) / _REQUEST_BYTES_PER_TASK)
-    copies = requests.groupBy("shard").agg(load.alias("copies"))
-    bundles = (
-        skew_join(requests, copies, "shard")
-        .groupBy("shard", F.pmod(F.xxhash64("chunk"), "copies").alias("copy"))
-        .agg(F.collect_list(F.struct("chunk", "keys")).alias("requests"))
-    )
-    loaded = skew_join(bundles, table.select("shard", "filter", "tokens", "counts"), "shard", "left")
-    return map_batches(loaded, answer, "chunk long, shard long, answers binary")
-
-
-def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shards of ascending keys, and the bounds of each one's keys."""
-    numbers = ((keys >> 32) * shards >> 32).view(np.int64)
-    bounds = run_bounds(numbers)
-    return numbers[bounds[:-1]], bounds
-
-
-def _flush(held: list[np.ndarray], shards: int) -> Columns:
-    """Empty ``held`` into one row of distinct keys and their counts for each shard."""
-    keys = np.concatenate(held)
-    held.clear()
-    keys.sort()
-    runs = run_bounds(keys)
-    keys = keys[runs[:-1]]
-    numbers, bounds = _by_shard(keys, shards)
-    return numbers, pack(keys, bounds), pack(np.diff(runs).astype(np.uint32), bounds)
+            numbers, bounds = by_shard(keys, shards)
+            for shard, (start, end) in zip(numbers.tolist(), pairwise(bounds.tolist())):
+                if shard in broadcasts:
+                    answers[start:end] = broadcasts[shard].value.answer(keys[start:end])
+            return scorer(ngrams, list(map(answers.take, places)))
+
+        return add_columns(docs, text, compute, schema, _CHUNK_BYTES)
+
+    def _score_by_shuffle(
+        self, docs: DataFrame, text: str, scorer: Scorer, schema: str
+    ) -> DataFrame:
+        shards, order = self.shards, self.order
+        chunk, named = free_name(docs, "chunk"), 0
+
+        def name_chunk(texts: pa.Array) -> Columns:
+            nonlocal named
+            named += 1
+            return [np.full(len(texts), TaskContext.get().partitionId() << 32 | named)]
+
+        def ask(rows: pa.Table) -> pa.Table:
+            keys, _ = Ngrams.of(rows["text"].combine_chunks(), order).distinct()
+            numbers, bounds = by_shard(keys, shards)
+            sender = pa.repeat(rows["chunk"][0], len(numbers))
+            return pa.table({"chunk": sender, "shard": numbers, "keys": pack(keys, bounds)})
+
+        def finish(texts: pa.Array, replies: pa.Table) -> Columns:
+            ngrams = Ngrams.of(texts, order)
+            answers, _ = unpack(replies.sort_by("shard")["answers"], ANSWER)
+            return scorer(ngrams, list(map(answers.take, ngrams.distinct()[1])))
+
+        # Chunks are written down, so that a task that runs again finds the same ones.
+        chunked = materialize(add_columns(docs, text, name_chunk, f"{chunk} long", _CHUNK_BYTES))
+        texts = chunked.select(F.col(chunk).alias("chunk"), F.col(text).alias("text"))
+        requests = texts.groupBy("chunk").applyInArrow(ask, "chunk long, shard long, keys binary")
+        replies = self._reply(materialize(requests)).withColumnRenamed("chunk", chunk)
+        return add_columns_by_group(chunked, text, replies, chunk, finish, schema).drop(chunk)
+
+    def _reply(self, requests: DataFrame) -> DataFrame:
+        """Answer each request. A shard is copied to as many tasks as its requests fill."""
+        load = F.ceil(F.sum(F.length("keys") + 32) / _REQUEST_BYTES_PER_TASK)
+        copies = requests.groupBy("shard").agg(load.alias("copies"))
+        bundles = (
+            skew_join(requests, copies, "shard")
+            .groupBy("shard", F.pmod(F.xxhash64("chunk"), "copies").alias("copy"))
+            .agg(F.collect_list(F.struct("chunk", "keys")).alias("requests"))
+        )
+        loaded = skew_join(bundles, self.table.select("shard", *SHARD_COLUMNS), "shard", "left")
+        return map_batches(loaded, _answer_bundles, "chunk long, shard long, answers binary")
+
+
+def _count_keys(order: int, shards: int, batches: Batches) -> Iterator[Columns]:
+    """Rows of distinct keys and their counts, one for each shard whenever enough keys are held."""
+
+    def flush() -> Columns:
+        keys = np.concatenate(held)
+        held.clear()
+        keys.sort()
+        runs = run_bounds(keys)
+        keys, counts = keys[runs[:-1]], np.diff(runs).astype(np.uint32)
+        numbers, bounds = by_shard(keys, shards)
+        return numbers, pack(keys, bounds), pack(counts, bounds)
+
+    held: list[np.ndarray] = []
+    for chunk in chunks(batches, "text"):
+        ngrams = Ngrams.of(chunk["text"], order)
+        held += [keys[valid] for keys, valid in zip(ngrams.keys, ngrams.valid())]
+        if sum(map(len, held)) >= _KEYS_PER_FLUSH:
+            yield flush()
+    if held:
+        yield flush()
+
+
+def _merge_parts(parts: pa.Table, bits_per_entry: int) -> pa.Table:
+    keys, counts = unpack(parts["keys"], np.uint64)[0], unpack(parts["counts"], np.uint32)[0]
+    by_key = np.argsort(keys)
+    runs = run_bounds(keys[by_key])
+    totals = reduce_lists(np.add, counts[by_key].astype(np.int64), runs)
+    shard = Shard.build(keys[by_key[runs[:-1]]], totals, bits_per_entry)
+    figures = {
+        "shard": parts["shard"][0].as_py(),
+        "n_tokens": int(shard.counts.sum()),
+        "n_distinct": len(shard.tokens),
+    }
+    return pa.Table.from_pylist([shard.to_row() | figures])
+
+
+def _answer_bundles(batches: Batches) -> Iterator[Columns]:
+    for row in (row for batch in batches for row in batch.to_struct_array()):
+        senders, packed = row["requests"].values.flatten()
+        keys, bounds = unpack(packed, np.uint64)
+        answers = np.zeros(len(keys), ANSWER)
+        if row["filter"].is_valid:
+            shard = Shard.from_row({name: row[name].as_buffer() for name in SHARD_COLUMNS})
+            answers = shard.answer(keys)
+        yield senders, pa.repeat(row["shard"], len(senders)), pack(answers, bounds)

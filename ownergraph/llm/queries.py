@@ -12,8 +12,9 @@ from ownergraph.llm import bpe, warc
 from ownergraph.llm.corpus import in_fold, read_table
 from ownergraph.llm.decontamination import Decontaminator
 from ownergraph.llm.language_id import LanguageIdentifier
-from ownergraph.llm.language_model import LanguageModel
+from ownergraph.llm.language_model import score_texts
 from ownergraph.llm.near_duplicates import NearDuplicates
+from ownergraph.llm.ngram_store import NgramStore
 from ownergraph.llm.repetition import measure_repetition
 from ownergraph.llm.sharding import assign_shards, number_slots
 from ownergraph.llm.surrogates import replace_personal_data
@@ -93,7 +94,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability, by a model that a seventh of them never saw."""
     docs = _texts(spark, sf_dir).withColumn("held_out", in_fold("doc_id", 2, 7))
-    return LanguageModel.fit(docs.where("not held_out")).score(docs).drop("text")
+    return score_texts(docs, NgramStore.count(docs.where("not held_out"))).drop("text")
 
 
 def surrogate_key(spark: SparkSession) -> bytes:

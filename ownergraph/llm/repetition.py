@@ -1,4 +1,4 @@
-"""Quality rules that reject texts which repeat themselves, measured with a suffix array of words."""
+"""Quality rules that reject texts which repeat themselves, by a suffix array of their words."""
 
 from __future__ import annotations
 

@@ -16,8 +16,8 @@ _COMPARED_AT_ONCE = 1 << 18
 class SlidingSimHash:
     """The 64-bit SimHash of any window of a sequence of feature hashes, in constant time.
 
-    A window's votes are the difference of two running counts. Several counters share a machine word.
-    They overflow into each other as they run, but that cancels out in the difference.
+    A window's votes are the difference of two running counts. Several counters share a machine
+    word. They overflow into each other as they run, but that cancels out in the difference.
     """
 
     def __init__(self, features: np.ndarray, widest: int):
@@ -35,8 +35,9 @@ class SlidingSimHash:
 class HammingIndex:
     """Finds every stored fingerprint within ``radius`` bits (Norouzi, Punjani and Fleet, 2012).
 
-    Two such fingerprints differ by at most ``radius // BLOCKS`` bits in one of their blocks. Each is
-    filed under all values that close to its blocks, so a search looks up one value for each block.
+    Two such fingerprints differ by at most ``radius // BLOCKS`` bits in one of their blocks. Each
+    is filed under all values that close to its blocks, so a search looks up one value for each
+    block.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):

@@ -1,4 +1,4 @@
-"""Suffix arrays and longest common prefixes of integer sequences, in memory linear in their size."""
+"""Suffix arrays and longest common prefixes of integer sequences, in linear memory."""
 
 from __future__ import annotations
 
@@ -46,8 +46,8 @@ def common_prefixes(symbols: np.ndarray, order: np.ndarray) -> np.ndarray:
     matched = 1
     while len(starts):
         steps = matched + np.arange(min(matched, max(_COMPARED_AT_ONCE // len(starts), 1)))
-        own, other = (padded.take(s[:, None] + steps, mode="clip") for s in (starts, before[starts]))
-        differs = own != other
+        own = padded.take(starts[:, None] + steps, mode="clip")
+        differs = own != padded.take(before[starts, None] + steps, mode="clip")
         ended = differs.any(axis=1)
         match_ends[starts[ended]] += matched + differs[ended].argmax(axis=1)
         starts, matched = starts[~ended], matched + len(steps)

@@ -15,6 +15,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import cache
+from ipaddress import IPv4Address
 from itertools import count
 
 import pyarrow as pa
@@ -86,10 +87,8 @@ class Surrogates:
         mentions = {_identity(text[e.start : e.end], e.kind): e for e in found}
         taken, attempts = set(mentions), {}
         for identity, entity in sorted(mentions.items()):
-            value = text[entity.start : entity.end]
-            attempts[identity], chosen = next(
-                (attempt, offer) for attempt, offer in self._offers(value, entity) if offer not in taken
-            )
+            offers = self._offers(text[entity.start : entity.end], entity)
+            attempts[identity], chosen = next(offer for offer in offers if offer[1] not in taken)
             taken.add(chosen)
 
         parts, spans, copied, size = [], [], 0, 0
@@ -114,43 +113,63 @@ class Surrogates:
                 yield (growth, steps), offer
 
     def _surrogate(self, value: str, entity: Entity, growth: int, steps: int) -> str:
-        kind = entity.kind
         first = next(place for place, character in enumerate(value) if character.isalnum())
         value = value[: first + 1] + value[first].lower() * growth + value[first + 1 :]
-        if kind == "given_name" and not growth and (listed := self._listed_name(value, entity, steps)):
-            return listed
-        if kind in ("given_name", "family_name"):
-            kept = next((len(e) for e in _ENDINGS if value[2:].lower().endswith(e)), 0)
-            stem = len(value) - kept
-            return self._respell(value[:stem], "name", steps) + value[stem:]
-        if kind == "email":
-            user, _, host = value.partition("@")
-            domain, dot, suffix = host.rpartition(".")
-            user = self._respell(user, host.lower(), steps)
-            return f"{user}@{self._respell(domain, 'domain', 1)}{dot}{suffix}"
-        if kind == "ipv4":
-            number = int.from_bytes(bytes(map(int, value.split("."))), "big")
-            return ".".join(map(str, self._cycle.step(number, 1 << 32, steps, kind).to_bytes(4, "big")))
-        if kind == "card":
-            stem = value[0] + self._respell(value[1:-1], kind, steps)
-            shortfall = entities.luhn_remainder(value) - entities.luhn_remainder(stem + "0")
-            return f"{stem}{shortfall % 10}"
-        if kind == "iban":
-            account = self._respell(value[4:], kind, steps)
-            return f"{value[:2]}{98 - entities.iban_remainder(value[:2] + '00' + account):02}{account}"
-        if kind == "ipv6" or kind == "secret" and set(value.lower()) <= set(_HEX):
-            return self._respell(value, kind, steps, lambda symbol: _HEX * (symbol in _HEX))
-        return self._respell(value, kind, steps)
-
-    def _listed_name(self, name: str, entity: Entity, steps: int) -> str | None:
+        match entity.kind:
+            case "given_name" if not growth:
+                return self._listed_name(value, entity.gender, steps) or self._name(value, steps)
+            case "given_name" | "family_name":
+                return self._name(value, steps)
+            case "email":
+                return self._email(value, steps)
+            case "ipv4":
+                return self._ipv4(value, steps)
+            case "card":
+                return self._card(value, steps)
+            case "iban":
+                return self._iban(value, steps)
+            case "ipv6" | "secret" if set(value.lower()) <= {*_HEX, ":"}:
+                return self._respell(value, entity.kind, steps, _hex_alphabet)
+        return self._respell(value, entity.kind, steps)
+
+    def _email(self, address: str, steps: int) -> str:
+        """Addresses at one host stay at one host, under the same top-level domain."""
+        user, _, host = address.partition("@")
+        domain, _, suffix = host.rpartition(".")
+        user = self._respell(user, host.lower(), steps)
+        return f"{user}@{self._respell(domain, 'domain', 1)}.{suffix}"
+
+    def _ipv4(self, address: str, steps: int) -> str:
+        number = int.from_bytes(bytes(map(int, address.split("."))), "big")
+        return str(IPv4Address(self._cycle.step(number, 1 << 32, steps, "ipv4")))
+
+    def _card(self, number: str, steps: int) -> str:
+        """The first digit, which names the network, stays. A valid number stays valid."""
+        stem = number[0] + self._respell(number[1:-1], "card", steps)
+        shortfall = entities.luhn_remainder(number) - entities.luhn_remainder(stem + "0")
+        return f"{stem}{shortfall % 10}"
+
+    def _iban(self, iban: str, steps: int) -> str:
+        country, account = iban[:2], self._respell(iban[4:], "iban", steps)
+        check_digits = 98 - entities.iban_remainder(f"{country}00{account}")
+        return f"{country}{check_digits:02}{account}"
+
+    def _name(self, name: str, steps: int) -> str:
+        """An invented name in the same script, with the same ending."""
+        ending = next((ending for ending in _ENDINGS if name[2:].lower().endswith(ending)), "")
+        stem = len(name) - len(ending)
+        return self._respell(name[:stem], "name", steps) + name[stem:]
+
+    def _listed_name(self, name: str, gender: str | None, steps: int) -> str | None:
         """A listed given name of the same script and gender, if the script has a list."""
         script, folded = _script(name[0]), name.casefold()
-        lists = [entities.GIVEN_NAMES.get((script, g), "") for g in ("female", "male") if entity.gender in (g, None)]
-        if not (pool := " ".join(lists).split()):
+        genders = [gender] if gender else ["female", "male"]
+        pool = " ".join(entities.GIVEN_NAMES.get((script, one), "") for one in genders).split()
+        if not pool:
             return None
         places = {listed.casefold(): place for place, listed in enumerate(pool)}
         place = places.get(folded, self._cycle.draw(folded) % len(pool))
-        chosen = pool[self._cycle.step(place, len(pool), steps, f"{script} {entity.gender}")]
+        chosen = pool[self._cycle.step(place, len(pool), steps, f"{script} {gender}")]
         return chosen.upper() if name.isupper() else chosen
 
     def _respell(
@@ -227,6 +246,10 @@ def _script(character: str) -> str:
     return unicodedata.name(character, "").partition(" ")[0]
 
 
+def _hex_alphabet(character: str) -> str:
+    return _HEX if character in _HEX else ""
+
+
 def _alphabet(character: str) -> str:
     """The characters that may replace this one; none for punctuation."""
     return _alphabets_of_block(ord(character) >> 7).get(character, "")

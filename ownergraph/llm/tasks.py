@@ -134,7 +134,7 @@ def _place_of(df: DataFrame, column: str) -> int:
 
 
 def _widen(df: DataFrame, schema: str) -> tuple[DataFrame, list[int], StructType, list[str]]:
-    """``df`` with numbered columns, the places of those that stay, and the result's types and names.
+    """``df`` with numbered columns, the places of those that stay, and the new types and names.
 
     Columns go through Python by number, so that their names may repeat or hold dots.
     """

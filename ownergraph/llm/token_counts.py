@@ -19,7 +19,7 @@ _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens l
 
 
 def count_tokens(docs: DataFrame, vocabulary: bpe.Vocabulary, text: str = "text") -> DataFrame:
-    """Add ``n_tokens`` of each whole text, 0 if it is null or empty, and the ``tokenizer``'s name."""
+    """Add ``n_tokens`` of each whole text, 0 if it is null or empty, and the ``tokenizer``."""
     encoded = bpe.encode(docs, vocabulary, text, packed=True)
     return encoded.drop("token_ids").withColumn("tokenizer", F.lit(vocabulary.name))
 
@@ -42,10 +42,10 @@ def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
 class TokenRollup:
     """Stored totals, which one writer at a time changes by whole batches.
 
-    A null source, language or tokenizer is a group of its own, and a null count is 0. Every row of a
-    batch counts, so repeated rows count twice; it is the batch that is applied once. Batches may come
-    in any order: a delete before its insert shows as a negative total until then. An empty batch
-    changes no total, and other columns are ignored.
+    A null source, language or tokenizer is a group of its own, and a null count is 0. Every row of
+    a batch counts, so repeated rows count twice; it is the batch that is applied once. Batches may
+    come in any order: a delete before its insert shows as a negative total until then. An empty
+    batch changes no total, and other columns are ignored.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -14,9 +14,9 @@ def best_spans(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The bounds and labels of the spans on each sequence's best path.
 
-    ``scores`` has a row for each item and a column for each label, and ``bounds`` cuts the rows into
-    sequences. A path earns its items' scores and pays ``penalty`` for each change of label. Ties go
-    to keeping the label, and then to the lowest label.
+    ``scores`` has a row for each item and a column for each label, and ``bounds`` cuts the rows
+    into sequences. A path earns its items' scores and pays ``penalty`` for each change of label.
+    Ties go to keeping the label, and then to the lowest label.
     """
     behind = _forward(scores, bounds, penalty)
     firsts, ends = bounds[:-1], bounds[1:]

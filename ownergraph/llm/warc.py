@@ -32,7 +32,9 @@ _RECORDS = (
 )
 # The standard's name for a revisit whose payload equals that of another record.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTML_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTML_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _COMPRESSION_LEVEL = 3
 
 
@@ -54,11 +56,11 @@ def write_archives(
     """Write one record for each capture to a new folder of ``.warc.gz`` files.
 
     Of captures with equal payloads of at least ``min_payload_bytes``, the one with the largest
-    ``page_id`` is the response and the others revisit it. Exactly one wins a tie, also among repeated
-    rows, and a null id is the smallest. Smaller payloads, empty and null ones included, are always
-    responses, and large ones are never cut. A null URL is written as ``about:blank``. An empty table
-    gives a folder without records, and other columns are ignored. Every record gets a fresh id, digest
-    and length. An archive holds about ``archive_bytes`` before compression.
+    ``page_id`` is the response and the others revisit it. Exactly one wins a tie, also among
+    repeated rows, and a null id is the smallest. Smaller payloads, empty and null ones included,
+    are always responses, and large ones are never cut. A null URL is written as ``about:blank``. An
+    empty table gives a folder without records, and other columns are ignored. Every record gets a
+    fresh id, digest and length. An archive holds about ``archive_bytes`` before compression.
     """
     spark = captures.sparkSession
     payload = F.coalesce("payload", F.lit(b""))
@@ -74,7 +76,8 @@ def write_archives(
         # The serial numbers tell repeated rows apart, so they must not change if a task is retried.
         staged = save(described, mean_size=F.avg("size"))
         revisits = materialize(_revisits(staged.rows.where(F.col("size") >= min_payload_bytes)))
-        responses = pick_rows(staged.rows, F.col("serial"), save(revisits.select("serial")), "left_anti")
+        revisiting = save(revisits.select("serial"))
+        responses = pick_rows(staged.rows, F.col("serial"), revisiting, "left_anti")
         members = _gzip_members(responses.unionByName(revisits, allowMissingColumns=True))
         per_file = max(int(archive_bytes / ((staged.metrics["mean_size"] or 0) + 512)), 1)
         members.write.option("maxRecordsPerFile", per_file).text(path, lineSep="\0")
@@ -86,9 +89,9 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The response and revisit records of the archives at ``path``, each file read by one task.
 
-    Beside the columns of a capture they have ``record_id``, ``record_type``, ``payload_digest`` (SHA-1
-    in hex) and ``payload_bytes``. Revisits have no payload and no size. A response whose payload
-    differs from its stated digest raises an error.
+    Beside the columns of a capture they have ``record_id``, ``record_type``, ``payload_digest``
+    (SHA-1 in hex) and ``payload_bytes``. Revisits have no payload and no size. A response whose
+    payload differs from its stated digest raises an error.
     """
 
     def parse(batches: Batches) -> Iterator[Columns]:
@@ -104,7 +107,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         if rows:
             yield list(zip(*rows))
 
-    return map_batches(spark.read.format("binaryFile").load(path).select("content"), parse, _RECORDS)
+    archives = spark.read.format("binaryFile").load(path).select("content")
+    return map_batches(archives, parse, _RECORDS)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
@@ -137,20 +141,18 @@ def restore_captures(records: DataFrame) -> DataFrame:
 def _revisits(captures: DataFrame) -> DataFrame:
     """The headers of all captures but the ``original`` of each digest."""
     headers = captures.drop("payload")
-    originals = (
-        headers.groupBy("digest")
-        .agg(F.max(F.struct("page_id", "url", "date", "serial")).alias("original"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    return skew_join(headers, originals.drop("copies"), "digest").where("serial != original.serial")
+    original = F.max(F.struct("page_id", "url", "date", "serial")).alias("original")
+    groups = headers.groupBy("digest").agg(original, F.count("*").alias("copies"))
+    originals = groups.where("copies > 1").drop("copies")
+    return skew_join(headers, originals, "digest").where("serial != original.serial")
 
 
 def _gzip_members(records: DataFrame) -> DataFrame:
     """Each record as a gzip member of its own, less the last byte.
 
     Spark's text writer passes bytes through as they are, but ends each row with a separator. A
-    member ends with the high byte of its size, so the separator zero completes it. After a record of
-    16 MiB or more, where that byte is not zero, comes an empty member.
+    member ends with the high byte of its size, so the separator zero completes it. After a record
+    of 16 MiB or more, where that byte is not zero, comes an empty member.
     """
     run = uuid.uuid4()
 

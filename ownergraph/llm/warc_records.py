@@ -1,4 +1,4 @@
-"""The WARC 1.1 record format (ISO 28500): named fields, an empty line and a block of known length."""
+"""The WARC 1.1 record format (ISO 28500): named fields, an empty line and a block."""
 
 from __future__ import annotations
 

@@ -39,7 +39,7 @@ def edited(words: list[str], edits: int, seed: int) -> list[str]:
 
 
 def documents(spark: SparkSession, texts) -> DataFrame:
-    """A documents table of texts or lists of words, numbered from 0, with nulls in other columns."""
+    """A documents table of texts or lists of words, numbered from 0. Other columns are null."""
     texts = [" ".join(text) if isinstance(text, list) else text for text in texts]
     return frame(spark, DOCUMENTS, list(enumerate(texts))).coalesce(2)
 

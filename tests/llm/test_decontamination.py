@@ -52,11 +52,15 @@ def test_a_whole_copy_is_found_at_every_length_and_place():
 
 def test_edited_and_cut_copies_get_their_exact_similarity():
     items = [prose(seed, 20 + seed % 60) for seed in range(600)]
-    copies = [edited(item, n % 4, n) if n % 4 else item[: -n % 15 - 15] for n, item in enumerate(items)]
+    copies = [
+        edited(item, n % 4, n) if n % 4 else item[: -n % 15 - 15] for n, item in enumerate(items)
+    ]
     texts = [prose(1000 + n, 30) + copy + prose(2000 + n, 30) for n, copy in enumerate(copies)]
     true = {(n, n): s for n, s in enumerate(map(similarity, items, texts)) if s >= 0.75}
 
-    found = ItemIndex(list(map(" ".join, items)), Decontaminator()).matches(list(map(" ".join, texts)))
+    found = ItemIndex(list(map(" ".join, items)), Decontaminator()).matches(
+        list(map(" ".join, texts))
+    )
 
     assert found == pytest.approx({pair: true[pair] for pair in found})
     assert len(found) >= 0.98 * len(true) > 300
@@ -66,9 +70,23 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     # The questions are made up for the test.
     question = "Which straße leads from the old mill to the harbour, and how long is it?"
     unspaced, other = "哪条路从老磨坊通向港口", " ".join(prose(1, 30))
-    items = [(1, question), (1, question), (2, question), (3, unspaced), (None, other), (4, None), (5, "one")]
+    items = [
+        (1, question),
+        (1, question),
+        (2, question),
+        (3, unspaced),
+        (None, other),
+        (4, None),
+        (5, "one"),
+    ]
     shouted = "See: “WHICH STRASSE leads from the old mill\nto the harbour – and how long is it”"
-    texts = [shouted, f"请问{unspaced}呢", prose(2, 200_000) + other.split(), question[:40], *ODD_TEXTS]
+    texts = [
+        shouted,
+        f"请问{unspaced}呢",
+        prose(2, 200_000) + other.split(),
+        question[:40],
+        *ODD_TEXTS,
+    ]
     docs = documents(spark, texts).union(frame(spark, DOCUMENTS, [(None, other), (None, other)]))
     docs = with_clashes(docs, "row", "key", "similarity")
 
@@ -77,7 +95,10 @@ def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
 
     clean = [[]] * (len(texts) - 3)
     assert [row["item_ids"] for row in report] == [[1, 2], [3], [None], *clean, [None], [None]]
-    assert {(row["contaminated"], row["similarity"]) for row in report} == {(True, 1), (False, None)}
+    assert {(row["contaminated"], row["similarity"]) for row in report} == {
+        (True, 1),
+        (False, None),
+    }
     assert kept.columns == docs.columns
     assert [row["doc_id"] for row in records(kept)] == list(range(3, len(texts)))
 

@@ -27,7 +27,9 @@ SENTENCES = {
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(0, text, lang) for lang, text in SENTENCES.items()]
-    return LanguageIdentifier.fit(frame(spark, DOCUMENTS, [*rows, (1, None, "fr"), (2, "text", None)]))
+    return LanguageIdentifier.fit(
+        frame(spark, DOCUMENTS, [*rows, (1, None, "fr"), (2, "text", None)])
+    )
 
 
 def test_paths_are_the_best_of_all():
@@ -82,5 +84,7 @@ def test_held_out_documents_of_the_sample(spark):
     table = pq.read_table(f"{sample_dir()}/documents.parquet").sort_by("doc_id")
     rows = records(document_languages(spark, sample_dir()))
     assert [r["held_out"] for r in rows] == [zlib.crc32(b"%d" % r["doc_id"]) % 3 == 1 for r in rows]
-    right = [r["lang_pred"] == lang for r, lang in zip(rows, table["lang"].to_pylist()) if r["held_out"]]
+    right = [
+        r["lang_pred"] == lang for r, lang in zip(rows, table["lang"].to_pylist()) if r["held_out"]
+    ]
     assert np.mean(right) > 0.95 and all(0 <= row["score"] <= 1 for row in rows)

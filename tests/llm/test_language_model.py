@@ -10,7 +10,8 @@ import pytest
 from ownergraph.llm import ngram_store
 from ownergraph.llm.arrays import random_words
 from ownergraph.llm.bloom import LogFrequencyFilter
-from ownergraph.llm.language_model import LanguageModel, Smoothing
+from ownergraph.llm.language_model import Smoothing, score_texts
+from ownergraph.llm.ngram_store import NgramStore
 from ownergraph.llm.queries import language_model_scores
 from tests.llm.support import ODD_TEXTS, documents, prose, records, with_clashes, words_of
 from tests.support import sample_dir
@@ -21,11 +22,15 @@ END = None
 def ngrams_of(text, order):
     """For each token, the n-grams that end with it, shortest first."""
     tokens = (END, *words_of(text, lower=True), END)
-    return [[tokens[n - k : n + 1] for k in range(min(order, n + 1))] for n in range(1, len(tokens))]
+    return [
+        [tokens[n - k : n + 1] for k in range(min(order, n + 1))] for n in range(1, len(tokens))
+    ]
 
 
 def scored_slowly(training, texts, order):
-    counts = Counter(gram for text in training for grams in ngrams_of(text, order) for gram in grams)
+    counts = Counter(
+        gram for text in training for grams in ngrams_of(text, order) for gram in grams
+    )
     singles = [count for gram, count in counts.items() if len(gram) == 1]
     total, smoothing = sum(singles) + len(singles) + 1, Smoothing()
 
@@ -64,11 +69,11 @@ def test_broadcast_and_shuffled_models_equal_exact_counting(spark, monkeypatch):
     training = [" ".join(prose(seed, 30, vocabulary=12)) for seed in range(40)] + ODD_TEXTS * 2
     texts = [*training, "W1 w2 unseen ONE", " ".join(prose(99, 30_000, vocabulary=14))]
     docs = with_clashes(documents(spark, texts), "score", "chunk", "n_tokens")
-    # So many bits leave no false positive.
-    model = LanguageModel.fit(documents(spark, training), 3, bits_per_entry=20_000, text_bytes_per_shard=900)
+    # So many bits for each entry leave no false positive.
+    store = NgramStore.count(documents(spark, training), 3, 20_000, text_bytes_per_shard=900)
 
-    broadcast = records(model.score(docs))
-    shuffled = records(LanguageModel(model.table, broadcast_bytes=0).score(docs))
+    broadcast = records(score_texts(docs, store))
+    shuffled = records(score_texts(docs, NgramStore(store.table, broadcast_bytes=0)))
 
     assert shuffled == broadcast and broadcast[0]["chunk"] == "mine"
     for row, expected in zip(broadcast, scored_slowly(training, texts, 3), strict=True):
@@ -78,18 +83,19 @@ def test_broadcast_and_shuffled_models_equal_exact_counting(spark, monkeypatch):
 def test_word_order_that_was_learnt_scores_higher(spark):
     rng, phrases = random.Random(2), [prose(seed, 6) for seed in range(30)]
     texts = [sum(rng.choices(phrases, k=20), []) for _ in range(200)]
-    model = LanguageModel.fit(documents(spark, texts[1:]))
-    fluent, jumbled = records(model.score(documents(spark, [texts[0], rng.sample(texts[0], 120)])))
+    store = NgramStore.count(documents(spark, texts[1:]))
+    held_out = documents(spark, [texts[0], rng.sample(texts[0], 120)])
+    fluent, jumbled = records(score_texts(held_out, store))
     assert fluent["base_score"] == pytest.approx(jumbled["base_score"])
     assert fluent["perplexity"] < jumbled["perplexity"] / 10
 
 
 def test_empty_tables(spark):
     nothing = documents(spark, [])
-    model = LanguageModel.fit(nothing)
-    (row,) = records(model.score(documents(spark, ["two words"])))
+    store = NgramStore.count(nothing)
+    (row,) = records(score_texts(documents(spark, ["two words"]), store))
     assert (row["n_tokens"], row["n_known"], row["base_score"], row["score"]) == (3, 0, 0, 0)
-    assert model.score(nothing).count() == 0
+    assert score_texts(nothing, store).count() == 0
 
 
 def test_the_sample_model_learns_from_all_but_the_held_out_documents(spark):

@@ -55,7 +55,9 @@ def test_crowded_nodes_branch_and_large_blocks_are_tiled(spark):
 
 def test_a_tiled_block_loses_no_link_between_its_slices(spark):
     chain = prose(3, 400)
-    texts = [" ".join(chain[start : start + 100]) for start in [*range(0, 100, 10), *range(200, 300, 10)]]
+    texts = [
+        " ".join(chain[start : start + 100]) for start in [*range(0, 100, 10), *range(200, 300, 10)]
+    ]
     shingles = ShingleSets.of(pa.array(texts), 5)
     ids = [bytes([n]) for n in range(len(texts))]
     rows = zip(ids, shingles.sizes.tolist(), pack(shingles.hashes, shingles.bounds).to_pylist())
@@ -73,14 +75,31 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
     long = prose(5, 200_000)
     a, b, c = (" ".join(words) for words in (prose(6, 40), prose(7, 40), long))
     same_start = " ".join(long[:150_000] + prose(8, 50_000))
-    rows = [(None, a), (3, a), (3, a), (4, a + " more"), (4, b), (None, "alone"), (5, None), (5, None)]
+    rows = [
+        (None, a),
+        (3, a),
+        (3, a),
+        (4, a + " more"),
+        (4, b),
+        (None, "alone"),
+        (5, None),
+        (5, None),
+    ]
     rows += [(7, c), (6, "new " + c), (8, same_start)]
     docs = with_clashes(frame(spark, DOCUMENTS, rows), "key", "row", "id", "kept")
 
     kept = NearDuplicates().drop(docs)
 
     assert kept.columns == docs.columns
-    expected = [(3, a), (4, b), (5, None), (5, None), (6, "new " + c), (8, same_start), (None, "alone")]
+    expected = [
+        (3, a),
+        (4, b),
+        (5, None),
+        (5, None),
+        (6, "new " + c),
+        (8, same_start),
+        (None, "alone"),
+    ]
     assert [(row["doc_id"], row["text"]) for row in records(kept)] == expected
 
 

@@ -27,7 +27,15 @@ def test_planted_documents_go_and_clean_ones_stay(spark, run, library_tokenizer)
     clean, long = prose(2, 80), prose(3, 100_000)
     # The address is made up for the test.
     private = prose(4, 30) + ["jq@example.com"]
-    texts = [clean, long, private, clean, edited(clean, 1, 0), prose(5, 10) * 5, prose(6, 50) + ITEM]
+    texts = [
+        clean,
+        long,
+        private,
+        clean,
+        edited(clean, 1, 0),
+        prose(5, 10) * 5,
+        prose(6, 50) + ITEM,
+    ]
     repeats = frame(spark, DOCUMENTS, [(0, " ".join(clean)), (None, " ".join(prose(7, 20)))])
     docs = documents(spark, texts + ODD_TEXTS).union(repeats)
 

@@ -77,7 +77,9 @@ def test_each_limit_rejects_only_beyond_its_value(spark):
     docs = with_clashes(documents(spark, texts), "kept")
     kept = drop_repetitive(docs, RepetitionRules(max_repeat_words=20))
     assert kept.columns == docs.columns
-    assert [(row["doc_id"], row["kept"]) for row in records(kept)] == [(n, "mine") for n in (0, 3, 5)]
+    assert [(row["doc_id"], row["kept"]) for row in records(kept)] == [
+        (n, "mine") for n in (0, 3, 5)
+    ]
 
 
 def test_very_long_texts_are_measured_to_their_end(spark):

@@ -24,7 +24,9 @@ def one_jump_at_a_time(key, shards):
 @pytest.mark.parametrize("shards", [1, 2, 40, 100_000])
 def test_whole_arrays_jump_as_single_keys_do(shards):
     keys = random_words(500)
-    assert jump_hash(keys, shards).tolist() == [one_jump_at_a_time(k, shards) for k in keys.tolist()]
+    assert jump_hash(keys, shards).tolist() == [
+        one_jump_at_a_time(k, shards) for k in keys.tolist()
+    ]
 
 
 def test_shards_are_even_and_only_the_necessary_share_moves():

@@ -35,7 +35,9 @@ def test_totals_follow_inserts_deletes_and_revisions(spark, tmp_path, monkeypatc
         live = live[13:] + added + after
         added, gone, before, after = (frame(spark, COUNTS, r) for r in (added, gone, before, after))
         sent.append(inserts(added).union(deletes(gone)).union(revisions(before, after)))
-        applied = [TokenRollup(spark, tmp_path).commit(c, Batch(f"day {n}")) for n, c in enumerate(sent)]
+        applied = [
+            TokenRollup(spark, tmp_path).commit(c, Batch(f"day {n}")) for n, c in enumerate(sent)
+        ]
         assert applied == [False] * step + [True]
         assert bag(TokenRollup(spark, tmp_path).totals()) == recount(live)
 
