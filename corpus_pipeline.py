@@ -2,8 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder. All
 but the last return the documents' own columns, whatever they are. Null, empty and very short texts
-go in the first stage, and repeated rows in the second. Nulls in other columns stay as they are, texts
-are never cut, and an empty table passes through every stage.
+go in the first stage, and repeated rows in the second. Nulls in other columns stay as they are,
+texts are never cut, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
