@@ -1,7 +1,8 @@
 """Chains of edges that change over time.
 
-A *timeline* has rows of ``src``, ``dst``, ``since`` and ``until`` (excluded), as integers. The rows of
-each ``src`` cover all time once, from ``DAWN`` to ``DUSK``, with a null ``dst`` where it has no edge.
+A *timeline* has rows of ``src``, ``dst``, ``since`` and ``until`` (excluded), as integers. The rows
+of each ``src`` cover all time once, from ``DAWN`` to ``DUSK``, with a null ``dst`` where it has no
+edge.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ DAWN, DUSK = -(2**63), 2**63 - 1
 
 
 def preferred_edges(edges: DataFrame) -> DataFrame:
-    """The timeline of each ``src``'s edge with the lowest ``rank``, then ``dst``, of those in force.
+    """The timeline of each ``src``'s edge in force with the lowest ``rank``, then ``dst``.
 
     The instants at which a vertex's edges change are numbered, and each edge is filed under the few
     nodes of a segment tree that cover its run of instants. An instant asks only the nodes above it,
@@ -42,7 +43,7 @@ def preferred_edges(edges: DataFrame) -> DataFrame:
         .groupBy("level", "node")
         .agg(F.min(F.struct("rank", "dst")).alias("best"))
     )
-    following = instants.select("src", F.col("time").alias("until"), (F.col("place") - 1).alias("place"))
+    following = instants.select("src", "time", F.col("place") - 1).toDF("src", "until", "place")
     pieces = instants.withColumnRenamed("time", "since").join(following, ["place", "src"])
     asking = pieces.withColumn("level", levels).withColumn("node", node(F.col("place")))
     answered = skew_join(asking, filed, ["level", "node"], "left").groupBy("src", "since", "until")
@@ -52,8 +53,8 @@ def preferred_edges(edges: DataFrame) -> DataFrame:
 def follow_through_time(timeline: DataFrame) -> DataFrame:
     """The timeline of the vertex at which each chain of edges ends; null while it runs into a loop.
 
-    As in ``follow_to_end``, each pass doubles the distance covered. A row is cut wherever the timeline
-    of the vertex that it has reached changes.
+    As in ``follow_to_end``, each pass doubles the distance covered. A row is cut wherever the
+    timeline of the vertex that it has reached changes.
     """
     ended = F.col("dst").isNull().alias("ended")
     state = save(timeline.select("src", "dst", "since", "until", ended))

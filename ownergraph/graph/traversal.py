@@ -72,9 +72,9 @@ def breadth_first(
 def unroll_paths(steps: DataFrame) -> DataFrame:
     """All steps of the path from each vertex ``start`` to each of its goals, numbered by ``step``.
 
-    ``steps`` has, for each ``src`` and ``goal``, the next vertex ``dst`` and the ``hops`` to the goal;
-    other columns describe that step. In the result ``hops`` is the whole path's length. Each pass
-    appends the known steps of the vertex reached so far, so a path of n takes log n passes.
+    ``steps`` has, for each ``src`` and ``goal``, the next vertex ``dst`` and the ``hops`` to the
+    goal; other columns describe that step. In the result ``hops`` is the whole path's length. Each
+    pass appends the known steps of the vertex reached so far, so a path of n takes log n passes.
     """
     first = steps.withColumns({"start": F.col("src"), "step": F.lit(1)})
     parts, known = [save(first, longest=F.max("hops"))], 1
@@ -82,7 +82,9 @@ def unroll_paths(steps: DataFrame) -> DataFrame:
         unfinished = parts[-1].rows.where((F.col("step") == known) & (F.col("hops") > known))
         reached = unfinished.select("start", "goal", "hops", F.col("dst").alias("via"))
         onward = read_together(parts).drop("hops").withColumnRenamed("start", "via")
-        later = skew_join(reached, onward, ["via", "goal"]).withColumn("step", F.col("step") + known)
+        later = skew_join(reached, onward, ["via", "goal"]).withColumn(
+            "step", F.col("step") + known
+        )
         parts.append(save(later.select(*first.columns)))
         known *= 2
     return read_together(parts)
@@ -166,13 +168,14 @@ def spread_by_threshold(seeds: DataFrame, edges: DataFrame, threshold: float | C
         by_target = rows_with_keys(edges, fallen, fallen_count).groupBy(F.col("dst").alias("id"))
         gains = by_target.agg(F.sum("weight").alias("gain"), F.max("threshold").alias("threshold"))
         total = (F.max("gain") + F.zeroifnull(F.max("total"))).cast(total_type)
+        step = F.when(total > F.max("threshold"), len(changes))
         totals = (
             skew_join(read_together(changes), gains, "id", "left_semi")
             .unionByName(gains, allowMissingColumns=True)
             .groupBy("id")
-            .agg(total.alias("total"), F.max("threshold").alias("threshold"), F.count("step").alias("fell"))
-            .where("fell = 0")
-            .select("id", "total", F.when(F.col("total") > F.col("threshold"), len(changes)).alias("step"))
+            .agg(total.alias("total"), step.alias("step"), F.count("step").alias("fell_before"))
+            .where("fell_before = 0")
+            .drop("fell_before")
         )
         changes.append(save(totals, fallen=F.count("step")))
     return read_together(changes).select("id", "step").dropna()

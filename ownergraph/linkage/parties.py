@@ -82,7 +82,7 @@ def link_parties(graph: Graph, chance_matches: float = 0.01) -> DataFrame:
 
 
 def _weigh_names(nodes: DataFrame) -> DataFrame:
-    """Each node's ``name``, with its ``bearers``, the ``population`` and the chance of its words."""
+    """Each node's ``name``, with its ``bearers``, the ``population`` and its ``word_chance``."""
     typed = spread(nodes).dropna(subset="node_type")
     keyed = with_word_key(typed, "name", folded_words(F.col("node_name")), fewest=1)
     records = save(keyed.select("node_id", "node_type", "name"))

@@ -13,7 +13,7 @@ from ownergraph.sources.scratch import materialize, save
 
 
 class Reconciled(NamedTuple):
-    """Old and new rows with their ids and ``change``, the number not kept, and the next unused id."""
+    """Old and new rows with their ids and ``change``, the number not kept, and the next id."""
 
     rows: DataFrame
     changed: int
@@ -45,17 +45,19 @@ def reconcile(stored: DataFrame, new: DataFrame, id_column: str, next_id: int) -
     content = F.struct(*new.columns).alias("content")
     old = stored.select(id_column, content)
     gain = F.col("new_count") - F.col("old_count")
-    counts = save(bag_difference(old.drop(id_column), new.select(content)), changed=F.sum(F.abs(gain)))
+    differing = bag_difference(old.drop(id_column), new.select(content))
+    counts = save(differing, changed=F.sum(F.abs(gain)))
     judged = materialize(skew_join(old, counts.rows.where(gain < 0), "content", "left"))
 
     # Only where some copies stay and some go must they be put in order.
     thinned = F.col("new_count") > 0
     ordered = number_in_order(judged.where(thinned), ["content", id_column], "place")
     firsts = ordered.groupBy("content").agg(F.min("place").alias("first"))
-    ranked = skew_join(ordered, firsts, "content").withColumn("place", F.col("place") - F.col("first"))
+    place = F.col("place") - F.col("first")
+    ranked = skew_join(ordered, firsts, "content").withColumn("place", place).drop("first")
     rest = judged.where(~thinned.eqNullSafe(True)).withColumn("place", F.lit(0))
     change = F.when(F.col("place") >= F.col("new_count"), "deleted").otherwise("kept")
-    marked = rest.unionByName(ranked.drop("first")).select(id_column, "content.*", change.alias("change"))
+    marked = rest.unionByName(ranked).select(id_column, "content.*", change.alias("change"))
 
     chunks = F.explode(F.sequence(gain, F.lit(1), F.lit(-COPIES_PER_TASK)))
     copies = F.array_repeat("content", F.least("left", F.lit(COPIES_PER_TASK)).cast("int"))

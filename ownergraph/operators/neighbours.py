@@ -1,9 +1,9 @@
 """The exact nearest neighbours of short vectors.
 
 Points are sorted along a Z-order curve, which is cut into cells of equal size however they are
-spread. A search of its own cell gives each point a radius within which its true neighbours must lie.
-The point then descends a tree of the cells' bounding boxes, as in a packed R-tree, and searches every
-other cell that reaches into that radius.
+spread. A search of its own cell gives each point a radius within which its true neighbours must
+lie. The point then descends a tree of the cells' bounding boxes, as in a packed R-tree, and
+searches every other cell that reaches into that radius.
 """
 
 from __future__ import annotations
@@ -33,11 +33,13 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 512) -> DataF
     """The ``k`` nearest points of its own ``block`` for each point, by Euclidean distance.
 
     ``points`` has a unique bigint ``id``, a ``block`` and a ``vector`` of up to about ten doubles.
-    The result has ``id``, ``neighbour`` and ``distance``. Of equally near ones, lower ids come first.
+    The result has ``id``, ``neighbour`` and ``distance``. Of equally near ones, lower ids come
+    first.
     """
     extent = F.max(F.array_max(F.transform("vector", lambda x: F.abs(x))))
     saved = save(points, extent=extent, dimensions=F.max(F.size("vector")))
-    coded = saved.rows.withColumn("code", _curve_code(F.col("vector"), saved.metrics["extent"] or 1))
+    code = _curve_code(F.col("vector"), saved.metrics["extent"] or 1)
+    coded = saved.rows.withColumn("code", code)
     ordered = number_in_order(coded, ["block", "code", "id"], "position")
     cells = ordered.select(*points.columns, F.floor(F.col("position") / cell_size).alias("cell"))
 
@@ -60,7 +62,9 @@ def _descend(probes: DataFrame, cells: DataFrame, dimensions: int, depth: int) -
         )
 
     point, low, high = F.col("vector"), F.col("low"), F.col("high")
-    gaps = [F.greatest(low[n] - point[n], point[n] - high[n], F.lit(0.0)) for n in range(dimensions)]
+    gaps = [
+        F.greatest(low[n] - point[n], point[n] - high[n], F.lit(0.0)) for n in range(dimensions)
+    ]
     in_reach = F.sqrt(sum(gap * gap for gap in gaps)) <= F.col("radius") * (1 + _SLACK)
 
     leaves = materialize(enclose(cells.withColumns({"low": point, "high": point}), F.col("cell")))
@@ -85,7 +89,9 @@ def _search(probes: DataFrame, cells: DataFrame, k: int) -> DataFrame:
     return (
         asking.groupBy(*cell, "copy")
         .cogroup(asked.groupBy(asked.columns[:3]))
-        .applyInArrow(lambda a, b: _nearest(a, b, k), "id bigint, neighbour bigint, distance double")
+        .applyInArrow(
+            lambda a, b: _nearest(a, b, k), "id bigint, neighbour bigint, distance double"
+        )
     )
 
 

@@ -89,7 +89,8 @@ def merge_current_ownership(
     Run again on the same output folder, it merges only the statements that have been added since.
     """
     folder = output_dir or scratch_folder(spark, "holdings")
-    store, statements = HoldingStore(spark, folder), Inputs(spark, input_dir)["ownership_relationships"]
+    store = HoldingStore(spark, folder)
+    statements = Inputs(spark, input_dir)["ownership_relationships"]
     for rows, batch in yearly_deliveries(statements, f"{folder}/deliveries"):
         store.merge(rows, batch)
     return ids_as_text(store.holdings.read())

@@ -1,7 +1,8 @@
 """Bring a stored warehouse up to date with its inputs, without renumbering what has not changed.
 
-A rebuild numbers both tables afresh, which breaks every id that a consumer has kept. A refresh derives
-the same rows, but keeps the ids of the unchanged ones and records what it inserted and deleted.
+A rebuild numbers both tables afresh, which breaks every id that a consumer has kept. A refresh
+derives the same rows, but keeps the ids of the unchanged ones and records what it inserted and
+deleted.
 """
 
 from __future__ import annotations
@@ -46,7 +47,8 @@ def _refresh(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
     linked = edges.link_everything(inputs, _current(addresses), gazetteer)
     linked = materialize(linked.withColumn("too_long", edges.over_long_column()))
     fits = F.col("too_long").isNull()
-    relations = reconcile(stored.relations, linked.where(fits).drop("too_long"), "rel_id", built["next_id"])
+    accepted = linked.where(fits).drop("too_long")
+    relations = reconcile(stored.relations, accepted, "rel_id", built["next_id"])
 
     summary = materialize(
         union_all(
@@ -79,7 +81,9 @@ def _publish(
         return staged(Table(inputs.spark, f"{warehouse.folder}/{name}"), changed)
 
     vertices = edges.leak_vertices(inputs["nodes"], _current(addresses))
-    audit = summary.select("table_name", "source", (F.col("kept") + F.col("inserted")).alias("row_count"))
+    audit = summary.select(
+        "table_name", "source", (F.col("kept") + F.col("inserted")).alias("row_count")
+    )
     Table.publish_together(
         staged(warehouse.addresses, _current(addresses), next_id=addresses.next_id),
         staged(

@@ -118,7 +118,7 @@ class Warehouse:
         if self.addresses.version().properties.get("run") != run:
             with scratch_scope():
                 pending = self.addresses.stage(numbered_addresses(inputs, gazetteer))
-            # Published addresses let a stopped run resume, but a strict run must first see its edges.
+            # Published addresses let a run resume, but a strict run must first see its edges.
             if addresses_only or not strict:
                 self.addresses.publish(pending, run=run, next_id=pending.count + 1)
                 pending = None

@@ -119,13 +119,15 @@ def measure_ambiguity(addresses: DataFrame, aliases: DataFrame) -> DataFrame:
 def find_blocking_aliases(feeds: Sequence[AddressFeed]) -> DataFrame:
     """The aliases that win a pass although their city or country is not listed, and so fail it.
 
-    A record counts among the ``records`` of the first such alias that it meets. It is ``recoverable``
-    if it ends without a city, but the whole cascade places it once all such aliases are removed.
+    A record counts among the ``records`` of the first such alias that it meets. It is
+    ``recoverable`` if it ends without a city, but the whole cascade places it once all such aliases
+    are removed.
     """
     gazetteer = feeds[0].gazetteer
     aliases = gazetteer.aliases
     sound = aliases.join(gazetteer.cities, "city_id", "left_semi")
-    mended = replace(gazetteer, aliases=sound.join(gazetteer.countries, "country_code", "left_semi"))
+    sound = sound.join(gazetteer.countries, "country_code", "left_semi")
+    mended = replace(gazetteer, aliases=sound)
     searches = [partial(_blocked_records, feed, replace(feed, gazetteer=mended)) for feed in feeds]
     return (
         union_all(side_by_side(aliases.sparkSession, *searches))
@@ -135,7 +137,7 @@ def find_blocking_aliases(feeds: Sequence[AddressFeed]) -> DataFrame:
 
 
 def _blocked_records(feed: AddressFeed, mended: AddressFeed) -> DataFrame:
-    """Each record's first faulty winner, and ``recovered`` if only the ``mended`` feed places it."""
+    """Each record's first faulty winner, and ``recovered`` if only ``mended`` places it."""
     gazetteer, alias = feed.gazetteer, ["alt_city_name", "city_id", "country_code"]
     fault = F.when(F.col("listed").isNull(), "unlisted city")
     fault = fault.when(F.col("country_id").isNull(), "unlisted country")
@@ -143,7 +145,7 @@ def _blocked_records(feed: AddressFeed, mended: AddressFeed) -> DataFrame:
     def winners(candidates: DataFrame, match_pass: int) -> DataFrame:
         return materialize(
             best_candidates(candidates)
-            .join(gazetteer.cities.select("city_id", F.lit(True).alias("listed")), "city_id", "left")
+            .join(gazetteer.cities.withColumn("listed", F.lit(True)), "city_id", "left")
             .join(gazetteer.countries, "country_code", "left")
             .select(RECORD_ID, *alias, fault.alias("fault"), F.lit(match_pass).alias("match_pass"))
         )
@@ -151,10 +153,11 @@ def _blocked_records(feed: AddressFeed, mended: AddressFeed) -> DataFrame:
     rows, is_sound = feed.records(), F.col("fault").isNull()
     first = winners(feed.first_pass(rows), 1)
     rows = materialize(feed.carry_over(rows.join(first.where(is_sound), RECORD_ID, "left_anti")))
+    first_met = F.min_by(F.struct(*alias, "fault"), "match_pass")
     blocked = materialize(
         first.unionByName(winners(feed.second_pass(rows), 2))
         .groupBy(RECORD_ID)
-        .agg(F.min_by(F.struct(*alias, "fault"), "match_pass").alias("met"), F.max(is_sound).alias("placed"))
+        .agg(first_met.alias("met"), F.max(is_sound).alias("placed"))
         .select(RECORD_ID, "met.*", "placed")
         .where(~is_sound)
     )

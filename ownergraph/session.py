@@ -38,7 +38,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 
 def share_library(spark: SparkSession) -> None:
-    """Let Python workers on this machine import the library. A cluster gets it by ``--py-files``."""
+    """Let Python workers on this machine import the library. A cluster uses ``--py-files``."""
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
     environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(paths)))

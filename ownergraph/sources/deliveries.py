@@ -44,5 +44,7 @@ def loaded_in(year: int | None) -> Column:
     time = F.col("loaded_at")
     if year is None:
         return time.isNull()
-    start, end = (F.make_timestamp(*map(F.lit, (y, 1, 1, 0, 0, 0, "UTC"))) for y in (year, year + 1))
+    start, end = (
+        F.make_timestamp(*map(F.lit, (y, 1, 1, 0, 0, 0, "UTC"))) for y in (year, year + 1)
+    )
     return (time >= start) & (time < end)

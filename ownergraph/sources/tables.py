@@ -41,7 +41,8 @@ class Batch(NamedTuple):
 class Version:
     """What a table consists of. ``paths`` are relative to its ``data`` folder.
 
-    A version that ``awaits`` a file, named relative to the table's parent, has no effect without it.
+    A version that ``awaits`` a file, named relative to the table's parent, has no effect without
+    it.
     """
 
     number: int = 0
@@ -84,13 +85,7 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The given version or the current one, which is 0 before the first change."""
-        if number is None and self._seen is None:
-            names = files.list_names(self.spark, f"{self.folder}/versions")
-            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-            self._seen = self._written(max(numbers)) if numbers else Version()
-        while number is None and files.exists(self.spark, self._version_path(self._seen.number + 1)):
-            self._seen = self._written(self._seen.number + 1)
-        version = self._seen if number is None else self._written(number)
+        version = self._last_written() if number is None else self._written(number)
         if version.awaits and not files.exists(self.spark, f"{self._parent}/{version.awaits}"):
             earlier = self.version(version.number - 1) if version.number > 1 else Version()
             return replace(earlier, number=version.number)
@@ -131,7 +126,7 @@ class Table:
 
     @staticmethod
     def publish_together(*changes: tuple[Table, Staged, dict[str, Any]]) -> None:
-        """Publish staged rows, with properties, in tables of one parent folder: in all or in none."""
+        """Publish staged rows, with properties, in all or none of some tables of one folder."""
         first, marker = changes[0][0], f"commits/{uuid.uuid4().hex}"
         for table, staged, properties in changes:
             table._commit(table.version(), [], staged, None, properties, awaits=marker)
@@ -198,6 +193,15 @@ class Table:
     def _parent(self) -> str:
         return self.folder.rpartition("/")[0]
 
+    def _last_written(self) -> Version:
+        if self._seen is None:
+            names = files.list_names(self.spark, f"{self.folder}/versions")
+            numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+            self._seen = self._written(max(numbers)) if numbers else Version()
+        while files.exists(self.spark, self._version_path(self._seen.number + 1)):
+            self._seen = self._written(self._seen.number + 1)
+        return self._seen
+
     def _written(self, number: int) -> Version:
         return Version(**json.loads(files.read_text(self.spark, self._version_path(number))))
 

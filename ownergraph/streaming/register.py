@@ -63,8 +63,8 @@ def find_runs(appointments: DataFrame) -> DataFrame:
 class FounderMatcher(StreamJob):
     """Joins the two streams, whichever side of a match arrives first, and appends each once.
 
-    A micro-batch is joined with the stored rows of its own companies. Unlike a join in Spark's state
-    store, that can split a company with very many rows over several tasks.
+    A micro-batch is joined with the stored rows of its own companies. Unlike a join in Spark's
+    state store, that can split a company with very many rows over several tasks.
     """
 
     reads = ("register_organisations", "register_persons")
@@ -133,7 +133,7 @@ class AddressAlerter(StreamJob):
 
 
 class BurstDetector(StreamJob):
-    """Finds anew the runs near the appointments of each micro-batch, since a late row can join two."""
+    """Finds anew the runs near each micro-batch's appointments, since a late row can join two."""
 
     reads = ("register_persons",)
 

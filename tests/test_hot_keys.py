@@ -49,7 +49,9 @@ def test_the_edges_to_a_hot_address_are_built_by_many_tasks(spark, tmp_path):
     session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     relationships = session.range(60_000).select(
         F.abs(F.xxhash64("id")).cast(SOURCE_ID).alias("node_id_start"),
-        F.when(F.col("id") % 3 > 0, 101).otherwise(F.col("id")).cast(SOURCE_ID).alias("node_id_end"),
+        F.when(F.col("id") % 3 > 0, 101).otherwise(F.col("id")).cast(SOURCE_ID).alias(
+            "node_id_end"
+        ),
         F.lit("registered_address").alias("rel_type"),
         F.lit("leak_a").alias("sourceid"),
     )

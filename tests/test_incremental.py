@@ -76,7 +76,8 @@ def test_deliveries_go_by_utc_year_with_undated_rows_last(spark, tmp_path):
 
 
 def test_the_year_of_a_delivery_reaches_the_scan(spark, tmp_path, capsys):
-    Inputs(spark, write_inputs(tmp_path))["ownership_addresses"].where(loaded_in(2023)).explain("formatted")
+    addresses = Inputs(spark, write_inputs(tmp_path))["ownership_addresses"]
+    addresses.where(loaded_in(2023)).explain("formatted")
     assert "GreaterThanOrEqual(loaded_at" in capsys.readouterr().out
 
 
@@ -84,7 +85,11 @@ def test_the_year_of_a_delivery_reaches_the_scan(spark, tmp_path, capsys):
 def test_a_rerun_takes_in_new_rows_of_known_years_and_a_replay_nothing(spark, tmp_path, merge):
     tables, output = messy_tables(5), tmp_path / "out"
     growing = ("ownership_relationships", "ownership_addresses")
-    merge(spark, write_inputs(tmp_path / "in", **tables | {t: tables[t][::2] for t in growing}), str(output))
+    merge(
+        spark,
+        write_inputs(tmp_path / "in", **tables | {t: tables[t][::2] for t in growing}),
+        str(output),
+    )
 
     grown = write_inputs(tmp_path / "in", **tables)
     assert_same_table(merge(spark, grown, str(output)), run_sql(grown, load_sql(merge.__name__)))

@@ -210,7 +210,9 @@ def test_many_records_of_a_rare_name_link_beside_any_crowd(spark, others):
 def test_precision_and_recall_on_a_population_with_namesakes(spark):
     # The people are made up. Their names follow Zipf's law, and one in fifty has a placeholder.
     rng, nodes, lives_at, person_of = random.Random(8), [], [], {}
-    given, family = (rng.choices(range(n), [1 / (k + 5) for k in range(n)], k=4_000) for n in (200, 2_000))
+    given, family = (
+        rng.choices(range(n), [1 / (k + 5) for k in range(n)], k=4_000) for n in (200, 2_000)
+    )
     for person in range(4_000):
         name = f"Given{given[person]} Family{family[person]}x" if person % 50 else "The Bearer"
         home = rng.randrange(1_500) if person % 10 else 0

@@ -62,9 +62,12 @@ def test_tables_published_together_change_all_or_none(spark, tmp_path, monkeypat
 def test_a_refresh_equals_a_rebuild_and_keeps_the_ids_of_unchanged_rows(spark, tmp_path):
     tables = messy_tables(6)
     growing = ("ownership_addresses", "leak_relationships", "register_persons")
-    earlier = Inputs(spark, write_inputs(tmp_path / "a", **tables | {t: tables[t][::3] for t in growing}))
+    earlier = Inputs(
+        spark, write_inputs(tmp_path / "a", **tables | {t: tables[t][::3] for t in growing})
+    )
     later = Inputs(spark, write_inputs(tmp_path / "b", **tables))
-    warehouse, rebuilt = Warehouse(spark, tmp_path / "refreshed"), Warehouse(spark, tmp_path / "rebuilt")
+    warehouse = Warehouse(spark, tmp_path / "refreshed")
+    rebuilt = Warehouse(spark, tmp_path / "rebuilt")
     side_by_side(spark, lambda: warehouse.rebuild(earlier), lambda: rebuilt.rebuild(later))
     before = contents(warehouse)
 

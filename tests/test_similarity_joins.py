@@ -110,7 +110,10 @@ def test_names_too_many_to_broadcast_shuffle_in_proportion_to_the_texts(spark, m
     rng, session = random.Random(5), spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     text = "".join(rng.choices("abcdefghij", k=8_000))
-    names = [(text[n : n + 3 + n % 9], n % 2) for n in range(0, 8_000, 50)] + [("a_c%j", 0), ("", 0)]
+    names = [(text[n : n + 3 + n % 9], n % 2) for n in range(0, 8_000, 50)] + [
+        ("a_c%j", 0),
+        ("", 0),
+    ]
     index = SubstringIndex(frame(session, "name string, area int", names), "name", wildcards=True)
 
     def joined(length):

@@ -85,7 +85,9 @@ def test_a_batch_is_appended_once_and_must_fit(spark, tmp_path):
 
 
 def test_replacing_a_slice_spares_nulls_and_untouched_files(spark, tmp_path):
-    table = Table(spark, tmp_path / "with space", part=F.when(F.col("value") < 4, "low").otherwise("high"))
+    table = Table(
+        spark, tmp_path / "with space", part=F.when(F.col("value") < 4, "low").otherwise("high")
+    )
     table.append(frame(spark, ROWS, [("a", 1), (None, 2), ("b", 3), ("c", 4)]).coalesce(1))
     before = set(table.read().inputFiles())
 

@@ -221,7 +221,8 @@ def test_files_outside_a_slice_are_neither_read_nor_rewritten(
 
     for file, content in zip(outside, contents):
         file.write_bytes(content)
-    assert outside and bag(table.read()) == bag(stored.read().where(~replaced.holds())) != bag(stored.read())
+    remaining = bag(stored.read().where(~replaced.holds()))
+    assert outside and bag(table.read()) == remaining != bag(stored.read())
 
 
 def test_unplaced_register_rows_need_the_home_country(spark, tmp_path):

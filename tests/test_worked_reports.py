@@ -16,7 +16,11 @@ from ownergraph.analytics.ownership import (
 )
 from ownergraph.jobs import JOBS
 from ownergraph.quality.holdings import find_impossible_shares
-from ownergraph.quality.relations import compare_relations, list_over_long_texts, summarise_relations
+from ownergraph.quality.relations import (
+    compare_relations,
+    list_over_long_texts,
+    summarise_relations,
+)
 from ownergraph.quality.skew import find_frequent_words
 from ownergraph.sources.schemas import RELATIONS
 from tests.datasets import BIG_ID, GAZETTEER, WORKED_EXAMPLE
@@ -33,13 +37,21 @@ def graph(spark):
     Only company 1 is British; the others are Cypriot. Officer 5 lives in York and 6 in Limassol.
     """
     nodes = [(n, "a", "entity" if n < 5 else "officer", None) for n in range(1, 7)]
-    seats = [(5, 1, "officer"), (5, 2, "officer"), (5, 2, "officer"), (3, 5, "owner"), (6, 3, "officer")]
+    seats = [
+        (5, 1, "officer"),
+        (5, 2, "officer"),
+        (5, 2, "officer"),
+        (3, 5, "owner"),
+        (6, 3, "officer"),
+    ]
     lives_at = [(1, 1), (2, 1), (3, 1), (3, 3), (5, 2), (6, 3)]
     linked = small_graph(spark, nodes, seats, [], lives_at, [(1, GB), (2, CY), (3, CY), (4, CY)])
     places = [(1, 10, GB, "GB"), (2, 11, GB, "GB"), (3, 30, CY, "CY")]
     return replace(
         linked,
-        addresses=frame(spark, "address_id long, city_id long, country_id long, country_code string", places),
+        addresses=frame(
+            spark, "address_id long, city_id long, country_id long, country_code string", places
+        ),
         countries=frame(spark, "countries", GAZETTEER["countries"]),
     )
 
@@ -47,7 +59,9 @@ def graph(spark):
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a job on the worked example, with some of its tables replaced."""
-    return lambda job, **tables: bag(JOBS[job](spark, write_inputs(tmp_path, **WORKED_EXAMPLE | tables)))
+    return lambda job, **tables: bag(
+        JOBS[job](spark, write_inputs(tmp_path, **WORKED_EXAMPLE | tables))
+    )
 
 
 def test_crowded_addresses(graph):
@@ -66,7 +80,11 @@ def test_offshore_share(graph):
 
 def test_geography_rollup(graph):
     cities = [("city", "GB", 10, 3, 0), ("city", "GB", 11, 0, 1), ("city", "CY", 30, 1, 1)]
-    wider = [("country", "GB", None, 3, 1), ("country", "CY", None, 1, 1), ("all", None, None, 3, 2)]
+    wider = [
+        ("country", "GB", None, 3, 1),
+        ("country", "CY", None, 1, 1),
+        ("all", None, None, 3, 2),
+    ]
     assert bag(geography.roll_up_geography(graph)) == Counter(cities + wider)
 
 
@@ -108,14 +126,18 @@ def test_a_group_counts_only_listed_jurisdictions(spark):
 
 def test_joint_majorities_pass_on_but_a_half_does_not(spark):
     rows = [(3, 1, 30.0), (3, 2, 30.0), (4, 3, 26.0), (4, 1, 25.0), (5, 4, 50.0)]
-    captured = find_joint_majorities(frame(spark, HOLDINGS, rows), frame(spark, HOLDINGS, [(1,), (2,)]).select("company_id"))
+    captured = find_joint_majorities(
+        frame(spark, HOLDINGS, rows), frame(spark, HOLDINGS, [(1,), (2,)]).select("company_id")
+    )
     assert bag(captured) == Counter([(3, 1), (4, 2)])
 
 
 def test_the_evidence_is_the_shortest_chain_through_the_smaller_holder(spark):
     links = [(1, 10), (1, 9), (10, 2), (9, 30), (2, 99), (30, 99), (30, 1), (1, 1)]
     chains = trace_chains(frame(spark, HOLDINGS + ", stated_at timestamp", links))
-    of_first = chains.where("company_id = 1").select("owner_id", "hops", "step", "held_id", "holder_id")
+    of_first = chains.where("company_id = 1").select(
+        "owner_id", "hops", "step", "held_id", "holder_id"
+    )
     assert sorted(rows_of(of_first)) == [(99, 3, 1, 1, 9), (99, 3, 2, 9, 30), (99, 3, 3, 30, 99)]
 
 
@@ -123,9 +145,15 @@ def test_a_takeover_higher_up_and_a_loop_change_the_head(spark):
     def month(number):
         return datetime(2023, number, 1)
 
-    periods = [(1, 2, 60.0, month(1)), (2, 3, 51.0, month(2), month(6)), (2, 4, 90.0, month(3), month(4))]
+    periods = [
+        (1, 2, 60.0, month(1)),
+        (2, 3, 51.0, month(2), month(6)),
+        (2, 4, 90.0, month(3), month(4)),
+    ]
     periods += [(3, 1, 70.0, month(5)), (1, 5, 50.0, month(1))]
-    changes = find_control_changes(frame(spark, HOLDINGS + ", valid_from timestamp, valid_to timestamp", periods))
+    changes = find_control_changes(
+        frame(spark, HOLDINGS + ", valid_from timestamp, valid_to timestamp", periods)
+    )
     heads = [None, 2, 3, 4, 3, None, 2]
     expected = [(1, month(n), heads[n - 1], heads[n]) for n in range(1, 7)]
     assert sorted(rows_of(changes.where("company_id = 1"))) == expected
@@ -185,7 +213,9 @@ def test_an_address_placed_outside_its_stated_countries(run):
 
 
 def test_unmatched_and_ambiguous_parts(run):
-    assert run("unresolved_address_parts") == Counter([("US", "Dock", 1, 1), ("GB", "Nowhere", 1, 1)])
+    assert run("unresolved_address_parts") == Counter(
+        [("US", "Dock", 1, 1), ("GB", "Nowhere", 1, 1)]
+    )
     assert run("ambiguous_alias_usage") == Counter([("London", 2, 10, 1, 0)])
 
 
