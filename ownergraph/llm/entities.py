@@ -50,14 +50,17 @@ _PERSON = regex.compile(
     rf"|(?P<given>{_GIVEN}) )(?:(?P<given>{_GIVEN}) |\p{{Lu}}\. )?{_FAMILY}"
 )
 _SECRET_NAME = "key|secret|token|password|passwd|pwd"
+# How the access keys of well-known services begin.
+_KEY_PREFIX = "AKIA|gh[oprsu]_|sk-|xox[abprs]-"
+_UNQUOTED = r"[\w+/=-]{8,}+(?:\.[\w+/=-]++)*+"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 _NORTH_AMERICAN = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}\b"
 # Each kind with its pattern, in which ``\K`` ends the context. Earlier ones win an overlap.
 _PATTERNS = [
     ("email", r"(?<![\w.+-])[\w.+-]++@(?:[\w-]++\.){1,16}\p{L}{2,}+"),
     ("secret", rf"""(?i)(?:{_SECRET_NAME})["']? {{0,3}}[:=] {{0,3}}["']\K[^\s"']{{8,}}+"""),
-    ("secret", rf"(?i)(?:(?:{_SECRET_NAME}) {{0,3}}[:=] {{0,3}}|bearer )\K[\w+/=-]{{8,}}+"),
-    ("secret", r"\b(?:AKIA|gh[oprsu]_|sk-|xox[abprs]-)\K[A-Za-z0-9_-]{16,}+"),
+    ("secret", rf"(?i)(?:(?:{_SECRET_NAME}) {{0,3}}[:=] {{0,3}}|bearer )\K{_UNQUOTED}"),
+    ("secret", rf"\b(?:{_KEY_PREFIX})\K[A-Za-z0-9_-]{{16,}}+"),
     ("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     ("ipv4", rf"(?<!\w|[0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.[0-9])"),
     ("ipv6", r"(?<![\w:])[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])"),
@@ -68,7 +71,7 @@ _PATTERNS = [
 ]
 _COMPILED = [(kind, regex.compile(pattern)) for kind, pattern in _PATTERNS]
 # Every entity contains or follows a match of this RE2 pattern, so other texts need no search.
-TRIGGER = rf"[0-9@:=]|(?:{_TITLE}|{_GIVEN})\.? (?:\p{{Lu}}|v[oa]n |d[eai]l? )"
+TRIGGER = rf"[0-9@:=]|{_KEY_PREFIX}|(?:{_TITLE}|{_GIVEN})\.? (?:\p{{Lu}}|v[oa]n |d[eai]l? )"
 
 
 class Entity(NamedTuple):
@@ -110,8 +113,9 @@ def iban_remainder(iban: str) -> int:
 def _is_plausible(kind: str, match: regex.Match) -> bool:
     value = match[0]
     if kind == "secret":
-        is_quoted = match.string[match.start() - 1] in "\"'"
-        return any(map(str.isalnum if is_quoted else str.isdigit, value))
+        # After "key: " comes a plain word as often as a secret.
+        may_be_prose = match.string[match.start() - 1] == " "
+        return any(map(str.isdigit if may_be_prose else str.isalnum, value))
     if kind == "card":
         # A mistyped card number is nearly as telling as a right one.
         return sum(map(str.isdigit, value)) == 16 or not luhn_remainder(value)

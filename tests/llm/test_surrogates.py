@@ -33,6 +33,9 @@ MENTIONS = [
     ("id {}", "078-05-1120", "national_id"),
     ('TOKEN = "{}"', "27660C51FEB63980DFAEE7464F9621054", "secret"),
     ("password: {}", "hunter2hunter2", "secret"),
+    ("password={} ok", "correcthorse", "secret"),
+    ("Bearer {}.", "abcd1234efgh.ijkl5678.mnop", "secret"),
+    ("id AKIA{}", "MADEUPFORTHETEST", "secret"),
     ("use ghp_{}", "aB3dE6gH9jK2mN5pQ8sT1vW4yZ7bC0eF3hJ6", "secret"),
 ]
 
