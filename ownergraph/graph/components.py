@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ownergraph.graph.traversal import both_ways
 from ownergraph.operators.joins import skew_join
+from ownergraph.operators.partitions import few_files
 from ownergraph.sources.scratch import Saved, materialize, save
 
 
@@ -38,7 +39,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str] = ()) -> DataFra
     leaders = merges[-1].rows
     for earlier in reversed(merges[:-1]):
         leaders = rename_vertices(earlier.rows, "leader", leaders, "leader", scope)
-    leaders = materialize(leaders)
+    leaders = materialize(few_files(leaders))
     for table in (graph, *merges):
         table.discard()
 
@@ -59,7 +60,7 @@ def rename_vertices(
 
 def _distinct_pairs(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     ends = [F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")]
-    return edges.select(*scope, *ends).distinct()
+    return few_files(edges.select(*scope, *ends).distinct())
 
 
 def _choose_leaders(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFrame:
@@ -70,4 +71,4 @@ def _choose_leaders(edges: DataFrame, scope: Sequence[str], seed: int) -> DataFr
     choices = by_vertex.agg(F.min_by("dst", rank("dst")).alias("first"))
     both = skew_join(choices, choices.toDF("first", *scope, "second"), ["first", *scope])
     leader = F.when(rank("first") < rank("second"), F.col("first")).otherwise(F.col("second"))
-    return both.select("id", *scope, leader.alias("leader"))
+    return few_files(both.select("id", *scope, leader.alias("leader")))

@@ -1,4 +1,4 @@
-"""Parallelism for steps that do much work on each row."""
+"""Enough tasks for steps that do much work on each row, and few files for those that do little."""
 
 from __future__ import annotations
 
@@ -21,3 +21,15 @@ def spread(df: DataFrame) -> DataFrame:
     if 0 < len(paths) < 4 * cores and files.total_size(spark, paths) < cores * BYTES_PER_CORE:
         return df.repartition(cores)
     return df
+
+
+def few_files(df: DataFrame) -> DataFrame:
+    """Keep one of the many narrow results of an iterative job from becoming many tiny files.
+
+    Adaptive execution normally sees to that. Where its coalescing is off, every shuffle partition
+    would write a file, so the finished rows are dealt out again to one writer for each core.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "true":
+        return df
+    return df.repartition(spark.sparkContext.defaultParallelism)
