@@ -13,7 +13,7 @@ import os
 import re
 import struct
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -106,8 +106,7 @@ class Encoder:
         self._vocabulary = vocabulary
         specials = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-        self._compatible = _Memo(vocabulary.compatible)
-        self._piece_ids = _Memo(self._backtrack)
+        self._piece_ids = _Memo(partial(_backtrack, vocabulary, _Memo(vocabulary.compatible)))
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text. The spelling of a special token gives that token."""
@@ -124,30 +123,6 @@ class Encoder:
         is_basic = text.isascii() or not _BEYOND_BASIC_PLANE.search(text)
         return (basic if is_basic else full).findall(text)
 
-    def _backtrack(self, piece: str) -> bytes:
-        vocabulary, compatible = self._vocabulary, self._compatible
-        sizes, shorter = vocabulary.sizes, vocabulary.longest_prefix
-        spelling = piece.encode().decode("latin-1")
-        total = len(spelling)
-        longest_at = [_NO_TOKEN] * (total + 1)
-        for last, token in vocabulary.automaton.iter(spelling):
-            longest_at[last + 1 - sizes[token]] = token
-
-        taken, dead_ends = [], set()
-        position, token = 0, longest_at[0]
-        while position < total:
-            if token == _NO_TOKEN:
-                dead_ends.add(position)
-                position -= sizes[taken[-1]]
-                token = shorter[taken.pop()]
-            elif position + sizes[token] in dead_ends or taken and not compatible[taken[-1], token]:
-                token = shorter[token]
-            else:
-                taken.append(token)
-                position += sizes[token]
-                token = longest_at[position]
-        return b"".join([vocabulary.packed_ids[token] for token in taken])
-
 
 class Decoder:
     """The bytes of all tokens end to end, and the offset of each id among them."""
@@ -224,6 +199,31 @@ class _Memo(dict):
         return value
 
 
+def _backtrack(vocabulary: Vocabulary, compatible: _Memo, piece: str) -> bytes:
+    """The packed ids of one piece."""
+    sizes, shorter = vocabulary.sizes, vocabulary.longest_prefix
+    spelling = piece.encode().decode("latin-1")
+    total = len(spelling)
+    longest_at = [_NO_TOKEN] * (total + 1)
+    for last, token in vocabulary.automaton.iter(spelling):
+        longest_at[last + 1 - sizes[token]] = token
+
+    taken, dead_ends = [], set()
+    position, token = 0, longest_at[0]
+    while position < total:
+        if token == _NO_TOKEN:
+            dead_ends.add(position)
+            position -= sizes[taken[-1]]
+            token = shorter[taken.pop()]
+        elif position + sizes[token] in dead_ends or taken and not compatible[taken[-1], token]:
+            token = shorter[token]
+        else:
+            taken.append(token)
+            position += sizes[token]
+            token = longest_at[position]
+    return b"".join([vocabulary.packed_ids[token] for token in taken])
+
+
 @cache
 def _piece_patterns() -> tuple[re.Pattern, re.Pattern]:
     """The piece pattern for texts within U+FFFF, which is much faster, and for all texts.
