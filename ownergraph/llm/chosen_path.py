@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from ownergraph.llm.arrays import bounds_of, unpack
 from ownergraph.llm.shingles import TOKEN_TYPE, smallest_reachable
 from ownergraph.llm.tasks import Batches, Columns, map_batches
-from ownergraph.operators.joins import broadcast_if_small, skew_join, union_all
+from ownergraph.operators.joins import skew_join, union_all
+from ownergraph.operators.partitions import few_files
 from ownergraph.sources.scratch import Saved, materialize, save
 
 # A pair at the threshold agrees on fewer tokens than this many standard deviations below the mean
@@ -34,7 +35,6 @@ _DEVIATIONS = 5
 # levels break up a billion sets. Trees still grow deeper if they must.
 _PLANNED_DEPTH = 16
 _MOST_TREES = 100
-_NODE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -96,6 +96,7 @@ def candidate_blocks(sets: DataFrame, shape: PathTrees) -> DataFrame:
             break
         dense, members = _split_off_dense(level.rows.where(is_crowded), shape)
         blocks.append(dense)
+        sets = members.select("id", "signature").distinct()
     blocks.append(_compare_leaves(union_all(leaves), shape))
     return union_all(blocks).groupBy("anchor", "id").agg(F.max("core").alias("core"))
 
@@ -117,10 +118,9 @@ def _branch(members: DataFrame, shape: PathTrees) -> DataFrame:
 
 def _shared_nodes(members: DataFrame, sets: DataFrame, is_crowded: Column) -> Saved:
     """The members that are not alone, with their node's ``size``. Only they get their signature."""
-    sizes = save(members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"))
-    shared = members.join(broadcast_if_small(sizes.rows, sizes.count * _NODE_BYTES), "node")
-    signed = skew_join(shared, sets.select("id", "signature"), "id")
-    return save(signed, crowded=F.count_if(is_crowded))
+    sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    signed = skew_join(skew_join(members, sizes, "node"), sets.select("id", "signature"), "id")
+    return save(few_files(signed), crowded=F.count_if(is_crowded))
 
 
 def _split_off_dense(crowded: DataFrame, shape: PathTrees) -> tuple[DataFrame, DataFrame]:
@@ -140,9 +140,8 @@ def _split_off_dense(crowded: DataFrame, shape: PathTrees) -> tuple[DataFrame, D
     )
     places = F.sequence(F.lit(0), F.lit(shape.tokens - 1))
     distance = F.size(F.filter(places, lambda n: _token("signature", n) != _token("pivot", n)))
-    measured = materialize(
-        skew_join(crowded, pivots, "node").withColumn("distance", distance).drop("pivot")
-    ).withColumn("core", F.col("distance") <= shape.reach)
+    measured = skew_join(crowded, pivots, "node").withColumn("distance", distance).drop("pivot")
+    measured = materialize(few_files(measured)).withColumn("core", F.col("distance") <= shape.reach)
     cores = measured.where("core").groupBy("node").agg(
         F.max("distance").alias("radius"), F.count("*").alias("core_size")
     )

@@ -21,9 +21,12 @@ from ownergraph.graph.components import connected_components, rename_vertices
 from ownergraph.llm.arrays import bounds_of, unpack
 from ownergraph.llm.shingles import ShingleSets, smallest_reachable
 from ownergraph.llm.tasks import Batches, Columns, map_batches
-from ownergraph.operators.joins import skew_join
+from ownergraph.operators.joins import broadcast_if_small, skew_join
+from ownergraph.operators.partitions import few_files
 from ownergraph.sources.scratch import materialize, save
 
+_TILE_ROW_BYTES = 192
+
 
 @dataclass(frozen=True)
 class SliceSize:
@@ -47,26 +50,29 @@ def confirmed_classes(
     """
     members = skew_join(blocks, sets.select("id", "n_shingles"), "id")
     cuts = members.groupBy("anchor").agg(size.slices(F.lit(True)).alias("slices"))
-    large = save(cuts.where("slices > 1"))
+    large = save(few_files(cuts.where("slices > 1")))
     sliced = blocks.join(large.rows, "anchor", "left").select(
         "anchor", "id", F.explode(_own_slices()).alias("slice")
     )
     tiles = sliced.select(F.struct("anchor", "slice"), "id", "id").toDF("tile", "id", "label")
-    links = _link_tiles(tiles, sets, min_percent)
-    classes = materialize(connected_components(links).drop("size"))
+    classes = _classes(_link_tiles(tiles, sets, min_percent))
     if not large.count:
         return classes
 
     labelled = members.join(large.rows, "anchor", "left_semi").withColumn("label", F.col("id"))
-    labelled = materialize(rename_vertices(labelled, "label", classes, "component"))
-    bridges = save(_link_tiles(_stray_tiles(labelled, size), sets, min_percent))
+    labelled = materialize(few_files(rename_vertices(labelled, "label", classes, "component")))
+    bridges = save(few_files(_link_tiles(_stray_tiles(labelled, size), sets, min_percent)))
     if not bridges.count:
         return classes
-    merged = materialize(connected_components(bridges.rows).drop("size"))
+    merged = _classes(bridges.rows)
     newcomers = merged.join(classes, "id", "left_anti")
     return rename_vertices(classes, "component", merged, "component").unionByName(newcomers)
 
 
+def _classes(links: DataFrame) -> DataFrame:
+    return materialize(few_files(connected_components(links).drop("size")))
+
+
 def _slice_of(slices: Column) -> Column:
     return F.pmod(F.xxhash64("anchor", "id"), slices)
 
@@ -100,10 +106,8 @@ def _stray_tiles(members: DataFrame, size: SliceSize) -> DataFrame:
         role(1, False, core & ~stray),
         role(1, True, ~core & stray),
     )
-    placed = materialize(
-        skew_join(members, largest, "anchor").select(
-            "anchor", "id", "label", "n_shingles", F.inline(F.array_compact(roles))
-        )
+    placed = skew_join(members, largest, "anchor").select(
+        "anchor", "id", "label", "n_shingles", F.inline(F.array_compact(roles))
     )
     across = F.col("across")
     grids = placed.groupBy("anchor", "grid").agg(
@@ -135,7 +139,8 @@ def _link_tiles(tiles: DataFrame, sets: DataFrame, min_percent: int) -> DataFram
             differ = pc.not_equal(labels, partners)
             yield partners.filter(differ), labels.filter(differ)
 
-    filled = skew_join(tiles, sets.select("id", "shingles"), "id")
+    listed = save(few_files(tiles))
+    filled = sets.join(broadcast_if_small(listed.rows, listed.count * _TILE_ROW_BYTES), "id")
     members = F.collect_list(F.struct("label", "shingles")).alias("members")
     grouped = filled.groupBy("tile").agg(members).drop("tile")
     return map_batches(grouped, link, "src binary, dst binary")

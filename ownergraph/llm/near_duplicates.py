@@ -21,6 +21,7 @@ from ownergraph.llm.exact_links import SliceSize, confirmed_classes
 from ownergraph.llm.shingles import ShingleSets
 from ownergraph.llm.tasks import Columns, add_columns
 from ownergraph.operators.joins import skew_join
+from ownergraph.operators.partitions import few_files
 from ownergraph.sources.scratch import materialize, materialize_and_clean, save
 
 
@@ -59,7 +60,7 @@ class NearDuplicates:
         grouped = self._grouped(docs).where("n_shingles > 0")
         key = row_key(self.id_column, self.text)
         copies = grouped.groupBy("row", (F.col("row") == F.col("first")).alias("wins")).count()
-        surplus = materialize(copies.where("not wins or count > 1"))
+        surplus = materialize(few_files(copies.where("not wins or count > 1")))
         survivors = pick_rows(docs, key, save(surplus.select("row")), "left_anti")
         repeated = save(surplus.where("wins").select("row"))
         if not repeated.count:
@@ -69,34 +70,36 @@ class NearDuplicates:
 
     def _grouped(self, docs: DataFrame) -> DataFrame:
         """Each ``row`` key with its ``n_shingles`` and the ``first`` row key of its group."""
-        spark = docs.sparkSession
         key = row_key(self.id_column, self.text)
         texts = docs.select(key.alias("row"), F.col(self.text).alias("text"))
 
         def build() -> DataFrame:
             sketches = materialize(self._sketch(texts))
-            ranked = F.struct(F.col("row.id").isNull().alias("unnamed"), "row")
+            first = F.min(F.struct(F.col("row.id").isNull().alias("unnamed"), "row")).alias("first")
+            by_set = sketches.where("n_shingles > 0").groupBy("id")
             sets = materialize(
-                sketches.where("n_shingles > 0")
-                .groupBy("id")
-                .agg(F.min(ranked).alias("first"), F.first("signature").alias("signature"))
+                few_files(by_set.agg(first, F.first("signature").alias("signature")))
             )
-            blocks = materialize_and_clean(spark, lambda: candidate_blocks(sets, self.trees))
-            wanted = sets.join(blocks.select("id").distinct(), "id", "left_semi")
-            keys = save(wanted.select("first.row"))
-            candidates = pick_rows(texts, F.col("row"), keys, "left_semi")
-            full_sets = materialize(self._full_sets(candidates).dropDuplicates(["id"]))
-            classes = confirmed_classes(blocks, full_sets, self.trees.min_percent, self.slice_size)
 
             classed = sets.select("id", "first", F.col("id").alias("class"))
-            classed = rename_vertices(classed, "class", classes, "component")
+            classed = rename_vertices(classed, "class", self._link(sets, texts), "component")
             firsts = classed.groupBy("class").agg(F.min("first").alias("first"))
             named = skew_join(classed.drop("first"), firsts, "class")
             return skew_join(sketches.drop("signature"), named, "id", "left").select(
                 "row", "n_shingles", F.coalesce("first.row", "row").alias("first")
             )
 
-        return materialize_and_clean(spark, build)
+        return materialize_and_clean(docs.sparkSession, build)
+
+    def _link(self, sets: DataFrame, texts: DataFrame) -> DataFrame:
+        """The ``component`` of each set that has a link. Its ``first`` row supplies its text."""
+        blocks = materialize_and_clean(
+            sets.sparkSession, lambda: few_files(candidate_blocks(sets, self.trees))
+        )
+        wanted = sets.join(blocks.select("id").distinct(), "id", "left_semi").select("first.row")
+        candidates = pick_rows(texts, F.col("row"), save(few_files(wanted)), "left_semi")
+        full_sets = materialize(self._full_sets(candidates).dropDuplicates(["id"]))
+        return confirmed_classes(blocks, full_sets, self.trees.min_percent, self.slice_size)
 
     def _sketch(self, texts: DataFrame) -> DataFrame:
         def compute(column: pa.Array) -> Columns:
