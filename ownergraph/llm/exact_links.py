@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,14 @@ from pyspark.sql import functions as F
 from ownergraph.graph.components import connected_components, rename_vertices
 from ownergraph.llm.arrays import bounds_of, unpack
 from ownergraph.llm.shingles import ShingleSets, smallest_reachable
-from ownergraph.llm.tasks import Batches, Columns, map_batches
+from ownergraph.llm.tasks import Batches, Columns, add_columns, map_batches
 from ownergraph.operators.joins import broadcast_if_small, skew_join
 from ownergraph.operators.partitions import few_files
-from ownergraph.sources.scratch import materialize, save
+from ownergraph.sources.scratch import Saved, materialize, save
 
 _TILE_ROW_BYTES = 192
+# Comparing fewer slices of strays with their blocks is cheaper than first bounding their overlap.
+_SLICES_WORTH_A_BOUND = 8
 
 
 @dataclass(frozen=True)
@@ -60,8 +63,12 @@ def confirmed_classes(
         return classes
 
     labelled = members.join(large.rows, "anchor", "left_semi").withColumn("label", F.col("id"))
-    labelled = materialize(few_files(rename_vertices(labelled, "label", classes, "component")))
-    bridges = save(few_files(_link_tiles(_stray_tiles(labelled, size), sets, min_percent)))
+    labelled = _mark_strays(rename_vertices(labelled, "label", classes, "component"))
+    marked = save(few_files(labelled), strays=F.count_if("stray"))
+    members = marked.rows
+    if marked.metrics["strays"] > _SLICES_WORTH_A_BOUND * size.sets:
+        members = materialize(few_files(_without_hopeless_strays(marked, sets, min_percent)))
+    bridges = save(few_files(_link_tiles(_stray_tiles(members, size), sets, min_percent)))
     if not bridges.count:
         return classes
     merged = _classes(bridges.rows)
@@ -87,15 +94,52 @@ def _own_slices() -> Column:
     return F.when(is_anchor, _all_of(slices)).otherwise(F.array(_slice_of(slices)))
 
 
+def _mark_strays(members: DataFrame) -> DataFrame:
+    """Add ``stray``, for those outside the main class of their block, and its ``smallest`` set."""
+    classes = members.groupBy("anchor", "label").agg(
+        F.count_if("core").alias("cores"), F.min("n_shingles").alias("smallest")
+    )
+    blocks = classes.groupBy("anchor").agg(
+        F.max(F.struct("cores", "label")).alias("main"), F.min("smallest").alias("smallest")
+    )
+    is_stray = F.col("label") != F.col("main.label")
+    return skew_join(members, blocks, "anchor").withColumn("stray", is_stray).drop("main")
+
+
+def _without_hopeless_strays(members: Saved, sets: DataFrame, min_percent: int) -> DataFrame:
+    """Leave out the strays that have too few shingles in common with all other classes together.
+
+    That count bounds a stray's overlap with any partner, so no link is lost. It clears, in linear
+    work, a crowd that shares a long passage and the copies that were edited a little too much.
+    """
+
+    def as_lists(packed: pa.Array) -> Columns:
+        hashes, bounds = unpack(packed, np.int64)
+        return [pa.ListArray.from_arrays(bounds, hashes)]
+
+    def shingles_of(chosen: DataFrame) -> DataFrame:
+        chosen = chosen.select("id", F.xxhash64("label").alias("class")).distinct()
+        filled = sets.join(broadcast_if_small(chosen, members.count * _TILE_ROW_BYTES), "id")
+        listed = add_columns(filled, "shingles", as_lists, "shingles array<long>")
+        return listed.select("id", "class", F.explode("shingles").alias("shingle"))
+
+    holders = shingles_of(members.rows).groupBy("shingle")
+    mixed = holders.agg((F.min("class") < F.max("class")).alias("mixed")).where("mixed")
+    shared = skew_join(shingles_of(members.rows.where("stray")), mixed, "shingle", "left_semi")
+    common = F.zeroifnull("count")
+    least_union = F.col("n_shingles") + F.greatest("smallest", common) - common
+    counted = skew_join(members.rows, shared.groupBy("id").count(), "id", "left")
+    hopeful = 100 * common >= min_percent * least_union
+    return counted.where(~F.col("stray") | hopeful).drop("count")
+
+
 def _stray_tiles(members: DataFrame, size: SliceSize) -> DataFrame:
     """Tiles that hold every pair of a block with different labels and at least one core member.
 
-    Strays are outside the block's largest class. The pairs form two grids of slices: core strays
-    against everyone, and the rest of the core against the other strays.
+    The pairs form two grids of slices: core strays against everyone, and the rest of the core
+    against the other strays.
     """
-    class_sizes = members.where("core").groupBy("anchor", "label").count()
-    largest = class_sizes.groupBy("anchor").agg(F.max(F.struct("count", "label")).alias("main"))
-    core, stray = F.col("core"), F.col("label") != F.col("main.label")
+    core, stray = F.col("core"), F.col("stray")
 
     def role(grid: int, across: bool, condition: Column) -> Column:
         return F.when(condition, F.struct(F.lit(grid).alias("grid"), F.lit(across).alias("across")))
@@ -106,9 +150,7 @@ def _stray_tiles(members: DataFrame, size: SliceSize) -> DataFrame:
         role(1, False, core & ~stray),
         role(1, True, ~core & stray),
     )
-    placed = skew_join(members, largest, "anchor").select(
-        "anchor", "id", "label", "n_shingles", F.inline(F.array_compact(roles))
-    )
+    placed = members.select("anchor", "id", "label", "n_shingles", F.inline(F.array_compact(roles)))
     across = F.col("across")
     grids = placed.groupBy("anchor", "grid").agg(
         size.slices(~across).alias("rows"), size.slices(across).alias("columns")

@@ -3,6 +3,7 @@
 import pyarrow as pa
 import pytest
 
+from ownergraph.llm import exact_links
 from ownergraph.llm.arrays import pack
 from ownergraph.llm.chosen_path import PathTrees
 from ownergraph.llm.exact_links import SliceSize, confirmed_classes
@@ -43,7 +44,8 @@ def test_pairs_at_the_threshold_chains_and_odd_texts(spark):
     assert_true_components(spark, texts)
 
 
-def test_crowded_nodes_branch_and_large_blocks_are_tiled(spark):
+def test_crowded_nodes_branch_and_large_blocks_are_tiled(spark, monkeypatch):
+    monkeypatch.setattr(exact_links, "_SLICES_WORTH_A_BOUND", 0)
     base, passage = prose(1, 120), prose(2, 60)
     texts = [edited(base, 1 + seed % 4, seed) for seed in range(120)] + [base] * 30
     for seed in range(120):
@@ -53,7 +55,9 @@ def test_crowded_nodes_branch_and_large_blocks_are_tiled(spark):
     assert_true_components(spark, texts, small)
 
 
-def test_a_tiled_block_loses_no_link_between_its_slices(spark):
+@pytest.mark.parametrize("slices_worth_a_bound", [0, 100])
+def test_a_tiled_block_loses_no_link_between_its_slices(spark, monkeypatch, slices_worth_a_bound):
+    monkeypatch.setattr(exact_links, "_SLICES_WORTH_A_BOUND", slices_worth_a_bound)
     chain = prose(3, 400)
     texts = [
         " ".join(chain[start : start + 100]) for start in [*range(0, 100, 10), *range(200, 300, 10)]
