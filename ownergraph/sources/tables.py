@@ -41,7 +41,7 @@ class Batch(NamedTuple):
 class Version:
     """What a table consists of. ``paths`` are relative to its ``data`` folder.
 
-    A version that ``awaits`` a file, named relative to the table's parent, has no effect without
+    A version that ``awaits`` a marker has no effect until that is in the table's folder or beside
     it.
     """
 
@@ -86,7 +86,8 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The given version or the current one, which is 0 before the first change."""
         version = self._last_written() if number is None else self._written(number)
-        if version.awaits and not files.exists(self.spark, f"{self._parent}/{version.awaits}"):
+        markers = [f"{folder}/{version.awaits}" for folder in (self.folder, self._parent)]
+        if version.awaits and not any(files.exists(self.spark, marker) for marker in markers):
             earlier = self.version(version.number - 1) if version.number > 1 else Version()
             return replace(earlier, number=version.number)
         return version
@@ -130,7 +131,9 @@ class Table:
         first, marker = changes[0][0], f"commits/{uuid.uuid4().hex}"
         for table, staged, properties in changes:
             table._commit(table.version(), [], staged, None, properties, awaits=marker)
-        files.create_text(first.spark, f"{first._parent}/{marker}", "")
+        # The first marker decides for all. The others let each table's folder be copied on its own.
+        for folder in (first._parent, *(table.folder for table, _, _ in changes)):
+            files.create_text(first.spark, f"{folder}/{marker}", "")
 
     def replace(self, rows: DataFrame, **properties: Any) -> None:
         """Make ``rows`` the whole content of the table."""
