@@ -24,12 +24,12 @@ from ownergraph.sources.scratch import materialize, save
 
 BOXES_PER_NODE = 16
 PROBES_PER_TASK = 20_000
-_PROBES_AT_ONCE = 256
+_PROBES_AT_ONCE = 64
 # Lets bounds err on the safe side of rounding.
 _SLACK = 1e-9
 
 
-def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 512) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 2048) -> DataFrame:
     """The ``k`` nearest points of its own ``block`` for each point, by Euclidean distance.
 
     ``points`` has a unique bigint ``id``, a ``block`` and a ``vector`` of up to about ten doubles.
@@ -48,7 +48,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 512) -> DataF
     probes = materialize(cells.join(radii, "id", "left").fillna({"radius": math.inf}))
     depth = math.ceil(math.log(saved.count // cell_size + 2, BOXES_PER_NODE))
     visits = _descend(spread(probes), cells, saved.metrics["dimensions"] or 1, depth)
-    found = nearby.unionByName(_search(materialize(visits), cells, k))
+    found = nearby.unionByName(_search(visits, cells, k))
     return top_per_group(found, ["id"], ["distance", "neighbour"], k, "_rank").drop("_rank")
 
 
@@ -97,24 +97,34 @@ def _search(probes: DataFrame, cells: DataFrame, k: int) -> DataFrame:
 
 def _nearest(probes: pa.Table, cell: pa.Table, k: int) -> pa.Table:
     others, vectors = cell["neighbour"].to_numpy(), _matrix(cell["its_vector"].combine_chunks())
-    norms, found = (vectors**2).sum(axis=1), []
-    for batch in probes.to_batches(_PROBES_AT_ONCE):
-        ids, points = batch["id"].to_numpy(), _matrix(batch["vector"])
-        own_norms = (points**2).sum(axis=1)
-        # These are squared distances less the probe's own norm. They only shortlist.
-        rough = np.einsum("id,dj->ij", -2 * points, np.ascontiguousarray(vectors.T)) + norms
-        limits = batch["radius"].to_numpy() ** 2 - own_norms
-        if len(others) > k and (unbounded := np.isinf(limits)).any():
-            limits[unbounded] = np.partition(rough[unbounded], k, axis=1)[:, k]
-        rows, columns = np.nonzero(rough <= (limits + _SLACK * (own_norms + norms.max()))[:, None])
-        apart = ids[rows] != others[columns]
-        rows, columns = rows[apart], columns[apart]
-        distances = np.linalg.norm(points[rows] - vectors[columns], axis=1)
-        order = np.lexsort((others[columns], distances, rows))
-        best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-        nearest = [ids[rows[best]], others[columns[best]], distances[best]]
-        found.append(pa.table(nearest, ["id", "neighbour", "distance"]))
-    return pa.concat_tables(found).combine_chunks()
+    ids, points = probes["id"].to_numpy(), _matrix(probes["vector"].combine_chunks())
+    rows, columns = _shortlist(points, probes["radius"].to_numpy(), vectors, k)
+    apart = ids[rows] != others[columns]
+    rows, columns = rows[apart], columns[apart]
+    distances = np.linalg.norm(points[rows] - vectors[columns], axis=1)
+    order = np.lexsort((others[columns], distances, rows))
+    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    nearest = [ids[rows[best]], others[columns[best]], distances[best]]
+    return pa.table(nearest, ["id", "neighbour", "distance"])
+
+
+def _shortlist(
+    points: np.ndarray, radii: np.ndarray, vectors: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each point, in order, with the vectors in its radius, or else its ``k + 1`` nearest."""
+    own_norms, norms = (points**2).sum(axis=1), (vectors**2).sum(axis=1)
+    limits, slack = radii**2 - own_norms, _SLACK * (own_norms + norms.max())
+    # The product of these two holds the squared distances, less each point's own norm.
+    left = np.column_stack([points, np.ones(len(points))])
+    right = np.vstack([-2 * vectors.T, norms])
+    found = []
+    for first in range(0, len(points), _PROBES_AT_ONCE):
+        part = slice(first, first + _PROBES_AT_ONCE)
+        rough, limit = left[part] @ right, limits[part]
+        if len(vectors) > k and (unbounded := np.isinf(limit)).any():
+            limit[unbounded] = np.partition(rough[unbounded], k, axis=1)[:, k]
+        found.append(first * len(vectors) + np.flatnonzero(rough <= (limit + slack[part])[:, None]))
+    return np.divmod(np.concatenate(found), len(vectors))
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
