@@ -115,7 +115,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """The headers of ``records``, in which each revisit has its response's size and ``page_id``.
 
     That id is ``refers_to``, which is null for responses. Of several responses with one digest the
-    largest id counts. A revisit whose response is missing stays, without size and reference.
+    largest id counts. A revisit whose response is missing stays, with nulls for both.
     """
     headers = materialize(records.drop("payload", "http_head"))
     responses = headers.where("record_type = 'response'")
