@@ -56,25 +56,27 @@ def _descend(probes: DataFrame, cells: DataFrame, dimensions: int, depth: int) -
     """Each probe with every ``cell`` but its own whose box reaches into its ``radius``."""
 
     def enclose(boxes: DataFrame, node: Column) -> DataFrame:
-        return boxes.groupBy("block", node.alias("node")).agg(
-            F.array([F.min(F.col("low")[axis]) for axis in range(dimensions)]).alias("low"),
-            F.array([F.max(F.col("high")[axis]) for axis in range(dimensions)]).alias("high"),
-        )
+        lowest = [F.min(low).alias(low) for low in lows]
+        highest = [F.max(high).alias(high) for high in highs]
+        return boxes.groupBy("block", node.alias("node")).agg(*lowest, *highest)
+
+    def coordinates(names: list[str]) -> dict[str, Column]:
+        return {name: F.col("vector")[axis] for axis, name in enumerate(names)}
 
-    point, low, high = F.col("vector"), F.col("low"), F.col("high")
-    gaps = [
-        F.greatest(low[n] - point[n], point[n] - high[n], F.lit(0.0)) for n in range(dimensions)
-    ]
-    in_reach = F.sqrt(sum(gap * gap for gap in gaps)) <= F.col("radius") * (1 + _SLACK)
+    # With a column for each axis, the join's generated code stays small enough to be compiled.
+    own, lows, highs = ([f"{name}{n}" for n in range(dimensions)] for name in ("x", "low", "high"))
+    gaps = [F.col(x) - F.least(F.greatest(x, low), high) for x, low, high in zip(own, lows, highs)]
+    in_reach = F.sqrt(sum(F.pow(gap, 2) for gap in gaps)) <= F.col("radius") * (1 + _SLACK)
 
-    leaves = materialize(enclose(cells.withColumns({"low": point, "high": point}), F.col("cell")))
-    reached = probes.withColumn("parent", F.lit(0))
+    corners = cells.withColumns(coordinates(lows) | coordinates(highs))
+    leaves = materialize(enclose(corners, F.col("cell")))
+    reached = probes.withColumns({**coordinates(own), "parent": F.lit(0)})
     for level in reversed(range(depth)):
         boxes = enclose(leaves, F.floor(F.col("node") / BOXES_PER_NODE**level))
         boxes = boxes.withColumn("parent", F.floor(F.col("node") / BOXES_PER_NODE))
         reached = skew_join(reached, boxes, ["block", "parent"]).where(in_reach)
-        reached = reached.select(*probes.columns, F.col("node").alias("parent"))
-    return reached.where("parent != cell").drop("cell").withColumnRenamed("parent", "cell")
+        reached = reached.select(*probes.columns, *own, F.col("node").alias("parent"))
+    return reached.where("parent != cell").drop("cell", *own).withColumnRenamed("parent", "cell")
 
 
 def _search(probes: DataFrame, cells: DataFrame, k: int) -> DataFrame:
