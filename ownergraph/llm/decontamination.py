@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ownergraph.llm.arrays import bounds_of
+from ownergraph.llm.arrays import bounds_of, owners, ranges
 from ownergraph.llm.corpus import pick_rows, row_key
 from ownergraph.llm.simhash import BLOCKS, HammingIndex, SlidingSimHash
 from ownergraph.llm.tasks import Batches, Columns, chunks, map_batches
@@ -174,16 +174,20 @@ class ItemIndex:
         return found
 
     def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
-        """Each text and item with near windows, and the word at which the item would start."""
+        """Each text and item with near windows, and the word at which the item would start.
+
+        Windows are counted from a text's first word, so its neighbours never change its result.
+        """
         features = window_hashes(hashes, _FEATURE_WORDS)
         sliding = SlidingSimHash(features, max(self._by_span, default=1))
         candidates = set()
         for span, (index, owner, offsets) in self._by_span.items():
             width, stride = _window(span)
-            for probes, stored in index.search(sliding.windows(width, stride)):
-                at = probes * stride
-                text = np.searchsorted(bounds, at + width // 2, "right") - 1
-                columns = text, owner[stored], at - offsets[stored]
+            counts = ((np.diff(bounds) - _FEATURE_WORDS + 1 - width) // stride + 1).clip(0)
+            text = owners(bounds_of(counts))
+            starts = bounds[text] + stride * ranges(0, counts)
+            for probes, stored in index.search(sliding.windows_at(starts, width)):
+                columns = text[probes], owner[stored], starts[probes] - offsets[stored]
                 candidates.update(zip(*(column.tolist() for column in columns)))
         return candidates
 

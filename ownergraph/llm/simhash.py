@@ -28,7 +28,15 @@ class SlidingSimHash:
 
     def windows(self, width: int, stride: int = 1) -> np.ndarray:
         """The fingerprint of the ``width`` features from every multiple of ``stride``."""
-        votes = self._running[width::stride] - self._running[:-width:stride]
+        return self._majority(self._running[width::stride] - self._running[:-width:stride], width)
+
+    def windows_at(self, starts: np.ndarray, width: int) -> np.ndarray:
+        """The fingerprint of the ``width`` features from each of ``starts``."""
+        votes = self._running.take(starts + width, axis=0)
+        votes -= self._running.take(starts, axis=0)
+        return self._majority(votes, width)
+
+    def _majority(self, votes: np.ndarray, width: int) -> np.ndarray:
         return np.packbits(votes.view(self._counter).ravel() > width // 2).view(np.uint64)
 
 

@@ -66,6 +66,20 @@ def test_edited_and_cut_copies_get_their_exact_similarity():
     assert len(found) >= 0.98 * len(true) > 300
 
 
+def test_the_result_of_a_text_does_not_depend_on_its_neighbours():
+    items = [prose(seed, 20 + seed % 60) for seed in range(600)]
+    texts = [
+        " ".join(prose(1000 + n, 30) + edited(item, 1 + n % 3, n)) for n, item in enumerate(items)
+    ]
+    index = ItemIndex(list(map(" ".join, items)), Decontaminator())
+    alone = {
+        (n, item): share
+        for n, text in enumerate(texts)
+        for (_, item), share in index.matches([text]).items()
+    }
+    assert index.matches(texts) == alone
+
+
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
     # The questions are made up for the test.
     question = "Which straße leads from the old mill to the harbour, and how long is it?"
