@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ownergraph.llm.arrays import bounds_of, owners, ranges
+from ownergraph.llm.arrays import bounds_of, owners, ranges, reduce_lists
 from ownergraph.llm.corpus import pick_rows, row_key
 from ownergraph.llm.simhash import BLOCKS, HammingIndex, SlidingSimHash
 from ownergraph.llm.tasks import Batches, Columns, chunks, map_batches
 from ownergraph.llm.words import Words, window_hashes
-from ownergraph.operators.joins import skew_join
+from ownergraph.operators.joins import skew_join, union_all
 from ownergraph.sources.scratch import Saved, read_together, save
 
 _WORD_BYTES = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
@@ -34,6 +34,8 @@ _WIDE_SEPARATOR = r"[^\x00-\x7f\pL\pN\pM]"
 _UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 _FEATURE_WORDS = 2
 _CHUNK_BYTES = 1 << 18
+# Eight bytes, and a margin for parts of unequal size.
+_TELLTALE_BYTES = 9
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,9 @@ class Decontaminator:
     found if one of its windows stays within ``radius`` bits. An item shorter than one shingle
     matches nothing.
 
-    The benchmark is broadcast in blocks with indexes of at most ``index_bytes`` (or of one text),
-    and the corpus is scanned once for each block. Texts are never shuffled for the search.
+    The benchmark is broadcast in blocks with indexes of at most ``index_bytes`` (or of one text).
+    If it takes several, the corpus is first screened for the texts that could hold any item, and
+    only those are scanned for each block. The result is the same, and no text is shuffled for it.
 
     Null and empty texts hold nothing, and a text of any length is searched whole. Repeated rows get
     the same answer, repeated items count once, and a null id is an id like any other. An empty
@@ -87,7 +90,47 @@ class Decontaminator:
         key = row_key(self.id_column, self.text)
         texts = docs.select(key.alias("row"), F.col(self.text).alias("text"))
         items = benchmark.select("item_id", "text").where(F.length("text") > 0).distinct()
-        return read_together([self._scan(texts, block) for block in self._blocks(items)])
+        blocks = list(self._blocks(items))
+        if len(blocks) == 1:
+            return self._scan(texts, blocks[0]).rows
+        suspects = self._suspects(texts, items)
+        matches = read_together([self._scan(suspects.rows, block) for block in blocks])
+        suspects.discard()
+        return matches
+
+    def _suspects(self, texts: DataFrame, items: DataFrame) -> Saved:
+        """The texts with a telltale of some item, in one pass for each ``index_bytes`` of those."""
+
+        def list_telltales(batches: Batches) -> Iterator[Columns]:
+            for chunk in chunks(batches, "text", _CHUNK_BYTES):
+                words = normal_words(chunk["text"].to_pylist())
+                weighted = weighted_shingles(words, self.shingle_words).values()
+                if found := [telltales(*item, self.min_similarity) for item in weighted]:
+                    yield [np.concatenate(found).view(np.int64)]
+
+        listed = save(map_batches(items.select("text"), list_telltales, "shingle long").distinct())
+        parts = max(math.ceil(listed.count * _TELLTALE_BYTES / self.index_bytes), 1)
+        screens = (listed.rows.where(F.pmod("shingle", parts) == part) for part in range(parts))
+        suspects = save(union_all(self._screen(texts, screen) for screen in screens))
+        listed.discard()
+        return suspects
+
+    def _screen(self, texts: DataFrame, shingles: DataFrame) -> DataFrame:
+        # The largest value ends the list, so that every search lands inside it.
+        listed = np.append(shingles.toArrow()["shingle"].to_numpy(), np.iinfo(np.int64).max)
+        shared = texts.sparkSession.sparkContext.broadcast(np.sort(listed))
+
+        def screen(batches: Batches) -> Iterator[Columns]:
+            for chunk in chunks(batches, "text", _CHUNK_BYTES):
+                words = normal_words(chunk["text"].to_pylist())
+                own = window_hashes(words.hashes(), self.shingle_words).view(np.int64)
+                counts = (np.diff(words.bounds) - self.shingle_words + 1).clip(0)
+                own = own[ranges(words.bounds[:-1], counts)]
+                known = shared.value.take(np.searchsorted(shared.value, own)) == own
+                hits = reduce_lists(np.add, known, bounds_of(counts))
+                yield chunk.filter(pa.array(hits > 0)).columns
+
+        return map_batches(texts, screen, texts.schema)
 
     def _blocks(self, items: DataFrame, depth: int = 0) -> Iterator[DataFrame]:
         """The items, split by a hash until the measured size of each part is within the bound."""
@@ -137,16 +180,12 @@ class ItemIndex:
     def __init__(self, items: Sequence[str], settings: Decontaminator):
         self._settings = settings
         words = normal_words(items)
-        hashes, letters = words.hashes(), bounds_of(words.ends - words.starts)
-        size = settings.shingle_words
+        hashes, size = words.hashes(), settings.shingle_words
         self._lengths = np.diff(words.bounds)
-        self._shingles: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self._shingles = weighted_shingles(words, size)
         filed = defaultdict(list)
-        for item, (start, end) in enumerate(pairwise(words.bounds.tolist())):
-            if end - start < size:
-                continue
-            shingles, first = np.unique(window_hashes(hashes[start:end], size), return_index=True)
-            self._shingles[item] = shingles, letters[start + first + size] - letters[start + first]
+        for item in self._shingles:
+            start, end = words.bounds[item : item + 2].tolist()
             sliding = SlidingSimHash(window_hashes(hashes[start:end], _FEATURE_WORDS), end - start)
             for span in _spans(size, end - start)[-2:]:
                 prints, offsets = np.unique(sliding.windows(_window(span)[0]), return_index=True)
@@ -204,6 +243,27 @@ def normal_words(texts: Sequence[str | None]) -> Words:
     return Words.of(pc.replace_substring_regex(spaced, _UNSPACED, r" \0 "), _WORD_BYTES)
 
 
+def weighted_shingles(words: Words, size: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """The distinct shingles, and the bytes in their words, of each text that is long enough."""
+    hashes, letters = words.hashes(), bounds_of(words.ends - words.starts)
+    weighted = {}
+    for text, (start, end) in enumerate(pairwise(words.bounds.tolist())):
+        if end - start >= size:
+            shingles, first = np.unique(window_hashes(hashes[start:end], size), return_index=True)
+            weighted[text] = shingles, letters[start + first + size] - letters[start + first]
+    return weighted
+
+
+def telltales(shingles: np.ndarray, weights: np.ndarray, min_similarity: float) -> np.ndarray:
+    """So many of an item's heaviest shingles that the rest cannot reach ``min_similarity``.
+
+    Every text that holds the item has one of them. Long words are rare, so few other texts do.
+    """
+    lightest_first = np.argsort(weights, kind="stable")
+    reached = np.cumsum(weights[lightest_first]) / weights.sum() >= min_similarity
+    return shingles[lightest_first[reached]]
+
+
 def _spans(shortest: int, longest: int) -> list[int]:
     spans = [shortest]
     while (following := math.ceil(1.5 * spans[-1])) <= longest:

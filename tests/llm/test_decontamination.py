@@ -72,12 +72,30 @@ def test_the_result_of_a_text_does_not_depend_on_its_neighbours():
         " ".join(prose(1000 + n, 30) + edited(item, 1 + n % 3, n)) for n, item in enumerate(items)
     ]
     index = ItemIndex(list(map(" ".join, items)), Decontaminator())
-    alone = {
-        (n, item): share
-        for n, text in enumerate(texts)
-        for (_, item), share in index.matches([text]).items()
-    }
-    assert index.matches(texts) == alone
+    first, *shifted = [index.matches([" ".join(prose(-1, words)), *texts]) for words in range(6)]
+    assert shifted == [first] * 5
+
+
+def test_many_blocks_give_the_result_of_one_and_read_the_corpus_once(spark):
+    items = [prose(seed, 20 + seed % 60) for seed in range(60)]
+    copies = [edited(item, n % 6, n)[n % 5 :] for n, item in enumerate(items * 3)]
+    texts = [prose(1000 + n, n % 40) + copy for n, copy in enumerate(copies)]
+    texts += [prose(2000 + n, 50) for n in range(50)]
+    benchmark = frame(spark, ITEMS, [(n, " ".join(item)) for n, item in enumerate(items)])
+    docs, rows_read = documents(spark, texts), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    counted = docs.mapInArrow(count_rows, docs.schema)
+    in_blocks = Decontaminator(index_bytes=2 << 20).report(counted, benchmark)
+
+    assert rows_read.value == len(texts)
+    expected = records(Decontaminator().report(docs, benchmark))
+    assert records(in_blocks) == expected
+    assert 50 < sum(row["contaminated"] for row in expected) < len(copies)
 
 
 def test_odd_rows_and_a_benchmark_in_several_blocks(spark):
