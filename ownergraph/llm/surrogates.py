@@ -20,6 +20,7 @@ from itertools import count
 
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +40,8 @@ _ALPHABETS = [
     "βγδζθκλμνξπρστφχψ",
 ]
 _HEX = "0123456789abcdef"
+# Entities are found by this engine, which knows newer scripts than Python's own string methods.
+_LETTER_OR_DIGIT = regex.compile(r"[\p{L}\p{N}]")
 # Endings of names that show gender, longer ones first. They stay.
 _ENDINGS = (
     "dóttir ская ский ova eva ina ska ski son ова ева ина ov ev ов ев ин ος ου ης ας a а я α η"
@@ -113,7 +116,7 @@ class Surrogates:
                 yield (growth, steps), offer
 
     def _surrogate(self, value: str, entity: Entity, growth: int, steps: int) -> str:
-        first = next(place for place, character in enumerate(value) if character.isalnum())
+        first = _LETTER_OR_DIGIT.search(value).start()
         value = value[: first + 1] + value[first].lower() * growth + value[first + 1 :]
         match entity.kind:
             case "given_name" if not growth:
@@ -260,8 +263,8 @@ def _alphabets_of_block(block: int) -> dict[str, str]:
     """Unlisted letters and digits go with their like among 128 neighbouring code points."""
     listed = {character: alphabet for alphabet in _ALPHABETS for character in alphabet}
     alike = defaultdict(str)
-    for character in map(chr, range(block << 7, block + 1 << 7)):
-        if character.isalnum() and character not in listed and _small(character) == character:
+    for character in filter(_LETTER_OR_DIGIT.match, map(chr, range(block << 7, block + 1 << 7))):
+        if character not in listed and _small(character) == character:
             has_capital = character != character.upper() and character.upper().lower() == character
             alike[_script(character), unicodedata.category(character), has_capital] += character
     return listed | {character: group for group in alike.values() for character in group}

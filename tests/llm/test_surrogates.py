@@ -3,6 +3,7 @@
 Every name, address, number and credential here is made up for the tests.
 """
 
+import random
 import re
 import time
 import unicodedata
@@ -116,6 +117,30 @@ def test_hostile_texts_take_linear_time():
     assert time.process_time() - start < 20
 
 
+def test_a_name_in_a_script_newer_than_python_is_replaced():
+    name = "\U00010d50\U00010d70\U00010d71"
+    (surrogate,) = surrogates_in(f"Dr {name} came")
+    assert surrogate != name and len(surrogate) == len(name)
+
+
+def test_any_jumble_of_entity_parts_is_rewritten_only_within_its_entities():
+    pieces = [
+        *(context.format(value) for context, value, _ in MENTIONS),
+        *"Dr |Mrs. |John |Ольга |key=|@|.|-|:|::|+|_| |\n|0|41|a.org|O'|X|y".split("|"),
+        *"İıßẞǅǆſςΣΐﬁÅK²٣ⅧⒶʰ\u0301\u200d\u0345𠀀\U00010d50\U00010d70\ua7cb",
+    ]
+    rng = random.Random(1)
+    for _ in range(3000):
+        text = "".join(rng.choices(pieces, k=rng.randrange(1, 12)))
+        found = find_entities(text)
+        restored, spans = Surrogates(KEY).rewrite(text)
+        for entity, span in reversed(list(zip(found, spans, strict=True))):
+            original = text[entity.start : entity.end]
+            assert restored[span["start"] : span["end"]] != original
+            restored = restored[: span["start"]] + original + restored[span["end"] :]
+        assert restored == text
+
+
 def test_odd_rows(spark):
     mention = "é reach me at jq@example.com"
     texts = [*ODD_TEXTS, mention, mention, "filler 1 " * 100_000 + mention]
