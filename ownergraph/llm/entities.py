@@ -52,11 +52,13 @@ _PERSON = regex.compile(
 _SECRET_NAME = "key|secret|token|password|passwd|pwd"
 # How the access keys of well-known services begin.
 _KEY_PREFIX = "AKIA|gh[oprsu]_|sk-|xox[abprs]-"
+_PRIVATE_KEY = "PRIVATE KEY-----"
 _UNQUOTED = r"[\w+/=-]{8,}+(?:\.[\w+/=-]++)*+"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 _NORTH_AMERICAN = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}\b"
 # Each kind with its pattern, in which ``\K`` ends the context. Earlier ones win an overlap.
 _PATTERNS = [
+    ("secret", rf"{_PRIVATE_KEY}\s*+\K(?:[A-Za-z0-9+/=]++\s*+)++(?=-----END)"),
     ("email", r"(?<![\w.+-])[\w.+-]++@(?:[\w-]++\.){1,16}\p{L}{2,}+"),
     ("secret", rf"""(?i)(?:{_SECRET_NAME})["']? {{0,3}}[:=] {{0,3}}["']\K[^\s"']{{8,}}+"""),
     ("secret", rf"(?i)(?:(?:{_SECRET_NAME}) {{0,3}}[:=] {{0,3}}|bearer )\K{_UNQUOTED}"),
@@ -64,6 +66,8 @@ _PATTERNS = [
     ("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     ("ipv4", rf"(?<!\w|[0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.[0-9])"),
     ("ipv6", r"(?<![\w:])[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])"),
+    ("mac", r"(?i)(?<![\w-])[0-9a-f]{2}([:-])[0-9a-f]{2}(?:\1[0-9a-f]{2}){4}(?![\w-])"),
+    ("card", r"(?<![\w+]|[0-9]\.)3[0-9]{3}([ -])[0-9]{6}\1[0-9]{4,5}\b"),
     ("card", r"(?<![\w+]|[0-9]\.)(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})\b"),
     ("national_id", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     ("phone", r"(?:\+1[ .-]?\K|(?<!\w|\+[0-9]{1,3} ))" + _NORTH_AMERICAN),
@@ -71,7 +75,10 @@ _PATTERNS = [
 ]
 _COMPILED = [(kind, regex.compile(pattern)) for kind, pattern in _PATTERNS]
 # Every entity contains or follows a match of this RE2 pattern, so other texts need no search.
-TRIGGER = rf"[0-9@:=]|{_KEY_PREFIX}|(?:{_TITLE}|{_GIVEN})\.? (?:\p{{Lu}}|v[oa]n |d[eai]l? )"
+TRIGGER = (
+    rf"[0-9@:=]|{_KEY_PREFIX}|{_PRIVATE_KEY}"
+    rf"|(?:{_TITLE}|{_GIVEN})\.? (?:\p{{Lu}}|v[oa]n |d[eai]l? )"
+)
 
 
 class Entity(NamedTuple):
@@ -119,6 +126,9 @@ def _is_plausible(kind: str, match: regex.Match) -> bool:
     if kind == "card":
         # A mistyped card number is nearly as telling as a right one.
         return sum(map(str.isdigit, value)) == 16 or not luhn_remainder(value)
+    if kind == "mac":
+        # Six pairs of digits alone are more often a time stamp or a list of numbers.
+        return any(map(str.isalpha, value)) and any(map(str.isdigit, value))
     if kind == "iban":
         return iban_remainder(value) == 1
     if kind == "ipv6":

@@ -131,6 +131,8 @@ class Surrogates:
                 return self._card(value, steps)
             case "iban":
                 return self._iban(value, steps)
+            case "mac":
+                return self._respell(value, entity.kind, steps, _hex_digit_or_letter)
             case "ipv6" | "secret" if set(value.lower()) <= {*_HEX, ":"}:
                 return self._respell(value, entity.kind, steps, _hex_alphabet)
         return self._respell(value, entity.kind, steps)
@@ -235,8 +237,8 @@ def pseudonymize(
 
 def _identity(value: str, kind: str) -> str:
     """What the spellings of one entity have in common."""
-    if kind in ("card", "iban", "phone"):
-        return "".join(filter(str.isalnum, value))
+    if kind in ("card", "iban", "mac", "phone"):
+        return "".join(filter(str.isalnum, value)).upper()
     return value if kind == "secret" else value.casefold()
 
 
@@ -253,6 +255,10 @@ def _hex_alphabet(character: str) -> str:
     return _HEX if character in _HEX else ""
 
 
+def _hex_digit_or_letter(character: str) -> str:
+    return next((part for part in (_HEX[:10], _HEX[10:]) if character in part), "")
+
+
 def _alphabet(character: str) -> str:
     """The characters that may replace this one; none for punctuation."""
     return _alphabets_of_block(ord(character) >> 7).get(character, "")

@@ -30,6 +30,10 @@ MENTIONS = [
     ("pay {}$$$", "4111 1111 1111 1111", "card"),
     ("pay {}", "0759539412582376", "card"),
     ("pay {}", "378282246310005", "card"),
+    ("pay {}.", "3782 822463 10005", "card"),
+    ("device {} joined", "00:00:5E:00:53:AF", "mac"),
+    ("device {}", "00-00-5e-00-53-af", "mac"),
+    ("-----BEGIN PRIVATE KEY-----\n{}-----END PRIVATE KEY-----", "MadeUp+For/\nTests\n", "secret"),
     ("to {} now", "GB82 WEST 1234 5698 7654 32", "iban"),
     ("id {}", "078-05-1120", "national_id"),
     ('TOKEN = "{}"', "27660C51FEB63980DFAEE7464F9621054", "secret"),
@@ -64,7 +68,8 @@ def test_a_surrogate_has_the_type_and_format_of_its_entity(context, value, kind)
 def test_ordinary_text_is_left_alone():
     text = (
         "Version 2.0 of the Apache License, 2024-01-07 at 12:30:45, costs 1,250.00 (+15%). "
-        "See 1.2.3.4.5 or 999.1.1.1, order 1234567890123, the key: understanding. Paul went home."
+        "See 1.2.3.4.5 or 999.1.1.1, order 1234567890123, the key: understanding. Paul went home. "
+        "The draw was 03-11-19-27-35-42."
     )
     assert Surrogates(KEY).rewrite(text) == (text, [])
 
