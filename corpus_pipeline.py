@@ -8,6 +8,9 @@ texts are never cut, and an empty table passes through every stage.
 
 from __future__ import annotations
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ownergraph.llm import bpe
@@ -16,7 +19,9 @@ from ownergraph.llm.decontamination import Decontaminator
 from ownergraph.llm.near_duplicates import NearDuplicates
 from ownergraph.llm.queries import surrogate_key
 from ownergraph.llm.repetition import drop_repetitive
+from ownergraph.llm.stages import store_stages
 from ownergraph.llm.surrogates import pseudonymize
+from ownergraph.session import get_session
 from ownergraph.sources.scratch import save
 
 
@@ -67,3 +72,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = written.rows, written
     return docs
+
+
+def main() -> None:
+    """Keep the result of every stage in an output folder, and print its rows and its place."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder of the corpus tables")
+    parser.add_argument("--output", required=True, help="folder to write to")
+    parser.add_argument("--run-id", help="names the run; give it again to resume after a stop")
+    arguments = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("ownergraph").setLevel(logging.INFO)
+    spark = get_session()
+    tables = store_stages(spark, STAGES, arguments.input, arguments.output, arguments.run_id)
+    for name, table in tables.items():
+        print(name, table.version().properties["rows"], *table.locations())
+
+
+if __name__ == "__main__":
+    main()
