@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ownergraph.operators.differences import Reconciled, reconcile
+from ownergraph.operators.differences import Reconciled, bag_difference, reconcile
 from ownergraph.operators.joins import union_all
 from ownergraph.plans import edges
 from ownergraph.plans.addresses import resolve_all_addresses
@@ -59,18 +59,30 @@ def _refresh(warehouse: Warehouse, inputs: Inputs) -> DataFrame:
         .agg(*[F.count_if(F.col("change") == change).alias(change) for change in CHANGES])
     )
     rejects = linked.where(~fits)
-    new_rejects = rejects.count() != warehouse.rejected_relations.read().count()
-    if addresses.changed or relations.changed or new_rejects:
-        _publish(warehouse, inputs, addresses, relations, rejects, summary)
+    vertices = edges.leak_vertices(inputs["nodes"], _current(addresses))
+    violations = edges.repeated_vertex_keys(vertices)
+    if (
+        addresses.changed
+        or relations.changed
+        or _differs(warehouse.rejected_relations, rejects)
+        or _differs(warehouse.vertex_key_violations, violations)
+    ):
+        _publish(warehouse, inputs, addresses, relations, rejects, violations, summary)
     return summary
 
 
+def _differs(table: Table, rows: DataFrame) -> bool:
+    """Whether some row is stored another number of times than it is in ``rows``."""
+    return not bag_difference(table.read(), rows).isEmpty()
+
+
 def _publish(
     warehouse: Warehouse,
     inputs: Inputs,
     addresses: Reconciled,
     relations: Reconciled,
     rejects: DataFrame,
+    violations: DataFrame,
     summary: DataFrame,
 ) -> None:
     def staged(table: Table, rows: DataFrame, **properties) -> tuple:
@@ -80,7 +92,6 @@ def _publish(
         changed = table.rows.where(F.col("change") != "kept")
         return staged(Table(inputs.spark, f"{warehouse.folder}/{name}"), changed)
 
-    vertices = edges.leak_vertices(inputs["nodes"], _current(addresses))
     audit = summary.select(
         "table_name", "source", (F.col("kept") + F.col("inserted")).alias("row_count")
     )
@@ -93,7 +104,7 @@ def _publish(
             addresses_version=warehouse.addresses.version().number + 1,
         ),
         staged(warehouse.rejected_relations, rejects),
-        staged(warehouse.vertex_key_violations, edges.repeated_vertex_keys(vertices)),
+        staged(warehouse.vertex_key_violations, violations),
         staged(warehouse.load_audit, audit.where("row_count > 0")),
         log("address_changes", addresses),
         log("relation_changes", relations),

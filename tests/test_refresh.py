@@ -12,7 +12,7 @@ from ownergraph.session import side_by_side
 from ownergraph.sources import files
 from ownergraph.sources.inputs import Inputs
 from ownergraph.sources.tables import Table
-from tests.datasets import messy_tables
+from tests.datasets import WORKED_EXAMPLE, messy_tables
 from tests.support import bag, frame, rows_of, write_inputs
 
 
@@ -89,3 +89,22 @@ def test_a_refresh_equals_a_rebuild_and_keeps_the_ids_of_unchanged_rows(spark, t
 
     assert {row[3:] for row in rows_of(refresh(warehouse, later))} == {(0, 0)}
     assert warehouse.addresses.version().number == warehouse.relations.version().number == 2
+
+
+def test_faults_are_refreshed_even_if_no_stored_address_or_edge_changes(spark, tmp_path):
+    def inputs(name, label, more_nodes=()):
+        tables = WORKED_EXAMPLE | {
+            "leak_relationships": [(2, 1, label, "leak_a")],
+            "nodes": [*WORKED_EXAMPLE["nodes"], *more_nodes],
+        }
+        return Inputs(spark, write_inputs(tmp_path / name, **tables))
+
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    warehouse.rebuild(inputs("first", "a" * 51))
+
+    refresh(warehouse, inputs("relabelled", "b" * 51))
+    assert rows_of(warehouse.rejected_relations.read().select("rel_type")) == [("b" * 51,)]
+
+    loaded_twice = [(20, "leak_a", 77, "entity"), (21, "leak_a", 77, "entity")]
+    refresh(warehouse, inputs("repeated", "b" * 51, loaded_twice))
+    assert rows_of(warehouse.vertex_key_violations.read()) == [("leak_a", 77, 2, 0)]
