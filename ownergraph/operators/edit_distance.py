@@ -19,11 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ownergraph.operators.blocking import tiled_join
-from ownergraph.operators.joins import fits_broadcast
+from ownergraph.operators.key_filter import KeyFilter
 from ownergraph.sources.scratch import Saved, save
 
 _LAYOUTS_TYPE = "array<struct<growth: int, kept: array<int>, shifts: array<int>>>"
-_KEYS_PER_WORD, _BYTES_PER_WORD = 6, 40
 
 
 def edit_distance_join(
@@ -63,20 +62,11 @@ def edit_distance_join(
 def _maybe_filed(tries: DataFrame, entries: Saved) -> DataFrame:
     """Drop most keys that nothing is filed under before their shuffle, by a Bloom filter.
 
-    The filter is a table of 64-bit words. If it is too large to broadcast, the join drops them.
+    If the filter is too large to broadcast, the join drops them.
     """
-    words = entries.count // _KEYS_PER_WORD + 1
-    if not fits_broadcast(words * _BYTES_PER_WORD):
+    if not KeyFilter.fits(entries.count):
         return tries
-    word = F.pmod("_key", F.lit(words))
-    first, second, third = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright("_key", n).cast("int"))
-        for n in (46, 52, 58)
-    )
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    filled = entries.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    present = [word == F.col("_word"), F.col("_bits").bitwiseAND(bits) == bits]
-    return tries.join(F.broadcast(filled), present, "left_semi")
+    return KeyFilter(entries.rows.select("_key"), entries.count).split(tries, "_key")[0]
 
 
 def _layouts(segments: int, edits: int, growths: Sequence[int]) -> list[dict]:
