@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ownergraph.llm.tasks import free_name
-from ownergraph.operators.joins import broadcast_if_small
+from ownergraph.operators.joins import fits_broadcast
+from ownergraph.operators.key_filter import KeyFilter
 from ownergraph.operators.partitions import spread
 from ownergraph.session import apply_defaults
 from ownergraph.sources.scratch import Saved
@@ -28,10 +29,21 @@ def row_key(id_column: str, text: str) -> Column:
 
 
 def pick_rows(docs: DataFrame, key: Column, keys: Saved, how: str) -> DataFrame:
-    """Semi- or anti-join ``docs`` with a one-column table of keys, broadcast if it is small."""
-    name = free_name(docs, "key")
-    lookup = broadcast_if_small(keys.rows.toDF(name), keys.count * ROW_KEY_BYTES)
-    return docs.join(lookup, key == F.col(name), how)
+    """Semi- or anti-join ``docs`` with a one-column table of keys.
+
+    Few keys are broadcast, and no row is shuffled. Of more, a Bloom filter is, and only the rows
+    that pass it are shuffled. Beyond that all rows are. The result is the same in each case.
+    """
+    name, hashed = free_name(docs, "key"), free_name(docs, "key_hash")
+    lookup, matches = keys.rows.toDF(name), key == F.col(name)
+    if fits_broadcast(keys.count * ROW_KEY_BYTES):
+        return docs.join(F.broadcast(lookup), matches, how)
+    if not KeyFilter.fits(keys.count):
+        return docs.join(lookup, matches, how)
+    known = KeyFilter(lookup.select(F.xxhash64(name)), keys.count)
+    suspects, cleared = known.split(docs.withColumn(hashed, F.xxhash64(key)), hashed)
+    picked = suspects.join(lookup, matches, how)
+    return (picked if how == "left_semi" else cleared.union(picked)).drop(hashed)
 
 
 def in_fold(id_column: str, fold: int, folds: int) -> Column:
