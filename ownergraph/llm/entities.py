@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ipaddress
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import regex
@@ -22,13 +23,23 @@ GIVEN_NAMES = {
     "Николай Павел Сергей",
     ("GREEK", "female"): "Αγγελική Βασιλική Δήμητρα Ειρήνη Ελένη Κατερίνα Μαρία Σοφία",
     ("GREEK", "male"): "Ανδρέας Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
+    ("CJK", "female"): "芳 娜 静 丽 艳 娟 秀英 桂英 玉兰 雪梅",
+    ("CJK", "male"): "伟 强 磊 军 勇 涛 建国 志强 俊杰 浩然",
 }
+# The commonest Chinese family names, of one character each.
+HAN_FAMILY_NAMES = "王李张刘陈杨黄赵吴周徐孙马朱胡郭何林罗高"
 # Forms of address, by the gender that they give away.
 TITLES = {
-    "female": "Frau Madame Miss Mlle Mme Mrs Ms Señora Sra Госпожа Κυρία",
-    "male": "Herr Herrn Monsieur Mr Señor Sr Господин Κύριος",
+    "female": "Frau Madame Miss Mlle Mme Mrs Ms Señora Sra Госпожа Κυρία 女士 小姐",
+    "male": "Herr Herrn Monsieur Mr Señor Sr Господин Κύριος 先生",
     None: "Dr Prof",
 }
+# Phrases with which people give their name.
+_INTRODUCTIONS = (
+    "my name is|mein name ist|ich heiße|je m['’]appelle|me llamo|mi chiamo|меня зовут|με λένε"
+)
+# The last words of English street names.
+_STREETS = "Avenue|Boulevard|Crescent|Drive|Lane|Road|Street|Terrace"
 GENDER_OF_NAME = {
     name.casefold(): gender for (_, gender), names in GIVEN_NAMES.items() for name in names.split()
 }
@@ -42,27 +53,44 @@ def _any_of(lists) -> str:
     return "|".join([*words, *map(str.upper, words)])
 
 
-_NAME = r"\p{Lu}[\p{L}\p{M}]++(?:['’-]\p{Lu}[\p{L}\p{M}]++)?"
-_FAMILY = rf"(?:(?:von|van|de|del|da|di) )?(?P<family>(?:[OD]['’])?{_NAME})"
+_CAPITALISED = r"\p{Lu}[\p{Lu}\p{Ll}\p{Lt}\p{Lm}\p{M}]++"
+_NAME = rf"{_CAPITALISED}(?:['’-]{_CAPITALISED})?"
+_FAMILY = rf"(?:(?:von|van|de|del|da|di) )?(?!Jr\b)(?P<family>(?:[OD]['’])?{_NAME})"
 _TITLE, _GIVEN = _any_of(TITLES.values()), _any_of(GIVEN_NAMES.values())
+# A second word is a second family name, or the real one after an unlisted middle name.
+_FAMILIES = rf"{_FAMILY}(?: (?!(?:{_TITLE}|{_GIVEN}|{_STREETS})\b){_FAMILY})?"
 _PERSON = regex.compile(
     rf"\b(?=\p{{Lu}})(?:(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? ){{0,3}}(?:(?P<given>{_NAME}) )?"
-    rf"|(?P<given>{_GIVEN}) )(?:(?P<given>{_GIVEN}) |\p{{Lu}}\. )?{_FAMILY}"
+    rf"|(?P<given>{_GIVEN}) )(?:(?P<given>{_GIVEN}) |\p{{Lu}}\. )?{_FAMILIES}"
+)
+_INTRODUCED = regex.compile(
+    rf"\b(?i:{_INTRODUCTIONS}) (?!(?:{_TITLE})\b)(?P<given>{_NAME})(?: {_FAMILIES})?"
+)
+_HAN_FAMILY = regex.compile(f"[{HAN_FAMILY_NAMES}]")
+_HAN_PERSON = regex.compile(
+    rf"(?P<name>{_HAN_FAMILY.pattern}\p{{Han}}{{0,2}}?)(?=\p{{Han}})(?P<title>{_TITLE})"
 )
 _SECRET_NAME = "key|secret|token|password|passwd|pwd"
 # How the access keys of well-known services begin.
 _KEY_PREFIX = "AKIA|gh[oprsu]_|sk-|xox[abprs]-"
 _PRIVATE_KEY = "PRIVATE KEY-----"
+# How the header and the claims of a JSON web token begin.
+_WEB_TOKEN = "eyJ"
+# A number that reads as a year is not taken for a house number.
+_HOUSE = r"(?<![\w.,])(?!(?:19|20)[0-9]{2} )[0-9]{1,5}[A-Za-z]?"
 _UNQUOTED = r"[\w+/=-]{8,}+(?:\.[\w+/=-]++)*+"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 _NORTH_AMERICAN = r"(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[.-][0-9]{4}\b"
+_DIALLED = r"\(?[0-9](?:\)?[ .-]?\(?[0-9]){6,12}\b"
 # Each kind with its pattern, in which ``\K`` ends the context. Earlier ones win an overlap.
 _PATTERNS = [
     ("secret", rf"{_PRIVATE_KEY}\s*+\K(?:[A-Za-z0-9+/=]++\s*+)++(?=-----END)"),
-    ("email", r"(?<![\w.+-])[\w.+-]++@(?:[\w-]++\.){1,16}\p{L}{2,}+"),
+    ("secret", r"://[^\s/:@]{0,64}+:\K[^\s/@]++(?=@)"),
+    ("email", r"(?<![\w.+%-])[\w.+%-]++(?:'[\w.+%-]++)?@(?:[\w-]++\.){1,16}\p{L}{2,}+"),
     ("secret", rf"""(?i)(?:{_SECRET_NAME})["']? {{0,3}}[:=] {{0,3}}["']\K[^\s"']{{8,}}+"""),
     ("secret", rf"(?i)(?:(?:{_SECRET_NAME}) {{0,3}}[:=] {{0,3}}|bearer )\K{_UNQUOTED}"),
     ("secret", rf"\b(?:{_KEY_PREFIX})\K[A-Za-z0-9_-]{{16,}}+"),
+    ("secret", rf"(?<![\w.-]){_WEB_TOKEN}[\w-]{{8,}}+\.{_WEB_TOKEN}\K[\w-]++\.[\w-]*+"),
     ("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
     ("ipv4", rf"(?<!\w|[0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\w|\.[0-9])"),
     ("ipv6", r"(?<![\w:])[0-9A-Fa-f]{4}(?::[0-9A-Fa-f]{0,4}){2,7}(?![\w:])"),
@@ -71,13 +99,15 @@ _PATTERNS = [
     ("card", r"(?<![\w+]|[0-9]\.)(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4})\b"),
     ("national_id", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),
     ("phone", r"(?:\+1[ .-]?\K|(?<!\w|\+[0-9]{1,3} ))" + _NORTH_AMERICAN),
-    ("phone", r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})\K\(?[0-9](?:\)?[ .-]?\(?[0-9]){6,12}\b"),
+    ("phone", r"(?<!\w)\+(?:[0-9]{1,3}[ .-]|[17]|[0-9]{2})\K" + _DIALLED),
+    ("phone", r"(?i)\b(?:fax|mobile|phone|tel|telefon|telephone)\.?:? {0,3}\K" + _DIALLED),
+    ("street", rf"{_HOUSE}(?: {_NAME}){{1,3}}?(?= (?:{_STREETS})\b)"),
 ]
 _COMPILED = [(kind, regex.compile(pattern)) for kind, pattern in _PATTERNS]
 # Every entity contains or follows a match of this RE2 pattern, so other texts need no search.
 TRIGGER = (
-    rf"[0-9@:=]|{_KEY_PREFIX}|{_PRIVATE_KEY}"
-    rf"|(?:{_TITLE}|{_GIVEN})\.? (?:\p{{Lu}}|v[oa]n |d[eai]l? )"
+    rf"[0-9@:=]|{_KEY_PREFIX}|{_PRIVATE_KEY}|{_WEB_TOKEN}|(?i:{_INTRODUCTIONS})"
+    rf"|(?:{_TITLE}|{_GIVEN})\.? (?:\p{{Lu}}|v[oa]n |d[eai]l? )|\p{{Han}}(?:{_TITLE})"
 )
 
 
@@ -102,7 +132,7 @@ def find_entities(text: str) -> list[Entity]:
             return "\n" * len(match[0])
 
         text = pattern.sub(claim, text)
-    return sorted([*found, *_names(text)])
+    return sorted([*found, *_names(text), *_han_names(text)])
 
 
 def luhn_remainder(number: str) -> int:
@@ -140,13 +170,30 @@ def _is_plausible(kind: str, match: regex.Match) -> bool:
 
 
 def _names(text: str) -> Iterator[Entity]:
-    """Names after a title or a known given name, and every other mention of their words."""
+    """Names after a title, a known given name or an introduction, and all their other mentions."""
     roles: dict[str, tuple[str, str | None]] = {}
-    for match in _PERSON.finditer(text):
-        addressed_as = _GENDER_OF_TITLE.get((match["title"] or "").casefold())
+    for match in chain(_PERSON.finditer(text), _INTRODUCED.finditer(text)):
+        addressed_as = _GENDER_OF_TITLE.get((match.groupdict().get("title") or "").casefold())
         for name in map(str.casefold, match.captures("given")):
             roles.setdefault(name, ("given_name", GENDER_OF_NAME.get(name, addressed_as)))
-        roles.setdefault(match["family"].casefold(), ("family_name", None))
+        for name in map(str.casefold, match.captures("family")):
+            roles.setdefault(name, ("family_name", None))
     for match in regex.finditer(rf"\b(?:[OD]['’])?{_NAME}", text) if roles else ():
         if role := roles.get(match[0].casefold()):
             yield Entity(*match.span(), *role)
+
+
+def _han_names(text: str) -> Iterator[Entity]:
+    """Chinese names before a title, and every other mention of those that have a given name."""
+    titled = {match.start(): match for match in _HAN_PERSON.finditer(text)}
+    genders = {match["name"]: _GENDER_OF_TITLE[match["title"]] for match in titled.values()}
+    end = 0
+    while titled and (family := _HAN_FAMILY.search(text, end)):
+        start, end = family.span()
+        full = (text[start : start + size] for size in (3, 2) if start + size <= len(text))
+        name = titled[start]["name"] if start in titled else next(filter(genders.get, full), "")
+        if name:
+            yield Entity(start, end, "family_name")
+        if len(name) > 1:
+            yield Entity(end, start + len(name), "given_name", genders[name])
+            end = start + len(name)

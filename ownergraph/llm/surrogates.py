@@ -42,6 +42,7 @@ _ALPHABETS = [
 _HEX = "0123456789abcdef"
 # Entities are found by this engine, which knows newer scripts than Python's own string methods.
 _LETTER_OR_DIGIT = regex.compile(r"[\p{L}\p{N}]")
+_NAMED_USER = regex.compile(r"(?P<given>[A-Za-z]++)(?P<gap>[._-])(?P<family>\p{L}++)(?P<rest>.*)")
 # Endings of names that show gender, longer ones first. They stay.
 _ENDINGS = (
     "dóttir ская ский ova eva ina ska ski son ова ева ина ov ev ов ев ин ος ου ης ας a а я α η"
@@ -121,6 +122,8 @@ class Surrogates:
         match entity.kind:
             case "given_name" if not growth:
                 return self._listed_name(value, entity.gender, steps) or self._name(value, steps)
+            case "family_name" if len(value) == 1 and value in (pool := entities.HAN_FAMILY_NAMES):
+                return pool[self._cycle.step(pool.index(value), len(pool), steps, entity.kind)]
             case "given_name" | "family_name":
                 return self._name(value, steps)
             case "email":
@@ -138,10 +141,22 @@ class Surrogates:
         return self._respell(value, entity.kind, steps)
 
     def _email(self, address: str, steps: int) -> str:
-        """Addresses at one host stay at one host, under the same top-level domain."""
+        """Addresses at one host stay at one host, under the same top-level domain.
+
+        One that spells a person's name gets that name's surrogate, and so stays theirs.
+        """
         user, _, host = address.partition("@")
         domain, _, suffix = host.rpartition(".")
-        user = self._respell(user, host.lower(), steps)
+        named = _NAMED_USER.fullmatch(user)
+        if gender := named and entities.GENDER_OF_NAME.get(named["given"].casefold()):
+            user = (
+                self._listed_name(named["given"], gender, steps)
+                + named["gap"]
+                + self._name(named["family"], steps)
+                + self._respell(named["rest"], host.lower(), steps)
+            )
+        else:
+            user = self._respell(user, host.lower(), steps)
         return f"{user}@{self._respell(domain, 'domain', 1)}.{suffix}"
 
     def _ipv4(self, address: str, steps: int) -> str:
@@ -175,7 +190,7 @@ class Surrogates:
         places = {listed.casefold(): place for place, listed in enumerate(pool)}
         place = places.get(folded, self._cycle.draw(folded) % len(pool))
         chosen = pool[self._cycle.step(place, len(pool), steps, f"{script} {gender}")]
-        return chosen.upper() if name.isupper() else chosen
+        return chosen.upper() if name.isupper() else chosen.lower() if name.islower() else chosen
 
     def _respell(
         self, value: str, context: str, steps: int, alphabet_of: Callable[[str], str] | None = None

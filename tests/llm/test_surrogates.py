@@ -22,6 +22,8 @@ KEY = b"a key made up for the tests"
 MENTIONS = [
     ("write to {}.", "Jo.Bloggs+41@mail2.example.com", "email"),
     ("{}!!", "ÉCOLE.ß7@EXAMPLE.ORG", "email"),
+    ("write to '{}'", "sean.o'quill%desk@example.com", "email"),
+    ("Tel.: {}", "020 7946 0958", "phone"),
     ("call +1 {} today", "(528) 555-3435", "phone"),
     ("call {}", "528.555.3435", "phone"),
     ("call +44 {}, please", "20 7946 0958", "phone"),
@@ -40,6 +42,10 @@ MENTIONS = [
     ("password: {}", "hunter2hunter2", "secret"),
     ("password={} ok", "correcthorse", "secret"),
     ("Bearer {}.", "abcd1234efgh.ijkl5678.mnop", "secret"),
+    ("open db://admin:{}@localhost/shop", "made!up:word", "secret"),
+    ("see https://admin:{}@example.com", "madeup", "secret"),
+    ("send eyJmadeUpHeader.eyJ{} along", "madeUpClaims.made-Up_Signature", "secret"),
+    ("lives at {} Road, Nowhere", "48b Upper Quill", "street"),
     ("id AKIA{}", "MADEUPFORTHETEST", "secret"),
     ("use ghp_{}", "aB3dE6gH9jK2mN5pQ8sT1vW4yZ7bC0eF3hJ6", "secret"),
 ]
@@ -69,7 +75,8 @@ def test_ordinary_text_is_left_alone():
     text = (
         "Version 2.0 of the Apache License, 2024-01-07 at 12:30:45, costs 1,250.00 (+15%). "
         "See 1.2.3.4.5 or 999.1.1.1, order 1234567890123, the key: understanding. Paul went home. "
-        "The draw was 03-11-19-27-35-42."
+        "The draw was 03-11-19-27-35-42. In 2008 Wall Street fell, and my name is not on "
+        "https://example.com:8080/list."
     )
     assert Surrogates(KEY).rewrite(text) == (text, [])
 
@@ -91,6 +98,12 @@ def test_names_keep_gender_and_script():
         assert len({unicodedata.name(letter).split()[0] for letter in old + new}) == 1
 
 
+def test_chinese_names_keep_their_order_and_the_gender_of_their_title():
+    names = surrogates_in("王羽先生和李墨女士")
+    assert set(names[::2]) <= set(entities.HAN_FAMILY_NAMES) - set("王李")
+    assert [GENDER_OF_NAME[name] for name in names[1::2]] == ["male", "female"]
+
+
 def test_mentions_of_one_entity_agree_within_and_across_documents():
     first = surrogates_in("John Quill (jq@example.com, 528-555-3435). Later QUILL and John left.")
     second = surrogates_in("Mr Quill has JQ@EXAMPLE.COM and +1 (528) 555-3435")
@@ -99,6 +112,36 @@ def test_mentions_of_one_entity_agree_within_and_across_documents():
     assert re.findall(r"\d", second[2]) == re.findall(r"\d", first[3])
 
 
+def test_an_address_that_spells_a_name_follows_that_name():
+    given, family = surrogates_in("Mary Quill")
+    plain, numbered = surrogates_in("mary.quill@example.com or Mary_QUILL41@example.org")
+    assert plain.startswith(f"{given}.{family}@".lower())
+    assert re.match(rf"{given}_{family.upper()}(?!41)\d\d@", numbered)
+
+
+def test_addresses_that_spell_names_stay_distinct():
+    names = GIVEN_NAMES["LATIN", "male"].lower().split()
+    originals = [f"{name}.{initial}@a.org" for name in names for initial in "aeiouy"]
+    assert len(set(surrogates_in(" ".join(originals))) - set(originals)) == len(originals)
+
+
+@pytest.mark.parametrize(
+    "text, names",
+    [
+        ("My name is Xanthe Plume. Ask for Plume.", ["Xanthe", "Plume", "Plume"]),
+        ("Hallo, ich heiße Wendelin und wohne hier.", ["Wendelin"]),
+        ("Меня зовут Ярополк Перов", ["Ярополк", "Перов"]),
+        ("my name is Dr. Plume", ["Plume"]),
+        ("Ask Mary Ann Plume or Juan Pluma Tinta.", "Mary Ann Plume Juan Pluma Tinta".split()),
+        ("Seats: John Quill Mary Plume Dr Ink Jr.", ["John", "Quill", "Mary", "Plume", "Ink"]),
+        ("王羽先生和李女士来了。王羽说李子很高", ["王", "羽", "李", "王", "羽"]),
+    ],
+)
+def test_all_words_of_a_name_are_found(text, names):
+    assert [text[entity.start : entity.end] for entity in find_entities(text)] == names
+    assert pc.match_substring_regex(pa.scalar(text), entities.TRIGGER).as_py()
+
+
 def test_crowded_formats_stay_distinct_and_never_show_an_original():
     people = [f"{name} Li" for name in GIVEN_NAMES["LATIN", "female"].split()]
     text = ", ".join([*people, *(f"{digit}@a.org" for digit in range(10)), "Mr Lu, Mr La, Mr Lo"])
@@ -117,7 +160,7 @@ def test_a_cycle_passes_through_every_value(size):
 
 def test_hostile_texts_take_linear_time():
     start = time.process_time()
-    for unit in ("a", "1", "a.", "1 ", "@a", "A", "Mr ", "key=", "+1", "aaaa:"):
+    for unit in "a|1|a.|1 |@a|A|Mr |key=|+1|aaaa:|://a:|eyJ-|1 Aa |my name is ".split("|"):
         find_entities(unit * 30_000 + "@")
     assert time.process_time() - start < 20
 
@@ -134,6 +177,7 @@ def test_any_jumble_of_entity_parts_is_rewritten_only_within_its_entities():
         *"Dr |Mrs. |John |Ольга |key=|@|.|-|:|::|+|_| |\n|0|41|a.org|O'|X|y".split("|"),
         *"İıßẞǅǆſςΣΐﬁÅK²٣ⅧⒶʰ\u0301\u200d\u0345𠀀\U00010d50\U00010d70\ua7cb",
     ]
+    pieces += ["王", "李", "羽", "先生", "女士", "my name is ", "mary."]
     rng = random.Random(1)
     for _ in range(3000):
         text = "".join(rng.choices(pieces, k=rng.randrange(1, 12)))
