@@ -2,6 +2,7 @@
 
 A word's script leaves only the languages that are written in it. These score the word by its
 character n-grams, and Viterbi decoding with a penalty for switching labels the words in context.
+In a script without spaces, a clause stands in for a word.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownergraph.llm.arrays import bounds_of, owners, reduce_lists, struct_lists, unpack
-from ownergraph.llm.scripts import NO_LETTER, SCRIPTS, script_table
+from ownergraph.llm.scripts import NO_LETTER, SCRIPTS, script_table, unspaced_borders
 from ownergraph.llm.tasks import Batches, Columns, add_columns, chunks, map_batches
 from ownergraph.llm.viterbi import best_spans
 from ownergraph.llm.words import Words
@@ -103,7 +104,7 @@ class LanguageIdentifier:
     def _label(self, texts: pa.Array, penalty: float) -> Columns:
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), [[]] * len(texts)
-        words = Words.of(texts)
+        words = _words(texts)
         codes, distinct = words.distinct()
         word_scores, word_letters = self._score_words(distinct, penalty)
         lettered = np.flatnonzero(word_letters[codes])
@@ -147,6 +148,11 @@ class LanguageIdentifier:
         return scores, reduce_lists(np.add, spelling.is_letter, spelling.bounds)
 
 
+def _words(texts: pa.Array) -> Words:
+    words = Words.of(texts)
+    return words.cut_at(unspaced_borders(words.data))
+
+
 class _Spelling:
     """The code points of words in lower case, with a blank around each and for each non-letter."""
 
@@ -180,7 +186,7 @@ def _count_features(labelled: DataFrame, hash_bits: int) -> DataFrame:
         for chunk in chunks(batches, "text", 2 * _CHUNK_BYTES):
             for language in chunk["lang"].unique():
                 texts = chunk["text"].filter(pc.equal(chunk["lang"], language))
-                codes, words = Words.of(texts).distinct()
+                codes, words = _words(texts).distinct()
                 spelling, repeats = _Spelling(words), np.bincount(codes)
                 own = counts[language.as_py()]
                 at_character = np.repeat(repeats.astype(float), np.diff(spelling.bounds))

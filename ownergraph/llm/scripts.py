@@ -6,6 +6,8 @@ from functools import cache
 
 import numpy as np
 
+from ownergraph.llm.arrays import ranges
+
 # The Unicode blocks of each script. A word that mixes scripts counts for the one listed last, so
 # Han with kana is Japanese. Letters outside all ranges form one more script.
 SCRIPT_RANGES = {
@@ -26,6 +28,9 @@ SCRIPT_RANGES = {
     "Kana": [(0x3040, 0x30FF), (0xFF66, 0xFF9F)],
     "Hangul": [(0x1100, 0x11FF), (0x3130, 0x318F), (0xAC00, 0xD7AF)],
 }
+# The scripts that put no spaces between words, and the full-width punctuation that goes with them.
+_UNSPACED = [*SCRIPT_RANGES["Thai"], *SCRIPT_RANGES["Han"], *SCRIPT_RANGES["Kana"]]
+_WIDE_PUNCTUATION = [(0x3000, 0x303F), (0xFF01, 0xFF20)]
 NO_LETTER, OTHER_SCRIPT = 0, 1
 SCRIPTS = len(SCRIPT_RANGES) + 2
 
@@ -39,3 +44,18 @@ def script_table() -> np.ndarray:
             table[first : last + 1] = script
     table[~np.strings.isalpha(np.arange(len(table), dtype=np.uint32).view("U1"))] = NO_LETTER
     return table
+
+
+def unspaced_borders(data: np.ndarray) -> np.ndarray:
+    """The places in UTF-8 bytes where a clause in a script without spaces begins or ends."""
+    firsts = np.flatnonzero(data >= 0xE0)
+    ends = firsts + np.where(data[firsts] >= 0xF0, 4, 3)
+    wide = data[ranges(firsts, ends - firsts)].tobytes().decode()
+    points = np.frombuffer(wide.encode("utf-32-le"), "<u4")
+    closes = _within(points, _WIDE_PUNCTUATION)
+    inside = closes | _within(points, _UNSPACED)
+    return np.union1d(np.setxor1d(firsts[inside], ends[inside], assume_unique=True), ends[closes])
+
+
+def _within(points: np.ndarray, blocks: list[tuple[int, int]]) -> np.ndarray:
+    return np.logical_or.reduce([(points >= first) & (points <= last) for first, last in blocks])

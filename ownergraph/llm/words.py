@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +40,15 @@ class Words:
         ends = np.flatnonzero(in_word & ~joined[1:]) + 1
         return cls(data, text_bounds, in_word, starts, ends, np.searchsorted(starts, text_bounds))
 
+    def cut_at(self, places: np.ndarray) -> Words:
+        """The words, cut in two at each of the distinct ``places`` that lies inside one."""
+        inside = np.searchsorted(self.starts, places) > np.searchsorted(self.ends, places, "right")
+        if not inside.any():
+            return self
+        starts, ends = (np.sort(np.append(old, places[inside])) for old in (self.starts, self.ends))
+        bounds = np.searchsorted(starts, self.text_bounds)
+        return replace(self, starts=starts, ends=ends, bounds=bounds)
+
     def distinct(self) -> tuple[np.ndarray, pa.Array]:
         """For each word its place among the distinct words, and those words."""
         words = pack(self.data[self.in_word], bounds_of(self.ends - self.starts))

@@ -60,6 +60,14 @@ def test_spans_follow_languages_and_scripts_but_not_single_words(spark, model):
     assert [span["lang"] for span in second["spans"]] == ["en"]
 
 
+def test_scripts_without_spaces_need_none_to_start_a_span(spark, model):
+    parts = ["zh", "en", "ja", "ru", "zh"]
+    mixed = "".join(SENTENCES[lang] for lang in parts)
+    for row in records(model.predict(documents(spark, [mixed, mixed]))):
+        spans = [(span["lang"], mixed[span["start"] : span["end"]]) for span in row["spans"]]
+        assert spans == [(lang, SENTENCES[lang]) for lang in parts]
+
+
 def test_odd_rows(spark, model):
     letterless = [None, "", " \n", "12 + 3 😀"]
     long = f"{SENTENCES['en']} " * 2_000 + f"{SENTENCES['de']} " * 3_000
