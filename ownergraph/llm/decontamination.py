@@ -1,7 +1,9 @@
 """Finding the documents that contain an item of a benchmark, so that it is not trained on.
 
-Windows about as long as the items slide over each text. A window whose SimHash is near that of a
-window of an item is a candidate, and the exact overlap of weighted word shingles then decides.
+Only a text with one of an item's telltale shingles can hold it. Windows about as long as the items
+slide over those texts word by word. A window whose SimHash is near that of a window of an item
+places the item, and the exact overlap of weighted word shingles then decides. Edits can move every
+window too far, so unless that gives a whole copy, all stretches around the telltales are weighed.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ownergraph.llm.arrays import bounds_of, owners, ranges, reduce_lists
+from ownergraph.llm.arrays import bounds_of, ranges, reduce_lists
 from ownergraph.llm.corpus import pick_rows, row_key
 from ownergraph.llm.simhash import BLOCKS, HammingIndex, SlidingSimHash
 from ownergraph.llm.tasks import Batches, Columns, chunks, map_batches
@@ -44,8 +46,8 @@ class Decontaminator:
 
     A shingle weighs as much as its words are long, so runs of function words count for little. The
     stretch is as long as the item, plus a quarter on each side for inserted words. Case,
-    punctuation and compatibility forms are ignored. A whole copy is always found; an edited one is
-    found if one of its windows stays within ``radius`` bits. An item shorter than one shingle
+    punctuation and compatibility forms are ignored. Every such stretch is found, wherever it starts
+    and however it was edited; ``radius`` changes only the work. An item shorter than one shingle
     matches nothing.
 
     The benchmark is broadcast in blocks with indexes of at most ``index_bytes`` (or of one text).
@@ -134,8 +136,8 @@ class Decontaminator:
 
     def _blocks(self, items: DataFrame, depth: int = 0) -> Iterator[DataFrame]:
         """The items, split by a hash until the measured size of each part is within the bound."""
-        # A word takes two bytes or more, and starts a window of each of two sizes.
-        cost_per_byte = 4 * BLOCKS * len(HammingIndex.flips(self.radius)) + 32
+        # A word takes two bytes or more, and starts a window of each of two sizes and a telltale.
+        cost_per_byte = 4 * BLOCKS * len(HammingIndex.flips(self.radius)) + 40
         text_hash = F.xxhash64(F.lit(depth), "text")
         measured = save(
             items, size=F.sum(F.octet_length("text")), varied=F.min(text_hash) < F.max(text_hash)
@@ -169,12 +171,11 @@ class Decontaminator:
 
 
 class ItemIndex:
-    """The windows and the weighted shingles of a block of items.
+    """The windows, the weighted shingles and the telltales of a block of items.
 
     Item lengths are rounded down to a ladder of *spans*. A span's windows are three quarters of its
-    length. All windows of an item are filed, so a text needs only one window for each quarter span,
-    and a copy still has one that equals a filed one. An item is also filed under the next shorter
-    span, whose windows fit between edits and into copies that were cut short.
+    length, and all windows of an item are filed. An item is also filed under the next shorter span,
+    whose windows fit between edits and into copies that were cut short.
     """
 
     def __init__(self, items: Sequence[str], settings: Decontaminator):
@@ -188,7 +189,7 @@ class ItemIndex:
             start, end = words.bounds[item : item + 2].tolist()
             sliding = SlidingSimHash(window_hashes(hashes[start:end], _FEATURE_WORDS), end - start)
             for span in _spans(size, end - start)[-2:]:
-                prints, offsets = np.unique(sliding.windows(_window(span)[0]), return_index=True)
+                prints, offsets = np.unique(sliding.windows(_window(span)), return_index=True)
                 filed[span].append((prints, np.full(len(prints), item), offsets))
 
         self._by_span = {}
@@ -196,37 +197,69 @@ class ItemIndex:
             prints, owner, offsets = map(np.concatenate, zip(*parts))
             self._by_span[span] = HammingIndex(prints, settings.radius), owner, offsets
 
+        listed = [telltales(*item, settings.min_similarity) for item in self._shingles.values()]
+        shingles = np.concatenate([np.zeros(0, np.uint64), *listed])
+        owner = np.repeat(np.fromiter(self._shingles, np.int64), list(map(len, listed)))
+        order = np.argsort(shingles)
+        self._telltales, self._telltale_items = shingles[order], owner[order]
+
     def matches(self, texts: Sequence[str | None]) -> dict[tuple[int, int], float]:
         """The similarity of each place of a text and place of an item that it holds."""
-        words = normal_words(texts)
+        words, size = normal_words(texts), self._settings.shingle_words
         hashes = words.hashes()
+        shingles = window_hashes(hashes, size)
+        sightings = self._sightings(shingles, words.bounds)
+        if not sightings:
+            return {}
+        suspects = np.unique([text for text, _ in sightings])
         found: dict[tuple[int, int], float] = {}
-        for text, item, start in self._candidates(hashes, words.bounds):
-            if found.get((text, item)) == 1:
+        for text, item, start in self._candidates(hashes, words.bounds, suspects):
+            if (text, item) not in sightings or found.get((text, item)) == 1:
                 continue
             length = self._lengths[item]
             stretch = np.array([start - length // 4, start + length + length // 4])
             first, last = stretch.clip(words.bounds[text], words.bounds[text + 1])
-            similarity = self._similarity(item, hashes[first:last])
-            if similarity >= found.get((text, item), self._settings.min_similarity):
-                found[text, item] = similarity
-        return found
-
-    def _candidates(self, hashes: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
-        """Each text and item with near windows, and the word at which the item would start.
-
-        Windows are counted from a text's first word, so its neighbours never change its result.
+            found[text, item] = self._similarity(item, hashes[first:last])
+        for (text, item), places in sightings.items():
+            if found.get((text, item)) != 1:
+                own = shingles[words.bounds[text] : words.bounds[text + 1] - size + 1]
+                found[text, item] = self._best_similarity(item, own, np.array(places))
+        return {pair: s for pair, s in found.items() if s >= self._settings.min_similarity}
+
+    def _sightings(self, shingles: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], list]:
+        """For a text and an item, the words of the text that start its telltales, in order."""
+        if not len(self._telltales):
+            return {}
+        firsts = np.searchsorted(self._telltales, shingles)
+        places = np.flatnonzero(self._telltales.take(firsts, mode="clip") == shingles)
+        text = np.searchsorted(bounds, places, "right") - 1
+        counts = np.searchsorted(self._telltales, shingles[places], "right") - firsts[places]
+        counts[places + self._settings.shingle_words > bounds[text + 1]] = 0
+        items = self._telltale_items[ranges(firsts[places], counts)]
+        pairs = zip(np.repeat(text, counts).tolist(), items.tolist())
+        sightings = defaultdict(list)
+        for pair, place in zip(pairs, np.repeat(places - bounds[text], counts).tolist()):
+            sightings[pair].append(place)
+        return sightings
+
+    def _candidates(
+        self, hashes: np.ndarray, bounds: np.ndarray, suspects: np.ndarray
+    ) -> set[tuple[int, int, int]]:
+        """Each suspect text and item with near windows, and the word at which the item would start.
+
+        A window starts at every word and stays inside its text.
         """
-        features = window_hashes(hashes, _FEATURE_WORDS)
-        sliding = SlidingSimHash(features, max(self._by_span, default=1))
+        sizes = np.diff(bounds)[suspects]
+        places = ranges(bounds[suspects], sizes)
+        features = window_hashes(hashes[places], _FEATURE_WORDS)
+        sliding = SlidingSimHash(features, max(self._by_span))
         candidates = set()
         for span, (index, owner, offsets) in self._by_span.items():
-            width, stride = _window(span)
-            counts = ((np.diff(bounds) - _FEATURE_WORDS + 1 - width) // stride + 1).clip(0)
-            text = owners(bounds_of(counts))
-            starts = bounds[text] + stride * ranges(0, counts)
+            width = _window(span)
+            counts = (sizes - _FEATURE_WORDS + 2 - width).clip(0)
+            text, starts = np.repeat(suspects, counts), ranges(bounds_of(sizes)[:-1], counts)
             for probes, stored in index.search(sliding.windows_at(starts, width)):
-                columns = text[probes], owner[stored], starts[probes] - offsets[stored]
+                columns = text[probes], owner[stored], places[starts[probes]] - offsets[stored]
                 candidates.update(zip(*(column.tolist() for column in columns)))
         return candidates
 
@@ -235,6 +268,26 @@ class ItemIndex:
         present = np.isin(shingles, window_hashes(stretch, self._settings.shingle_words))
         return float(weights[present].sum() / weights.sum())
 
+    def _best_similarity(self, item: int, own: np.ndarray, sighted: np.ndarray) -> float:
+        """The top similarity of the stretches of a text's shingles with a ``sighted`` place."""
+        shingles, weights = self._shingles[item]
+        length = self._lengths[item]
+        reach = length + 2 * (length // 4) - self._settings.shingle_words + 1
+        ends = np.minimum(sighted + reach, len(own))
+        starts = np.maximum(sighted - reach + 1, np.append(0, ends[:-1]))
+        places = ranges(starts, ends - starts)
+        places = places[np.isin(own[places], shingles)]
+        places = places[np.argsort(own[places], kind="stable")]
+        which = np.searchsorted(shingles, own[places])
+
+        # A shingle counts for the stretches that reach it and start after its previous occurrence.
+        enters = places - reach + 1
+        again = np.flatnonzero(which[1:] == which[:-1]) + 1
+        enters[again] = np.maximum(enters[again], places[again - 1] + 1)
+        order = np.argsort(np.concatenate([places + 1, enters]), kind="stable")
+        changes = np.concatenate([-weights[which], weights[which]])[order]
+        return float(changes.cumsum().max() / weights.sum())
+
 
 def normal_words(texts: Sequence[str | None]) -> Words:
     """The runs of letters and digits of each text, without case and compatibility forms."""
@@ -271,7 +324,6 @@ def _spans(shortest: int, longest: int) -> list[int]:
     return spans
 
 
-def _window(span: int) -> tuple[int, int]:
-    """The features in a window of this span, and the step between the windows of a text."""
-    words = math.ceil(0.75 * span)
-    return words - _FEATURE_WORDS + 1, span - words + 1
+def _window(span: int) -> int:
+    """The features in a window of this span."""
+    return math.ceil(0.75 * span) - _FEATURE_WORDS + 1

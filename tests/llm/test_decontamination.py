@@ -1,6 +1,7 @@
 """The SimHash search against brute force, and planted benchmark items."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -24,6 +25,16 @@ def similarity(item, words):
     return weight(shingles(item) & shingles(words)) / weight(shingles(item))
 
 
+def all_matches(items, texts):
+    """The similarity of each text and item that it holds, by trying every stretch."""
+    best = {}
+    for (t, words), (i, item) in product(enumerate(texts), enumerate(items)):
+        if similarity(item, words) >= 0.75:
+            size = len(item) + 2 * (len(item) // 4)
+            best[t, i] = max(similarity(item, words[n : n + size]) for n in range(len(words)))
+    return {pair: value for pair, value in best.items() if value >= 0.75}
+
+
 @pytest.mark.parametrize("width, stride", [(1, 1), (8, 3), (255, 7), (301, 50), (2000, 1)])
 def test_sliding_fingerprints_are_majority_votes(width, stride):
     features = random_words(1500)
@@ -63,7 +74,37 @@ def test_edited_and_cut_copies_get_their_exact_similarity():
     )
 
     assert found == pytest.approx({pair: true[pair] for pair in found})
-    assert len(found) >= 0.98 * len(true) > 300
+    assert len(found) == len(true) > 300
+
+
+@pytest.mark.parametrize("length", [27, 28, 41, 59])
+def test_a_copy_edited_in_the_middle_is_found_at_every_offset(length):
+    items = [prose(seed, length) for seed in range(30)]
+    half, texts = length // 2, []
+    for n, item in enumerate(items):
+        # The edits are made up for the test: a word is replaced, left out or put in.
+        copy = item[:half] + [["new"], [], ["new", item[half]]][n % 3] + item[half + 1 :]
+        texts += [prose(1000 + n, offset) + copy + prose(2000 + n, n % 7) for offset in range(12)]
+    expected = all_matches(items, texts)
+
+    index = ItemIndex(list(map(" ".join, items)), Decontaminator())
+
+    assert len(expected) == len(texts)
+    assert index.matches(list(map(" ".join, texts))) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("radius", [0, 7])
+def test_scattered_and_repeated_pieces_get_the_similarity_of_their_best_stretch(radius):
+    rng, texts = random.Random(3), []
+    items = [prose(seed, 5 + 3 * seed, vocabulary=3 if seed % 4 else 5000) for seed in range(20)]
+    for n, item in enumerate(items * 6):
+        cut, gap = rng.randrange(len(item)), prose(1000 + n, rng.randrange(len(item)))
+        pieces = [item[:cut], item[cut:], item[cut // 2 : cut], gap]
+        texts.append([word for piece in rng.sample(pieces, 4) for word in piece])
+
+    index = ItemIndex(list(map(" ".join, items)), Decontaminator(radius=radius))
+
+    assert index.matches(list(map(" ".join, texts))) == pytest.approx(all_matches(items, texts))
 
 
 def test_the_result_of_a_text_does_not_depend_on_its_neighbours():
