@@ -7,6 +7,11 @@ A rare name therefore links on its own, a common one needs a rare clue, and a pl
 met everywhere, is no evidence. No name is ruled out. Links that the leaks declare are taken as they
 are, and names one typing error apart are linked at a shared address. Chains of links make a party.
 
+A party's own records do not weigh against it. Those with one name and clue count once where nobody
+else has the clue, and otherwise at most as often as it has different names: only a clue that serves
+many can hide many namesakes. When a name is judged on its own, records that a clue has linked count
+once. Many records with only a name or a crowded clue in common look just like a placeholder.
+
 The records that agree are each linked to the smallest of them, never to each other, so the work
 stays linear however many they are.
 """
@@ -31,6 +36,7 @@ from ownergraph.session import side_by_side
 from ownergraph.sources.inputs import Inputs
 from ownergraph.sources.scratch import materialize, save
 
+NAME = ["name", "node_type"]
 AGREEMENT = ["name", "clue", "reason", "node_type"]
 
 
@@ -40,18 +46,23 @@ def link_parties(graph: Graph, chance_matches: float = 0.01) -> DataFrame:
     An agreement links if a record would have at most ``chance_matches`` such matches by chance.
     ``party_id`` is the party's smallest node id.
     """
-    names, related, homes = side_by_side(
+    (names, weights), related, homes = side_by_side(
         graph.nodes.sparkSession,
         lambda: _weigh_names(graph.nodes),
         lambda: materialize(party_links(graph)),
         lambda: materialize(residences(graph).select("party", "city_id", "address")),
     )
     clues = materialize(_gather_clues(names, related, homes).join(names, "node_id"))
-    telling = materialize(_telling_groups(clues, chance_matches))
+    groups = materialize(_weigh_groups(clues, weights))
+    name_only = F.col("reason") == "rare name"
+    telling = materialize(_telling(groups.where(~name_only), chance_matches))
+    agreed = materialize(_agreements(clues.where(~name_only), telling))
+    rare = _telling(_without_copies(groups.where(name_only), agreed), chance_matches)
     links = materialize(
         union_all(
             [
-                _agreements(clues, telling),
+                agreed.drop(*NAME),
+                _agreements(clues.where(name_only), rare).drop(*NAME),
                 _typing_errors(telling),
                 _to_smallest(graph.nodes, ["source_node_id", "source", "node_type"]).select(
                     "src", "dst", F.lit("source id").alias("reason")
@@ -81,8 +92,8 @@ def link_parties(graph: Graph, chance_matches: float = 0.01) -> DataFrame:
     return skew_join(records, parties, "party_id").select(*records.columns, *parties.columns[1:])
 
 
-def _weigh_names(nodes: DataFrame) -> DataFrame:
-    """Each node's ``name``, with its ``bearers``, the ``population`` and its ``word_chance``."""
+def _weigh_names(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each node's ``name``, and each name's ``bearers``, ``word_counts`` and the ``population``."""
     typed = spread(nodes).dropna(subset="node_type")
     keyed = with_word_key(typed, "name", folded_words(F.col("node_name")), fewest=1)
     records = save(keyed.select("node_id", "node_type", "name"))
@@ -90,13 +101,13 @@ def _weigh_names(nodes: DataFrame) -> DataFrame:
 
     words = records.rows.groupBy("name", "node_type").count()
     words = words.withColumn("word", F.explode(F.split("name", " ")))
-    shares = words.groupBy("word").agg(F.log(F.sum("count") / population).alias("log_share"))
-    chances = (
-        skew_join(words, shares, "word")
-        .groupBy("name", "node_type", F.col("count").alias("bearers"))
-        .agg(F.exp(F.sum("log_share")).alias("word_chance"), F.lit(population).alias("population"))
+    totals = words.groupBy("word").agg(F.sum("count").alias("total"))
+    weights = (
+        skew_join(words, totals, "word")
+        .groupBy(*NAME, F.col("count").alias("bearers"))
+        .agg(F.sort_array(F.collect_list("total")).alias("word_counts"))
     )
-    return materialize(skew_join(records.rows, chances, ["name", "node_type"]))
+    return records.rows, materialize(weights.withColumn("population", F.lit(population)))
 
 
 def _gather_clues(names: DataFrame, related: DataFrame, homes: DataFrame) -> DataFrame:
@@ -112,26 +123,46 @@ def _gather_clues(names: DataFrame, related: DataFrame, homes: DataFrame) -> Dat
     return union_all(rows.toDF("node_id", "reason", "clue") for rows in clues).dropna().distinct()
 
 
-def _telling_groups(clues: DataFrame, chance_matches: float) -> DataFrame:
-    """The groups with one name and clue that a stranger would hardly fall into by chance.
+def _weigh_groups(clues: DataFrame, weights: DataFrame) -> DataFrame:
+    """The groups with one name and clue, with their ``size`` and their smallest node, ``dst``.
 
-    Each has its ``size`` and its smallest node, ``dst``.
+    A group is ``counted`` as so many parties, and all groups of its clue as ``holders``.
     """
-    holders = clues.groupBy("reason", "clue").agg(F.count("*").alias("holders"))
-    elsewhere = (F.max("bearers") - F.count("*")) / F.max("population")
-    groups = clues.groupBy(AGREEMENT).agg(
-        F.min("node_id").alias("dst"),
-        F.count("*").alias("size"),
-        F.greatest(F.max("word_chance"), elsewhere).alias("chance"),
+    clue = ["clue", "reason"]
+    groups = materialize(
+        clues.groupBy(AGREEMENT).agg(F.min("node_id").alias("dst"), F.count("*").alias("size"))
     )
+    counted = F.least("size", "names")
+    sizes = groups.groupBy(*clue, "size").count()
+    names = sizes.groupBy(clue).agg(F.sum("count").alias("names"))
+    # It takes two to agree, so even a clue that nobody else has gives a common name two chances.
+    holders = F.greatest(F.sum(counted * F.col("count")), F.lit(2)).alias("holders")
+    crowds = skew_join(sizes, names, clue).groupBy(*clue, "names").agg(holders)
     useful = groups.where((F.col("size") > 1) | (F.col("reason") == "name and address"))
-    weighed = skew_join(useful, holders, ["clue", "reason"])
-    return weighed.where(F.col("chance") * F.col("holders") <= chance_matches)
+    return skew_join(skew_join(useful, crowds, clue), weights, NAME).withColumn("counted", counted)
+
+
+def _without_copies(namesakes: DataFrame, agreed: DataFrame) -> DataFrame:
+    """Leave out of ``counted`` the records that are already linked to a smaller namesake."""
+    copies = agreed.groupBy(NAME).agg(F.count_distinct("src").alias("copies"))
+    counted = F.col("size") - F.zeroifnull("copies")
+    return namesakes.join(copies, NAME, "left").withColumn("counted", counted)
+
+
+def _telling(groups: DataFrame, chance_matches: float) -> DataFrame:
+    """The groups that a stranger would hardly fall into by chance."""
+    copies, population = F.col("size") - F.col("counted"), F.col("population")
+    word_chance = F.aggregate(
+        "word_counts", F.lit(1.0), lambda chance, count: chance * (count - copies) / population
+    )
+    elsewhere = (F.col("bearers") - F.col("size")) / population
+    telling = groups.where(F.greatest(word_chance, elsewhere) * F.col("holders") <= chance_matches)
+    return telling.select(*AGREEMENT, "size", "dst")
 
 
 def _agreements(clues: DataFrame, telling: DataFrame) -> DataFrame:
-    members = skew_join(clues, telling.where("size > 1"), AGREEMENT)
-    return members.select(F.col("node_id").alias("src"), "dst", "reason")
+    members = skew_join(clues, telling.where("size > 1"), AGREEMENT).where("node_id != dst")
+    return members.select(F.col("node_id").alias("src"), "dst", "reason", *NAME)
 
 
 def _typing_errors(telling: DataFrame) -> DataFrame:

@@ -207,6 +207,28 @@ def test_many_records_of_a_rare_name_link_beside_any_crowd(spark, others):
     assert sorted(rows_of(merged)) == [(n, 0) for n in range(10)]
 
 
+@pytest.mark.parametrize("copies", [50, 3_100])
+def test_a_party_stays_whole_however_many_records_it_has(spark, copies):
+    # The names, their misspellings and the addresses are made up for the test.
+    zoe, mononym = range(10_000, 10_000 + copies), range(20_000, 20_000 + copies)
+    nodes = [(n, "ab"[n % 2], "officer", "Zoe Quillfeather") for n in [1, *zoe]]
+    nodes += [(n, "ab"[n % 2], "officer", "Thistlewhistle") for n in mononym]
+    nodes += [(2, "c", "officer", "Zoe Quillfeathar"), (3, "c", "officer", "Thistlewhistla")]
+    nodes += [(4, "a", "entity", "Harbour Fund")]
+    nodes += [(n, "a", "officer", "Ivo Marrowgate") for n in range(100, 200)]
+    nodes += [(n, "a", "officer", "The Bearer") for n in range(200, 300)]
+    nodes += [(n, "a", "officer", f"Given{n} Family{n}") for n in range(1_000, 3_800)]
+    addresses = [(1, "4 Mill Lane, York", 1), (2, "1 Dock Road, Hull", 1)]
+    lives_at = [(n, 1) for n in [2, *zoe]] + [(n, 2) for n in [3, *mononym]]
+    links = [(n, 4, "officer") for n in range(100, 200)]
+
+    linked = link_parties(small_graph(spark, nodes, links, addresses, lives_at))
+
+    parties = [[1, 2, *zoe], [3, *mononym], range(100, 200)]
+    merged = linked.where("party_records > 1").select("node_id", "party_id")
+    assert dict(rows_of(merged)) == {n: party[0] for party in parties for n in party}
+
+
 def test_precision_and_recall_on_a_population_with_namesakes(spark):
     # The people are made up. Their names follow Zipf's law, and one in fifty has a placeholder.
     rng, nodes, lives_at, person_of = random.Random(8), [], [], {}
