@@ -13,15 +13,18 @@ many can hide many namesakes. When a name is judged on its own, records that a c
 once. Many records with only a name or a crowded clue in common look just like a placeholder.
 
 The records that agree are each linked to the smallest of them, never to each other, so the work
-stays linear however many they are.
+stays linear however many they are. Names and addresses are numbered once, and the many clues carry
+those numbers instead of the texts.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ownergraph.analytics.views import party_links, residences
+from ownergraph.analytics.views import party_links, residences, with_node_edges
 from ownergraph.functions.text import folded_words
 from ownergraph.graph.components import connected_components
 from ownergraph.graph.traversal import both_ways
@@ -46,13 +49,15 @@ def link_parties(graph: Graph, chance_matches: float = 0.01) -> DataFrame:
     An agreement links if a record would have at most ``chance_matches`` such matches by chance.
     ``party_id`` is the party's smallest node id.
     """
-    (names, weights), related, homes = side_by_side(
+    (names, weights), linked, places = side_by_side(
         graph.nodes.sparkSession,
         lambda: _weigh_names(graph.nodes),
-        lambda: materialize(party_links(graph)),
-        lambda: materialize(residences(graph).select("party", "city_id", "address")),
+        lambda: with_node_edges(graph),
+        lambda: _number_streets(graph.addresses),
     )
-    clues = materialize(_gather_clues(names, related, homes).join(names, "node_id"))
+    related = party_links(linked)
+    homes = residences(replace(linked, addresses=places)).withColumnRenamed("party", "node_id")
+    clues = materialize(_gather_clues(names, related, homes))
     groups = materialize(_weigh_groups(clues, weights))
     name_only = F.col("reason") == "rare name"
     telling = materialize(_telling(groups.where(~name_only), chance_matches))
@@ -93,34 +98,63 @@ def link_parties(graph: Graph, chance_matches: float = 0.01) -> DataFrame:
 
 
 def _weigh_names(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each node's ``name``, and each name's ``bearers``, ``word_counts`` and the ``population``."""
+    """The number of each node's ``name`` and whether it is ``shared``, and the names' weights.
+
+    Those are each name's ``spelling``, ``bearers`` and ``word_counts``, and the ``population``.
+    """
     typed = spread(nodes).dropna(subset="node_type")
-    keyed = with_word_key(typed, "name", folded_words(F.col("node_name")), fewest=1)
-    records = save(keyed.select("node_id", "node_type", "name"))
-    population = max(records.count, 1)
+    keyed = with_word_key(typed, "spelling", folded_words(F.col("node_name")), fewest=1)
+    records = save(keyed.select("node_id", "node_type", "spelling"))
+    spelt = ["spelling", "node_type"]
+    spellings = materialize(
+        records.rows.groupBy(spelt)
+        .agg(F.count("*").alias("bearers"))
+        .groupBy("spelling")
+        .agg(F.collect_list(F.struct("node_type", "bearers")).alias("types"))
+        .withColumn("name", F.monotonically_increasing_id())
+        .select("spelling", "name", F.inline("types"))
+    )
+    shared = (F.col("bearers") > 1).alias("shared")
+    names = skew_join(records.rows, spellings, spelt).select("node_id", *NAME, shared)
 
-    words = records.rows.groupBy("name", "node_type").count()
-    words = words.withColumn("word", F.explode(F.split("name", " ")))
-    totals = words.groupBy("word").agg(F.sum("count").alias("total"))
+    words = spellings.withColumn("word", F.explode(F.split("spelling", " ")))
+    totals = words.groupBy("word").agg(F.sum("bearers").alias("total"))
     weights = (
         skew_join(words, totals, "word")
-        .groupBy(*NAME, F.col("count").alias("bearers"))
+        .groupBy(NAME)
         .agg(F.sort_array(F.collect_list("total")).alias("word_counts"))
+        .join(spellings, NAME)
+        .withColumn("population", F.lit(max(records.count, 1)))
     )
-    return records.rows, materialize(weights.withColumn("population", F.lit(population)))
+    return materialize(names), materialize(weights)
+
+
+def _number_streets(addresses: DataFrame) -> DataFrame:
+    """Each address's ``city_id``, and a number, ``street``, that those with its words share."""
+    keyed = with_word_key(addresses, "key", folded_words(F.col("address")), FEWEST_ADDRESS_WORDS)
+    keyed = materialize(keyed.select("address_id", "key"))
+    firsts = _to_smallest(keyed.toDF("node_id", "key"), ["key"]).select("src", "dst")
+    numbers = keyed.select("address_id", F.col("address_id").alias("street")).union(firsts)
+    streets = numbers.groupBy("address_id").agg(F.min("street").alias("street"))
+    return addresses.select("address_id", "city_id").join(streets, "address_id", "left")
 
 
 def _gather_clues(names: DataFrame, related: DataFrame, homes: DataFrame) -> DataFrame:
-    """The distinct ``clue`` values of each node, by ``reason``. All share the empty name clue."""
-    streets = with_word_key(homes, "key", folded_words(F.col("address")), FEWEST_ADDRESS_WORDS)
-    neighbours = both_ways(related).join(names.withColumnRenamed("node_id", "dst"), "dst")
+    """The ``names`` with their distinct ``clue`` values, by ``reason``. All share the name clue."""
+    pairs = related
+    for end in ("src", "dst"):
+        named = names.select(F.col("node_id").alias(end), F.struct("*").alias("named"))
+        pairs = pairs.join(named, end).drop(end).withColumnRenamed("named", end)
+    places = F.stack(
+        F.lit(2), F.lit("name and city"), "city_id", F.lit("name and address"), "street"
+    )
     clues = [
-        names.select("node_id", F.lit("rare name"), F.lit("")),
-        homes.select("party", F.lit("name and city"), F.col("city_id").cast("string")),
-        streets.select("party", F.lit("name and address"), "key"),
-        neighbours.select("src", F.lit("name and neighbour"), "name"),
+        names.select("*", F.lit("rare name"), F.lit(0)),
+        homes.join(names, "node_id").select(*names.columns, places),
+        both_ways(pairs).select("src.*", F.lit("name and neighbour"), "dst.name"),
     ]
-    return union_all(rows.toDF("node_id", "reason", "clue") for rows in clues).dropna().distinct()
+    columns = [*names.columns, "reason", "clue"]
+    return union_all(rows.toDF(*columns) for rows in clues).dropna(subset="clue").distinct()
 
 
 def _weigh_groups(clues: DataFrame, weights: DataFrame) -> DataFrame:
@@ -129,17 +163,25 @@ def _weigh_groups(clues: DataFrame, weights: DataFrame) -> DataFrame:
     A group is ``counted`` as so many parties, and all groups of its clue as ``holders``.
     """
     clue = ["clue", "reason"]
-    groups = materialize(
-        clues.groupBy(AGREEMENT).agg(F.min("node_id").alias("dst"), F.count("*").alias("size"))
+    namesakes = materialize(
+        clues.where("shared")
+        .groupBy(AGREEMENT)
+        .agg(F.min("node_id").alias("dst"), F.count("*").alias("size"))
     )
+    # The only bearer of a name is a group already.
+    alone = clues.where("not shared").select(*AGREEMENT, "node_id", F.lit(1))
+    groups = namesakes.unionByName(alone.toDF(*namesakes.columns))
     counted = F.least("size", "names")
     sizes = groups.groupBy(*clue, "size").count()
     names = sizes.groupBy(clue).agg(F.sum("count").alias("names"))
     # It takes two to agree, so even a clue that nobody else has gives a common name two chances.
     holders = F.greatest(F.sum(counted * F.col("count")), F.lit(2)).alias("holders")
     crowds = skew_join(sizes, names, clue).groupBy(*clue, "names").agg(holders)
-    useful = groups.where((F.col("size") > 1) | (F.col("reason") == "name and address"))
-    return skew_join(skew_join(useful, crowds, clue), weights, NAME).withColumn("counted", counted)
+    several, at_address = F.col("size") > 1, F.col("reason") == "name and address"
+    useful = skew_join(groups.where(several | at_address), crowds, clue)
+    # A single record can only be the misspelling of another name at its address.
+    useful = useful.where(several | (F.col("names") > 1))
+    return skew_join(useful, weights, NAME).withColumn("counted", counted)
 
 
 def _without_copies(namesakes: DataFrame, agreed: DataFrame) -> DataFrame:
@@ -157,21 +199,22 @@ def _telling(groups: DataFrame, chance_matches: float) -> DataFrame:
     )
     elsewhere = (F.col("bearers") - F.col("size")) / population
     telling = groups.where(F.greatest(word_chance, elsewhere) * F.col("holders") <= chance_matches)
-    return telling.select(*AGREEMENT, "size", "dst")
+    return telling.select(*AGREEMENT, "spelling", "size", "dst")
 
 
 def _agreements(clues: DataFrame, telling: DataFrame) -> DataFrame:
-    members = skew_join(clues, telling.where("size > 1"), AGREEMENT).where("node_id != dst")
-    return members.select(F.col("node_id").alias("src"), "dst", "reason", *NAME)
+    members = skew_join(clues.where("shared"), telling.where("size > 1"), AGREEMENT)
+    others = members.where("node_id != dst")
+    return others.select(F.col("node_id").alias("src"), "dst", "reason", *NAME)
 
 
 def _typing_errors(telling: DataFrame) -> DataFrame:
     # Digits must agree: "Fund 1" and "Fund 2" are sister companies, not a slip of the finger.
-    digits = F.regexp_replace("name", "[^0-9]+", "")
+    digits = F.regexp_replace("spelling", "[^0-9]+", "")
     spellings = (
         telling.where(F.col("reason") == "name and address")
-        .where(F.length("name") >= SHORTEST_SCREENED_NAME)
-        .select(F.xxhash64("node_type", "clue", digits), "name", "dst")
+        .where(F.length("spelling") >= SHORTEST_SCREENED_NAME)
+        .select(F.xxhash64("node_type", "clue", digits), "spelling", "dst")
         .toDF("block", "name", "src")
     )
     several = spellings.groupBy("block").count().where(F.col("count") > 1)

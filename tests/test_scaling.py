@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from ownergraph.graph import betweenness
+from ownergraph.linkage.parties import link_parties
+from ownergraph.sources import scratch
 from tests import brute_force
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, small_graph
 
 
 def test_a_costly_component_reaches_few_tasks_in_small_pieces(spark, monkeypatch):
@@ -25,3 +27,31 @@ def test_a_costly_component_reaches_few_tasks_in_small_pieces(spark, monkeypatch
     assert dict(rows_of(found.drop("size"))) == pytest.approx(brute_force.betweenness(edges))
     copies, largest = dealt[0].agg(F.count_distinct("part"), F.max(F.size("arcs"))).first()
     assert copies <= 4 * spark.sparkContext.defaultParallelism and largest <= 32
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The column types and the size of each scratch table that the test writes."""
+    tables, write = [], scratch.write_observed
+
+    def recording(df, *arguments, **metrics):
+        observed = write(df, *arguments, **metrics)
+        tables.append((dict(df.dtypes), observed["count"]))
+        return observed
+
+    monkeypatch.setattr(scratch, "write_observed", recording)
+    return tables
+
+
+def test_clues_carry_numbers_instead_of_names_and_addresses(spark, written):
+    # The names and the address are made up for the test.
+    nodes = [(1, "a", "officer", "Zoe Quillfeather"), (2, "b", "officer", "Zoe Quillfeathar")]
+    nodes += [(n, "a", "officer", f"Given{n} Family{n}") for n in range(100, 400)]
+    addresses = [(1, "4 Mill Lane, York", 1), (2, "YORK MILL LANE 4", 1)]
+    graph = small_graph(spark, nodes, [(1, 100, "officer")], addresses, [(1, 1), (2, 2)])
+
+    merged = link_parties(graph).where("party_records > 1").select("node_id", "party_id")
+
+    assert dict(rows_of(merged)) == {1: 1, 2: 1}
+    clues = {(types["name"], types["clue"]) for types, _ in written if "clue" in types}
+    assert clues == {("bigint", "bigint")}
