@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ownergraph.operators.joins import skew_join
+from ownergraph.operators.key_filter import split_by_keys
 from ownergraph.operators.numbering import COPIES_PER_TASK, number_in_order, number_rows
 from ownergraph.sources.scratch import materialize, save
 
@@ -41,13 +42,16 @@ def reconcile(stored: DataFrame, new: DataFrame, id_column: str, next_id: int) -
     """Mark each stored row as ``kept`` or ``deleted``, and add the ``inserted`` ones with new ids.
 
     Rows are compared as bags by all columns of ``new``. Of a row's copies, the lowest ids stay.
+    Once compared, rows that lose no copy are not moved again: the result reads them in ``stored``.
     """
     content = F.struct(*new.columns).alias("content")
-    old = stored.select(id_column, content)
+    old = stored.select(id_column, *new.columns)
     gain = F.col("new_count") - F.col("old_count")
-    differing = bag_difference(old.drop(id_column), new.select(content))
-    counts = save(differing, changed=F.sum(F.abs(gain)))
-    judged = materialize(skew_join(old, counts.rows.where(gain < 0), "content", "left"))
+    differing = bag_difference(old.drop(id_column), new).select(content, "old_count", "new_count")
+    counts = save(differing, changed=F.sum(F.abs(gain)), losses=F.count_if(gain < 0))
+    losses = counts.rows.where(gain < 0)
+    suspects, untouched = split_by_keys(old, losses.select("content.*"), counts.metrics["losses"])
+    judged = materialize(skew_join(suspects.select(id_column, content), losses, "content", "left"))
 
     # Only where some copies stay and some go must they be put in order.
     thinned = F.col("new_count") > 0
@@ -64,4 +68,5 @@ def reconcile(stored: DataFrame, new: DataFrame, id_column: str, next_id: int) -
     added = counts.rows.where(gain > 0).withColumn("left", chunks).select(F.inline(copies))
     inserted, next_id = number_rows(added, id_column, next_id)
     rows = materialize(marked.unionByName(inserted.withColumn("change", F.lit("inserted"))))
+    rows = untouched.withColumn("change", F.lit("kept")).unionByName(rows)
     return Reconciled(rows, counts.metrics["changed"] or 0, next_id)

@@ -56,5 +56,18 @@ class KeyFilter:
         return F.pmod(hashed, F.lit(self._size)), word, first.bitwiseOR(second).bitwiseOR(third)
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may agree with one of ``count`` ``keys`` in all their columns, and the rest.
+
+    With too many keys for a filter, every row may agree.
+    """
+    if not KeyFilter.fits(count):
+        return rows, rows.limit(0)
+    hashed = F.xxhash64(*[F.col(name).cast(dict(rows.dtypes)[name]) for name in keys.columns])
+    known = KeyFilter(keys.select(hashed.alias("_key")), count)
+    parts = known.split(rows.withColumn("_key", hashed), "_key")
+    return tuple(part.select(*rows.columns) for part in parts)
+
+
 def _blocks_for(count: int) -> int:
     return count // (_KEYS_PER_WORD * _WORDS_PER_BLOCK) + 1

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from ownergraph.graph import betweenness
 from ownergraph.linkage.parties import link_parties
+from ownergraph.operators.differences import reconcile
 from ownergraph.sources import scratch
 from tests import brute_force
-from tests.support import frame, rows_of, small_graph
+from tests.support import bag, frame, rows_of, small_graph
 
 
 def test_a_costly_component_reaches_few_tasks_in_small_pieces(spark, monkeypatch):
@@ -55,3 +56,11 @@ def test_clues_carry_numbers_instead_of_names_and_addresses(spark, written):
     assert dict(rows_of(merged)) == {1: 1, 2: 1}
     clues = {(types["name"], types["clue"]) for types, _ in written if "clue" in types}
     assert clues == {("bigint", "bigint")}
+
+
+def test_reconciling_does_not_copy_the_unchanged_rows(spark, written):
+    stored = spark.range(5_000).withColumn("value", F.col("id").cast("int"))
+    result = reconcile(stored, spark.range(3, 5_002).toDF("value"), "id", next_id=5_000)
+    changes = {("kept",): 4_997, ("deleted",): 3, ("inserted",): 2}
+    assert bag(result.rows.select("change")) == changes
+    assert sum(size for _, size in written) < 500
