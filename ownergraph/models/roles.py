@@ -94,14 +94,17 @@ def find_similar_parties(graph: Graph, top: int = 5) -> DataFrame:
     own_role = roles.select("id", F.col("id").alias("neighbour"), F.lit(0.0).alias("distance"))
     offered = nearest_neighbours(roles, top).unionByName(own_role)
     offered = skew_join(offered, examples.toDF("neighbour", "similar_node_id"), "neighbour")
-    closest = ["distance", "similar_node_id"]
-    shortlists = top_per_group(offered, ["id"], closest, top + 1, "place")
-    pairs = (
-        skew_join(members, shortlists, "id")
-        .where(F.col("node_id") != F.col("similar_node_id"))
-        .select("node_id", "similar_node_id", F.round("distance", 6).alias("distance"))
+    entry = F.struct(F.round("distance", 6).alias("distance"), "similar_node_id")
+    shortlists = (
+        top_per_group(offered, ["id"], ["distance", "similar_node_id"], top + 1, "place")
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list(entry)).alias("closest"))
     )
-    return top_per_group(pairs, ["node_id"], closest, top, "similarity_rank")
+    others = F.filter("closest", lambda other: other["similar_node_id"] != F.col("node_id"))
+    ranked = F.posexplode(F.slice(others, 1, top)).alias("place", "other")
+    rank = (F.col("place") + 1).alias("similarity_rank")
+    pairs = skew_join(members, shortlists, "id").select("node_id", ranked)
+    return pairs.select("node_id", "other.similar_node_id", "other.distance", rank)
 
 
 def similar_parties_by_network(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,54 +1,56 @@
 """The exact nearest neighbours of short vectors.
 
-Points are sorted along a Z-order curve, which is cut into cells of equal size however they are
-spread. A search of its own cell gives each point a radius within which its true neighbours must
-lie. The point then descends a tree of the cells' bounding boxes, as in a packed R-tree, and
-searches every other cell that reaches into that radius.
+Space is halved again and again, as in a k-d tree, into cells that hold about equally many points. A
+search of its own cell gives each point a radius within which its true neighbours must lie. The
+point then descends a tree of the cells' bounding boxes, as in a packed R-tree, and searches every
+other cell that reaches into that radius. A task halves its cell further, to compare few points.
+
+The cuts are placed on a sample of about ``LARGEST_SAMPLE`` points at most. They only share out the
+work: the boxes enclose all points, so the result does not depend on the sample.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ownergraph.operators.joins import skew_join
-from ownergraph.operators.numbering import number_in_order
+from ownergraph.operators.joins import broadcast_if_small, row_bytes
 from ownergraph.operators.partitions import spread
 from ownergraph.operators.ranking import top_per_group
 from ownergraph.session import share_library
-from ownergraph.sources.scratch import materialize, save
+from ownergraph.sources.scratch import Saved, materialize, save
 
 BOXES_PER_NODE = 16
-PROBES_PER_TASK = 20_000
-_PROBES_AT_ONCE = 64
+PROBES_PER_TASK = 100_000
+SAMPLE_PER_CELL, LARGEST_SAMPLE = 32, 1 << 18
+_POINTS_PER_LEAF, _PROBES_AT_ONCE = 256, 256
 # Lets bounds err on the safe side of rounding.
 _SLACK = 1e-9
 
 
-def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 2048) -> DataFrame:
+def nearest_neighbours(points: DataFrame, k: int, cell_size: int = 16_384) -> DataFrame:
     """The ``k`` nearest points of its own ``block`` for each point, by Euclidean distance.
 
     ``points`` has a unique bigint ``id``, a ``block`` and a ``vector`` of up to about ten doubles.
     The result has ``id``, ``neighbour`` and ``distance``. Of equally near ones, lower ids come
     first.
     """
-    extent = F.max(F.array_max(F.transform("vector", lambda x: F.abs(x))))
-    saved = save(points, extent=extent, dimensions=F.max(F.size("vector")))
-    code = _curve_code(F.col("vector"), saved.metrics["extent"] or 1)
-    coded = saved.rows.withColumn("code", code)
-    ordered = number_in_order(coded, ["block", "code", "id"], "position")
-    cells = ordered.select(*points.columns, F.floor(F.col("position") / cell_size).alias("cell"))
+    saved = save(points, dimensions=F.max(F.size("vector")))
+    wanted = min(max(saved.count / cell_size, 1), LARGEST_SAMPLE // SAMPLE_PER_CELL)
+    halvings = math.ceil(math.log2(wanted))
+    cells = materialize(saved.rows.withColumn("cell", _cell_number(saved, halvings)))
 
     nearby = materialize(_search(cells.withColumn("radius", F.lit(math.inf)), cells, k))
     radii = nearby.groupBy("id").agg(F.when(F.count("*") == k, F.max("distance")).alias("radius"))
     probes = materialize(cells.join(radii, "id", "left").fillna({"radius": math.inf}))
-    depth = math.ceil(math.log(saved.count // cell_size + 2, BOXES_PER_NODE))
+    depth = max(math.ceil(halvings / math.log2(BOXES_PER_NODE)), 1)
     visits = _descend(spread(probes), cells, saved.metrics["dimensions"] or 1, depth)
-    found = nearby.unionByName(_search(visits, cells, k))
+    found = nearby.unionByName(_search(materialize(visits), cells, k))
     return top_per_group(found, ["id"], ["distance", "neighbour"], k, "_rank").drop("_rank")
 
 
@@ -73,20 +75,27 @@ def _descend(probes: DataFrame, cells: DataFrame, dimensions: int, depth: int) -
     reached = probes.withColumns({**coordinates(own), "parent": F.lit(0)})
     for level in reversed(range(depth)):
         boxes = enclose(leaves, F.floor(F.col("node") / BOXES_PER_NODE**level))
-        boxes = boxes.withColumn("parent", F.floor(F.col("node") / BOXES_PER_NODE))
-        reached = skew_join(reached, boxes, ["block", "parent"]).where(in_reach)
+        boxes = _measured(boxes.withColumn("parent", F.floor(F.col("node") / BOXES_PER_NODE)))
+        reached = reached.join(boxes, ["block", "parent"]).where(in_reach)
         reached = reached.select(*probes.columns, *own, F.col("node").alias("parent"))
     return reached.where("parent != cell").drop("cell", *own).withColumnRenamed("parent", "cell")
 
 
+def _measured(lookup: DataFrame) -> DataFrame:
+    """A table about the cells. While it is small, the points need no shuffle to meet it."""
+    saved = save(lookup, size=F.sum(row_bytes(lookup)))
+    return broadcast_if_small(saved.rows, saved.metrics["size"])
+
+
 def _search(probes: DataFrame, cells: DataFrame, k: int) -> DataFrame:
     """Each probe's ``k`` nearest points of its ``cell``. A cell with many probes is copied."""
     share_library(cells.sparkSession)
     cell = ["block", "cell"]
     copies = probes.groupBy(cell).agg(F.ceil(F.count("*") / PROBES_PER_TASK).alias("copies"))
-    asking = skew_join(probes, copies, cell).withColumn("copy", F.pmod(F.xxhash64("id"), "copies"))
+    copies = _measured(copies)
+    asking = probes.join(copies, cell).withColumn("copy", F.pmod(F.xxhash64("id"), "copies"))
     every_copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
-    asked = skew_join(cells, copies, cell).select(*cell, every_copy, "id", "vector")
+    asked = cells.join(copies, cell).select(*cell, every_copy, "id", "vector")
     asked = asked.toDF("its_block", "its_cell", "its_copy", "neighbour", "its_vector")
     return (
         asking.groupBy(*cell, "copy")
@@ -100,51 +109,118 @@ def _search(probes: DataFrame, cells: DataFrame, k: int) -> DataFrame:
 def _nearest(probes: pa.Table, cell: pa.Table, k: int) -> pa.Table:
     others, vectors = cell["neighbour"].to_numpy(), _matrix(cell["its_vector"].combine_chunks())
     ids, points = probes["id"].to_numpy(), _matrix(probes["vector"].combine_chunks())
-    rows, columns = _shortlist(points, probes["radius"].to_numpy(), vectors, k)
+    radii = _bound_radii(points, probes["radius"].to_numpy(), vectors, k)
+    found = [np.empty((2, 0), np.int64)]
+    for asking, leaf in _leaves_in_reach(points, radii, vectors):
+        rows, columns = _shortlist(points[asking], radii[asking], vectors[leaf], k)
+        found.append((asking[rows], leaf[columns]))
+    rows, columns = np.hstack(found)
     apart = ids[rows] != others[columns]
     rows, columns = rows[apart], columns[apart]
     distances = np.linalg.norm(points[rows] - vectors[columns], axis=1)
     order = np.lexsort((others[columns], distances, rows))
-    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    best = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < k]
     nearest = [ids[rows[best]], others[columns[best]], distances[best]]
     return pa.table(nearest, ["id", "neighbour", "distance"])
 
 
+def _halve(vectors: np.ndarray, members: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """The axis along which some vectors vary most, and their lower and upper half along it."""
+    inside = vectors[members]
+    axis = inside.var(axis=0).argmax()
+    ordered = members[np.lexsort((members, inside[:, axis]))]
+    return axis, ordered[: len(members) // 2], ordered[len(members) // 2 :]
+
+
+def _bound_radii(points: np.ndarray, radii: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """Give each point without a radius one that holds ``k + 1`` vectors of the leaf it is in."""
+    radii = radii.copy()
+    pending = [(np.flatnonzero(np.isinf(radii)), np.arange(len(vectors)))]
+    while pending:
+        asking, members = pending.pop()
+        if len(asking) and len(members) > max(_POINTS_PER_LEAF, 2 * k + 1):
+            axis, lower, upper = _halve(vectors, members)
+            below = points[asking, axis] < vectors[upper[0], axis]
+            pending += [(asking[below], lower), (asking[~below], upper)]
+        elif len(asking) and len(members) > k:
+            for part, squares, slack in _rough_squares(points[asking], vectors[members]):
+                radii[asking[part]] = np.sqrt(np.partition(squares, k, axis=1)[:, k] + slack)
+    return radii
+
+
+def _leaves_in_reach(
+    points: np.ndarray, radii: np.ndarray, vectors: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each leaf of the vectors: the points whose radius reaches its box, and its members."""
+    pending = [(np.arange(len(points)), np.arange(len(vectors)))]
+    while pending:
+        asking, members = pending.pop()
+        inside, gaps = vectors[members], points[asking]
+        gaps -= gaps.clip(inside.min(axis=0), inside.max(axis=0))
+        asking = asking[np.einsum("pa,pa->p", gaps, gaps) <= radii[asking] ** 2 * (1 + _SLACK)]
+        if len(asking) and len(members) > _POINTS_PER_LEAF:
+            pending += [(asking, half) for half in _halve(vectors, members)[1:]]
+        elif len(asking):
+            yield asking, members
+
+
 def _shortlist(
     points: np.ndarray, radii: np.ndarray, vectors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each point, in order, with the vectors in its radius, or else its ``k + 1`` nearest."""
-    own_norms, norms = (points**2).sum(axis=1), (vectors**2).sum(axis=1)
-    limits, slack = radii**2 - own_norms, _SLACK * (own_norms + norms.max())
-    # The product of these two holds the squared distances, less each point's own norm.
-    left = np.column_stack([points, np.ones(len(points))])
-    right = np.vstack([-2 * vectors.T, norms])
+    """Each point with the vectors in its radius that may be among its ``k + 1`` nearest."""
     found = []
+    for part, squares, slack in _rough_squares(points, vectors):
+        within = squares <= (radii[part] ** 2 + slack)[:, None]
+        if (many := np.count_nonzero(within, axis=1) > k + 1).any():
+            limit = np.partition(squares[many], k, axis=1)[:, k] + slack[many]
+            within[many] &= squares[many] <= limit[:, None]
+        found.append(part.start * len(vectors) + np.flatnonzero(within))
+    return np.divmod(np.concatenate(found), len(vectors))
+
+
+def _rough_squares(
+    points: np.ndarray, vectors: np.ndarray
+) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """For a few points at a time: their squared distances, and a bound on the rounding error."""
+    own_norms, norms = (points**2).sum(axis=1), (vectors**2).sum(axis=1)
+    left = np.column_stack([points, np.ones(len(points)), own_norms])
+    right = np.vstack([-2 * vectors.T, norms, np.ones(len(vectors))])
     for first in range(0, len(points), _PROBES_AT_ONCE):
         part = slice(first, first + _PROBES_AT_ONCE)
-        rough, limit = left[part] @ right, limits[part]
-        if len(vectors) > k and (unbounded := np.isinf(limit)).any():
-            limit[unbounded] = np.partition(rough[unbounded], k, axis=1)[:, k]
-        found.append(first * len(vectors) + np.flatnonzero(rough <= (limit + slack[part])[:, None]))
-    return np.divmod(np.concatenate(found), len(vectors))
+        yield part, left[part] @ right, _SLACK * (own_norms[part] + norms.max())
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _curve_code(vector: Column, extent: float) -> Column:
-    """A vector's place on the curve: the interleaved bits of its coordinates."""
+def _cell_number(points: Saved, halvings: int) -> Column:
+    """A point's cell: one bit for its side of each cut. On a cut, its id decides."""
+    if not halvings:
+        return F.lit(0).cast("long")
+    share = (SAMPLE_PER_CELL << halvings) / points.count
+    drawn = points.rows.where(F.pmod(F.xxhash64("id"), F.lit(1 << 32)) < share * (1 << 32))
+    sample = drawn.select("id", "vector").toArrow().sort_by("id")
+    sample_ids, sampled = sample["id"].to_numpy(), np.array(sample["vector"].to_pylist())
+
+    # The halves of part n are the parts 2n and 2n + 1.
+    axes, cuts, cut_ids = (np.zeros(1 << halvings, kind) for kind in (int, float, np.int64))
+    parts = [None, np.arange(len(sample))]
+    for part in range(1, 1 << halvings):
+        lower = upper = parts[part]
+        if len(upper):
+            axes[part], lower, upper = _halve(sampled, parts[part])
+            cuts[part], cut_ids[part] = sampled[upper[0], axes[part]], sample_ids[upper[0]]
+        parts += [lower, upper]
 
     @F.arrow_udf("bigint")
-    def code(batch: pa.Array) -> pa.Array:
-        vectors = batch.flatten().to_numpy().reshape(len(batch), -1)
-        dimensions = vectors.shape[1]
-        bits = min(62 // dimensions, 30)
-        grid = ((vectors / extent + 1) / 2 * (2**bits - 1)).astype(np.int64)
-        result = np.zeros(len(batch), np.int64)
-        for bit, axis in np.ndindex(bits, dimensions):
-            result |= (grid[:, axis] >> bit & 1) << ((bit + 1) * dimensions - 1 - axis)
-        return pa.array(result)
-
-    return code(vector)
+    def number(id_batch: pa.Array, vector_batch: pa.Array) -> pa.Array:
+        ids = id_batch.to_numpy()
+        vectors = vector_batch.flatten().to_numpy().reshape(len(ids), -1)
+        reached = np.ones(len(ids), np.int64)
+        for _ in range(halvings):
+            own, cut = vectors[np.arange(len(ids)), axes[reached]], cuts[reached]
+            reached = 2 * reached + np.where(own == cut, ids >= cut_ids[reached], own > cut)
+        return pa.array(reached - (1 << halvings))
+
+    return number("id", "vector")

@@ -1,10 +1,13 @@
 """Steps whose cost grows with the tables store, shuffle and hold no more than they need."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ownergraph.graph import betweenness
 from ownergraph.linkage.parties import link_parties
+from ownergraph.operators import neighbours
 from ownergraph.operators.differences import reconcile
 from ownergraph.sources import scratch
 from tests import brute_force
@@ -64,3 +67,23 @@ def test_reconciling_does_not_copy_the_unchanged_rows(spark, written):
     changes = {("kept",): 4_997, ("deleted",): 3, ("inserted",): 2}
     assert bag(result.rows.select("change")) == changes
     assert sum(size for _, size in written) < 500
+
+
+def test_a_point_is_compared_with_few_points_of_its_cell(monkeypatch):
+    compared, shortlist = [], neighbours._shortlist
+
+    def counting(points, radii, vectors, k):
+        compared.append(len(points) * len(vectors))
+        return shortlist(points, radii, vectors, k)
+
+    monkeypatch.setattr(neighbours, "_shortlist", counting)
+    vectors, ids = np.random.default_rng(1).normal(size=(10_000, 3)), np.arange(10_000)
+    probes = pa.table({"id": ids, "vector": list(vectors), "radius": np.full(len(ids), np.inf)})
+    cell = pa.table({"neighbour": ids, "its_vector": list(vectors)})
+
+    found = neighbours._nearest(probes, cell, 3)["neighbour"].to_numpy().reshape(-1, 3)
+
+    for point in ids[::50]:
+        true = np.linalg.norm(vectors - vectors[point], axis=1).argsort()[1:4]
+        assert list(found[point]) == list(true)
+    assert sum(compared) < len(ids) ** 2 / 10
