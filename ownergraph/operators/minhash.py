@@ -2,23 +2,29 @@
 
 Spark's own ``MinHashLSH`` has one hash per band, which makes nearly all addresses of a city
 candidates for each other. Here a band has several hashes, more as the table grows, and a bitmap of
-each set discards most false candidates inside the join, before they are shuffled.
+each set discards most false candidates as they are paired. The bands cross one shuffle and are not
+stored; trigrams are cut from the texts again for the few pairs that remain.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ownergraph.operators.blocking import tiled_join
+from ownergraph.operators.blocking import ROWS_PER_TILE, tiled_join
+from ownergraph.operators.joins import broadcast_if_small, row_bytes
 from ownergraph.operators.partitions import spread
-from ownergraph.sources.scratch import materialize, save
+from ownergraph.session import share_library
+from ownergraph.sources.scratch import save
 
-_SKETCH_TYPE = "struct<grams: array<bigint>, bands: array<bigint>, low: bigint, high: bigint>"
+BANDS_PER_TASK = 1_000_000
+_SKETCH_TYPE = "struct<size: int, bands: array<bigint>, low: bigint, high: bigint>"
+_MEMBER = ["id", "bucket", "size", "low", "high"]
 
 
 def band_shape(texts: int, threshold: float, miss_rate: float) -> tuple[int, int]:
@@ -36,42 +42,111 @@ def similar_texts(texts: DataFrame, threshold: float, miss_rate: float = 0.005)
     with probability ``miss_rate``, a closer one far less often.
     """
     saved = save(texts.where(F.col("block").isNotNull() & (F.length("text") >= 3)))
-    sketch = _sketch(F.col("text"), *band_shape(saved.count, threshold, miss_rate))
-    sets = materialize(
-        spread(saved.rows)
-        .select("id", "block", sketch.alias("sketch"))
-        .select("id", "block", "sketch.*", F.array_size("sketch.grams").alias("size"))
-    )
-
-    def side(suffix: str, *names: str) -> list[Column]:
-        return [F.col(name).alias(f"{name}_{suffix}") for name in ("id", *names)]
-
-    def banded(suffix: str) -> DataFrame:
-        bands = sets.withColumn("band", F.explode("bands"))
-        bucket = F.xxhash64("block", "band").alias("bucket")
-        return bands.select(bucket, *side(suffix, "size", "low", "high"))
-
-    # Each bit that is set in only one bitmap stands for a trigram that only one text has.
-    unshared = F.expr("bit_count(low_a ^ low_b) + bit_count(high_a ^ high_b)")
-    allowed = F.ceil((F.col("size_a") + F.col("size_b")) * ((1 - threshold) / (1 + threshold)))
-    candidates = (
-        tiled_join(banded("a"), banded("b"), ["bucket"])
-        .where((F.col("id_a") < F.col("id_b")) & (unshared <= allowed))
-        .select("id_a", "id_b")
-        .distinct()
-    )
+    bands, hashes = band_shape(saved.count, threshold, miss_rate)
+    members = _bucket_members(saved.rows, saved.count, bands, hashes)
+    candidates = _candidates(members, (1 - threshold) / (1 + threshold))
 
     for suffix in "ab":
-        whole = sets.select(*side(suffix, "block", "size", "grams"))
+        whole = saved.rows.select(*_side(suffix, "id", "block", "text"))
         candidates = candidates.join(whole, f"id_{suffix}")
-    shared = F.array_size(F.array_intersect("grams_a", "grams_b"))
-    similarity = shared / (F.col("size_a") + F.col("size_b") - shared)
+    grams = [F.regexp_extract_all(f"text_{suffix}", F.lit("(?s)(?=(...)).")) for suffix in "ab"]
+    similarity = F.array_size(F.array_intersect(*grams)) / F.array_size(F.array_union(*grams))
     is_true = (F.col("block_a") == F.col("block_b")) & (similarity >= threshold)
     return candidates.where(is_true).select("id_a", "id_b", similarity.alias("similarity"))
 
 
+def _side(suffix: str, *names: str) -> list[Column]:
+    return [F.col(name).alias(f"{name}_{suffix}") for name in names]
+
+
+def _bucket_members(texts: DataFrame, count: int, bands: int, hashes: int) -> DataFrame:
+    """A row for each text and band, dealt out and sorted by ``bucket``.
+
+    A block goes to no more tasks than its size needs. The rows of one text then travel side by
+    side, and what they repeat is compressed away.
+    """
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(count * bands / BANDS_PER_TASK))
+    shares = F.ceil(F.count("*") * tasks / max(count, 1)).alias("shares")
+    blocks = texts.groupBy("block").agg(shares)
+    blocks = save(blocks, size=F.sum(row_bytes(blocks)))
+    return (
+        spread(texts)
+        .join(broadcast_if_small(blocks.rows, blocks.metrics["size"]), "block")
+        .withColumn("sketch", _sketch(F.col("text"), bands, hashes))
+        .select("id", "block", "shares", "sketch.*")
+        .withColumn("band", F.explode_outer("bands"))
+        .withColumn("bucket", F.xxhash64("block", "band"))
+        .repartition(tasks, "block", F.pmod("bucket", "shares"))
+        .select(_MEMBER)
+        .sortWithinPartitions("bucket")
+    )
+
+
+def _candidates(members: DataFrame, tolerance: float) -> DataFrame:
+    """The pairs of a bucket that may differ in no more than ``tolerance`` of their trigrams.
+
+    Each bit that is set in only one bitmap stands for a trigram that only one text has. Small
+    buckets are paired where they lie. Crowded ones are handed on whole to a tiled join.
+    """
+    share_library(members.sparkSession)
+    schema = members.withColumn("other", F.col("id")).schema.toNullable()
+    most = ROWS_PER_TILE
+    found = save(
+        members.mapInArrow(lambda batches: _pair_buckets(batches, tolerance, most), schema),
+        pairs=F.count("other"),
+    )
+    ends = F.least("id", "other").alias("id_a"), F.greatest("id", "other").alias("id_b")
+    pairs = found.rows.dropna(subset="other").select(*ends)
+    if found.count > found.metrics["pairs"]:
+        crowded = found.rows.where(F.col("other").isNull())
+        sides = [crowded.select("bucket", *_side(s, "id", "size", "low", "high")) for s in "ab"]
+        unshared = F.expr("bit_count(low_a ^ low_b) + bit_count(high_a ^ high_b)")
+        allowed = F.ceil((F.col("size_a") + F.col("size_b")) * tolerance)
+        close = (F.col("id_a") < F.col("id_b")) & (unshared <= allowed)
+        pairs = pairs.union(tiled_join(*sides, ["bucket"]).where(close).select("id_a", "id_b"))
+    return pairs.distinct()
+
+
+def _pair_buckets(
+    batches: Iterator[pa.RecordBatch], tolerance: float, most: int
+) -> Iterator[pa.RecordBatch]:
+    """Close pairs as ``id`` and ``other``, and the members of buckets of more than ``most``."""
+
+    def pair(batch: pa.RecordBatch, stop: int) -> Iterator[pa.RecordBatch]:
+        buckets, sizes, low, high = (batch[name].to_numpy() for name in _MEMBER[1:])
+        # NumPy counts the bits of a signed number's absolute value.
+        bitmaps = low.view(np.uint64), high.view(np.uint64)
+        _, starts, counts = np.unique(buckets, return_index=True, return_counts=True)
+        ends, crowded = np.repeat(starts + counts, counts), np.repeat(counts > most, counts)[:stop]
+        ids, *rest = batch.take(np.flatnonzero(crowded)).columns
+        yield pa.record_batch([ids, *rest, pa.nulls(len(ids), ids.type)], [*_MEMBER, "other"])
+
+        rows, found = np.flatnonzero(~crowded), [np.empty((2, 0), np.int64)]
+        for gap in range(1, most):
+            if not len(rows := rows[rows + gap < ends[rows]]):
+                break
+            unshared = sum(np.bitwise_count(bits[rows] ^ bits[rows + gap]) for bits in bitmaps)
+            close = rows[unshared <= np.ceil((sizes[rows] + sizes[rows + gap]) * tolerance)]
+            found.append((close, close + gap))
+        ids, others = map(batch["id"].take, np.hstack(found))
+        blanks = [pa.nulls(len(ids), batch[name].type) for name in _MEMBER[1:]]
+        yield pa.record_batch([ids, *blanks, others], [*_MEMBER, "other"])
+
+    # The last bucket may go on in the next batch. Enough of it waits to show whether it is crowded.
+    waiting = []
+    for batch in filter(len, batches):
+        (batch,) = pa.Table.from_batches([*waiting, batch]).combine_chunks().to_batches()
+        buckets = batch["bucket"].to_numpy()
+        stop = max(int(np.searchsorted(buckets, buckets[-1])), len(batch) - most - 1)
+        yield from pair(batch, stop)
+        waiting = [batch.slice(stop)]
+    for batch in waiting:
+        yield from pair(batch, len(batch))
+
+
 def _sketch(text: Column, bands: int, hashes: int) -> Column:
-    """A text's distinct trigrams, its band hashes and a 128-bit bitmap of the trigrams.
+    """A text's number of distinct trigrams, its band hashes and a 128-bit bitmap of the trigrams.
 
     Three code points of 21 bits fit one bigint, so trigrams are compared without hashing.
     """
@@ -99,7 +174,7 @@ def _sketch(text: Column, bands: int, hashes: int) -> Column:
             keys[:, band] = mix(keys[:, band] ^ np.minimum.reduceat(mixed * multiplier, starts))
         bits, in_high = np.uint64(1) << (mixed & 63), mixed >> 63
         columns = {
-            "grams": pa.ListArray.from_arrays(offsets, grams.view(np.int64)),
+            "size": np.diff(offsets).astype(np.int32),
             "bands": pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
             "low": np.bitwise_or.reduceat(bits * (1 - in_high), starts).view(np.int64),
             "high": np.bitwise_or.reduceat(bits * in_high, starts).view(np.int64),

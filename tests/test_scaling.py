@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ownergraph.graph import betweenness
 from ownergraph.linkage.parties import link_parties
-from ownergraph.operators import neighbours
+from ownergraph.operators import minhash, neighbours
 from ownergraph.operators.differences import reconcile
 from ownergraph.sources import scratch
 from tests import brute_force
@@ -87,3 +87,22 @@ def test_a_point_is_compared_with_few_points_of_its_cell(monkeypatch):
         true = np.linalg.norm(vectors - vectors[point], axis=1).argsort()[1:4]
         assert list(found[point]) == list(true)
     assert sum(compared) < len(ids) ** 2 / 10
+
+
+@pytest.mark.parametrize("rows_per_tile", [3, 500])
+def test_buckets_lose_no_pair_and_are_not_stored(spark, monkeypatch, written, rows_per_tile):
+    monkeypatch.setattr(minhash, "ROWS_PER_TILE", rows_per_tile)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    # The texts are made up for the test: families of near copies, of growing size.
+    rng = np.random.default_rng(2)
+    stems = ["".join(rng.choice(list("abcdefgh \n𠀀é"), 40)) for _ in range(12)]
+    texts = [f"{stem}{copy}" for size, stem in enumerate(stems, 1) for copy in range(size)]
+    rows = [(n, "x", text) for n, text in enumerate(texts)]
+
+    found = minhash.similar_texts(frame(session, "id bigint, block string, text string", rows), 0.8)
+
+    pairs = [(a, b) for b in range(len(texts)) for a in range(b)]
+    scored = [(a, b, brute_force.trigram_similarity(texts[a], texts[b])) for a, b in pairs]
+    assert sorted(rows_of(found)) == sorted(row for row in scored if row[2] >= 0.8) != []
+    assert not any("array" in kind for types, _ in written for kind in types.values())
