@@ -16,10 +16,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ownergraph.operators.joins import row_bytes
 from ownergraph.sources.scratch import Saved, materialize, save
 
 ROW_HASH = "_row_hash"
-ROWS_PER_RANGE = 4_000_000
+# A task sorts its range in memory, so wide rows get more ranges than narrow ones.
+ROWS_PER_RANGE, BYTES_PER_RANGE = 4_000_000, 96 << 20
 # The most copies of one row that a single task numbers.
 COPIES_PER_TASK = 100_000
 
@@ -31,7 +33,7 @@ def number_rows(df: DataFrame, id_column: str, first_id: int = 1) -> tuple[DataF
 
 def stage_for_numbering(df: DataFrame) -> Saved:
     """The first half of ``number_rows``: compute the rows once, with their ``ROW_HASH``."""
-    return save(df.withColumn(ROW_HASH, F.xxhash64(*df.columns)))
+    return save(df.withColumn(ROW_HASH, F.xxhash64(*df.columns)), size=F.sum(row_bytes(df)))
 
 
 def number_staged(
@@ -41,7 +43,8 @@ def number_staged(
     rows = staged.rows if where is None else staged.rows.where(where)
     columns = rows.drop(ROW_HASH).columns
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    ranges = max(cores, math.ceil(staged.count / ROWS_PER_RANGE))
+    needed = max(staged.count / ROWS_PER_RANGE, (staged.metrics["size"] or 0) / BYTES_PER_RANGE)
+    ranges = max(cores, math.ceil(needed))
     from_lowest = F.shiftright(ROW_HASH, 32) + (1 << 31)
     rows = rows.withColumn("_part", F.shiftright(from_lowest * ranges, 32).cast("int"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ownergraph.graph import betweenness
 from ownergraph.linkage.parties import link_parties
-from ownergraph.operators import minhash, neighbours
+from ownergraph.operators import minhash, neighbours, numbering
 from ownergraph.operators.differences import reconcile
 from ownergraph.sources import scratch
 from tests import brute_force
@@ -106,3 +106,14 @@ def test_buckets_lose_no_pair_and_are_not_stored(spark, monkeypatch, written, ro
     scored = [(a, b, brute_force.trigram_similarity(texts[a], texts[b])) for a, b in pairs]
     assert sorted(rows_of(found)) == sorted(row for row in scored if row[2] >= 0.8) != []
     assert not any("array" in kind for types, _ in written for kind in types.values())
+
+
+def test_wide_rows_are_numbered_in_more_tasks_with_the_same_ids(spark, monkeypatch):
+    rows = spark.range(4_000).select(F.lpad("id", 1_000, "x").alias("text"))
+    plain = bag(numbering.number_rows(rows, "id")[0])
+    monkeypatch.setattr(numbering, "BYTES_PER_RANGE", 100_000)
+
+    numbered, _ = numbering.number_rows(rows, "id")
+
+    assert bag(numbered) == plain
+    assert max(bag(numbered.select(F.spark_partition_id())).values()) < 150
