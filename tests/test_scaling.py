@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from ownergraph.graph import betweenness
+from ownergraph.graph import betweenness, traversal
 from ownergraph.linkage.parties import link_parties
 from ownergraph.operators import minhash, neighbours, numbering
 from ownergraph.operators.differences import reconcile
@@ -117,3 +117,20 @@ def test_wide_rows_are_numbered_in_more_tasks_with_the_same_ids(spark, monkeypat
 
     assert bag(numbered) == plain
     assert max(bag(numbered.select(F.spark_partition_id())).values()) < 150
+
+
+def test_a_long_chain_is_followed_without_the_edges_of_short_ones(spark, monkeypatch):
+    offered, hop = [], traversal.hop
+
+    def recording(frontier, edges, *arguments):
+        offered.append(edges)
+        return hop(frontier, edges, *arguments)
+
+    monkeypatch.setattr(traversal, "hop", recording)
+    edges = [*[(n, n + 1) for n in range(9)], (9, 7), *[(0, n) for n in range(100, 2_000)]]
+    seeds, links = spark.range(1), frame(spark, "src bigint, dst bigint", edges)
+
+    found = sorted(rows_of(traversal.breadth_first(seeds, links).select("id", "hops")))
+
+    assert found == [*[(n, n) for n in range(10)], *[(n, 1) for n in range(100, 2_000)]]
+    assert offered[traversal.HOPS_PER_SAVE].count() < 20
