@@ -9,9 +9,10 @@ from ownergraph.graph import betweenness, traversal
 from ownergraph.linkage.parties import link_parties
 from ownergraph.operators import minhash, neighbours, numbering
 from ownergraph.operators.differences import reconcile
+from ownergraph.plans.profiles import company_profiles
 from ownergraph.sources import scratch
 from tests import brute_force
-from tests.support import bag, frame, rows_of, small_graph
+from tests.support import bag, final_plan, frame, rows_of, small_graph
 
 
 def test_a_costly_component_reaches_few_tasks_in_small_pieces(spark, monkeypatch):
@@ -134,3 +135,11 @@ def test_a_long_chain_is_followed_without_the_edges_of_short_ones(spark, monkeyp
 
     assert found == [*[(n, n) for n in range(10)], *[(n, 1) for n in range(100, 2_000)]]
     assert offered[traversal.HOPS_PER_SAVE].count() < 20
+
+
+def test_the_sections_of_a_profile_are_gathered_as_one_set(spark):
+    nodes = [(1, "a", "entity", "x"), (9, "a", "officer", "y"), (10, "a", "officer", "z")]
+    links = [(9, 1, "officer"), (1, 9, "officer"), (10, 1, "officer")]
+    profiles = company_profiles(small_graph(spark, nodes, links))
+    assert [entry.entry_id for entry in profiles.first().officer] == ["10", "9"]
+    assert final_plan(profiles).count("partial_collect_set") == 1
