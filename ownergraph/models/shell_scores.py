@@ -12,14 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ownergraph.analytics.ownership import count_layers
-from ownergraph.analytics.views import incorporations, residences, seats
-from ownergraph.operators.joins import skew_join
+from ownergraph.analytics.views import incorporations, residences, seats, with_node_edges
+from ownergraph.operators.joins import broadcast_if_small, row_bytes, skew_join
 from ownergraph.plans.holdings import current_holdings
 from ownergraph.plans.warehouse import Graph
 from ownergraph.rules import OWNERSHIP_SOURCE
 from ownergraph.session import side_by_side
 from ownergraph.sources.inputs import Inputs
-from ownergraph.sources.scratch import materialize
+from ownergraph.sources.scratch import materialize, save
 
 ADDRESS = ["source_address_id", "source"]
 SIGNALS = (
@@ -34,6 +34,7 @@ SIGNALS = (
 
 def collect_signals(graph: Graph, holdings: DataFrame) -> DataFrame:
     """Every company with its ``SIGNALS``, which are 0 where nothing is known."""
+    graph = with_node_edges(graph)
     homes, officers, jurisdictions, chains = side_by_side(
         graph.nodes.sparkSession,
         lambda: materialize(
@@ -45,10 +46,11 @@ def collect_signals(graph: Graph, holdings: DataFrame) -> DataFrame:
         lambda: materialize(incorporations(graph)),
         lambda: _chain_signals(graph, holdings),
     )
-    tenancies = homes.where(F.col("party_type") == "entity").select("party", *ADDRESS).distinct()
+    of_companies = homes.where(F.col("party_type") == "entity")
+    tenancies = materialize(of_companies.select("party", *ADDRESS).distinct())
     # A party's set of countries is no larger than the list of countries.
     located = homes.dropna(subset="country_id").groupBy("party")
-    countries = located.agg(F.collect_set("country_id").alias("countries"))
+    countries = materialize(located.agg(F.collect_set("country_id").alias("countries")))
     parts = [
         _most_shared(officers, ["officer"], "officer_other_seats"),
         _most_shared(tenancies.toDF("company", *ADDRESS), ADDRESS, "address_other_tenants"),
@@ -65,23 +67,27 @@ def collect_signals(graph: Graph, holdings: DataFrame) -> DataFrame:
 
 def score_signals(companies: DataFrame) -> DataFrame:
     """Add ``score``, and ``main_signal``: the one that adds most to it, or null if none does."""
-    companies = materialize(companies)
-    peers = ["peers", "signal"]
-    values = companies.withColumn("peers", F.coalesce("source", F.lit(""))).unpivot(
-        ["node_id", "peers"], list(SIGNALS), "signal", "value"
-    )
+    columns, peers = companies.drop("node_id").columns, ["peers", "signal"]
+    companies = materialize(companies).withColumn("peers", F.coalesce("source", F.lit("")))
+    values = companies.unpivot("peers", list(SIGNALS), "signal", "value")
     # The windows run over histograms of counts, not over companies.
     everyone = Window.partitionBy(peers)
     at_least = F.sum("count").over(everyone.orderBy(F.desc("value")))
     surprise = F.log(F.sum("count").over(everyone) / at_least).cast("decimal(9,6)")
     surprises = values.groupBy(*peers, "value").count().withColumn("surprise", surprise)
-    strongest = F.max(F.when(F.col("surprise") > 0, F.struct("surprise", "signal")))["signal"]
-    scores = (
-        skew_join(values.where(F.col("value") > 0), surprises, [*peers, "value"])
-        .groupBy("node_id")
-        .agg(F.sum("surprise").cast("double").alias("score"), strongest.alias("main_signal"))
-    )
-    return companies.join(scores, "node_id", "left").fillna(0.0, ["score"])
+    surprises = save(surprises.where(F.col("value") > 0), size=F.sum(row_bytes(surprises)))
+
+    found = []
+    for signal in SIGNALS:
+        name = f"{signal}_surprise"
+        own = surprises.rows.where(F.col("signal") == signal).select("peers", "value", "surprise")
+        own = broadcast_if_small(own.toDF("peers", signal, name), surprises.metrics["size"])
+        companies = companies.join(own, ["peers", signal], "left")
+        entry = F.struct(F.col(name).alias("surprise"), F.lit(signal).alias("signal"))
+        found.append(F.when(F.col(name) > 0, entry))
+    score = sum(F.zeroifnull(entry["surprise"]) for entry in found).cast("double").alias("score")
+    strongest = F.greatest(*found)["signal"].alias("main_signal")
+    return companies.select("node_id", *columns, score, strongest)
 
 
 def _most_shared(links: DataFrame, shared: list[str], name: str) -> DataFrame:
@@ -126,4 +132,4 @@ def shell_company_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score companies by how unusual their officers, addresses, jurisdictions and owners are."""
     inputs = Inputs(spark, input_dir)
     holdings = current_holdings(inputs["ownership_relationships"])
-    return score_signals(collect_signals(Graph.derive(inputs), holdings))
+    return score_signals(collect_signals(Graph.derive(inputs, with_texts=False), holdings))

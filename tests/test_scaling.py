@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ownergraph.graph import betweenness, traversal
 from ownergraph.linkage.parties import link_parties
+from ownergraph.models.shell_scores import SIGNALS, score_signals
 from ownergraph.operators import minhash, neighbours, numbering
 from ownergraph.operators.differences import reconcile
 from ownergraph.plans.profiles import company_profiles
@@ -143,3 +144,12 @@ def test_the_sections_of_a_profile_are_gathered_as_one_set(spark):
     profiles = company_profiles(small_graph(spark, nodes, links))
     assert [entry.entry_id for entry in profiles.first().officer] == ["10", "9"]
     assert final_plan(profiles).count("partial_collect_set") == 1
+
+
+def test_companies_are_scored_without_being_shuffled(spark):
+    signals = {name: F.lit(0).cast("long") for name in SIGNALS} | {"holding_layers": F.col("id")}
+    companies = spark.range(2).withColumns({"source": F.lit("a"), **signals})
+    scored = score_signals(companies.withColumnRenamed("id", "node_id"))
+    found = sorted(rows_of(scored.select("node_id", "score", "main_signal")))
+    assert found == [(0, 0.0, None), (1, 0.693147, "holding_layers")]
+    assert "hashpartitioning" not in final_plan(scored)
