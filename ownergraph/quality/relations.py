@@ -69,6 +69,8 @@ def relations_rebuild_diff(spark: SparkSession, input_dir: str) -> DataFrame:
     """The edges that would change if the warehouse switched to the corrected rules."""
     inputs = Inputs(spark, input_dir)
     old, new = side_by_side(
-        spark, lambda: Graph.derive(inputs, COMPATIBLE), lambda: Graph.derive(inputs, CORRECTED)
+        spark,
+        lambda: Graph.derive(inputs, COMPATIBLE, with_texts=False),
+        lambda: Graph.derive(inputs, CORRECTED, with_texts=False),
     )
     return ids_as_text(compare_relations(old.relations, new.relations))

@@ -11,9 +11,12 @@ from ownergraph.models.shell_scores import SIGNALS, score_signals
 from ownergraph.operators import minhash, neighbours, numbering
 from ownergraph.operators.differences import reconcile
 from ownergraph.plans.profiles import company_profiles
+from ownergraph.plans.warehouse import Graph
+from ownergraph.quality.relations import relations_rebuild_diff
 from ownergraph.sources import scratch
 from tests import brute_force
-from tests.support import bag, final_plan, frame, rows_of, small_graph
+from tests.datasets import WORKED_EXAMPLE
+from tests.support import bag, final_plan, frame, rows_of, small_graph, write_inputs
 
 
 def test_a_costly_component_reaches_few_tasks_in_small_pieces(spark, monkeypatch):
@@ -153,3 +156,15 @@ def test_companies_are_scored_without_being_shuffled(spark):
     found = sorted(rows_of(scored.select("node_id", "score", "main_signal")))
     assert found == [(0, 0.0, None), (1, 0.693147, "holding_layers")]
     assert "hashpartitioning" not in final_plan(scored)
+
+
+def test_two_builds_are_compared_without_storing_address_texts(spark, tmp_path, monkeypatch):
+    stored, link = [], Graph.link
+
+    def recording(inputs, addresses, gazetteer):
+        stored.append({"address", "city"}.intersection(addresses.columns))
+        return link(inputs, addresses, gazetteer)
+
+    monkeypatch.setattr(Graph, "link", recording)
+    assert rows_of(relations_rebuild_diff(spark, write_inputs(tmp_path, **WORKED_EXAMPLE)))
+    assert stored == [set(), set()]
