@@ -32,8 +32,8 @@ def number_rows(df: DataFrame, id_column: str, first_id: int = 1) -> tuple[DataF
 
 
 def stage_for_numbering(df: DataFrame) -> Saved:
-    """The first half of ``number_rows``: compute the rows once, with their ``ROW_HASH``."""
-    return save(df.withColumn(ROW_HASH, F.xxhash64(*df.columns)), size=F.sum(row_bytes(df)))
+    """The first half of ``number_rows``: compute the rows once, and measure them."""
+    return save(df, size=F.sum(row_bytes(df)))
 
 
 def number_staged(
@@ -41,11 +41,13 @@ def number_staged(
 ) -> tuple[DataFrame, int]:
     """The second half of ``number_rows``, for all staged rows or those ``where`` selects."""
     rows = staged.rows if where is None else staged.rows.where(where)
-    columns = rows.drop(ROW_HASH).columns
+    columns = rows.columns
+    # Hashes do not compress, so they are computed where they are needed, not stored or shuffled.
+    row_hash = F.xxhash64(*columns)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     needed = max(staged.count / ROWS_PER_RANGE, (staged.metrics["size"] or 0) / BYTES_PER_RANGE)
     ranges = max(cores, math.ceil(needed))
-    from_lowest = F.shiftright(ROW_HASH, 32) + (1 << 31)
+    from_lowest = F.shiftright(row_hash, 32) + (1 << 31)
     rows = rows.withColumn("_part", F.shiftright(from_lowest * ranges, 32).cast("int"))
 
     sizes = _part_sizes(rows)
@@ -59,12 +61,13 @@ def number_staged(
     numbered = (
         rows.where(~is_crowded)
         .repartitionById(ranges, "_part")
+        .withColumn(ROW_HASH, row_hash)
         .sortWithinPartitions(ROW_HASH, *columns)
         .select((first + _place_in_task()).alias(id_column), *columns)
     )
     if crowded:
         counted = rows.where(is_crowded).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-        so_far = F.sum("_copies").over(Window.partitionBy("_part").orderBy(ROW_HASH, *columns))
+        so_far = F.sum("_copies").over(Window.partitionBy("_part").orderBy(row_hash, *columns))
         copies = _expand_copies(counted, first + so_far - 1, id_column, ranges)
         numbered = numbered.unionByName(copies.select(id_column, *columns))
     return numbered, first_id + total

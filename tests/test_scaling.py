@@ -13,7 +13,7 @@ from ownergraph.operators.differences import reconcile
 from ownergraph.plans.profiles import company_profiles
 from ownergraph.plans.warehouse import Graph
 from ownergraph.quality.relations import relations_rebuild_diff
-from ownergraph.sources import scratch
+from ownergraph.sources import files, scratch
 from tests import brute_force
 from tests.datasets import WORKED_EXAMPLE
 from tests.support import bag, final_plan, frame, rows_of, small_graph, write_inputs
@@ -168,3 +168,9 @@ def test_two_builds_are_compared_without_storing_address_texts(spark, tmp_path,
     monkeypatch.setattr(Graph, "link", recording)
     assert rows_of(relations_rebuild_diff(spark, write_inputs(tmp_path, **WORKED_EXAMPLE)))
     assert stored == [set(), set()]
+
+
+def test_rows_that_wait_for_their_numbers_take_little_room(spark):
+    staged = numbering.stage_for_numbering(spark.range(200_000))
+    assert staged.rows.columns == ["id"]
+    assert files.total_size(spark, staged.rows.inputFiles()) < 3 * staged.count
