@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from ownergraph.graph import traversal
 from ownergraph.linkage.parties import link_parties
 from ownergraph.models.shell_scores import SIGNALS, score_signals
-from ownergraph.operators import minhash, neighbours, numbering
+from ownergraph.operators import joins, minhash, neighbours, numbering
 from ownergraph.operators.differences import reconcile
+from ownergraph.plans.edges import link_leak_jurisdictions
 from ownergraph.plans.profiles import company_profiles
 from ownergraph.plans.warehouse import Graph
 from ownergraph.quality.relations import relations_rebuild_diff
+from ownergraph.rules import COMPATIBLE
 from ownergraph.sources import files, scratch
 from tests import brute_force
 from tests.datasets import WORKED_EXAMPLE
-from tests.support import bag, final_plan, frame, rows_of, small_graph, write_inputs
+from tests.support import bag, final_plan, frame, plan_metric, rows_of, small_graph, write_inputs
 
 
 @pytest.fixture
@@ -155,3 +157,33 @@ def test_rows_that_wait_for_their_numbers_take_little_room(spark):
     staged = numbering.stage_for_numbering(spark.range(200_000))
     assert staged.rows.columns == ["id"]
     assert files.total_size(spark, staged.rows.inputFiles()) < 3 * staged.count
+
+
+def jurisdiction_edges(session, bodies):
+    """The edges of made-up bodies, whose code names one country and whose description two."""
+    kinds = [("entity", "other")[n % 2] for n in range(bodies)]
+    nodes = [(n, "a", n, kind, None) for n, kind in enumerate(kinds)]
+    stated = [(n, kind, "a", "AAA", "Aland and Borea") for n, kind in enumerate(kinds)]
+    countries = [(1, "AA", "AAA", "Aland"), (2, "BB", "BBB", "Borea")]
+    return link_leak_jurisdictions(
+        scratch.materialize(frame(session, "entity_jurisdictions", stated)),
+        scratch.materialize(frame(session, "nodes", nodes)),
+        frame(session, "countries", countries),
+        COMPATIBLE,
+    ).select("rel_source_id", "rel_target_id")
+
+
+def test_the_countries_found_travel_to_the_bodies(spark):
+    edges = jurisdiction_edges(spark, 5_000)
+    assert sorted(rows_of(edges)) == [(n, country) for n in range(5_000) for country in (1, 2)]
+    # So few nodes are broadcast too. Beside them go three pairs of a text and a country.
+    assert plan_metric(edges, "BroadcastExchange", "numOutputRows") == 5_000 + 3
+
+
+def test_countries_found_for_too_many_texts_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    edges = jurisdiction_edges(session, 10)
+    assert sorted(rows_of(edges)) == [(n, country) for n in range(10) for country in (1, 2)]
+    assert "Broadcast" not in final_plan(edges)
