@@ -10,6 +10,7 @@ from ownergraph.linkage.parties import link_parties
 from ownergraph.models.shell_scores import SIGNALS, score_signals
 from ownergraph.operators import joins, minhash, neighbours, numbering
 from ownergraph.operators.differences import reconcile
+from ownergraph.plans import warehouse
 from ownergraph.plans.edges import link_leak_jurisdictions
 from ownergraph.plans.profiles import company_profiles
 from ownergraph.plans.warehouse import Graph
@@ -187,3 +188,19 @@ def test_countries_found_for_too_many_texts_are_not_broadcast(spark, monkeypatch
     edges = jurisdiction_edges(session, 10)
     assert sorted(rows_of(edges)) == [(n, country) for n in range(10) for country in (1, 2)]
     assert "Broadcast" not in final_plan(edges)
+
+
+def test_a_resumed_build_does_not_broadcast_the_jurisdiction_rows(spark, tmp_path, monkeypatch):
+    sent, stage = [], warehouse.stage_for_numbering
+
+    def recording(edges):
+        sent.append(plan_metric(edges, "BroadcastExchange", "numOutputRows"))
+        return stage(edges)
+
+    monkeypatch.setattr(warehouse, "stage_for_numbering", recording)
+    repeated = {"entity_jurisdictions": WORKED_EXAMPLE["entity_jurisdictions"] * 1_000}
+
+    audit = warehouse.rebuild_warehouse(spark, write_inputs(tmp_path, **WORKED_EXAMPLE | repeated))
+
+    assert {row.table_name for row in audit.collect()} == {"addresses", "relations"}
+    assert len(sent) == 1 and sent[0] < 3_000
