@@ -22,6 +22,9 @@ from ownergraph.sources.scratch import Saved, materialize, save
 ROW_HASH = "_row_hash"
 # A task sorts its range in memory, so wide rows get more ranges than narrow ones.
 ROWS_PER_RANGE, BYTES_PER_RANGE = 4_000_000, 96 << 20
+# The task that sends staged rows to their ranges buffers all that it reads, however well they were
+# compressed. By default Spark gives a task at most 32 files, so short files bound those rows.
+ROWS_PER_FILE = ROWS_PER_RANGE // 32
 # The most copies of one row that a single task numbers.
 COPIES_PER_TASK = 100_000
 
@@ -33,7 +36,7 @@ def number_rows(df: DataFrame, id_column: str, first_id: int = 1) -> tuple[DataF
 
 def stage_for_numbering(df: DataFrame) -> Saved:
     """The first half of ``number_rows``: compute the rows once, and measure them."""
-    return save(df, size=F.sum(row_bytes(df)))
+    return save(df, rows_per_file=ROWS_PER_FILE, size=F.sum(row_bytes(df)))
 
 
 def number_staged(

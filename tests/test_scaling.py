@@ -160,6 +160,19 @@ def test_rows_that_wait_for_their_numbers_take_little_room(spark):
     assert files.total_size(spark, staged.rows.inputFiles()) < 3 * staged.count
 
 
+def test_rows_that_compress_well_are_not_all_sent_to_their_ranges_by_one_task(spark):
+    session = spark.newSession()
+    # Files are packed into full splits, as they are for a table with enough work for every core.
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    rows = session.range(0, 5_000_000, numPartitions=1).select((F.col("id") % 7).alias("value"))
+
+    staged = numbering.stage_for_numbering(rows)
+
+    read = [count for _, count in rows_of(staged.rows.groupBy(F.spark_partition_id()).count())]
+    assert sum(read) == staged.count == 5_000_000
+    assert max(read) <= numbering.ROWS_PER_RANGE
+
+
 def jurisdiction_edges(session, bodies):
     """The edges of made-up bodies, whose code names one country and whose description two."""
     kinds = [("entity", "other")[n % 2] for n in range(bodies)]
